@@ -23,15 +23,17 @@ from pyspark.sql import functions as F
 
 from shelfspark import runtime
 from shelfspark.functions.formulas import derive, named, sums
-from shelfspark.functions.vectors import per_coordinate
+from shelfspark.functions.vectors import per_coordinate, squared_distance
 from shelfspark.operators import kernels
 from shelfspark.operators.point_blocks import PointBlocks
 from shelfspark.settings import DEFAULTS, Settings
 
 _LANDMARKS = 2_048
 
-# A run has settled when one more iteration would reassign at most this share of the products.
-_SETTLED_SHARE = 0.005
+# A run has settled when one more iteration would reassign at most this share of the products, and
+# moving the centres to their means would lower the inertia by at most this share.
+_SETTLED_PRODUCTS = 0.005
+_SETTLED_INERTIA = 0.001
 
 # Results are cut to this many digits, so that the order of a sum cannot change them.
 _DIGITS = 9
@@ -61,9 +63,16 @@ def fit(
 
     Restarts stop once the best of their k has settled, unless ``settle_all`` is set.
     """
+    return refine(blocks, _starts(blocks, ks, settings), settings, settle_all)
+
+
+def refine(
+    blocks: PointBlocks, starts: DataFrame, settings: Settings = DEFAULTS, settle_all: bool = False
+) -> DataFrame:
+    """Like ``fit``, from given rows of the block keys, ``k``, ``restart`` and ``centres``."""
     same_k = f"PARTITION BY {', '.join(blocks.keys)}, k ORDER BY inertia, NOT settled, restart"
     enough = "settled" if settle_all else f"settled OR first(settled) OVER ({same_k})"
-    runs = _advance(_lloyd_pass(blocks, _starts(blocks, ks, settings)))
+    runs = _advance(_lloyd_pass(blocks, derive(starts, means="centres")))
     finished: list[DataFrame] = []
     for iteration in range(1, settings.max_iterations + 1):
         progress = Observation()
@@ -100,18 +109,12 @@ def _starts(blocks: PointBlocks, ks: str, settings: Settings) -> DataFrame:
         k = landmarks["k"][0].as_py()
         spread = kernels.spread_centres(points, weights, k, restarts, np.random.default_rng([seed, k]))
         centres = kernels.settle_centres(points, weights, spread, max_iterations).round(_DIGITS)
-        yield {
-            "k": np.full(restarts, k),
-            "restart": np.arange(1, restarts + 1),
-            "centres": centres,
-            "means": centres,
-        }
+        yield {"k": np.full(restarts, k), "restart": np.arange(1, restarts + 1), "centres": centres}
 
     landmarks = blocks.landmarks(max(_LANDMARKS, 32 * settings.k_max)).selectExpr(
         *blocks.keys, "point", "weight", "draw", f"explode({ks}) AS k"
     )
-    returns = "k INT, restart INT, centres ARRAY<ARRAY<DOUBLE>>, means ARRAY<ARRAY<DOUBLE>>"
-    return blocks.apply(landmarks, ["k"], start, returns)
+    return blocks.apply(landmarks, ["k"], start, "k INT, restart INT, centres ARRAY<ARRAY<DOUBLE>>")
 
 
 def _advance(runs: DataFrame) -> DataFrame:
@@ -181,6 +184,7 @@ def _lloyd_pass(blocks: PointBlocks, runs: DataFrame) -> DataFrame:
         f" max(struct(gap, spare)).spare[{{i}}])) / {scale}",
         blocks.dimensions,
     )
+    shift = squared_distance("centre", "mean", blocks.dimensions)
     in_order = "sort_array(collect_list(struct(cluster, struct(centre, mean, next_mean, size, cost))))"
     return (
         blocks.spread(tallies, "k", "restart")
@@ -194,7 +198,8 @@ def _lloyd_pass(blocks: PointBlocks, runs: DataFrame) -> DataFrame:
             *named(
                 clusters=f"{in_order}.col2",
                 inertia=f"DOUBLE(format_string('%.{_DIGITS}e', round(sum(cost), {_DIGITS})))",
-                settled=f"sum(reassigned) <= if(min(size) > 0, {_SETTLED_SHARE} * sum(size), 0)",
+                settled=f"""sum(reassigned) <= if(min(size) > 0, {_SETTLED_PRODUCTS} * sum(size), 0)
+                    AND sum(size * {shift}) <= {_SETTLED_INERTIA} * sum(cost) + 1e-{_DIGITS}""",
             )
         )
     )

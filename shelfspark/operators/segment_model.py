@@ -22,6 +22,8 @@ from shelfspark.operators.scaling import (
 )
 from shelfspark.settings import DEFAULTS, Settings
 
+MODEL_TABLES = ("scaling_statistics", "centres")
+
 
 @dataclass(frozen=True)
 class SegmentModel:
@@ -56,10 +58,8 @@ class SegmentModel:
     def as_tables(self) -> dict[str, DataFrame]:
         """The model as two flat tables with a row per feature, by the names they are stored as."""
         per_feature = spread_features(self.scaler.settings, centre_scaled="centre[{i}]")
-        return {
-            "scaling_statistics": self.scaler.as_table(),
-            "centres": self.centres.selectExpr(*self.scaler.keys, "cluster", per_feature),
-        }
+        centres = self.centres.selectExpr(*self.scaler.keys, "cluster", per_feature)
+        return dict(zip(MODEL_TABLES, (self.scaler.as_table(), centres), strict=True))
 
     def materialized(self) -> "SegmentModel":
         """The same model, computed once for repeated use."""

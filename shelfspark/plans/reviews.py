@@ -1,0 +1,43 @@
+"""Jobs beside the main run: audit a log folder, and score products against a stored model."""
+
+import logging
+
+from pyspark.sql import DataFrame
+
+from shelfspark.operators import log_audit, parsing
+from shelfspark.operators.scaling import usable_products
+from shelfspark.operators.segment_model import MODEL_TABLES, SegmentModel
+from shelfspark.settings import DEFAULTS, Settings
+from shelfspark.sources.exports import OutputFolder
+
+log = logging.getLogger(__name__)
+
+
+def audit_logs(files: DataFrame, output: OutputFolder, settings: Settings = DEFAULTS) -> list[str]:
+    """Store the inventory of a log folder and everything in it that needs a look."""
+    paths = output.write_all(
+        {
+            "file_inventory": log_audit.file_inventory(files),
+            "skipped_lines": log_audit.skipped_lines(files),
+            "unreconciled_receipts": log_audit.reconcile_totals(files).where("status != 'ok'"),
+            "missing_days": log_audit.missing_days(files, settings.year),
+            "copied_receipts": log_audit.copied_receipts(parsing.parse_items(files)),
+        }
+    )
+    log.info("Wrote %s", ", ".join(paths))
+    return paths
+
+
+def load_model(folder: OutputFolder, settings: Settings = DEFAULTS) -> SegmentModel:
+    """The model that was stored in ``folder`` with the same ``settings``."""
+    return SegmentModel.from_tables(*map(folder.read, MODEL_TABLES), settings)
+
+
+def score_products(
+    products: DataFrame, model: OutputFolder, output: OutputFolder, settings: Settings = DEFAULTS
+) -> str:
+    """Store the usable products with their nearest stored cluster and their distance to it."""
+    scored = load_model(model, settings).assign(usable_products(products, settings))
+    path = output.write("scored_products", scored)
+    log.info("Wrote %s", path)
+    return path

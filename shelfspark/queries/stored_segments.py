@@ -10,6 +10,7 @@ from shelfspark.operators import centroids, profiles, scaling, silhouette, warm_
 from shelfspark.operators.projection import PrincipalComponents
 from shelfspark.operators.segment_model import SegmentModel, migration, with_stored_cluster
 from shelfspark.plans import stages
+from shelfspark.plans.reviews import load_model
 from shelfspark.schemas import FEATURES
 from shelfspark.settings import DEFAULTS, Settings
 from shelfspark.sources.exports import OutputFolder
@@ -118,9 +119,8 @@ def assign_to_stored_segments(
     """Store the segments as a model, and score ``product_stats`` against it without refitting."""
     clustered = _clustered(spark, data_dir)
     output = OutputFolder(spark, output_dir, "parquet")
-    tables = SegmentModel.from_labels(clustered, settings).as_tables()
-    output.write_all(tables)
-    model = SegmentModel.from_tables(*map(output.read, tables), settings)
+    output.write_all(SegmentModel.from_labels(clustered, settings).as_tables())
+    model = load_model(output, settings)
 
     usable = scaling.usable_products(read_table(spark, data_dir, "product_stats"), settings)
     return with_stored_cluster(model.assign(usable), clustered, "prior_cluster").selectExpr(

@@ -12,7 +12,8 @@ from pyspark.sql import types as T
 
 from shelfspark.sources.filesystem import literal_glob
 
-_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
+# Quotes are escaped by doubling. Left unset, the last option makes the reader drop NUL characters.
+_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # A file with quoted line breaks is read by one task, so files are kept small instead.
 _ROWS_PER_FILE = 1_000_000

@@ -103,8 +103,14 @@ class AssignSegments(LedgerJob):
 class DailySegmentSales(UpdatingJob):
     """Keep daily sales per station and stored segment current; late lines correct their day."""
 
-    def __init__(self, spark: SparkSession, clustered: DataFrame, root: str | None = None) -> None:
-        super().__init__(spark, root)
+    def __init__(
+        self,
+        spark: SparkSession,
+        clustered: DataFrame,
+        root: str | None = None,
+        settings: Settings = DEFAULTS,
+    ) -> None:
+        super().__init__(spark, root, settings)
         self.clustered = clustered
 
     def update(self, folder: LiveFolder, batch: DataFrame) -> None:

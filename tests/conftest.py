@@ -8,6 +8,8 @@ import pytest
 from shelfspark import create_session
 from shelfspark.sources.tables import SCHEMAS, table_path
 
+pytest.register_assert_rewrite("tests.support")
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="the folder in TEST_DATA_DIR to test on")
@@ -33,3 +35,17 @@ def run_sql(data_dir):
         for name in SCHEMAS:
             database.read_parquet(table_path(data_dir, name)).create_view(name)
         yield lambda sql: database.sql(sql).to_arrow_table()
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Make Spark treat small data like large data: no merged partitions, no automatic broadcast."""
+    options = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for name, value in options.items():
+        spark.conf.set(name, value)
+    yield
+    for name in options:
+        spark.conf.unset(name)
