@@ -35,9 +35,19 @@ log = logging.getLogger("shelfspark")
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
+_QUERY_MODULES = (
+    logs,
+    cleaning,
+    lines,
+    products,
+    clustering,
+    stored_segments,
+    merchandising,
+    streams,
+)
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (logs, cleaning, lines, products, clustering, stored_segments, merchandising, streams)
+    for module in _QUERY_MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -134,8 +144,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of Parquet tables, and store its result."""
     query, output = QUERIES[args.name], _output(spark, args)
     offered = {"output_dir": args.output, "settings": _settings(args), "year": args.year}
-    accepted = inspect.signature(query).parameters
-    result = query(spark, args.data, **{name: offered[name] for name in offered if name in accepted})
+    accepted = offered.keys() & inspect.signature(query).parameters.keys()
+    result = query(spark, args.data, **{name: offered[name] for name in accepted})
     log.info("Wrote %s", output.write("result", result))
 
 
@@ -194,7 +204,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = add("stream", _stream)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--input", required=True, help="folder where logs or Parquet files arrive")
-    stream.add_argument("--segments", help=f"clustered products, for {' and '.join(_NEED_SEGMENTS)}")
+    stream.add_argument("--segments", help="clustered products, for assignments and daily-sales")
     stream.add_argument("--every", help="such as '5 minutes'; default: catch up, then stop")
     stream.add_argument("--files-per-batch", type=int, metavar="N")
 

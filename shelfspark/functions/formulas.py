@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.settings import MAX_CLUSTERS
+
 
 def named(**formulas: str) -> list[Column]:
     """Columns for ``agg`` or ``select``, as in ``agg(*named(units="sum(quantity)"))``."""
@@ -14,6 +16,12 @@ def derive(rows: DataFrame, /, **formulas: str) -> DataFrame:
     return rows.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
 
 
+def list_of_clusters(entry: str) -> str:
+    """An aggregate that collects ``entry`` from one row per cluster, to be sent to every task."""
+    too_many = f"raise_error('A segmentation cannot have more than {MAX_CLUSTERS} clusters.')"
+    return f"if(count(*) <= {MAX_CLUSTERS}, collect_list({entry}), {too_many})"
+
+
 def sums(*columns: str) -> list[Column]:
     """The sum of each column, under the column's own name."""
     return named(**{column: f"sum({column})" for column in columns})

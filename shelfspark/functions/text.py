@@ -1,7 +1,6 @@
 """Unicode trimming, and the decoding of log files that tills wrote in mixed encodings."""
 
-from collections.abc import Callable
-from typing import Any
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -25,7 +24,7 @@ def trim(text: Column | str) -> Column:
 
 def detect_encoding(content: Column | str) -> Column:
     """The first of ``utf-8``, ``cp1252`` and ``latin-1`` in which all of a file is valid."""
-    return _from_decoded(content, lambda encoding, _: encoding, T.StringType(), pa.string())
+    return F.arrow_udf(_encodings_of, T.StringType())(content)
 
 
 def decode_lines(content: Column | str) -> Column:
@@ -33,37 +32,25 @@ def decode_lines(content: Column | str) -> Column:
 
     Lines end at CRLF, LF, CR, VT, FF, U+001C to U+001E, U+0085, U+2028 or U+2029, and a final
     break opens no further line.
-    """
-    return _from_decoded(
-        content,
-        lambda _, text: text.splitlines(),
-        T.ArrayType(T.StringType()),
-        pa.list_(pa.string()),
-    )
-
-
-def _from_decoded(
-    content: Column | str,
-    result: Callable[[str, str], Any],
-    spark_type: T.DataType,
-    arrow_type: pa.DataType,
-) -> Column:
-    """Apply ``result(encoding, text)`` to each file; null content gives null.
 
     This is an Arrow UDF with one call per file. Spark's ``decode`` lacks Windows-1252, and making
     up for it with ``translate`` and ``regexp_replace`` takes about five times as long.
     """
+    return F.arrow_udf(_lines_of, T.ArrayType(T.StringType()))(content)
+
+
+def _decode(data: bytes) -> tuple[str, str]:
+    for encoding in _ENCODINGS[:-1]:
+        with suppress(UnicodeDecodeError):
+            return encoding, data.decode(encoding)
+    return _ENCODINGS[-1], data.decode(_ENCODINGS[-1])
+
 
-    def convert(data: bytes) -> Any:
-        for encoding in _ENCODINGS[:-1]:
-            try:
-                return result(encoding, data.decode(encoding))
-            except UnicodeDecodeError:
-                pass
-        return result(_ENCODINGS[-1], data.decode(_ENCODINGS[-1]))
+def _encodings_of(files: pa.Array) -> pa.Array:
+    encodings = [None if data is None else _decode(data)[0] for data in files.to_pylist()]
+    return pa.array(encodings, pa.string())
 
-    def decode_files(files: pa.Array) -> pa.Array:
-        converted = [None if data is None else convert(data) for data in files.to_pylist()]
-        return pa.array(converted, arrow_type)
 
-    return F.arrow_udf(decode_files, spark_type)(content)
+def _lines_of(files: pa.Array) -> pa.Array:
+    lines = [None if data is None else _decode(data)[1].splitlines() for data in files.to_pylist()]
+    return pa.array(lines, pa.list_(pa.string()))

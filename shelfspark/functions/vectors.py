@@ -1,7 +1,7 @@
 """SQL formulas over points, which are arrays of doubles with a known number of coordinates.
 
-They are spelled out per coordinate, which Spark compiles, instead of looping with ``zip_with``,
-which it interprets.
+They are spelled out per coordinate, so that Spark compiles them. Coordinates are read with ``get``:
+the bounds check of ``point[i]`` generates so much code that the JVM may not optimise the stage.
 """
 
 from collections.abc import Iterable
@@ -22,16 +22,23 @@ def summed_coordinates(template: str, dimensions: int) -> str:
     return f"({' + '.join(template.format(i=index) for index in range(dimensions))})"
 
 
+def squared_norm(point: str, dimensions: int) -> str:
+    """The squared Euclidean length of a point."""
+    return summed_coordinates(f"power(get({point}, {{i}}), 2)", dimensions)
+
+
 def squared_distance(left: str, right: str, dimensions: int) -> str:
     """The squared Euclidean distance between two points."""
-    return summed_coordinates(f"power({left}[{{i}}] - {right}[{{i}}], 2)", dimensions)
+    return summed_coordinates(f"power(get({left}, {{i}}) - get({right}, {{i}}), 2)", dimensions)
 
 
-def nearest_centre(point: str, centres: str, dimensions: int) -> str:
+def nearest_centre(point: str, centres: str) -> str:
     """A struct of ``squared_distance`` and ``cluster`` for the centre nearest to ``point``.
 
-    ``centres`` is an array of structs of ``cluster`` and ``centre``. Ties go to the smaller cluster.
+    ``centres`` holds structs of ``cluster`` and ``centre``, and ties go to the smaller cluster.
+    Spark interprets any loop over an array, and then the inner loop is faster than a long sum.
     """
-    distance = squared_distance(point, "one.centre", dimensions)
+    gaps = f"zip_with({point}, one.centre, (own, other) -> own - other)"
+    distance = f"aggregate({gaps}, 0D, (so_far, gap) -> so_far + gap * gap)"
     candidate = f"struct({distance} AS squared_distance, one.cluster AS cluster)"
     return f"array_min(transform({centres}, one -> {candidate}))"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark import runtime
-from shelfspark.functions.formulas import derive, named
+from shelfspark.functions.formulas import derive, list_of_clusters, named
 from shelfspark.functions.vectors import array_of
 from shelfspark.operators.lookups import lookup, with_summary
 from shelfspark.operators.ranking import first_ranked
@@ -118,18 +118,18 @@ def bundle_roles(clustered: DataFrame) -> DataFrame:
     """
     general = clustered.where(F.col("segment_group") == GENERAL)
     usable = general.where(is_usable())
-    mean_receipts = "sum(transaction_count) / count(*)"
+    overall_mean = "sum(sum(transaction_count)) OVER () / sum(count(*)) OVER ()"
     clusters = usable.groupBy("cluster").agg(
         *named(
             is_premium="row_number() OVER (ORDER BY avg(average_price) DESC, cluster) = 1",
-            is_fast=f"{mean_receipts} > sum(sum(transaction_count)) OVER () / sum(count(*)) OVER ()",
+            is_fast=f"sum(transaction_count) / count(*) > {overall_mean}",
         )
     )
     roles = clusters.where("is_premium OR is_fast").agg(
-        *named(roles="map_from_entries(collect_list(struct(cluster, is_premium)))")
+        *named(roles=f"map_from_entries({list_of_clusters('struct(cluster, is_premium)')})")
     )
-    members = with_summary(general, roles).selectExpr("product_code", "roles[cluster] AS is_premium")
-    return members.where("is_premium IS NOT NULL")
+    members = derive(with_summary(general, roles), is_premium="roles[cluster]")
+    return members.where("is_premium IS NOT NULL").select("product_code", "is_premium")
 
 
 def bundle_candidates(
@@ -143,12 +143,12 @@ def bundle_candidates(
     roles = runtime.materialize(bundle_roles(clustered))
     held = lookup(lines.select(_RECEIPT, "product_code"), roles, ["product_code"], "inner")
     held = runtime.materialize(held.distinct())
-    wide = runtime.materialize(
+    wide, n_wide = runtime.materialize_counting(
         held.groupBy(_RECEIPT)
         .agg(*named(is_wide=f"count_if(is_premium) * count_if(NOT is_premium) > {wide_pairs:d}"))
         .where("is_wide")
     )
-    if wide.isEmpty():
+    if not n_wide:
         pairs = _shared_receipts(*_sides(held), "premium_code")
     else:
         marked = lookup(held, wide, [_RECEIPT])

@@ -5,35 +5,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shelfspark.functions import vectors
-from shelfspark.functions.formulas import derive, named
+from shelfspark.functions.formulas import derive, list_of_clusters, named
 from shelfspark.operators.lookups import with_group_summary
 from shelfspark.operators.scaling import scale, spread_features
 from shelfspark.settings import DEFAULTS, Settings
 
 _GROUP = ["segment_group"]
+_CENTRES = list_of_clusters("struct(cluster, centre)")
 
 
 def centroids(labelled: DataFrame, keys: Sequence[str], dimensions: int) -> DataFrame:
-    """Per ``keys`` and ``cluster``: ``n_products``, the mean point as ``centre``, and ``inertia``."""
-    variance = vectors.summed_coordinates("var_pop(point[{i}])", dimensions)
+    """Per ``keys`` and ``cluster``: ``n_products``, their mean as ``centre``, and ``inertia``."""
+    variance = vectors.summed_coordinates("var_pop(get(point, {i}))", dimensions)
     return labelled.groupBy(*keys, "cluster").agg(
         *named(
             n_products="count(*)",
-            centre=vectors.per_coordinate("avg(point[{i}])", dimensions),
+            centre=vectors.per_coordinate("avg(get(point, {i}))", dimensions),
             inertia=f"count(*) * {variance}",
         )
     )
 
 
-def with_nearest_centre(
-    points: DataFrame, centres: DataFrame, keys: Sequence[str], dimensions: int
-) -> DataFrame:
+def with_nearest_centre(points: DataFrame, centres: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the ``cluster`` of the nearest of the group's ``centres``, and the ``distance`` to it.
 
     Ties go to the smaller cluster. Both are null without a point or without centres.
     """
-    candidates = centres.groupBy(*keys).agg(*named(centres="collect_list(struct(cluster, centre))"))
-    nearest = vectors.nearest_centre("point", "centres", dimensions)
+    candidates = centres.groupBy(*keys).agg(*named(centres=_CENTRES))
+    nearest = vectors.nearest_centre("point", "centres")
     joined = derive(
         with_group_summary(points, candidates, keys), nearest=f"nvl2(point, {nearest}, NULL)"
     )
@@ -44,20 +43,21 @@ def with_nearest_centre(
 def with_distance_to_own_centre(
     labelled: DataFrame, centres: DataFrame, keys: Sequence[str], dimensions: int
 ) -> DataFrame:
-    """Add each point's ``squared_distance`` to the centre of the cluster that it is labelled with."""
-    by_cluster = centres.groupBy(*keys).agg(
-        *named(centres="map_from_entries(collect_list(struct(cluster, centre)))")
-    )
+    """Add each point's ``squared_distance`` to the centre of the cluster that it already has."""
+    by_cluster = centres.groupBy(*keys).agg(*named(centres=f"map_from_entries({_CENTRES})"))
     joined = derive(with_group_summary(labelled, by_cluster, keys), centre="centres[cluster]")
     distance = vectors.squared_distance("point", "centre", dimensions)
     return derive(joined, squared_distance=distance).drop("centres", "centre")
 
 
 def centroid_table(clustered: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The centre of each stored cluster per feature, as a z-score and in the feature's own units."""
+    """The centre of each stored cluster per feature, as a z-score and in the feature's units."""
     typical = "expm1(avg(log1p({name})))" if settings.log_transform else "avg({name})"
     per_feature = spread_features(
-        settings, n_products="n_products", centre_scaled="centre[{i}]", centre_original="typical[{i}]"
+        settings,
+        n_products="n_products",
+        centre_scaled="centre[{i}]",
+        centre_original="typical[{i}]",
     )
     return (
         scale(clustered, _GROUP, settings)
@@ -65,7 +65,7 @@ def centroid_table(clustered: DataFrame, settings: Settings = DEFAULTS) -> DataF
         .agg(
             *named(
                 n_products="count(*)",
-                centre=vectors.per_coordinate("avg(point[{i}])", len(settings.features)),
+                centre=vectors.per_coordinate("avg(get(point, {i}))", len(settings.features)),
                 typical=vectors.array_of(typical.format(name=name) for name in settings.features),
             )
         )

@@ -99,7 +99,7 @@ def log_histograms(
 
 
 def _feature_values(scaled: DataFrame, settings: Settings) -> DataFrame:
-    per_feature = spread_features(settings, value="point[{i}]", raw_value="DOUBLE({name})")
+    per_feature = spread_features(settings, value="get(point, {i})", raw_value="DOUBLE({name})")
     return scaled.selectExpr("*", per_feature)
 
 

@@ -168,9 +168,6 @@ def product_features(lines: DataFrame) -> DataFrame:
 
     ``average_price`` is net revenue per unit. ``monthly_cv`` is the population standard deviation
     over the mean of the units per month, in months with a sale.
-
-    This scans a few columns of ``lines`` four times, which suits Parquet. For a costlier source,
-    store ``consolidate(ledger_entries(lines))`` and call ``features_from_ledger``.
     """
     return features_from_ledger(ledger_entries(lines))
 

@@ -28,11 +28,10 @@ def cluster_points(
     points: DataFrame, keys: Sequence[str], dimensions: int, k: int, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Add ``cluster`` to rows with a ``point``, by the best restart in each group of ``keys``."""
-    points = runtime.materialize(points)
     with PointBlocks(points, keys, dimensions, settings.seed) as blocks:
         runs = kmeans.fit(blocks, kmeans.single_k(k), settings)
     centres = kmeans.centres_of(runs.where("is_best"), list(keys))
-    labelled = with_nearest_centre(points, centres, keys, dimensions)
+    labelled = with_nearest_centre(points, centres, keys)
     return runtime.materialize(labelled.drop("distance"))
 
 
@@ -44,8 +43,8 @@ def fit_products(
     Returns them with ``cluster`` and the ``squared_distance`` to its mean, and the fitted model.
     """
     dimensions = len(settings.features)
-    pooled = runtime.materialize(with_segment_group(usable_products(products, settings), False))
-    scaler = Scaler.fit(pooled, _GROUP, replace(settings, separate_excise=False))
+    pooled = with_segment_group(usable_products(products, settings), separate_excise=False)
+    scaler = Scaler.fit(pooled, _GROUP, replace(settings, separate_excise=False)).materialized()
     labelled = cluster_points(scaler.transform(pooled), _GROUP, dimensions, k, settings)
     centres = centroids(labelled, _GROUP, dimensions).select(*_GROUP, "cluster", "centre")
     measured = with_distance_to_own_centre(labelled, centres, _GROUP, dimensions)
@@ -55,8 +54,7 @@ def fit_products(
 def restart_stability(products: DataFrame, k: int, settings: Settings = DEFAULTS) -> DataFrame:
     """Each restart's inertia and centres, and how well its grouping agrees with the best one."""
     scaled = with_segment_group(scale(products, settings=settings), False)
-    points = runtime.materialize(scaled.select(*_GROUP, "point"))
-    with PointBlocks(points, _GROUP, len(settings.features), settings.seed) as blocks:
+    with PointBlocks(scaled, _GROUP, len(settings.features), settings.seed) as blocks:
         runs = kmeans.fit(blocks, kmeans.single_k(k), settings, settle_all=True)
         compared = runs.join(kmeans.agreement_with_best(blocks, runs), [*blocks.keys, "restart"])
         return runtime.materialize(
@@ -65,7 +63,7 @@ def restart_stability(products: DataFrame, k: int, settings: Settings = DEFAULTS
                 "inertia",
                 "adjusted_rand",
                 "is_best",
-                "to_json(clusters.centre) AS centres",
+                "to_json(centres) AS centres",
             )
         )
 
@@ -78,13 +76,14 @@ def compare_log_transform(
     A ``cluster_plain`` that holds a handful of products shows that raw features only find outliers.
     """
     usable = usable_products(products, replace(settings, log_transform=True))
-    logged, plain = (
-        scale(usable, settings=replace(settings, log_transform=space == "log", strict=False)).select(
-            "product_code", "point", F.lit(space).alias("segment_group")
-        )
-        for space in ("log", "plain")
-    )
-    labelled = cluster_points(logged.union(plain), _GROUP, len(settings.features), k, settings)
+
+    def scaled(space: str) -> DataFrame:
+        scaler = Scaler.fit(usable, settings=replace(settings, log_transform=space == "log"))
+        points = scaler.transform(usable).select("product_code", "point")
+        return points.withColumn("segment_group", F.lit(space))
+
+    both = runtime.materialize(scaled("log").union(scaled("plain")))
+    labelled = cluster_points(both, _GROUP, len(settings.features), k, settings)
     by_size = labelled.groupBy(*_GROUP, "cluster").agg(
         *named(
             number="""row_number() OVER (PARTITION BY segment_group
@@ -127,7 +126,8 @@ def seasonal_clusters(
         peak_month="INT(array_position(units, array_max(units)))",
         point=per_coordinate("units[{i}] / total_quantity_sold", _MONTHS),
     )
-    labelled = cluster_points(shapes.drop("units"), _GROUP, _MONTHS, k, settings)
+    shapes = runtime.materialize(shapes.drop("units"))
+    labelled = cluster_points(shapes, _GROUP, _MONTHS, k, settings)
     mean_shapes = (
         centroids(labelled, _GROUP, _MONTHS)
         .selectExpr("cluster", "n_products", "posexplode(centre) AS (position, share)")

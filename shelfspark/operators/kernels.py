@@ -4,18 +4,13 @@ Spark cuts the blocks, routes centres to them and adds up the results. Inside a
 hundreds of centres are a matrix product, which NumPy does far faster than row expressions can.
 """
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 
-# Tasks carry this module with them, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Matrices are worked through in pieces of this many cells, which stay in a core's cache.
-_PIECE_CELLS = 1 << 16
+# Large matrices are worked through in pieces of about this side, which stay in a core's cache.
+_PIECE = 192
 
 # Shrinking the norms by a few rounding errors puts equal points at a distance of exactly 0.
 _NORM_SHRINK = 1 - 1e-14
@@ -40,56 +35,66 @@ def to_arrow(array: np.ndarray) -> pa.Array:
     return values
 
 
-def _pieces(n_rows: int, width: int) -> Iterator[slice]:
-    step = max(_PIECE_CELLS // width, 16)
-    return (slice(start, start + step) for start in range(0, n_rows, step))
+def columns(table: pa.Table, *names: str) -> list[np.ndarray]:
+    """``to_numpy`` of each named column."""
+    return [to_numpy(table[name]) for name in names]
+
+
+def _slices(length: int, step: int) -> Iterator[slice]:
+    return (slice(start, start + step) for start in range(0, length, step))
 
 
 def _factors(points: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Two matrices whose product is |p|^2 - 2 p.o + |o|^2 for every point p and other o."""
-    norms, other_norms = (_NORM_SHRINK * (rows * rows).sum(axis=1) for rows in (points, others))
-    left = np.column_stack([points, norms, np.ones(len(points))])
-    return left, np.vstack([-2 * others.T, np.ones(len(others)), other_norms])
+    norms, other_norms = (
+        _NORM_SHRINK * np.einsum("ij,ij->i", rows, rows) for rows in (points, others)
+    )
+    left = np.column_stack([-2 * points, norms, np.ones(len(points))])
+    return left, np.vstack([others.T, np.ones(len(others)), other_norms])
 
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The matrix of squared Euclidean distances, with a row per point."""
-    return np.maximum(np.matmul(*_factors(points, others)), 0)
+    squares = np.matmul(*_factors(points, others))
+    return np.maximum(squares, 0, out=squares)
 
 
-def distance_pieces(points: np.ndarray, others: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """The matrix of Euclidean distances, a few rows at a time."""
+def distance_pieces(
+    points: np.ndarray, others: np.ndarray
+) -> Iterator[tuple[slice, slice, np.ndarray]]:
+    """The matrix of Euclidean distances piece by piece, each with its rows and columns."""
     left, right = _factors(points, others)
-    for rows in _pieces(len(points), len(others)):
-        piece = left[rows] @ right
-        yield rows, np.sqrt(np.maximum(piece, 0, out=piece), out=piece)
+    for across in _slices(len(others), _PIECE):
+        strip = np.ascontiguousarray(right[:, across])
+        for down in _slices(len(points), _PIECE):
+            piece = left[down] @ strip
+            piece[piece < 0] = 0
+            yield down, across, np.sqrt(piece, out=piece)
 
 
 def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """For centres of shape (runs, k, dimensions), each point's nearest one in each run."""
+    """For centres of shape (runs, k, dimensions), the nearest one's index per run and point."""
     runs, k, dimensions = centres.shape
-    left, right = _factors(points, centres.reshape(-1, dimensions))
-    return np.concatenate(
-        [
-            (left[rows] @ right).reshape(-1, runs, k).argmin(axis=2)
-            for rows in _pieces(len(points), runs * k)
-        ]
-    )
-
-
-def membership(labels: np.ndarray, k: int) -> np.ndarray:
-    """For labels of shape (points, runs), a 0/1 matrix with a column per run and cluster."""
-    n_points, runs = labels.shape
-    matrix = np.zeros(n_points * runs * k)
-    matrix[np.arange(0, len(matrix), k) + labels.ravel()] = 1
-    return matrix.reshape(n_points, runs * k)
+    left, right = _factors(centres.swapaxes(0, 1).reshape(-1, dimensions), points)
+    by_cluster = left.reshape(k, runs, -1)
+    labels = np.zeros((runs, len(points)), np.min_scalar_type(k))
+    for some in _slices(len(points), max(_PIECE * _PIECE // (2 * runs), _PIECE)):
+        lowest = by_cluster[0] @ right[:, some]
+        for cluster in np.arange(1, k, dtype=labels.dtype):
+            squares = by_cluster[cluster] @ right[:, some]
+            np.maximum(labels[:, some], cluster * (squares < lowest), out=labels[:, some])
+            np.minimum(lowest, squares, out=lowest)
+    return labels
 
 
 def cluster_sums(labels: np.ndarray, k: int, values: np.ndarray) -> np.ndarray:
     """The rows of ``values`` added up per run and cluster, in the shape (runs, k, columns)."""
-    runs = labels.shape[1]
-    pieces = _pieces(len(labels), runs * k)
-    return sum(membership(labels[rows], k).T @ values[rows] for rows in pieces).reshape(runs, k, -1)
+    runs, clusters = len(labels), np.arange(k, dtype=labels.dtype)[:, None]
+    sums = np.zeros((runs * k, values.shape[1]))
+    for some in _slices(len(values), max(_PIECE * _PIECE // (runs * k), _PIECE)):
+        members = labels[:, None, some] == clusters
+        sums += members.reshape(runs * k, -1).astype(float) @ values[some]
+    return sums.reshape(runs, k, -1)
 
 
 def _draw(chances: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
@@ -109,7 +114,7 @@ def spread_centres(
     for _ in range(1, k):
         candidates = _draw(weights * closest, trials, random)
         distances = squared_distances(points[candidates.ravel()], points).reshape(runs, trials, -1)
-        outcomes = np.minimum(distances, closest[:, None])
+        outcomes = np.minimum(distances, closest[:, None], out=distances)
         best = (outcomes @ weights).round(9).argmin(axis=1)
         chosen.append(candidates[each_run, best])
         closest = outcomes[each_run, best]

@@ -7,36 +7,42 @@ not limited and none is collected:
 1. Each run gets starting centres by k-means++ on weighted landmarks, as in k-means|| (Bahmani and
    others, 2012).
 2. Lloyd's iteration then runs over all products. The centres go to the blocks of their group, each
-   block returns sums per cluster, and an aggregation turns these into the next centres.
+   block returns sums per cluster, and these are shuffled to their run and become its next centres.
 
-Because the starts are close to a solution, two to four passes are usual.
+Because the starts are close to a solution, one to four passes are usual.
 """
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark import runtime
-from shelfspark.functions.formulas import derive, named, sums
-from shelfspark.functions.vectors import per_coordinate, squared_distance
+from shelfspark.functions.formulas import derive, named
 from shelfspark.operators import kernels
-from shelfspark.operators.point_blocks import PointBlocks
-from shelfspark.settings import DEFAULTS, Settings
+from shelfspark.operators.point_blocks import Batch, PointBlocks
+from shelfspark.settings import DEFAULTS, MAX_K, Settings
 
 _LANDMARKS = 2_048
 
 # A run has settled when one more iteration would reassign at most this share of the products, and
 # moving the centres to their means would lower the inertia by at most this share.
-_SETTLED_PRODUCTS = 0.005
+_SETTLED_PRODUCTS = 0.008
 _SETTLED_INERTIA = 0.001
 
-# Results are cut to this many digits, so that the order of a sum cannot change them.
+# Centres and inertia are cut to this many digits, so that the order of a sum cannot change them.
 _DIGITS = 9
+_NEGLIGIBLE = 2 * 10.0**-_DIGITS
+
+_POINTS = "ARRAY<ARRAY<DOUBLE>>"
+_STARTS = f"k INT, restart INT, centres {_POINTS}"
+_TALLIES = f"k INT, restart INT, moments {_POINTS}, reassigned DOUBLE, spare ARRAY<DOUBLE>"
+_RUNS = f"""{_STARTS}, means {_POINTS}, sizes ARRAY<DOUBLE>, scatters ARRAY<DOUBLE>, inertia DOUBLE,
+    settled BOOLEAN, is_best BOOLEAN, done BOOLEAN"""
 
 
 def sweep_of_k(settings: Settings) -> str:
@@ -47,8 +53,8 @@ def sweep_of_k(settings: Settings) -> str:
 
 def single_k(k: int) -> str:
     """For ``fit``: the given k, or a group's number of distinct points if that is smaller."""
-    if k < 1:
-        raise ValueError(f"k must be at least 1, got {k}.")
+    if not 1 <= k <= MAX_K:
+        raise ValueError(f"Expected a k from 1 to {MAX_K}, got {k}.")
     return f"array(INT(least({k:d}, n_points)))"
 
 
@@ -57,152 +63,134 @@ def fit(
 ) -> DataFrame:
     """Run all restarts for each group and each k in ``ks``, and return one row per run.
 
-    A row has the block keys, ``k``, ``restart``, ``inertia``, ``is_best`` and ``clusters``: structs
-    of ``centre``, and the ``mean``, ``size`` and ``cost`` of the products nearest to it. Clusters
-    are in descending order of their centres, so the first sells the most.
+    A row has the block keys, ``k``, ``restart``, ``inertia``, ``is_best`` and ``centres``, with the
+    ``means``, ``sizes`` and ``scatters`` of their clusters. Centres are in descending order, so the
+    first cluster sells the most.
 
     Restarts stop once the best of their k has settled, unless ``settle_all`` is set.
     """
-    return refine(blocks, _starts(blocks, ks, settings), settings, settle_all)
+    landmarks = blocks.landmarks(_LANDMARKS).selectExpr(
+        *blocks.keys, "point", "weight", "draw", f"explode({ks}) AS k"
+    )
+    start = partial(_start, settings.seed, settings.restarts, settings.max_iterations)
+    return refine(blocks, blocks.apply(landmarks, ["k"], start, _STARTS), settings, settle_all)
 
 
 def refine(
     blocks: PointBlocks, starts: DataFrame, settings: Settings = DEFAULTS, settle_all: bool = False
 ) -> DataFrame:
     """Like ``fit``, from given rows of the block keys, ``k``, ``restart`` and ``centres``."""
-    same_k = f"PARTITION BY {', '.join(blocks.keys)}, k ORDER BY inertia, NOT settled, restart"
-    enough = "settled" if settle_all else f"settled OR first(settled) OVER ({same_k})"
-    runs = _advance(_lloyd_pass(blocks, derive(starts, means="centres")))
-    finished: list[DataFrame] = []
-    for iteration in range(1, settings.max_iterations + 1):
-        progress = Observation()
-        standing = reduce(DataFrame.unionByName, finished, _lloyd_pass(blocks, runs))
-        standing = derive(standing, done=enough if iteration < settings.max_iterations else "true")
-        standing = runtime.materialize(standing.observe(progress, *named(open="count_if(NOT done)")))
-        if not progress.get.get("open"):
-            break
-        finished = [standing.where("done").drop("done")]
-        runs = _advance(standing.where("NOT done"))
-
-    lowest = f"PARTITION BY {', '.join(blocks.keys)}, k ORDER BY inertia, restart"
-    return standing.selectExpr(
-        *blocks.keys,
-        "k",
-        "restart",
-        "inertia",
-        f"row_number() OVER ({lowest if settle_all else same_k}) = 1 AS is_best",
-        "sort_array(filter(clusters, one -> one.size > 0), false) AS clusters",
+    unscored = derive(
+        starts,
+        means="centres",
+        sizes="array_repeat(0D, k)",
+        scatters="array_repeat(0D, k)",
+        inertia="DOUBLE('NaN')",
+        settled="false",
+        done="false",
     )
+    runs = runtime.materialize(unscored)
+    for _ in range(settings.max_iterations):
+        message = runs.where("NOT done").select(*blocks.keys, "k", "restart", "centres", "means")
+        tallies = blocks.visit(message, _tally, _TALLIES)
+        advanced = blocks.combine(runs, tallies, ["k"], partial(_advance, settle_all), _RUNS)
+        runs, n_open = runtime.materialize_counting(advanced, "NOT done")
+        if not n_open:
+            break
+    return runs.drop("done")
 
 
-def centres_of(runs: DataFrame, keys: list[str]) -> DataFrame:
+def centres_of(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row of ``cluster`` and ``centre`` for each cluster of the given runs."""
-    return runs.select(*keys, F.posexplode("clusters.centre").alias("cluster", "centre"))
+    return runs.select(*keys, F.posexplode("centres").alias("cluster", "centre"))
 
 
-def _starts(blocks: PointBlocks, ks: str, settings: Settings) -> DataFrame:
-    seed, restarts, max_iterations = settings.seed, settings.restarts, settings.max_iterations
+def _start(seed: int, restarts: int, max_iterations: int, landmarks: pa.Table) -> Iterator[Batch]:
+    """Starting centres for all restarts of one group and k."""
+    points, weights = kernels.columns(landmarks.sort_by("draw"), "point", "weight")
+    k = landmarks["k"][0].as_py()
+    spread = kernels.spread_centres(points, weights, k, restarts, np.random.default_rng([seed, k]))
+    centres = kernels.settle_centres(points, weights, spread, max_iterations).round(_DIGITS)
+    yield {"k": np.full(restarts, k), "restart": np.arange(1, restarts + 1), "centres": centres}
 
-    def start(landmarks: pa.Table) -> Iterator[dict[str, np.ndarray]]:
-        landmarks = landmarks.sort_by("draw")
-        points, weights = (kernels.to_numpy(landmarks[name]) for name in ("point", "weight"))
-        k = landmarks["k"][0].as_py()
-        spread = kernels.spread_centres(points, weights, k, restarts, np.random.default_rng([seed, k]))
-        centres = kernels.settle_centres(points, weights, spread, max_iterations).round(_DIGITS)
-        yield {"k": np.full(restarts, k), "restart": np.arange(1, restarts + 1), "centres": centres}
 
-    landmarks = blocks.landmarks(max(_LANDMARKS, 32 * settings.k_max)).selectExpr(
-        *blocks.keys, "point", "weight", "draw", f"explode({ks}) AS k"
-    )
-    return blocks.apply(landmarks, ["k"], start, "k INT, restart INT, centres ARRAY<ARRAY<DOUBLE>>")
+def _tally(block: pa.Table, runs: pa.Table) -> Iterator[Batch]:
+    """What one block adds to the next iteration of each run, whose centres are its ``means``.
 
-
-def _advance(runs: DataFrame) -> DataFrame:
-    """The input of the next pass: the means become the centres."""
-    moved_on = runs.selectExpr("*", "clusters.mean AS centres", "clusters.next_mean AS means")
-    return moved_on.drop("clusters", "inertia", "settled", "done")
-
-
-def _lloyd_pass(blocks: PointBlocks, runs: DataFrame) -> DataFrame:
-    """Score each run's ``centres``, and look one iteration ahead from their clusters' ``means``.
-
-    Looking ahead tells exactly how many products the next iteration would reassign. A cluster that
-    it would leave empty starts again at the point farthest from any centre.
+    ``moments`` are each cluster's summed coordinates, weights and squared norms. ``spare`` is the
+    point farthest from its centre, after that distance, in case a cluster ends up empty.
     """
-
-    def tally(block: pa.Table, message: pa.Table) -> Iterator[dict[str, np.ndarray]]:
-        points, weights = (kernels.to_numpy(block[name]) for name in ("point", "weight"))
-        moments = weights[:, None] * np.column_stack(
-            [points, np.ones(len(points)), (points * points).sum(axis=1)]
-        )
-        for k in pc.unique(message["k"]).to_pylist():
-            same_k = message.filter(pc.equal(message["k"], k))
-            restarts, centres, means = (
-                kernels.to_numpy(same_k[name]) for name in ("restart", "centres", "means")
-            )
-            labels, next_labels = kernels.nearest(points, centres), kernels.nearest(points, means)
-            now, ahead = (kernels.cluster_sums(each, k, moments) for each in (labels, next_labels))
-            sizes = now[..., -2]
-            costs = now[..., -1] + (centres * (sizes[..., None] * centres - 2 * now[..., :-2])).sum(2)
-
-            spares, gaps = np.zeros_like(means), np.zeros_like(sizes)
-            for run in np.flatnonzero((ahead[..., -2] == 0).any(axis=1)):
-                distances = np.square(points - means[run, next_labels[:, run]]).sum(axis=1)
-                spares[run], gaps[run] = points[distances.argmax()], distances.max()
-
-            reassigned = np.zeros_like(sizes)
-            reassigned[:, 0] = weights @ (labels != next_labels)
-            per_cluster = {
-                "centre": centres,
-                "mean": means,
-                "size": sizes,
-                "cost": np.maximum(costs, 0),
-                "reassigned": reassigned,
-                "next_size": ahead[..., -2],
-                "next_sum": ahead[..., :-2],
-                "spare": spares,
-                "gap": gaps,
-            }
-            yield {
-                "k": np.full(sizes.size, k),
-                "restart": restarts.repeat(k),
-                "cluster": np.tile(np.arange(k), len(restarts)),
-                **{name: np.concatenate(values) for name, values in per_cluster.items()},
-            }
-
-    tallies = blocks.visit(
-        runs,
-        tally,
-        """k INT, restart INT, cluster INT, centre ARRAY<DOUBLE>, mean ARRAY<DOUBLE>, size DOUBLE,
-        cost DOUBLE, reassigned DOUBLE, next_size DOUBLE, next_sum ARRAY<DOUBLE>,
-        spare ARRAY<DOUBLE>, gap DOUBLE""",
-    )
-    run = [*blocks.keys, "k", "restart"]
-    scale = f"1e{_DIGITS}"
-    next_mean = per_coordinate(
-        f"rint({scale} * coalesce(try_divide(sum(next_sum[{{i}}]), sum(next_size)),"
-        f" max(struct(gap, spare)).spare[{{i}}])) / {scale}",
-        blocks.dimensions,
-    )
-    shift = squared_distance("centre", "mean", blocks.dimensions)
-    in_order = "sort_array(collect_list(struct(cluster, struct(centre, mean, next_mean, size, cost))))"
-    return (
-        blocks.spread(tallies, "k", "restart")
-        .groupBy(*run, "cluster")
-        .agg(
-            *sums("size", "cost", "reassigned"),
-            *named(centre="first(centre)", mean="first(mean)", next_mean=next_mean),
-        )
-        .groupBy(*run)
-        .agg(
-            *named(
-                clusters=f"{in_order}.col2",
-                inertia=f"DOUBLE(format_string('%.{_DIGITS}e', round(sum(cost), {_DIGITS})))",
-                settled=f"""sum(reassigned) <= if(min(size) > 0, {_SETTLED_PRODUCTS} * sum(size), 0)
-                    AND sum(size * {shift}) <= {_SETTLED_INERTIA} * sum(cost) + 1e-{_DIGITS}""",
-            )
-        )
+    points, weights = kernels.columns(block, "point", "weight")
+    terms = np.column_stack([points, np.ones(len(points)), np.square(points).sum(axis=1)])
+    terms *= weights[:, None]
+    for k in pc.unique(runs["k"]).to_pylist():
+        same_k = runs.filter(pc.equal(runs["k"], k))
+        restarts, centres, means = kernels.columns(same_k, "restart", "centres", "means")
+        labels = kernels.nearest(points, means)
+        earlier = labels if np.array_equal(centres, means) else kernels.nearest(points, centres)
+        moments = kernels.cluster_sums(labels, k, terms)
+        spares = np.zeros((len(restarts), 1 + points.shape[1]))
+        for run in np.flatnonzero((moments[..., -2] == 0).any(axis=1)):
+            gaps = np.square(points - means[run, labels[run]]).sum(axis=1)
+            spares[run] = [gaps.max(), *points[gaps.argmax()]]
+        yield {
+            "k": np.full(len(restarts), k),
+            "restart": restarts,
+            "moments": moments,
+            "reassigned": (labels != earlier) @ weights,
+            "spare": spares,
+        }
+
+
+def _advance(settle_all: bool, runs: pa.Table, tallies: pa.Table) -> Iterator[Batch]:
+    """Take the restarts of one group and k one iteration further, and pick the best so far."""
+    names = ("k", "restart", "centres", "means", "sizes", "scatters", "inertia", "settled")
+    stored = kernels.columns(runs.sort_by("restart"), *names)
+    states = [dict(zip(names, row, strict=True)) for row in zip(*stored, strict=True)]
+    restarts, moments, reassigned, spares = kernels.columns(
+        tallies, "restart", "moments", "reassigned", "spare"
     )
+    for run in states:
+        own = restarts == run["restart"]
+        if not own.any():
+            continue
+        if _has_settled(run, reassigned[own].sum()):
+            run["settled"] = True
+        else:
+            farthest = spares[own][spares[own][:, 0].argmax(), 1:]
+            run.update(_scored(run["means"], moments[own].sum(axis=0), farthest))
+
+    batch = {name: np.array([run[name] for run in states]) for name in names}
+    best = batch["inertia"].argmin()
+    yield batch | {
+        "is_best": np.arange(len(states)) == best,
+        "done": batch["settled"] | (batch["settled"][best] and not settle_all),
+    }
+
+
+def _has_settled(run: dict, reassigned: float) -> bool:
+    """Whether a run may keep its centres, given what one more iteration would reassign."""
+    sizes = run["sizes"]
+    gain = sizes @ np.square(run["means"] - run["centres"]).sum(axis=1)
+    allowed = _SETTLED_PRODUCTS * sizes.sum() if sizes.all() else 0
+    return reassigned <= allowed and gain <= _SETTLED_INERTIA * run["inertia"] + _NEGLIGIBLE
+
+
+def _scored(centres: np.ndarray, moments: np.ndarray, farthest: np.ndarray) -> dict:
+    """The state of a run with these centres. An empty cluster goes on from the farthest point."""
+    order = np.lexsort(-centres.T[::-1])
+    centres, sums, sizes, norms = centres[order], moments[order, :-2], *moments[order, -2:].T
+    means = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], farthest)
+    scatters = np.maximum(norms - sizes * np.square(means).sum(axis=1), 0)
+    inertia = scatters.sum() + sizes @ np.square(means - centres).sum(axis=1)
+    return {
+        "centres": centres,
+        "means": means.round(_DIGITS),
+        "sizes": sizes,
+        "scatters": scatters,
+        "inertia": float(f"{round(inertia, _DIGITS):.{_DIGITS}e}"),
+        "settled": np.abs(means - centres).max() <= _NEGLIGIBLE,
+    }
 
 
 def agreement_with_best(blocks: PointBlocks, runs: DataFrame) -> DataFrame:
@@ -211,28 +199,11 @@ def agreement_with_best(blocks: PointBlocks, runs: DataFrame) -> DataFrame:
     The index (Hubert and Arabie, 1985) is 1 for equal groupings and about 0 for unrelated ones. It
     follows from the table of how many products each pair of clusters shares.
     """
-
-    def overlaps(block: pa.Table, message: pa.Table) -> Iterator[dict[str, np.ndarray]]:
-        points, weights = (kernels.to_numpy(block[name]) for name in ("point", "weight"))
-        restarts = message.to_pylist()
-        labels = [kernels.nearest(points, np.array([run["centres"]]))[:, 0] for run in restarts]
-        best = next(own for own, run in zip(labels, restarts) if run["is_best"])
-        for own, run in zip(labels, restarts):
-            k = run["k"]
-            shared = np.bincount(own * k + best, weights)
-            cells = np.flatnonzero(shared)
-            yield {
-                "restart": np.full(len(cells), run["restart"]),
-                "own": cells // k,
-                "best": cells % k,
-                "shared": shared[cells],
-            }
-
-    message = runs.selectExpr(*blocks.keys, "k", "restart", "is_best", "clusters.centre AS centres")
+    message = runs.select(*blocks.keys, "restart", "is_best", "centres")
     run = [*blocks.keys, "restart"]
     margins = [[*run, "own", "best"], [*run, "own"], [*run, "best"], run]
     pair_counts = (
-        blocks.visit(message, overlaps, "restart INT, own INT, best INT, shared DOUBLE")
+        blocks.visit(message, _overlaps, "restart INT, own INT, best INT, shared DOUBLE")
         .groupingSets(margins, *margins[0])
         .agg(*named(pairs="sum(shared) * (sum(shared) - 1) / 2"))
         .groupBy(*run)
@@ -250,3 +221,13 @@ def agreement_with_best(blocks: PointBlocks, runs: DataFrame) -> DataFrame:
     return pair_counts.selectExpr(
         *run, f"if(in_both = in_own AND in_both = in_best, 1D, {index}) AS adjusted_rand"
     )
+
+
+def _overlaps(block: pa.Table, runs: pa.Table) -> Iterator[Batch]:
+    """How many of a block's products each cluster of each run shares with each of the best run."""
+    points, weights = kernels.columns(block, "point", "weight")
+    restarts, is_best, centres = kernels.columns(runs, "restart", "is_best", "centres")
+    labels, k = kernels.nearest(points, centres), centres.shape[1]
+    shared = kernels.cluster_sums(labels, k, np.eye(k)[labels[is_best.argmax()]] * weights[:, None])
+    run, own, best = np.nonzero(shared)
+    yield {"restart": restarts[run], "own": own, "best": best, "shared": shared[run, own, best]}

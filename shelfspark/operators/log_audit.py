@@ -1,4 +1,4 @@
-"""Audits of a log folder: what parsing reads, what it loses, and which logs are absent or copied."""
+"""Audits of a log folder: what parsing reads and loses, and which logs are absent or copied."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

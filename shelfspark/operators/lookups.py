@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark import runtime
@@ -48,18 +48,23 @@ def lookup(
 
 def with_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
     """Add the columns of a one-row ``summary`` to every row, through a scalar subquery."""
-    packed = summary.select(F.struct("*")).scalar()
-    return rows.withColumn("summary", packed).select("*", "summary.*").drop("summary")
+    return _with_fields(rows, summary.select(F.struct("*")).scalar())
+
+
+def _with_fields(rows: DataFrame, packed: Column) -> DataFrame:
+    return rows.withColumn("summary", packed).selectExpr("* EXCEPT (summary)", "summary.*")
 
 
 def with_group_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add each row's group ``summary``, such as its scaling statistics; null if it has none.
 
-    There are only two segment groups, so their summary is always broadcast. Other keys, such as
+    There are only two segment groups, so their summary travels as one scalar. Other keys, such as
     stations, grow with the data and go through ``lookup``.
     """
     if not keys:
         return with_summary(rows, summary)
     if list(keys) == ["segment_group"]:
-        return rows.join(F.broadcast(summary), "segment_group", "left")
+        entry = "struct(segment_group, struct(* EXCEPT (segment_group)))"
+        by_group = summary.selectExpr(f"map_from_entries(collect_list({entry}))").scalar()
+        return _with_fields(rows, by_group[F.col("segment_group")])
     return lookup(rows, summary, keys)

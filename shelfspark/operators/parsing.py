@@ -123,7 +123,7 @@ def require_items(files: DataFrame) -> None:
         ValueError: If no log holds an item.
     """
     blocks = split_blocks(split_receipts(only_logs(files), balance=False).where("receipt_no > 0"))
-    if blocks.where(R.NAME.fits(F.col("above"))).isEmpty():
+    if not blocks.where(R.NAME.fits(F.col("above"))).select("path").take(1):
         if only_logs(files).isEmpty():
             raise FileNotFoundError(f"There is no log: no file name ends in {R.LOG_SUFFIX}.")
         raise ValueError("No log holds an item. Have the tills changed their receipt layout?")

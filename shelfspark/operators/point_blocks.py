@@ -1,6 +1,7 @@
 """Points cut into bounded blocks that stay in place while an algorithm passes over them."""
 
 from collections.abc import Callable, Iterable, Sequence
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -10,25 +11,30 @@ from pyspark.sql.types import StructType
 
 from shelfspark import runtime
 from shelfspark.functions.formulas import derive, named
-from shelfspark.functions.vectors import per_coordinate, squared_distance, summed_coordinates
+from shelfspark.functions.vectors import per_coordinate, squared_distance, squared_norm
 from shelfspark.operators import kernels
 from shelfspark.operators.lookups import with_group_summary
 
-# What a task runs: it takes Arrow tables and yields batches of rows, as one array per column.
-Task = Callable[..., Iterable[dict[str, np.ndarray]]]
+# Rows as one NumPy array per column.
+Batch = dict[str, np.ndarray]
+
+# What a task runs: it takes Arrow tables and yields its result in batches.
+Task = Callable[..., Iterable[Batch]]
 
 # A group gets small blocks until it has this many, and from then on blocks grow to the full size.
 _SMALL_BLOCK = 1_024
 _SMALL_BLOCKS_PER_GROUP = 32
-_FULL_BLOCK = 32_768
+_FULL_BLOCK = 131_072
+
+_POINTS_WORTH_A_TASK = 256
 
 
 class PointBlocks:
     """The distinct points of every group, weighted by their products and cached in blocks.
 
     Equal points are merged before the shuffle, and a group has as many blocks as its size calls
-    for. So neither a large group nor a much repeated point loads one task. The cache keeps its
-    lineage, and blocks come from hashes, so a lost executor's share is rebuilt as it was.
+    for. So neither a large group nor a much repeated point loads one task. Below the cache lies a
+    checkpoint, from which a lost executor's blocks are rebuilt.
 
     Use it in a ``with`` statement, which releases the cache.
 
@@ -48,53 +54,18 @@ class PointBlocks:
         strata: Sequence[str] = (),
     ) -> None:
         self.keys = [*keys, "n_blocks"]
-        self.dimensions = dimensions
-        shuffle_partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self._tasks = max(runtime.parallelism(points), shuffle_partitions)
-
-        stratum = [*keys, *strata]
-        distinct = points.groupBy(*stratum, "point").agg(*named(weight="DOUBLE(count(*))"))
-        mean = "(sum(weight * point[{i}]) / sum(weight))"
-        totals = distinct.groupBy(*stratum).agg(
-            *named(
-                n_points="count(*)",
-                n_products="sum(weight)",
-                mean=per_coordinate(mean, dimensions),
-                scatter=summed_coordinates(
-                    f"sum(weight * point[{{i}}] * point[{{i}}]) - sum(weight) * {mean} * {mean}",
-                    dimensions,
-                ),
-            )
-        )
-        size = f"sum(n_points) OVER (PARTITION BY {', '.join(keys)})" if strata else "n_points"
-        n_blocks = f"""INT(greatest(
-            ceil({size} / {_FULL_BLOCK}),
-            least(ceil({size} / {_SMALL_BLOCK}), {_SMALL_BLOCKS_PER_GROUP})))"""
-
-        # Hashing single-precision coordinates hides rounding noise that depends on row order.
-        coarse = "CAST(point AS ARRAY<FLOAT>)"
-        share_of_scatter = f"weight * {squared_distance('point', 'mean', dimensions)}, scatter"
-        placed = derive(
-            with_group_summary(distinct, derive(totals, n_blocks=n_blocks), stratum),
-            block=f"pmod(hash({coarse}), n_blocks)",
-            draw=f"shiftrightunsigned(xxhash64({coarse}, {seed:d}L), 11) / power(2, 53)",
-            importance=f"greatest(1 / n_points, weight / n_products, try_divide({share_of_scatter}))",
-        ).drop("mean", "scatter")
-        self.rows = self.spread(placed, "block").sortWithinPartitions(*self.keys, "block").persist()
-
-    def __enter__(self) -> "PointBlocks":
+        placed, size = runtime.materialize_counting(_place(points, keys, strata, dimensions, seed))
+        busy_cores = min(runtime.parallelism(points), size // _POINTS_WORTH_A_TASK + 1)
+        self._tasks = max(busy_cores, size // _FULL_BLOCK)
+        self.rows = self._spread(placed, ["block"]).sortWithinPartitions(*self.keys, "block")
+
+    def __enter__(self) -> Self:
+        self.rows.persist()
         return self
 
     def __exit__(self, *exception: object) -> None:
         self.rows.unpersist()
 
-    def spread(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Partition by group and ``columns``, into a fixed number of tasks.
-
-        Adaptive execution would merge these partitions, as they hold few bytes but much work.
-        """
-        return rows.repartition(self._tasks, *self.keys, *columns)
-
     def landmarks(self, size: int, all_up_to: int = 0) -> DataFrame:
         """Between ``size`` and three times as many points per stratum, weighted to stand for all.
 
@@ -114,34 +85,81 @@ class PointBlocks:
 
     def deliver(self, message: DataFrame, task: Task, returns: str) -> DataFrame:
         """Like ``visit``, for message rows that each name their ``block``."""
-        schema, run = self._prepare(task, returns)
-        place = [*self.keys, "block"]
-        # Renaming gives the columns new identities, as the message may derive from the same rows.
-        addressed = self.spread(message.toDF(*message.columns), "block").groupBy(*place)
-        return (
-            self.rows.groupBy(*place)
-            .cogroup(addressed)
-            .applyInArrow(lambda key, block, rows: run(key, block, rows), schema)
-        )
+
+        def if_addressed(block: pa.Table, rows: pa.Table) -> Iterable[Batch]:
+            return task(block, rows) if len(block) and len(rows) else ()
+
+        return self._cogroup(self.rows, message, ["block"], if_addressed, returns)
 
     def apply(self, rows: DataFrame, by: Sequence[str], task: Task, returns: str) -> DataFrame:
-        """Run ``task`` on the ``rows`` of each group and ``by``, which must be bounded in number."""
+        """Run ``task`` on the ``rows`` of each group and ``by``, which must be few."""
         schema, run = self._prepare(task, returns)
-        grouped = self.spread(rows, *by).groupBy(*self.keys, *by)
+        grouped = self._spread(rows, by).groupBy(*self.keys, *by)
         return grouped.applyInArrow(lambda key, table: run(key, table), schema)
 
+    def combine(
+        self, left: DataFrame, right: DataFrame, by: Sequence[str], task: Task, returns: str
+    ) -> DataFrame:
+        """Like ``apply``, with the rows of two tables."""
+        return self._cogroup(self._spread(left, by), right, by, task, returns)
+
+    def _spread(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """A fixed number of partitions: adaptive execution sees few bytes, and not the work."""
+        return rows.repartition(self._tasks, *self.keys, *by)
+
+    def _cogroup(
+        self, left: DataFrame, right: DataFrame, by: Sequence[str], task: Task, returns: str
+    ) -> DataFrame:
+        schema, run = self._prepare(task, returns)
+        # Renaming gives the columns new identities, as both sides may derive from the same rows.
+        right = self._spread(right.toDF(*right.columns), by)
+        both = left.groupBy(*self.keys, *by).cogroup(right.groupBy(*self.keys, *by))
+        return both.applyInArrow(lambda key, one, other: run(key, one, other), schema)
+
     def _prepare(self, task: Task, returns: str) -> tuple[StructType, Callable[..., pa.Table]]:
         keys = self.keys
-        schema = StructType([*(self.rows.schema[key] for key in keys), *StructType.fromDDL(returns)])
+        key_fields = [self.rows.schema[name] for name in keys]
+        schema = StructType([*key_fields, *StructType.fromDDL(returns)])
         arrow_schema = to_arrow_schema(schema)
 
         def run(key: tuple[pa.Scalar, ...], *tables: pa.Table) -> pa.Table:
             batches = []
-            for arrays in task(*tables) if all(map(len, tables)) else ():
-                columns = {name: kernels.to_arrow(array) for name, array in arrays.items()}
+            for batch in task(*tables):
+                columns = {name: kernels.to_arrow(array) for name, array in batch.items()}
                 count = len(next(iter(columns.values())))
                 columns |= {name: pa.repeat(value, count) for name, value in zip(keys, key)}
                 batches.append(pa.RecordBatch.from_pydict(columns, arrow_schema))
             return pa.Table.from_batches(batches, arrow_schema).combine_chunks()
 
         return schema, run
+
+
+def _place(
+    points: DataFrame, keys: Sequence[str], strata: Sequence[str], dimensions: int, seed: int
+) -> DataFrame:
+    stratum = [*keys, *strata]
+    distinct = points.groupBy(*stratum, "point").agg(*named(weight="DOUBLE(count(*))"))
+    totals = distinct.groupBy(*stratum).agg(
+        *named(
+            n_points="count(*)",
+            n_products="sum(weight)",
+            mean=per_coordinate("sum(weight * get(point, {i})) / sum(weight)", dimensions),
+            norms=f"sum(weight * {squared_norm('point', dimensions)})",
+        )
+    )
+    size = f"sum(n_points) OVER (PARTITION BY {', '.join(keys)})" if strata else "n_points"
+    small_blocks = f"least(ceil({size} / {_SMALL_BLOCK}), {_SMALL_BLOCKS_PER_GROUP})"
+    layout = derive(
+        totals,
+        scatter=f"norms - n_products * {squared_norm('mean', dimensions)}",
+        n_blocks=f"INT(greatest(ceil({size} / {_FULL_BLOCK}), {small_blocks}))",
+    )
+    # Hashing single-precision coordinates hides rounding noise that depends on the row order.
+    coarse = "CAST(point AS ARRAY<FLOAT>)"
+    remoteness = f"try_divide(weight * {squared_distance('point', 'mean', dimensions)}, scatter)"
+    return derive(
+        with_group_summary(distinct, layout, stratum),
+        block=f"pmod(hash({coarse}), n_blocks)",
+        draw=f"shiftrightunsigned(xxhash64({coarse}, {seed:d}L), 11) / power(2, 53)",
+        importance=f"greatest(1 / n_points, weight / n_products, {remoteness})",
+    ).drop("mean", "norms", "scatter")

@@ -86,13 +86,14 @@ def name_segments(clustered: DataFrame) -> DataFrame:
         "price_index": "average_price",
         "revenue_index": "total_revenue",
     }
+    logs = {name: f"sum(log1p({of})) FILTER (WHERE usable)" for name, of in indexes.items()}
     totals = (
         clustered.withColumn("usable", is_usable())
         .groupBy("segment_group", "cluster")
         .agg(
             *named(n_products="count(*)", n_usable="count_if(usable)"),
             *sums("total_revenue"),
-            *named(**{i: f"sum(log1p({name})) FILTER (WHERE usable)" for i, name in indexes.items()}),
+            *named(**logs),
         )
     )
     group = "OVER (PARTITION BY segment_group)"

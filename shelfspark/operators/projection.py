@@ -41,7 +41,8 @@ class PrincipalComponents:
         """Fit to points of z-scores, which are centred already."""
         size = len(settings.features)
         rows, columns = np.tril_indices(size)
-        products = (f"avg(point[{a}] * point[{b}])" for a, b in zip(rows, columns, strict=True))
+        cells = zip(rows, columns, strict=True)
+        products = (f"avg(get(point, {row}) * get(point, {column}))" for row, column in cells)
         count, moments = scaled.selectExpr("count(*)", array_of(products)).first()
         if count < 2:
             raise TooFewProducts(f"Principal components need two usable products, got {count}.")
@@ -69,7 +70,7 @@ class PrincipalComponents:
         """Each product's ``cluster`` and its coordinates ``pc1``, ``pc2`` and so on."""
         require_clusters(scaled)
         coordinates = (
-            " + ".join(f"point[{index}] * {loading!r}D" for index, loading in enumerate(loadings))
+            " + ".join(f"get(point, {index}) * {one!r}D" for index, one in enumerate(loadings))
             + f" AS pc{number}"
             for number, loadings in enumerate(self.loadings.tolist(), 1)
         )

@@ -138,7 +138,7 @@ class Scaler:
     def transform(self, products: DataFrame) -> DataFrame:
         """Add ``point``, the array of z-scores. It is null in a group that was not fitted."""
         scores = array_of(
-            f"if(stds[{index}] > 0, ({value} - means[{index}]) / stds[{index}], 0D)"
+            f"zeroifnull(try_divide({value} - get(means, {index}), get(stds, {index})))"
             for index, value in enumerate(_transformed(self.settings))
         )
         joined = with_group_summary(products, self.statistics.drop("n_products"), self.keys)
@@ -171,7 +171,7 @@ def spread_features(settings: Settings, **templates: str) -> str:
     """
 
     def row(index: int, name: str) -> str:
-        cells = (f"{text.format(i=index, name=name)} AS {alias}" for alias, text in templates.items())
+        cells = (f"{text.format(i=index, name=name)} AS {to}" for to, text in templates.items())
         return f"struct('{name}' AS feature, {', '.join(cells)})"
 
     return f"inline({array_of(row(index, name) for index, name in enumerate(settings.features))})"
@@ -196,7 +196,7 @@ def scale(
 
 def z_columns(scaled: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The product code and the coordinates of its point, as ``z_<feature>`` columns."""
-    scores = (f"point[{index}] AS z_{name}" for index, name in enumerate(settings.features))
+    scores = (f"get(point, {index}) AS z_{name}" for index, name in enumerate(settings.features))
     return scaled.selectExpr("product_code", *scores)
 
 

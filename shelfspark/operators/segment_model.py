@@ -71,15 +71,14 @@ class SegmentModel:
         return SegmentModel(scaler, centres)
 
     def locate(self, products: DataFrame) -> DataFrame:
-        """Add ``segment_group`` and ``point``, which is null if the model cannot place a product."""
+        """Add ``segment_group`` and ``point``, which is null where the model does not apply."""
         settings = self.scaler.settings
         scaled = self.scaler.transform(with_segment_group(products, settings.separate_excise))
         return scaled.withColumn("point", F.when(is_usable(settings), F.col("point")))
 
     def label(self, located: DataFrame) -> DataFrame:
         """Add the nearest ``cluster`` and the ``distance`` to its centre to located products."""
-        dimensions = len(self.scaler.settings.features)
-        return with_nearest_centre(located, self.centres, self.scaler.keys, dimensions)
+        return with_nearest_centre(located, self.centres, self.scaler.keys)
 
     def measure(self, labelled: DataFrame) -> DataFrame:
         """Set ``distance`` to that from each point to the centre of the cluster it already has."""

@@ -52,7 +52,7 @@ def sweep_k(scaled: DataFrame, keys: Sequence[str], settings: Settings = DEFAULT
     """
     with PointBlocks(scaled, keys, len(settings.features), settings.seed) as blocks:
         runs = kmeans.fit(blocks, kmeans.sweep_of_k(settings), settings)
-        winners = runs.where("is_best AND size(clusters) = k")
+        winners = runs.where("is_best AND array_min(sizes) > 0")
         scored = winners.join(silhouette.score_runs(blocks, winners), [*blocks.keys, "k"])
         by_silhouette = f"PARTITION BY {', '.join(keys)} ORDER BY silhouette DESC, k"
         return runtime.materialize(
@@ -62,7 +62,7 @@ def sweep_k(scaled: DataFrame, keys: Sequence[str], settings: Settings = DEFAULT
                 "inertia",
                 "silhouette",
                 f"row_number() OVER ({by_silhouette}) = 1 AS is_best",
-                "clusters.centre AS centres",
+                "centres",
             )
         )
 
@@ -72,7 +72,6 @@ def _scale_and_sweep(
 ) -> tuple[Scaler, DataFrame, DataFrame]:
     keys = [*within, "segment_group"]
     grouped = with_segment_group(usable_products(products, settings), settings.separate_excise)
-    grouped = runtime.materialize(grouped)
     scaler = Scaler.fit(grouped, keys, settings).materialized()
     scaled = scaler.transform(grouped)
     return scaler, scaled, sweep_k(scaled, keys, settings)
@@ -116,7 +115,7 @@ def segment(
         .selectExpr(*keys, f"posexplode(coalesce(centres, {group_mean})) AS (position, centre)")
         .selectExpr(*keys, f"{numbering} AS cluster", "centre")
     )
-    model = SegmentModel(scaler, runtime.materialize(centres))
+    model = SegmentModel(scaler, centres)
     given = [name for name in products.columns if name not in ("cluster", "segment_group")]
     labelled = runtime.materialize(model.label(scaled).select(*given, "cluster", "segment_group"))
     set_aside = products.where(~is_usable(settings))

@@ -4,8 +4,8 @@ MLlib's evaluator squares the distances, which is cheap but gives other values a
 another k. The plain one needs each product's mean distance to every cluster, and there are two ways
 to get it here. In neither does a pair of products become a row.
 
-* Exactly: blocks meet in tiles, each tile is one matrix product, and only sums per point and
-  cluster leave it. The work is quadratic, but evenly spread.
+* Exactly: blocks meet in tiles, each tile is a matrix product, and only sums per point and cluster
+  leave it. The work is quadratic, but evenly spread.
 * From a panel: every product is measured against weighted landmarks. The ratio of the mean to the
   root mean square distance comes from the panel, and the latter is known exactly from a cluster's
   mean and scatter. The work is linear, and the error of a mean silhouette is about 0.001.
@@ -20,38 +20,33 @@ from pyspark.sql import DataFrame
 
 from shelfspark import runtime
 from shelfspark.functions.formulas import derive, named, sums
-from shelfspark.functions.vectors import squared_distance
 from shelfspark.operators import kernels
 from shelfspark.operators.centroids import centroids
-from shelfspark.operators.point_blocks import PointBlocks
+from shelfspark.operators.point_blocks import Batch, PointBlocks
 
 # Up to this many distinct points, a group is its own panel and the k sweep is exact.
-EXACT_UP_TO = 10_000
+EXACT_UP_TO = 5_000
 _PANEL_PER_GROUP = 2_048
 _PANEL_PER_CLUSTER = 512
 
 # A mean squared distance below this is rounding noise between equal points.
 _NOISE = 1e-12
 
-_SCORES = "k INT, cluster INT, n_products DOUBLE, summed DOUBLE"
+_SCORES = "cluster INT, n_products DOUBLE, summed DOUBLE"
+_DISTANCE_SUMS = "block INT, other_cluster INT, n_others DOUBLE, distances ARRAY<DOUBLE>"
 
 
 def score_runs(blocks: PointBlocks, runs: DataFrame, exact_up_to: int = EXACT_UP_TO) -> DataFrame:
-    """The mean ``silhouette`` per group and k of fitted K-Means runs, all from one pass."""
-    clusters = runs.selectExpr(*blocks.keys, "k", "posexplode(clusters) AS (cluster, one)")
-    off_centre = squared_distance("one.mean", "one.centre", blocks.dimensions)
-    described = clusters.selectExpr(
+    """The mean ``silhouette`` per group and k of one K-Means run each, all from one pass."""
+    clusters = runs.selectExpr(
         *blocks.keys,
         "k",
-        "cluster",
-        "one.centre",
-        "one.mean",
-        "one.size",
-        f"one.cost - one.size * {off_centre} AS scatter",
+        """inline(arrays_zip(sequence(0, k - 1), centres, means, sizes, scatters))
+           AS (cluster, centre, mean, size, scatter)""",
     )
     panel = blocks.landmarks(_PANEL_PER_GROUP, exact_up_to).select(*blocks.keys, "point", "weight")
     return (
-        _score_against_panel(blocks, described, panel)
+        _score_against_panel(blocks, clusters, panel)
         .groupBy(*blocks.keys, "k")
         .agg(*named(silhouette="round(sum(summed) / sum(n_products), 9)"))
     )
@@ -61,12 +56,10 @@ def estimated_silhouettes(
     labelled: DataFrame, keys: Sequence[str], dimensions: int, seed: int = 0
 ) -> DataFrame:
     """The rows of ``exact_silhouettes``, from a panel of each cluster, in linear time."""
-    labelled = runtime.materialize(labelled.select(*keys, "cluster", "point"))
     with PointBlocks(labelled, keys, dimensions, seed, strata=["cluster"]) as blocks:
-        panel = blocks.landmarks(_PANEL_PER_CLUSTER).select(
-            *blocks.keys, "cluster", "point", "weight"
-        )
-        described = (
+        landmarks = blocks.landmarks(_PANEL_PER_CLUSTER)
+        panel = landmarks.select(*blocks.keys, "cluster", "point", "weight")
+        clusters = (
             centroids(labelled, keys, dimensions)
             .join(blocks.rows.select(*blocks.keys).distinct(), list(keys))
             .select(
@@ -75,119 +68,15 @@ def estimated_silhouettes(
                 *named(k="0", mean="centre", size="DOUBLE(n_products)", scatter="inertia"),
             )
         )
-        scores = _score_against_panel(blocks, described, panel)
+        scores = _score_against_panel(blocks, clusters, panel)
         return runtime.materialize(_cluster_means(scores, keys))
 
 
-def _score_against_panel(blocks: PointBlocks, clusters: DataFrame, panel: DataFrame) -> DataFrame:
-    """Sum the silhouettes of all points for each clustering, which ``k`` names, and cluster.
-
-    A point belongs to its nearest ``centre`` if the clusters have one, else to its ``cluster``.
-    """
-
-    def labels_of(rows: pa.Table, clustering: pa.Table) -> np.ndarray:
-        if "centre" not in clustering.column_names:
-            return np.searchsorted(clustering["cluster"].to_numpy(), rows["cluster"].to_numpy())
-        centres = kernels.to_numpy(clustering["centre"])
-        return kernels.nearest(kernels.to_numpy(rows["point"]), centres[None])[:, 0]
-
-    def root_mean_squares(points: np.ndarray, means: np.ndarray, spreads: np.ndarray) -> np.ndarray:
-        squares = kernels.squared_distances(points, means) + spreads
-        return np.sqrt(np.where(squares > _NOISE, squares, 0))
-
-    def score(block: pa.Table, message: pa.Table) -> Iterator[dict[str, np.ndarray]]:
-        landmarks = message.filter(pc.is_null(message["k"]))
-        clusterings = [
-            message.filter(pc.equal(message["k"], k)).sort_by("cluster")
-            for k in pc.unique(message["k"]).drop_null()
-        ]
-        if not clusterings:
-            return
-        points, weights = (kernels.to_numpy(block[name]) for name in ("point", "weight"))
-        others, counts = (kernels.to_numpy(landmarks[name]) for name in ("point", "weight"))
-
-        # Per clustering, a matrix of the share that each landmark has in each cluster.
-        shares = []
-        for clustering in clusterings:
-            members = np.eye(len(clustering))[labels_of(landmarks, clustering)] * counts[:, None]
-            shares.append(members / np.maximum(members.sum(axis=0), 1))
-        all_shares = np.hstack(shares)
-        seen = np.vstack([piece @ all_shares for _, piece in kernels.distance_pieces(points, others)])
-        seen_by_clustering = np.hsplit(seen, np.cumsum([len(each) for each in clusterings])[:-1])
-
-        for clustering, share, seen_mean in zip(clusterings, shares, seen_by_clustering):
-            means, sizes, scatters = (
-                kernels.to_numpy(clustering[name]) for name in ("mean", "size", "scatter")
-            )
-            seen_centres = share.T @ others
-            seen_spreads = (share * kernels.squared_distances(others, seen_centres)).sum(axis=0)
-            seen_root = root_mean_squares(points, seen_centres, seen_spreads)
-            ratio = np.divide(seen_mean, seen_root, out=np.ones_like(seen_mean), where=seen_root > 0)
-            mean_distances = ratio * root_mean_squares(points, means, scatters / sizes)
-
-            labels = labels_of(block, clustering)
-            values = kernels.silhouettes(mean_distances, labels, sizes)
-            yield {
-                "k": clustering["k"].to_numpy(),
-                "cluster": clustering["cluster"].to_numpy(),
-                "n_products": np.bincount(labels, weights, len(sizes)),
-                "summed": np.bincount(labels, weights * values, len(sizes)),
-            }
-
-    return blocks.visit(clusters.unionByName(panel, allowMissingColumns=True), score, _SCORES)
-
-
 def exact_silhouettes(labelled: DataFrame, keys: Sequence[str], dimensions: int) -> DataFrame:
     """The mean ``silhouette`` of each ``cluster`` of points, and its group's ``group_silhouette``.
 
     Distances never cross the groups of ``keys``. Both are null in a group with a single cluster.
     """
-
-    def unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Points, weights and clusters in an order on which all tasks agree."""
-        points, weights, clusters = (
-            kernels.to_numpy(rows[name]) for name in ("point", "weight", "cluster")
-        )
-        order = np.lexsort([*points.T, clusters])
-        return points[order], weights[order], clusters[order]
-
-    def measure(tile: pa.Table) -> Iterator[dict[str, np.ndarray]]:
-        low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-        points, names, members = {}, {}, {}
-        for block in {low, high}:
-            points[block], weights, clusters = unpack(tile.filter(pc.equal(tile["block"], block)))
-            names[block], labels = np.unique(clusters, return_inverse=True)
-            members[block] = np.eye(len(names[block]))[labels] * weights[:, None]
-
-        from_low = np.empty((len(names[high]), len(points[low])))
-        from_high = np.zeros((len(names[low]), len(points[high])))
-        for rows, piece in kernels.distance_pieces(points[low], points[high]):
-            from_low[:, rows] = (piece @ members[high]).T
-            from_high += members[low][rows].T @ piece
-        for (block, other), summed in {(low, high): from_low, (high, low): from_high}.items():
-            yield {
-                "block": np.full(len(summed), block),
-                "other_cluster": names[other],
-                "n_others": members[other].sum(axis=0),
-                "distances": summed,
-            }
-
-    def score(block: pa.Table, message: pa.Table) -> Iterator[dict[str, np.ndarray]]:
-        _, weights, clusters = unpack(block)
-        names, positions = np.unique(message["other_cluster"].to_numpy(), return_inverse=True)
-        by_cluster = np.eye(len(names))[positions]
-        sizes = message["n_others"].to_numpy() @ by_cluster
-        mean_distances = kernels.to_numpy(message["distances"]).T @ by_cluster / sizes
-        labels = np.searchsorted(names, clusters)
-        values = kernels.silhouettes(mean_distances, labels, sizes)
-        yield {
-            "k": np.full(len(names), len(names)),
-            "cluster": names,
-            "n_products": np.bincount(labels, weights, len(names)),
-            "summed": np.bincount(labels, weights * values, len(names)),
-        }
-
-    labelled = runtime.materialize(labelled.select(*keys, "cluster", "point"))
     with PointBlocks(labelled, keys, dimensions, strata=["cluster"]) as blocks:
         copies = blocks.rows.selectExpr(
             *blocks.keys,
@@ -195,13 +84,8 @@ def exact_silhouettes(labelled: DataFrame, keys: Sequence[str], dimensions: int)
             "explode(sequence(0, n_blocks - 1)) AS partner",
         )
         tiles = derive(copies, low="least(block, partner)", high="greatest(block, partner)")
-        distance_sums = blocks.apply(
-            tiles.drop("partner"),
-            ["low", "high"],
-            measure,
-            "block INT, other_cluster INT, n_others DOUBLE, distances ARRAY<DOUBLE>",
-        )
-        scores = blocks.deliver(distance_sums, score, _SCORES)
+        distance_sums = blocks.apply(tiles, ["low", "high"], _measure_tile, _DISTANCE_SUMS)
+        scores = blocks.deliver(distance_sums, _score_from_sums, _SCORES)
         return runtime.materialize(_cluster_means(scores, keys))
 
 
@@ -218,3 +102,112 @@ def _cluster_means(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
             group_silhouette=defined.format(f"sum(summed) {group} / sum(n_products) {group}"),
         ),
     )
+
+
+def _score_against_panel(blocks: PointBlocks, clusters: DataFrame, panel: DataFrame) -> DataFrame:
+    """Sum the silhouettes of all points for each clustering, which ``k`` names, and cluster."""
+    message = clusters.unionByName(panel, allowMissingColumns=True)
+    return blocks.visit(message, _score_from_panel, f"k INT, {_SCORES}")
+
+
+def _summed_scores(
+    mean_distances: np.ndarray, labels: np.ndarray, weights: np.ndarray, sizes: np.ndarray
+) -> Batch:
+    values = kernels.silhouettes(mean_distances, labels, sizes)
+    return {
+        "n_products": np.bincount(labels, weights, len(sizes)),
+        "summed": np.bincount(labels, weights * values, len(sizes)),
+    }
+
+
+def _labels(rows: pa.Table, clustering: pa.Table) -> np.ndarray:
+    """Each row's position in ``clustering``: by its stored cluster, or else its nearest centre."""
+    if "centre" not in clustering.column_names:
+        return np.searchsorted(clustering["cluster"].to_numpy(), rows["cluster"].to_numpy())
+    centres = kernels.to_numpy(clustering["centre"])
+    return kernels.nearest(kernels.to_numpy(rows["point"]), centres[None])[0]
+
+
+def _root_mean_squares(points: np.ndarray, means: np.ndarray, variances: np.ndarray) -> np.ndarray:
+    """The root mean square distance from each point to the members of each cluster."""
+    squares = kernels.squared_distances(points, means) + variances
+    return np.sqrt(np.where(squares > _NOISE, squares, 0))
+
+
+def _score_from_panel(block: pa.Table, message: pa.Table) -> Iterator[Batch]:
+    panel = message.filter(pc.is_null(message["k"]))
+    clusterings = [
+        message.filter(pc.equal(message["k"], k)).sort_by("cluster")
+        for k in pc.unique(message["k"]).drop_null()
+    ]
+    if not clusterings:
+        return
+    points, weights = kernels.columns(block, "point", "weight")
+    landmarks, counts = kernels.columns(panel, "point", "weight")
+
+    # Per clustering, the share that each landmark has in each cluster.
+    members = (np.eye(len(one))[_labels(panel, one)] * counts[:, None] for one in clusterings)
+    shares = [matrix / np.maximum(matrix.sum(axis=0), 1) for matrix in members]
+    all_shares = np.hstack(shares)
+    seen = np.zeros((len(points), all_shares.shape[1]))
+    for down, across, piece in kernels.distance_pieces(points, landmarks):
+        seen[down] += piece @ all_shares[across]
+    seen_means = np.hsplit(seen, np.cumsum([len(one) for one in clusterings])[:-1])
+
+    for clustering, share, seen_mean in zip(clusterings, shares, seen_means, strict=True):
+        seen_centres = share.T @ landmarks
+        seen_variances = (share * kernels.squared_distances(landmarks, seen_centres)).sum(axis=0)
+        seen_root = _root_mean_squares(points, seen_centres, seen_variances)
+        ratio = np.divide(seen_mean, seen_root, out=np.ones_like(seen_mean), where=seen_root > 0)
+
+        k, names, means, sizes, scatters = kernels.columns(
+            clustering, "k", "cluster", "mean", "size", "scatter"
+        )
+        mean_distances = ratio * _root_mean_squares(points, means, scatters / sizes)
+        scores = _summed_scores(mean_distances, _labels(block, clustering), weights, sizes)
+        yield {"k": k, "cluster": names, **scores}
+
+
+def _in_agreed_order(rows: pa.Table) -> list[np.ndarray]:
+    """A block's points, weights and clusters, ordered alike in every task that sees the block."""
+    points, weights, clusters = kernels.columns(rows, "point", "weight", "cluster")
+    order = np.lexsort([*points.T, clusters])
+    return [points[order], weights[order], clusters[order]]
+
+
+def _measure_tile(tile: pa.Table) -> Iterator[Batch]:
+    """For the points of either block, their summed distances to each cluster in the other."""
+    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+    points, names, members = {}, {}, {}
+    for block in {low, high}:
+        rows = tile.filter(pc.equal(tile["block"], block))
+        points[block], weights, clusters = _in_agreed_order(rows)
+        names[block], labels = np.unique(clusters, return_inverse=True)
+        members[block] = np.eye(len(names[block]))[labels] * weights[:, None]
+
+    from_low = np.zeros((len(points[low]), len(names[high])))
+    from_high = np.zeros((len(points[high]), len(names[low])))
+    for down, across, piece in kernels.distance_pieces(points[low], points[high]):
+        from_low[down] += piece @ members[high][across]
+        from_high[across] += piece.T @ members[low][down]
+    # A block that meets itself has the same key twice here, and so counts once.
+    for (block, other), summed in {(low, high): from_low, (high, low): from_high}.items():
+        yield {
+            "block": np.full(len(names[other]), block),
+            "other_cluster": names[other],
+            "n_others": members[other].sum(axis=0),
+            "distances": summed.T,
+        }
+
+
+def _score_from_sums(block: pa.Table, distance_sums: pa.Table) -> Iterator[Batch]:
+    _, weights, clusters = _in_agreed_order(block)
+    others, counts, summed = kernels.columns(
+        distance_sums, "other_cluster", "n_others", "distances"
+    )
+    names, positions = np.unique(others, return_inverse=True)
+    by_cluster = np.eye(len(names))[positions]
+    sizes = counts @ by_cluster
+    labels = np.searchsorted(names, clusters)
+    mean_distances = summed.T @ by_cluster / sizes
+    yield {"cluster": names, **_summed_scores(mean_distances, labels, weights, sizes)}

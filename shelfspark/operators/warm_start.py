@@ -7,6 +7,7 @@ so the centres travel inside the task and each pass is a single stage over cache
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,7 @@ from shelfspark import runtime
 from shelfspark.operators import kernels
 from shelfspark.operators.scaling import usable_products
 from shelfspark.operators.segment_model import SegmentModel
-
-_MAX_CENTRES = 1_000
+from shelfspark.settings import MAX_CLUSTERS
 
 
 @dataclass(frozen=True)
@@ -83,9 +83,9 @@ def refit(model: SegmentModel, products: DataFrame) -> Refit:
 
 
 def _load(centres: DataFrame) -> dict[str, _Group]:
-    rows = centres.orderBy("cluster").limit(_MAX_CENTRES + 1).collect()
-    if len(rows) > _MAX_CENTRES:
-        raise ValueError(f"A model with more than {_MAX_CENTRES} clusters cannot be refitted.")
+    rows = centres.orderBy("cluster").limit(MAX_CLUSTERS + 1).collect()
+    if len(rows) > MAX_CLUSTERS:
+        raise ValueError(f"A model with more than {MAX_CLUSTERS} clusters cannot be refitted.")
     groups = {}
     for name in {row.segment_group for row in rows}:
         own = [row for row in rows if row.segment_group == name]
@@ -94,29 +94,33 @@ def _load(centres: DataFrame) -> dict[str, _Group]:
     return groups
 
 
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """By plain differences, so that an exact tie goes to the smaller cluster."""
+    return np.argmin([np.square(points - centre).sum(axis=1) for centre in centres], axis=0)
+
+
+def _tally(
+    groups: dict[str, _Group], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per group and cluster, a task's summed coordinates, products, and products that changed."""
+    totals = {}
+    for batch in map(pa.table, batches):
+        for name, group in groups.items():
+            points = kernels.to_numpy(batch["point"].filter(pc.equal(batch["segment_group"], name)))
+            if len(points):
+                labels = _nearest(points, group.centres)
+                changed = labels != _nearest(points, group.assigned_by)
+                values = np.column_stack([points, np.ones(len(points)), changed])
+                sums = kernels.cluster_sums(labels[None], len(group.centres), values)
+                totals[name] = totals.get(name, 0) + sums
+    for name, sums in totals.items():
+        yield pa.record_batch({"segment_group": [name], "sums": kernels.to_arrow(sums)})
+
+
 def _iterate(points: DataFrame, groups: dict[str, _Group]) -> None:
     """Assign all points of the groups, then move each centre to the mean of its points."""
-    states = {name: (group.assigned_by, group.centres) for name, group in groups.items()}
-
-    def nearest(block: np.ndarray, centres: np.ndarray) -> np.ndarray:
-        return np.argmin([np.square(block - centre).sum(axis=1) for centre in centres], axis=0)
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {}
-        for batch in batches:
-            table = pa.table(batch)
-            for name, (earlier, centres) in states.items():
-                block = kernels.to_numpy(table["point"].filter(pc.equal(table["segment_group"], name)))
-                if len(block):
-                    labels = nearest(block, centres)
-                    changed = labels != nearest(block, earlier)
-                    values = np.column_stack([block, np.ones(len(block)), changed])
-                    sums = kernels.cluster_sums(labels[:, None], len(centres), values)
-                    totals[name] = totals.get(name, 0) + sums
-        for name, sums in totals.items():
-            yield pa.record_batch({"segment_group": [name], "sums": kernels.to_arrow(sums)})
-
-    tallies = points.mapInArrow(tally, "segment_group STRING, sums ARRAY<ARRAY<DOUBLE>>").collect()
+    returns = "segment_group STRING, sums ARRAY<ARRAY<DOUBLE>>"
+    tallies = points.mapInArrow(partial(_tally, groups), returns).collect()
     for name, group in groups.items():
         sums = np.zeros((len(group.centres), group.centres.shape[1] + 2))
         for row in tallies:

@@ -24,7 +24,7 @@ _TABLES = {
     "clean": (stages.CLEAN_LINES, stages.CLEANING_COUNTS),
     "features": (stages.PRODUCTS,),
     "cluster": (stages.CLUSTERED_PRODUCTS, stages.PROFILES, stages.K_SCORES),
-    "report": (f"{stages.CHARTS}/k_curve",),
+    "report": (f"{stages.CHARTS}/cluster_sizes",),
 }
 STAGES = tuple(_TABLES)
 
@@ -38,7 +38,9 @@ class Run:
         settings: The year and the clustering parameters.
     """
 
-    def __init__(self, logs: str | None, output: OutputFolder, settings: Settings = DEFAULTS) -> None:
+    def __init__(
+        self, logs: str | None, output: OutputFolder, settings: Settings = DEFAULTS
+    ) -> None:
         self.logs = logs and str(logs)
         self.output = output
         self.settings = settings
@@ -55,7 +57,7 @@ class Run:
             self.run_stage(stage)
 
     def finished_stages(self) -> list[str]:
-        """The leading stages that ran to the end with these parameters and still have their tables."""
+        """The leading stages that finished with these parameters and still have their tables."""
         recorded, finished = self._recorded(), []
         for stage in STAGES:
             is_current = recorded.get(stage) == self._parameters(stage)
@@ -81,7 +83,7 @@ class Run:
         elif stage == "clean":
             stages.clean(rows, self.output, self.settings)
         elif stage == "features":
-            stages.build_features(rows, self.output)
+            stages.build_features(rows, self.output, cache_lines=self.output.table_format == "csv")
         elif stage == "cluster":
             stages.cluster(rows, self.output, self.settings)
         else:
@@ -104,9 +106,11 @@ class Run:
 
     def _parameters(self, stage: str) -> dict:
         """What a stage's result depends on, besides its input."""
-        everything = {**asdict(self.settings), "features": list(self.settings.features)}
-        special = {"parse": {"logs": self.logs}, "clean": {"year": self.settings.year}, "features": {}}
-        return special.get(stage, everything)
+        if stage == "parse":
+            return {"logs": self.logs}
+        if stage in ("clean", "features"):
+            return {"year": self.settings.year}
+        return {**asdict(self.settings), "features": list(self.settings.features)}
 
     def _recorded(self) -> dict:
         try:

@@ -1,8 +1,8 @@
 """Keep stored items and product features current when logs are added, corrected or withdrawn.
 
 An upload is the whole new content of a path, or null if the file was removed. Only uploaded files
-are parsed. Each merge is one commit, so an interrupted merge is simply run again, and an upload that
-is no newer than the one applied to its path changes nothing.
+are parsed. Each merge is one commit, so an interrupted merge is simply run again, and an upload
+that is no newer than the one applied to its path changes nothing.
 """
 
 from pyspark.sql import DataFrame
@@ -29,7 +29,7 @@ LATEST_UPLOAD = "max(struct(uploaded_at, upload_id, content))"
 
 
 def newer_uploads(uploads: DataFrame, applied: DataFrame) -> DataFrame:
-    """Per log, the latest upload, ties to the highest id, if it is newer than the ``applied`` one."""
+    """Each log's latest upload, ties to the highest id, if newer than the ``applied`` one."""
     latest = parsing.only_logs(uploads).groupBy("path").agg(*named(latest=LATEST_UPLOAD))
     known = applied.selectExpr("path", "struct(uploaded_at, upload_id) AS known")
     return (
@@ -134,7 +134,8 @@ class FeatureStore:
 
     def _contributions(self, files: DataFrame) -> DataFrame:
         lines = cleaning.clean_lines(parsing.parse_items(files), self.settings.year)
-        return features.consolidate(features.ledger_entries(lines, ["source_file"]), ["source_file"])
+        entries = features.ledger_entries(lines, by=FILE_LEDGER.key)
+        return features.consolidate(entries, by=FILE_LEDGER.key)
 
     def load(self, files: DataFrame) -> None:
         """Store the features of the folder as it is at first."""
@@ -149,11 +150,11 @@ class FeatureStore:
         winners = runtime.materialize(newer_uploads(uploads, folder.read(APPLIED_UPLOADS)))
         files = _files_of(winners)
         added = runtime.materialize(self._contributions(winners))
-        taken_back = features.negate(folder.read(FILE_LEDGER).join(files, "source_file", "left_semi"))
+        replaced = folder.read(FILE_LEDGER).join(files, "source_file", "left_semi")
         with folder.commit():
             runtime.concurrently(
                 folder.spark,
-                lambda: update_products(folder, added.unionByName(taken_back)),
+                lambda: update_products(folder, added.unionByName(features.negate(replaced))),
                 lambda: folder.upsert(FILE_LEDGER, added, files),
                 lambda: folder.upsert(APPLIED_UPLOADS, winners),
             )

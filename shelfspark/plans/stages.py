@@ -1,4 +1,4 @@
-"""The five stages from logs to charts. Each takes its input as a DataFrame and stores its tables."""
+"""The five stages from logs to charts. Each takes a DataFrame and stores its tables."""
 
 import logging
 from dataclasses import replace
@@ -10,15 +10,10 @@ from pyspark.sql import functions as F
 from shelfspark import runtime
 from shelfspark.functions.formulas import named
 from shelfspark.operators import charts, cleaning, features, parsing, profiles, segmentation
-from shelfspark.operators.projection import (
-    COMPONENTS_SCHEMA,
-    PrincipalComponents,
-    TooFewProducts,
-    require_clusters,
-)
+from shelfspark.operators.projection import PrincipalComponents, TooFewProducts, require_clusters
 from shelfspark.operators.scaling import EXCISE, scale
 from shelfspark.operators.segmentation import Segmentation
-from shelfspark.schemas import CLEANING_REPORT
+from shelfspark.schemas import CLEANING_REPORT, PROVENANCE
 from shelfspark.settings import DEFAULTS, Settings
 from shelfspark.sources.exports import OutputFolder
 
@@ -35,11 +30,6 @@ SET_ASIDE = "unusable_products"
 K_SCORES = "k_scores"
 CHARTS = "charts"
 
-_MAP_SCHEMAS = {
-    "pca_projection": "product_code STRING, cluster INT, pc1 DOUBLE, pc2 DOUBLE",
-    "pca_components": COMPONENTS_SCHEMA,
-}
-
 
 def parse(files: DataFrame, output: OutputFolder) -> DataFrame:
     """Store and return the items of all logs, and record how many there are.
@@ -48,7 +38,8 @@ def parse(files: DataFrame, output: OutputFolder) -> DataFrame:
         FileNotFoundError: If there is no log.
         ValueError: If no log holds an item. Earlier output survives both errors.
     """
-    parsing.require_items(files)
+    if output.is_complete(RAW_LINES):
+        parsing.require_items(files)
     output.write(RAW_LINES, parsing.parse_items(files))
     items = output.read(RAW_LINES)
 
@@ -61,6 +52,8 @@ def parse(files: DataFrame, output: OutputFolder) -> DataFrame:
         )
     )
     row = counts.first()
+    if not row.n_lines:
+        parsing.require_items(files)
     output.write(PARSE_COUNTS, runtime.small_table(output.spark, [row], counts.schema))
     log.info("Parsed %d files into %d lines of %d receipts and %d products.", *row)
     return items
@@ -79,10 +72,18 @@ def clean(raw: DataFrame, output: OutputFolder, settings: Settings = DEFAULTS) -
     return output.read(CLEAN_LINES)
 
 
-def build_features(lines: DataFrame, output: OutputFolder) -> DataFrame:
-    """Store the product table by revenue descending, and return it."""
-    ledger = runtime.materialize(features.consolidate(features.ledger_entries(lines)))
-    products = runtime.materialize(features.features_from_ledger(ledger))
+def build_features(lines: DataFrame, output: OutputFolder, cache_lines: bool = False) -> DataFrame:
+    """Store the product table by revenue descending, and return it.
+
+    The lines are scanned several times, a few columns each. That is cheapest for Parquet; set
+    ``cache_lines`` for a source such as CSV, which is then parsed only once.
+    """
+    needed = lines.drop(*PROVENANCE, "unit_price")
+    try:
+        source = needed.persist() if cache_lines else needed
+        products = runtime.materialize(features.product_features(source))
+    finally:
+        needed.unpersist()
     log.info("Wrote %s", output.write(PRODUCTS, charts.by_revenue(products)))
     return products
 
@@ -123,8 +124,8 @@ def report(
     """Store the table behind each chart, and return their paths.
 
     The charts cover the usable products, all scaled together. The k curve shows ``scores`` for the
-    goods other than excise; without them, it is worked out over all products. It is empty if no k
-    is possible, and so is the map of segments if there are fewer than two products.
+    goods other than excise; without them, it is worked out over all products. It is left out if no
+    k is possible, and so is the map of segments if there are fewer than two products.
 
     Raises:
         ValueError: If the products have no ``cluster``.
@@ -132,36 +133,46 @@ def report(
     require_clusters(clustered)
     scaled = runtime.materialize(scale(clustered, settings=settings))
     folder = output.subfolder(CHARTS)
+    jobs = (
+        partial(_write_k_curve, scaled, scores, folder, settings),
+        partial(_write_segment_map, scaled, folder, settings),
+        lambda: [folder.write("feature_box_stats", charts.box_stats(scaled, settings))],
+        lambda: folder.write_all(
+            {
+                "top_by_quantity": charts.top_by_quantity(scaled),
+                "top_by_revenue": charts.top_by_revenue(scaled),
+                "log_histograms": charts.log_histograms(scaled),
+                "feature_correlation": charts.correlations(scaled, settings),
+                "cluster_sizes": profiles.cluster_sizes(scaled),
+            }
+        ),
+    )
+    paths = sorted(path for some in runtime.concurrently(output.spark, *jobs) for path in some)
+    log.info("Wrote %s", ", ".join(paths))
+    return paths
 
-    def k_curve() -> list[str]:
+
+def _write_k_curve(
+    scaled: DataFrame, scores: DataFrame | None, folder: OutputFolder, settings: Settings
+) -> list[str]:
+    if scores is None:
         pooled = replace(settings, separate_excise=False)
-        curves = segmentation.k_scores(scaled.drop("point"), pooled) if scores is None else scores
-        curve = curves.where(F.col("segment_group") != EXCISE).drop("segment_group")
+        scores = segmentation.k_scores(scaled.drop("point"), pooled)
+    curve = scores.where(F.col("segment_group") != EXCISE).drop("segment_group")
+    if curve.take(1):
         return [folder.write("k_curve", curve)]
-
-    def segment_map() -> list[str]:
-        try:
-            axes = PrincipalComponents.fit(scaled, settings)
-            tables = {"pca_projection": axes.project(scaled), "pca_components": axes.as_table(spark)}
-        except TooFewProducts as error:
-            log.warning("The map of segments is empty. %s", error)
-            tables = {name: runtime.small_table(spark, [], ddl) for name, ddl in _MAP_SCHEMAS.items()}
-        return folder.write_all(tables)
-
-    def box_plots() -> list[str]:
-        return [folder.write("feature_box_stats", charts.box_stats(scaled, settings))]
-
-    spark = output.spark
-    plain_charts = {
-        "top_by_quantity": charts.top_by_quantity(scaled),
-        "top_by_revenue": charts.top_by_revenue(scaled),
-        "log_histograms": charts.log_histograms(scaled),
-        "feature_correlation": charts.correlations(scaled, settings),
-        "cluster_sizes": profiles.cluster_sizes(scaled),
-    }
-    written = runtime.concurrently(
-        spark, k_curve, box_plots, segment_map, partial(folder.write_all, plain_charts)
+    folder.empty_if_present("k_curve")
+    return []
+
+
+def _write_segment_map(scaled: DataFrame, folder: OutputFolder, settings: Settings) -> list[str]:
+    try:
+        axes = PrincipalComponents.fit(scaled, settings)
+    except TooFewProducts as error:
+        log.warning("There is no map of segments. %s", error)
+        folder.empty_if_present("pca_projection")
+        folder.empty_if_present("pca_components")
+        return []
+    return folder.write_all(
+        {"pca_projection": axes.project(scaled), "pca_components": axes.as_table(folder.spark)}
     )
-    paths = sorted(path for some in written for path in some)
-    log.info("Wrote %s", ", ".join(paths))
-    return paths

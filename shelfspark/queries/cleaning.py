@@ -41,7 +41,9 @@ def rejected_lines(
     return output.read("quarantine")
 
 
-def top_revenue_from_raw(spark: SparkSession, data_dir: str, year: int = DEFAULTS.year) -> DataFrame:
+def top_revenue_from_raw(
+    spark: SparkSession, data_dir: str, year: int = DEFAULTS.year
+) -> DataFrame:
     """The 15 products that earned the most in the year, straight from the dirty lines."""
     lines = cleaning.clean_lines(read_table(spark, data_dir, "raw_lines"), year)
     return features.top_earners(runtime.materialize(lines.drop(*PROVENANCE)))

@@ -25,7 +25,7 @@ _TIME = _read_as(
     "transaction_datetime", r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d", "TIMESTAMP"
 )
 
-# Every raw row, coerced, with its original fields in "given" and the reason for its removal, if any.
+# Every raw row, coerced, with its original fields in "given" and any reason to remove it.
 _JUDGED = f"""
     SELECT *, CASE
         WHEN row_number() OVER (

@@ -21,7 +21,7 @@ def _products(spark: SparkSession, data_dir: str) -> DataFrame:
 def logs_to_segments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The whole run over ``receipt_logs``. Stores every table and returns the clustered products."""
+    """The whole run over ``receipt_logs``. Stores all tables; returns the clustered products."""
     run = Run(table_path(data_dir, "receipt_logs"), OutputFolder(spark, output_dir), settings)
     run.start()
     return run.clustered_products()
@@ -113,12 +113,17 @@ def log_transform_comparison(
 def segments_per_station(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """A segmentation of its own for every station in ``pos_lines``, all fitted in the same passes."""
+    """A segmentation for every station in ``pos_lines``, all fitted in the same passes."""
     lines = read_table(spark, data_dir, "pos_lines").where(F.col("station").isNotNull())
     products = runtime.materialize(features.clustering_features(lines, by=["station"]))
     outcome = stages.cluster(products, OutputFolder(spark, output_dir), settings, ("station",))
     return outcome.products.select(
-        "station", "product_code", "segment_group", "total_quantity_sold", "total_revenue", "cluster"
+        "station",
+        "product_code",
+        "segment_group",
+        "total_quantity_sold",
+        "total_revenue",
+        "cluster",
     )
 
 

@@ -29,7 +29,9 @@ def approx_line_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.estimate_quartiles(read_table(spark, data_dir, "pos_lines"))
 
 
-def product_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def product_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """One row of sales, discount and seasonality features per product; also stored as CSV."""
     lines = read_table(spark, data_dir, "pos_lines")
     return stages.build_features(lines, OutputFolder(spark, output_dir))

@@ -55,7 +55,9 @@ def approx_feature_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.estimated_box_stats(scaling.scale(grouped, ["segment_group"]))
 
 
-def validate_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def validate_features(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The null, NaN, infinite and negative values of each feature, which must not reach scaling."""
     return scaling.validate_features(_products(spark, data_dir), settings)
 

@@ -45,7 +45,7 @@ def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def name_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cluster named as staples, premium or long tail, with stock, shelf and promotion advice."""
+    """Each cluster named as staples, premium or long tail, with advice on what to do about it."""
     return profiles.name_segments(_clustered(spark, data_dir))
 
 

@@ -75,7 +75,7 @@ SEGMENT_EXEMPLARS = f"""
 
 
 def nearest_stored_centres(products: str) -> str:
-    """SQL for the nearest stored ``cluster`` and its ``distance``, per usable row of ``products``."""
+    """SQL for the nearest stored ``cluster`` and its ``distance``, for usable ``products``."""
     return f"""
         SELECT product_code, cluster,
             sqrt(sum(pow(if(std = 0, 0, (ln(1 + value) - mean) / std) - centre, 2))) AS distance

@@ -8,7 +8,8 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -19,6 +20,11 @@ _SPLIT_BYTES = 128 << 20
 _ROW_OVERHEAD_BYTES = 48
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
@@ -28,7 +34,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.partition("[")[0] != "local":
+        if not configured and not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="shelfspark-"))
     return context.getCheckpointDir()
@@ -45,6 +51,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """``materialize``, and count the rows that meet ``condition`` on the way."""
+    observed = Observation()
+    stored = materialize(rows.observe(observed, F.expr(f"count_if({condition}) AS count")))
+    return stored, observed.get.get("count", 0)
+
+
 def small_table(
     spark: SparkSession, rows: Sequence[Sequence[object]], schema: StructType | str
 ) -> DataFrame:

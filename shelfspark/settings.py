@@ -4,6 +4,12 @@ from dataclasses import dataclass
 
 from shelfspark.schemas import FEATURES
 
+# Centres are sent to every task, so their number is limited wherever a model is used.
+MAX_CLUSTERS = 10_000
+
+# Starting centres come from about two thousand points, which must be many more than k.
+MAX_K = 200
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -38,8 +44,8 @@ class Settings:
     def __post_init__(self) -> None:
         if not self.features:
             raise ValueError("At least one feature is needed.")
-        if not 2 <= self.k_min <= self.k_max:
-            raise ValueError(f"Expected 2 <= k_min <= k_max, got {self.k_min} and {self.k_max}.")
+        if not 2 <= self.k_min <= self.k_max <= MAX_K:
+            raise ValueError(f"Expected 2 <= k_min <= k_max <= {MAX_K}.")
         if self.restarts < 1 or self.max_iterations < 1:
             raise ValueError("restarts and max_iterations must be at least 1.")
         if self.seed < 0:

@@ -1 +1 @@
-"""Readers and writers for log folders, Parquet and CSV tables, and tables that are updated in place."""
+"""Readers and writers for log folders, Parquet and CSV tables, and tables that take upserts."""

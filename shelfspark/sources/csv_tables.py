@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfspark.sources.filesystem import literal_glob
+from shelfspark.sources.filesystem import Location, literal_glob
 
 # Quotes are escaped by doubling. Left unset, the last option makes the reader drop NUL characters.
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -24,7 +24,12 @@ _UNUSED_MARKER = "\uffff\ufdd0\uffff"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` as a folder of CSV files, in place of an earlier export."""
+    """Write ``rows`` as a folder of CSV files, in place of an earlier export.
+
+    Raises:
+        FileExistsError: If something other than an export lies at ``path``.
+    """
+    Location(rows.sparkSession, path).require_replaceable()
     times = [field.name for field in rows.schema if isinstance(field.dataType, T.TimestampNTZType)]
     # Casting prints a fraction of a second only where there is one.
     printable = rows.withColumns({name: F.col(name).cast("string") for name in times})

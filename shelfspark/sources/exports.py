@@ -72,6 +72,7 @@ class OutputFolder:
         if self.table_format == "csv":
             write_csv(rows, table.path)
         else:
+            table.require_replaceable()
             rows.write.parquet(table.path, mode="overwrite")
         declaration = {"format": self.table_format, "schema": rows.schema.jsonValue()}
         (table / _DECLARATION).write_json(declaration)
@@ -82,6 +83,11 @@ class OutputFolder:
         writes = (partial(self.write, name, rows) for name, rows in tables.items())
         return runtime.concurrently(self.spark, *writes)
 
+    def empty_if_present(self, name: str) -> None:
+        """Leave no rows of an earlier run in a table that this run does not produce."""
+        if self.is_complete(name):
+            self.write(name, runtime.small_table(self.spark, [], self.read(name).schema))
+
     def read(self, name: str) -> DataFrame:
         """Read a table back, with the schema and the values that it was written with."""
         table = self.root / name

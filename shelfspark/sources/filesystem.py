@@ -49,6 +49,17 @@ class Location:
             return []
         return [status.getPath().getName() for status in filesystem.listStatus(path)]
 
+    def require_replaceable(self) -> None:
+        """Fail if this path holds anything but the files that Spark writes for a table."""
+        filesystem, path = self._resolve()
+        if not filesystem.exists(path):
+            return
+        _, pattern = Location(
+            self.spark, f"{literal_glob(self.path)}/{{part-*,_*,.*.crc}}"
+        )._resolve()
+        if len(filesystem.listStatus(path)) > len(filesystem.globStatus(pattern) or ()):
+            raise FileExistsError(f"{self.path} holds other files than an earlier export.")
+
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
         filesystem, path = self._resolve()

@@ -1,9 +1,9 @@
 """Parquet tables that incremental and streaming jobs update together, without rewriting them.
 
 Plain Parquet can only be appended to or overwritten, and neither is safe to interrupt. So every
-change is written as a new folder, a *layer*, and a small JSON commit then lists the layers that make
-up each table. A job that dies before its commit has changed nothing. A key's rows in a later layer
-hide its earlier ones, which makes the cost of an upsert that of the change and not of the table.
+change is written as a new folder, a *layer*, and a small JSON commit then lists the layers of each
+table. A job that dies before its commit has changed nothing. A key's rows in a later layer hide its
+earlier ones, which makes the cost of an upsert that of the change and not of the table.
 
 One job at a time may write to a folder.
 """
@@ -85,7 +85,8 @@ class LiveFolder:
             self._layers = before
             raise
         self.version = version
-        self._recent_folders.append({one.folder for layers in self._layers.values() for one in layers})
+        in_use = {one.folder for layers in self._layers.values() for one in layers}
+        self._recent_folders.append(in_use)
         self._own_folders.remove_except(set().union(*self._recent_folders))
 
     def has(self, table: LiveTable) -> bool:
@@ -101,7 +102,8 @@ class LiveFolder:
 
     def replace(self, table: LiveTable, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._layers[table.name] = [self._write(table, rows.withColumn("_deleted", F.lit(False)), 0)]
+        present = rows.withColumn("_deleted", F.lit(False))
+        self._layers[table.name] = [self._write(table, present, 0)]
 
     def upsert(self, table: LiveTable, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Put ``rows`` in place of those with the same key; a table without a key just grows.
@@ -120,7 +122,8 @@ class LiveFolder:
         ``amounts`` is read several times, so it should be materialized.
         """
         measures = [name for name in table.schema.names if name not in table.key]
-        earlier = self.read(table).join(_renamed_keys(table, amounts), _same_key(table), "left_semi")
+        keys = _renamed_keys(table, amounts)
+        earlier = self.read(table).join(keys, _same_key(table), "left_semi")
         totals = earlier.unionByName(amounts).groupBy(*table.key).agg(*sums(*measures))
         is_spent = F.expr(" AND ".join(f"{name} = 0" for name in measures))
         self._stack(table, totals.withColumn("_deleted", is_spent))
@@ -128,7 +131,9 @@ class LiveFolder:
     def _stack(self, table: LiveTable, changes: DataFrame) -> None:
         layers = self._layers.get(table.name, [])
         layers = [*layers, self._write(table, changes, layers[-1].number + 1 if layers else 0)]
-        self._layers[table.name] = self._merge(table, layers) if len(layers) > _MAX_LAYERS else layers
+        if len(layers) > _MAX_LAYERS:
+            layers = self._merge(table, layers)
+        self._layers[table.name] = layers
 
     def _write(self, table: LiveTable, rows: DataFrame, number: int) -> _Layer:
         folder = self._own_folders.new(self.root / table.name, f"layer-{number}")
@@ -146,8 +151,8 @@ class LiveFolder:
         rows, later = self._scan(table, layers), layers[1:]
         if not table.key or not later:
             return rows
-        last_changes = self._scan(table, later).groupBy(*table.key).agg(F.max("_layer").alias("last"))
-        changed = _renamed_keys(table, last_changes, "last")
+        by_key = self._scan(table, later).groupBy(*table.key)
+        changed = _renamed_keys(table, by_key.agg(F.max("_layer").alias("last")), "last")
         if sum(one.size for one in later) > _SMALL_LAYER_BYTES and runtime.fits_broadcast(changed):
             changed = F.broadcast(changed)
         return rows.join(changed, _same_key(table) & F.expr("last > _layer"), "left_anti")

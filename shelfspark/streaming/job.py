@@ -1,8 +1,8 @@
 """What all streaming jobs share: starting, exactly-once updates, and remembering keys.
 
 No job sets a watermark. Files arrive weeks late and must count in full, so nothing may be dropped
-or forgotten by event time. State therefore lives in RocksDB, outside the JVM heap, and grows through
-the analysis year; start each year in a new folder.
+or forgotten by event time. State therefore lives in RocksDB, outside the JVM heap, and grows
+through the analysis year; start each year in a new folder.
 """
 
 from abc import ABC, abstractmethod
@@ -80,7 +80,7 @@ class StreamingJob(ABC):
         """The job's main table as it is stored now."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Look for new files ``every`` interval, such as ``5 minutes``, or just take those there."""
+        """Look for new files ``every`` interval, such as ``5 minutes``; by default only once."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", (self.root / "progress").path)
         with _state_in_rocksdb(self.spark):
@@ -117,7 +117,7 @@ class UpdatingJob(StreamingJob):
 
         def apply(batch: DataFrame, batch_id: int) -> None:
             if batch_id < folder.version:
-                raise RuntimeError(f"The tables in {self.root.path} are ahead of the job's progress.")
+                raise RuntimeError(f"The tables in {self.root.path} are ahead of the stream.")
             if batch_id == folder.version:
                 # The state stores move on only when the batch is read.
                 batch.write.format("noop").mode("overwrite").save()

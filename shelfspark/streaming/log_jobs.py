@@ -67,10 +67,12 @@ class FollowUploads(UpdatingJob):
             n_items="zeroifnull(n_items)",
             revenue="zeroifnull(revenue)",
         )
-        recounted = compared.where("NOT wins").selectExpr("stored.* EXCEPT (n_uploads)", "n_uploads")
+        beaten = compared.where("NOT wins")
+        recounted = beaten.selectExpr("stored.* EXCEPT (n_uploads)", "n_uploads")
+        files = winners.selectExpr("path AS source_file")
         runtime.concurrently(
             self.spark,
-            lambda: folder.upsert(incremental.ITEMS, items, winners.selectExpr("path AS source_file")),
+            lambda: folder.upsert(incremental.ITEMS, items, files),
             lambda: folder.upsert(FILE_STATES, recounted.unionByName(replaced.drop("content"))),
         )
 
@@ -92,10 +94,10 @@ class SegmentLogs(UpdatingJob):
 
     def update(self, folder: LiveFolder, batch: DataFrame) -> None:
         """Add the batch's clean lines to the features and segment all products anew."""
-        lines = runtime.materialize(
+        lines, n_lines = runtime.materialize_counting(
             cleaning.clean_lines(parsing.parse_items(batch), self.settings.year)
         )
-        if lines.isEmpty():
+        if not n_lines:
             return
         incremental.update_products(folder, features.ledger_entries(lines))
         outcome = segmentation.segment(incremental.stored_products(folder), self.settings)

@@ -126,7 +126,9 @@ def frequent_sets(baskets: list[set[str]], min_receipts: int, max_size=4) -> lis
             codes, support = [*members, code], len(shared) / len(baskets)
             if members:
                 by_chance = np.prod([len(holders[one]) / len(baskets) for one in codes])
-                rows.append(("+".join(codes), len(codes), len(shared), support, support / by_chance))
+                rows.append(
+                    ("+".join(codes), len(codes), len(shared), support, support / by_chance)
+                )
             if len(codes) < max_size:
                 grow(codes, [(other, shared & held) for other, held in options[position + 1 :]])
 

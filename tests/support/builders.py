@@ -34,7 +34,9 @@ def header(code="S1/00001/1/ANA", stamp="02-01-25/07:41:08") -> str:
 
 
 def item(code="0100", name="TEH BOTOL", units=1, price=5000, discount=0) -> str:
-    figures = (f"{amount:,}".replace(",", ".") for amount in (price, discount, units * price - discount))
+    figures = (
+        f"{amount:,}".replace(",", ".") for amount in (price, discount, units * price - discount)
+    )
     return f"{code} {name}\n  #  {units}   {'   '.join(figures)}"
 
 

@@ -14,8 +14,8 @@ def coerced(column: str, values) -> list:
 
 
 def test_numbers_are_read_strictly(spark):
-    readable = {"2": 2, "\t+2. ": 2, ".5": 0.5, "-1E3": -1000, "1.500": 1.5, "2\n": 2}
-    unreadable = ["", "NaN", "Infinity", "1,5", "1d", "0x10", "1e", "+ 1", "٢", "2.0.0", None]
+    readable = {"2": 2, "\t+2.\u00a0": 2, ".5": 0.5, "-1E3": -1000, "1.500": 1.5, "2\n": 2}
+    unreadable = ["", "NaN", "Infinity", "1,5", "1d", "0x10", "1e", "+ 1", "\u0662", "2.0.0", None]
     assert coerced("quantity", [*readable, *unreadable]) == [*readable.values(), *[None] * 11]
 
 
@@ -27,7 +27,15 @@ def test_times_are_read_strictly(spark):
 
 
 def test_only_three_words_mean_excise(spark):
-    flags = {"True": True, " YES\t": True, "1": True, "y": False, "1.0": False, "False": False, None: False}
+    flags = {
+        "True": True,
+        " YES\t": True,
+        "1": True,
+        "y": False,
+        "1.0": False,
+        "False": False,
+        None: False,
+    }
     raw = text_lines(*(text_line(station=flag, is_excise=flag) for flag in flags))
     assert dict(tuples(cleaning.clean_lines(raw, 2025), "station", "is_excise")) == flags
 
@@ -36,7 +44,7 @@ def dirty_lines():
     return text_lines(
         text_line(),
         text_line(quantity="+1.0", product_name=" NAME 0100\t", line_discount="-0"),
-        text_line(product_name="\t　"),
+        text_line(product_name="\t\u3000"),
         text_line(transaction_uid=None, quantity="0"),
         text_line(quantity="0", unit_price="-1"),
         text_line(quantity="0", unit_price="-1"),
@@ -56,17 +64,21 @@ def test_each_row_counts_against_the_first_rule_that_it_breaks(spark):
 
 
 def test_quantities_are_cut_only_after_duplicates_and_rules(spark):
-    found = cleaning.clean_lines(dirty_lines(), 2025).select("quantity", "line_total", "line_discount")
+    found = cleaning.clean_lines(dirty_lines(), 2025).select(
+        "quantity", "line_total", "line_discount"
+    )
     assert_rows(found, [(1, 1000.0, 0.0), (0, 0.0, None), (0, 0.0, None)])
 
 
 def test_rejected_rows_keep_their_spelling(spark):
-    found = cleaning.rejected_lines(dirty_lines(), 2025).select("reason", "quantity", "product_name")
+    found = cleaning.rejected_lines(dirty_lines(), 2025).select(
+        "reason", "quantity", "product_name"
+    )
     assert_rows(
         found,
         [
             ("duplicate", "1", "NAME 0100"),
-            ("missing", "1", "\t　"),
+            ("missing", "1", "\t\u3000"),
             ("missing", "0", "NAME 0100"),
             ("duplicate", "0", "NAME 0100"),
             ("invalid_quantity", "0", "NAME 0100"),
@@ -78,7 +90,9 @@ def test_rejected_rows_keep_their_spelling(spark):
 
 def test_a_flood_of_copies_is_rejected_in_full(spark):
     flood = text_lines(text_line()).selectExpr("*", "explode(sequence(1, 30001)) AS n").drop("n")
-    assert tuples(cleaning.rejected_lines(flood, 2025).groupBy("reason").count()) == [("duplicate", 30_000)]
+    assert tuples(
+        cleaning.rejected_lines(flood, 2025).groupBy("reason").count()
+    ) == [("duplicate", 30_000)]
 
 
 def test_every_required_field_is_checked(spark):
@@ -108,7 +122,9 @@ def test_an_empty_table_has_a_report_of_zeros(spark):
 def test_checks_are_independent_and_count_every_repeat(spark):
     faulty = line(quantity=0, time="2024-01-01 00:00:00", station=None)
     assert_rows(
-        cleaning.check_clean_lines(lines(faulty, faulty, faulty, line(product_name=" ")), 2025),
+        cleaning.check_clean_lines(
+            lines(faulty, faulty, faulty, line(product_name="\u2003")), 2025
+        ),
         [
             ("no_duplicates", 4, 2, False),
             ("no_missing", 4, 1, False),

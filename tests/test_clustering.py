@@ -8,7 +8,15 @@ from shelfspark import Settings
 from shelfspark.operators import features, fixed_k, kmeans, scaling, segmentation, silhouette
 from shelfspark.operators.point_blocks import PointBlocks
 from tests.support import brute_force
-from tests.support.builders import blobs, clustered, line, lines, product, products, six_product_lines
+from tests.support.builders import (
+    blobs,
+    clustered,
+    line,
+    lines,
+    product,
+    products,
+    six_product_lines,
+)
 from tests.support.compare import assert_rows, tuples
 
 GROUP = ["segment_group"]
@@ -124,14 +132,18 @@ def test_the_panel_estimates_the_silhouette_of_fitted_runs(large):
         scored = runs.join(silhouette.score_runs(blocks, runs, exact_up_to=0), "k").collect()
     assert len(scored) == 2
     for run in scored:
-        centres = np.array([cluster.centre for cluster in run.clusters])
+        centres = np.array(run.centres)
         labels = brute_force.squared_distances(points, centres).argmin(axis=1)
-        assert run.silhouette == pytest.approx(brute_force.silhouettes(points, labels).mean(), abs=0.003)
+        assert run.silhouette == pytest.approx(
+            brute_force.silhouettes(points, labels).mean(), abs=0.003
+        )
 
 
 @pytest.mark.parametrize("score", [silhouette.exact_silhouettes, silhouette.estimated_silhouettes])
 def test_silhouettes_use_plain_distances_and_handle_degenerate_clusters(spark, score):
-    pairs = on_a_line(spark, (0, 0), (0, 1), (7, 4), (7, 6)).withColumn("segment_group", F.lit("pairs"))
+    pairs = on_a_line(
+        spark, (0, 0), (0, 1), (7, 4), (7, 6)
+    ).withColumn("segment_group", F.lit("pairs"))
     stacked = on_a_line(spark, (0, 0.3), (0, 0.3), (1, 0.3), (1, 0.3), (2, 5))
     alone = on_a_line(spark, (4, 1), (4, 2)).withColumn("segment_group", F.lit("alone"))
     near, far = (4 / 5 + 3 / 4) / 2, (1.5 / 3.5 + 3.5 / 5.5) / 2
@@ -152,7 +164,7 @@ def test_a_centre_that_attracts_nothing_starts_again_at_the_farthest_point(spark
             "*", "3 AS k", "1 AS restart", "array(array(5D), array(900D), array(999D)) AS centres"
         )
         run = kmeans.refine(blocks, starts).first()
-    assert [cluster.centre for cluster in run.clusters] == [[40.0], [10.5], [0.5]]
+    assert run.centres == [[40.0], [10.5], [0.5]]
     assert run.inertia == 1
 
 
@@ -170,7 +182,9 @@ def test_stations_do_not_affect_each_other(spark):
 
 def test_unlogged_features_only_isolate_the_outlier(spark):
     levels = [1, 2, 3, 2, 1000, 2000, 3000, 100_000]
-    found = fixed_k.compare_log_transform(products(*(product(f"{n}", x) for n, x in enumerate(levels))))
+    found = fixed_k.compare_log_transform(
+        products(*(product(f"{n}", x) for n, x in enumerate(levels)))
+    )
     assert_rows(found, [(f"{n}", int(n >= 4), int(n == 7)) for n in range(8)])
 
 
@@ -187,7 +201,8 @@ def test_seasonal_shapes_ignore_volume_and_other_years(spark):
 
 
 @pytest.mark.parametrize(
-    "changes", [{"k_min": 1}, {"k_min": 5, "k_max": 4}, {"restarts": 0}, {"features": ()}, {"seed": -1}]
+    "changes",
+    [{"k_min": 1}, {"k_min": 5, "k_max": 4}, {"restarts": 0}, {"features": ()}, {"seed": -1}],
 )
 def test_impossible_settings_are_refused(changes):
     with pytest.raises(ValueError):

@@ -69,7 +69,10 @@ def test_names_flags_discounts_and_repeats(spark):
     )
     assert_rows(
         features.aggregate_products(sold),
-        [("0100", "Teh", 5, 5000, 2, 150, 1, 5, True, 1e3), ("100", "NAME 100", 1, 1000, 1, 0, 0, 1, False, 1e3)],
+        [
+            ("0100", "Teh", 5, 5000, 2, 150, 1, 5, True, 1e3),
+            ("100", "NAME 100", 1, 1000, 1, 0, 0, 1, False, 1e3),
+        ],
     )
     assert_rows(
         features.name_variants(sold).select("product_name", "line_share", "is_dominant"),
@@ -79,26 +82,43 @@ def test_names_flags_discounts_and_repeats(spark):
 
 def test_times_and_flags_may_be_text(spark):
     typed = six_product_lines()
-    as_text = typed.withColumns({name: typed[name].cast("string") for name in ("transaction_datetime", "is_excise")})
+    as_text = typed.withColumns(
+        {name: typed[name].cast("string") for name in ("transaction_datetime", "is_excise")}
+    )
     assert_same_table(features.product_features(as_text), features.product_features(typed))
 
 
 def test_the_variation_of_huge_steady_sales_is_exact(spark):
     units = 3 * 10**17
-    sold = lines(*(line(time=f"2025-0{month}-01 08:00:00", quantity=units, unit_price=1) for month in (1, 2, 3)))
+    sold = lines(
+        *(
+            line(time=f"2025-0{month}-01 08:00:00", quantity=units, unit_price=1)
+            for month in (1, 2, 3)
+        )
+    )
     assert tuples(features.temporal_features(sold), "monthly_cv") == [(0.0,)]
 
 
 def test_a_ledger_that_is_taken_back_leaves_no_trace(spark):
     kept = spread_out_lines()
-    wrong = features.ledger_entries(lines(*[line("A", "r9", "2025-12-06 08:00:00", product_name="!", is_excise=True)] * 9, line("Z")))
+    wrong = features.ledger_entries(
+        lines(
+            *[line("A", "r9", "2025-12-06 08:00:00", product_name="!", is_excise=True)] * 9,
+            line("Z"),
+        )
+    )
     ledger = features.ledger_entries(kept).union(wrong).union(features.negate(wrong))
-    assert_same_table(features.features_from_ledger(features.consolidate(ledger)), features.product_features(kept))
+    assert_same_table(
+        features.features_from_ledger(features.consolidate(ledger)), features.product_features(kept)
+    )
 
 
 def test_top_earners_break_ties_by_code(spark):
     sold = lines(line("3", quantity=2), line("2"), line("10"), line("10", quantity=0, receipt="r2"))
-    assert_rows(features.top_earners(sold, 2), [(1, "3", "NAME 3", 2, 2000, 1), (2, "10", "NAME 10", 1, 1000, 2)])
+    assert_rows(
+        features.top_earners(sold, 2),
+        [(1, "3", "NAME 3", 2, 2000, 1), (2, "10", "NAME 10", 1, 1000, 2)],
+    )
 
 
 def test_no_lines_give_no_products(spark):

@@ -10,7 +10,15 @@ from tests.support.compare import assert_rows, tuples
 def test_the_inventory_lists_every_file(spark):
     receipts = log_text(item(), header(), item(), "", header())
     found = log_audit.file_inventory(
-        files({"01-a.TXT": receipts, "2.TXT": b"", "3.TXT": b"\xe9\n\n", "4.TXT": b"\x90", "x.bak": b"ab"})
+        files(
+            {
+                "01-a.TXT": receipts,
+                "2.TXT": b"",
+                "3.TXT": b"\xe9\n\n",
+                "4.TXT": b"\x90",
+                "x.bak": b"ab",
+            }
+        )
     )
     assert_rows(
         found,
@@ -64,7 +72,9 @@ def test_skipped_lines_have_the_first_reason_that_fits(spark):
 
 def test_the_preview_is_in_reading_order(spark):
     logs = {"a.TXT": "56", "B.TXT": "", "C.TXT": "9812"}
-    found = log_audit.first_items(files({path: log_text(header(), *map(item, codes)) for path, codes in logs.items()}))
+    found = log_audit.first_items(
+        files({path: log_text(header(), *map(item, codes)) for path, codes in logs.items()})
+    )
     assert_rows(found.select("row_no", "product_code"), list(enumerate("98125", 1)))
 
 
@@ -85,8 +95,18 @@ def test_receipts_are_reconciled_with_their_first_total(spark):
 
 
 def test_gaps_between_daily_logs(spark):
-    present = ["01-20250226", "01-20250303", "01-20250304", "1-20250228", "01-20250230", "01-20260101"]
-    logs = {f"{name}.TXT": b"x" for name in present} | {"01-20250301.TXT": b"", "01-20250302.txt": b"x"}
+    present = [
+        "01-20250226",
+        "01-20250303",
+        "01-20250304",
+        "1-20250228",
+        "01-20250230",
+        "01-20260101",
+    ]
+    logs = {f"{name}.TXT": b"x" for name in present} | {
+        "01-20250301.TXT": b"",
+        "01-20250302.txt": b"x",
+    }
     found = log_audit.missing_days(files(logs), 2025)
     assert tuples(found) == [("01", date(2025, 2, 27), date(2025, 3, 2), 4, 1)]
 
@@ -105,7 +125,9 @@ def test_copies_are_receipts_with_the_same_code_and_time_in_other_files(spark):
 def test_the_overview_counts_before_and_after_cleaning(spark):
     logs = {
         "A.TXT": log_text(header("R"), item("01"), item("01"), item("1"), item("2", units=0)),
-        "B.TXT": log_text(header("R", "01-01-24/10:00:00"), item(), header("S", "00-00-00/00:00:00"), item()),
+        "B.TXT": log_text(
+            header("R", "01-01-24/10:00:00"), item(), header("S", "00-00-00/00:00:00"), item()
+        ),
     }
     assert_rows(
         profiling.stage_overview(parsing.parse_items(files(logs)), 2025),

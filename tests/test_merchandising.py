@@ -18,7 +18,9 @@ def on_day(day: str, code: str, units: int, **changes) -> dict:
 
 
 def as_lines(contents: list[set[str]]):
-    return lines(*(line(code, f"r{n}") for n, codes in enumerate(contents) for code in [*codes, min(codes)]))
+    return lines(
+        *(line(code, f"r{n}") for n, codes in enumerate(contents) for code in [*codes, min(codes)])
+    )
 
 
 def test_daily_demand_counts_trading_days_without_sales(spark):
@@ -29,7 +31,10 @@ def test_daily_demand_counts_trading_days_without_sales(spark):
     values = [7, 0, 0, 2]
     assert_rows(
         demand.daily_demand(sold, clustered(product("A", cluster=5))),
-        [("A", 5, 2.25, np.std(values), np.quantile(values, 0.95), 7, 2), ("B", None, 0.0, 0.0, 0.0, 0, 4)],
+        [
+            ("A", 5, 2.25, np.std(values), np.quantile(values, 0.95), 7, 2),
+            ("B", None, 0.0, 0.0, 0.0, 0, 4),
+        ],
     )
 
 
@@ -51,12 +56,22 @@ def test_seasonality_fills_the_trading_months(spark):
     january, may = date(2025, 1, 1), date(2025, 5, 1)
     assert_rows(
         demand.seasonality(sold),
-        [("A", january, 4, 4000, 3, 2, 2.0), ("A", may, 0, 0, 0, 0, 0.0), ("B", january, 0, 0, 0, 0, None), ("B", may, 0, 0, 0, 1, None)],
+        [
+            ("A", january, 4, 4000, 3, 2, 2.0),
+            ("A", may, 0, 0, 0, 0, 0.0),
+            ("B", january, 0, 0, 0, 0, None),
+            ("B", may, 0, 0, 0, 1, None),
+        ],
     )
 
 
 def test_monthly_revenue_keeps_unlisted_products(spark):
-    sold = lines(on_day("01-01", "A", 1), on_day("01-01", "B", 2), on_day("01-01", "N", 1), on_day("02-01", "A", 0))
+    sold = lines(
+        on_day("01-01", "A", 1),
+        on_day("01-01", "B", 2),
+        on_day("01-01", "N", 1),
+        on_day("02-01", "A", 0),
+    )
     assert_rows(
         demand.monthly_revenue(sold, clustered(product("A"), product("B"))),
         [
@@ -68,7 +83,9 @@ def test_monthly_revenue_keeps_unlisted_products(spark):
 
 
 def test_the_shortlist_starts_at_ninety_idle_days(spark):
-    stored = clustered(*(product(code, 1, 2) for code in "ABC"), product("D", 1, 3), product("E", 9, 0))
+    stored = clustered(
+        *(product(code, 1, 2) for code in "ABC"), product("D", 1, 3), product("E", 9, 0)
+    )
     sold = lines(on_day("01-01", "A", 2), on_day("01-02", "B", 0), on_day("04-01", "N", 1))
     assert_rows(
         demand.delisting_shortlist(sold, stored).drop("product_name", "segment_group"),
@@ -103,11 +120,19 @@ def test_bundles_are_the_same_whichever_receipts_count_as_wide(spark, wide_pairs
     receipts = Counter(code for basket in contents for code in basket)
     expected = []
     for code in premium:
-        shared = Counter(other for basket in contents if code in basket for other in basket & set(fast))
-        for rank, (other, count) in enumerate(sorted(shared.items(), key=lambda one: (-one[1], one[0]))[:3], 1):
+        shared = Counter(
+            other for basket in contents if code in basket for other in basket & set(fast)
+        )
+        for rank, (other, count) in enumerate(
+            sorted(shared.items(), key=lambda one: (-one[1], one[0]))[:3], 1
+        ):
             confidence = count / receipts[code]
-            expected.append((code, rank, other, count, confidence, confidence * len(contents) / receipts[other]))
-    assert_rows(baskets.bundle_candidates(as_lines(contents), stored, wide_pairs=wide_pairs), expected)
+            expected.append(
+                (code, rank, other, count, confidence, confidence * len(contents) / receipts[other])
+            )
+    assert_rows(
+        baskets.bundle_candidates(as_lines(contents), stored, wide_pairs=wide_pairs), expected
+    )
 
 
 def test_a_receipt_of_the_whole_assortment_counts_without_being_paired_up(spark):
@@ -117,7 +142,9 @@ def test_a_receipt_of_the_whole_assortment_counts_without_being_paired_up(spark)
     sold = stocktake.union(as_lines([{"000002", "000009"}] * 9).select(*stocktake.columns))
     assert tuples(baskets.frequent_sets(sold), "products", "n_receipts") == [("000002+000009", 10)]
 
-    profiles = clustered(product("", 1, 0, average_price=900), product("", 50, 1)).drop("product_code")
+    profiles = clustered(
+        product("", 1, 0, average_price=900), product("", 50, 1)
+    ).drop("product_code")
     stored = codes.withColumn("cluster", F.expr("INT(id % 2)")).join(profiles, "cluster")
     bundles = baskets.bundle_candidates(sold, stored)
     assert bundles.count() == 150_000

@@ -58,7 +58,12 @@ def test_promotions_add_up_until_the_next_header_or_quantity_line(spark):
         *(item("3"), "", "  # 1 1 0 1", promotion()),
         *(item("4"), header(), promotion()),
     )
-    assert parsed(log, "line_total", "line_discount") == [(-1000, 6000), (4993, 7), (5000, 0), (5000, 0)]
+    assert parsed(log, "line_total", "line_discount") == [
+        (-1000, 6000),
+        (4993, 7),
+        (5000, 0),
+        (5000, 0),
+    ]
 
 
 def test_a_name_line_that_holds_a_promotion_serves_as_both(spark):
@@ -81,14 +86,21 @@ def test_header_times(spark):
 
 
 def test_one_excise_marker_is_removed(spark):
-    names = {"A ** ": ("A", True), "B****": ("B**", True), "**": ("", True), "** C": ("** C", False)}
+    names = {
+        "A **\u00a0": ("A", True),
+        "B****": ("B**", True),
+        "**": ("", True),
+        "** C": ("** C", False),
+    }
     log = one_log(header(), *(item(name=name) for name in names))
     assert parsed(log, "product_name", "is_excise") == list(names.values())
 
 
 def test_white_space_is_unicode_but_digits_are_not(spark):
-    log = one_log(header(), item("1").replace(" ", " "), item("٣"), item("2").replace("1", "١"))
-    assert parsed(log, "product_code", "product_name") == [("1", "TEH BOTOL")]
+    log = one_log(
+        header(), item("1").replace(" ", "\u2003"), item("\u0663"), item("2").replace("1", "\u0661")
+    )
+    assert parsed(log, "product_code", "product_name") == [("1", "TEH\u2003BOTOL")]
 
 
 def test_the_encoding_is_chosen_per_file(spark):
@@ -103,11 +115,15 @@ def test_the_encoding_is_chosen_per_file(spark):
         }
     )
     # In Latin-1 the ellipsis byte breaks the line, and a byte-order mark hides the first header.
-    assert parsed(logs, "station", "product_name") == [("1", "CAFÉ… €"), ("2", "CAFÉ… €"), ("3", "CAFÉ \x80")]
+    assert parsed(logs, "station", "product_name") == [
+        ("1", "CAFÉ… €"),
+        ("2", "CAFÉ… €"),
+        ("3", "CAFÉ \x80"),
+    ]
 
 
 def test_every_kind_of_line_break_ends_a_line(spark):
-    breaks = ["\r\n", *"\n\r\v\f\x1c\x1d\x1e\x85  "]
+    breaks = ["\r\n", *"\n\r\v\f\x1c\x1d\x1e\x85\u2028\u2029"]
     text = f"{header()}\n{item()}"
     logs = files({f"{n}.TXT": text.replace("\n", end).encode() for n, end in enumerate(breaks)})
     assert parsed(logs, "line_no") == [(3,)] * len(breaks)
@@ -117,7 +133,8 @@ def test_only_logs_are_read_and_nothing_carries_across_files(spark):
     receipt = log_text(header("R"), item())
     others = dict.fromkeys(["a.txt", "a.TXT.BAK", "old/a.TXT"], receipt)
     logs = {"01-x-y.TXT": receipt, "02.TXT": log_text(promotion(), item()), "K 1%.TXT": receipt}
-    assert parsed(files(others | logs | {"03.TXT": b""}), "station", "transaction_uid", "line_total") == [
+    folder = files(others | logs | {"03.TXT": b""})
+    assert parsed(folder, "station", "transaction_uid", "line_total") == [
         ("01", "01-x-y.TXT::R", 5000),
         ("K 1%", "K 1%.TXT::R", 5000),
     ]
@@ -131,9 +148,17 @@ def test_a_very_long_receipt_and_very_long_lines_are_parsed_whole(spark):
 
 
 def test_lines_printed_as_receipts_are_parsed_back(spark, data_dir):
-    kept = ["transaction_datetime", "product_code", "quantity", "unit_price", "line_total", "is_excise"]
+    kept = [
+        "transaction_datetime",
+        "product_code",
+        "quantity",
+        "unit_price",
+        "line_total",
+        "is_excise",
+    ]
     lines = read_table(spark, data_dir, "pos_lines").withColumn(
-        "transaction_datetime", F.expr("CAST(left(STRING(transaction_datetime), 19) AS TIMESTAMP_NTZ)")
+        "transaction_datetime",
+        F.expr("CAST(left(STRING(transaction_datetime), 19) AS TIMESTAMP_NTZ)"),
     )
     receipt = F.expr(
         r"""format_string(': %s R\r\n%s NAME%s\r\n # %d %d 0 %d\r\nPotongan : 1 x -5 -5',

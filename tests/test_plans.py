@@ -50,7 +50,9 @@ def finished(spark, log_folder, tmp_path_factory):
 
 def test_a_run_writes_products_by_revenue_and_every_chart(finished):
     for table in (stages.PRODUCTS, stages.CLUSTERED_PRODUCTS, stages.PROFILES):
-        parts = (part.read_text("utf-8").splitlines() for part in data_files(Path(finished.path(table))))
+        parts = (
+            part.read_text("utf-8").splitlines() for part in data_files(Path(finished.path(table)))
+        )
         revenues = [int(row["total_revenue"]) for part in parts for row in csv.DictReader(part)]
         assert revenues == sorted(revenues, reverse=True)
         assert sum(revenues) == finished.read(stages.CLEAN_LINES).toPandas().line_total.sum()
@@ -77,7 +79,9 @@ def test_a_resumed_run_skips_finished_stages_and_ends_the_same(spark, finished,
     assert resumed.finished_stages() == list(STAGES)
     assert set(done) < set(data_files(root))
     assert_same_table(resumed.clustered_products(), finished.read(stages.CLUSTERED_PRODUCTS))
-    assert ("0100", 'MIE, "RASA" \\0 É') in tuples(resumed.clustered_products(), "product_code", "product_name")
+    assert ("0100", 'MIE, "RASA" \\0 É') in tuples(
+        resumed.clustered_products(), "product_code", "product_name"
+    )
 
 
 def test_stages_are_unfinished_if_their_parameters_changed(finished, log_folder):
@@ -96,10 +100,12 @@ def test_running_a_stage_again_outdates_the_later_ones(spark, log_folder, tmp_pa
     assert run.output.read(stages.RAW_LINES).count() == rows
 
 
-def test_a_year_without_sales_gives_empty_tables(spark, log_folder, tmp_path):
+def test_a_year_without_sales_leaves_no_charts_of_an_earlier_run(spark, log_folder, tmp_path):
     run = Run(log_folder, OutputFolder(spark, tmp_path), Settings(year=1999))
+    run.output.write("charts/pca_projection", make.products(make.product("earlier")))
     run.start()
     assert run.clustered_products().count() == run.output.read("charts/pca_projection").count() == 0
+    assert not run.output.is_complete("charts/k_curve")
 
 
 def test_cleaning_nothing_reports_zeros(spark, tmp_path):
@@ -126,7 +132,10 @@ def test_failures_are_reported_and_leave_earlier_output_alone(finished, tmp_path
 
 
 def test_stages_run_as_commands_from_another_tools_csv(spark, tmp_path):
-    rows = [make.text_line(product_code=f"00{n}", line_total=f"{n}00.5", is_excise="yes") for n in range(1, 5)]
+    rows = [
+        make.text_line(product_code=f"00{n}", line_total=f"{n}00.5", is_excise="yes")
+        for n in range(1, 5)
+    ]
     with open(tmp_path / "raw.csv", "w", newline="") as file:
         writer = csv.DictWriter(file, schemas.LINES.names[3:], extrasaction="ignore")
         writer.writeheader()
@@ -143,9 +152,13 @@ def test_stages_run_as_commands_from_another_tools_csv(spark, tmp_path):
 
 def test_scoring_a_runs_own_products_gives_their_clusters(spark, finished, tmp_path):
     products = finished.path(stages.PRODUCTS)
-    assert command("score", "--model", finished.root.path, "--input", products, "--output", tmp_path) == 0
+    assert command(
+        "score", "--model", finished.root.path, "--input", products, "--output", tmp_path
+    ) == 0
     scored = OutputFolder(spark, tmp_path).read("scored_products")
-    assert_same_table(scored.select(*schemas.CLUSTERED_PRODUCTS.names), finished.read(stages.CLUSTERED_PRODUCTS))
+    assert_same_table(
+        scored.select(*schemas.CLUSTERED_PRODUCTS.names), finished.read(stages.CLUSTERED_PRODUCTS)
+    )
 
 
 def test_the_audit_query_merge_and_stream_commands(spark, finished, log_folder, data_dir, tmp_path):
@@ -153,14 +166,20 @@ def test_the_audit_query_merge_and_stream_commands(spark, finished, log_folder,
     assert command("audit", "--logs", log_folder, "--output", tmp_path) == 0
     assert set(tuples(output.read("unreconciled_receipts"), "status")) == {("no_total",)}
 
-    assert command("query", "cleaning_report", "--data", data_dir, "--output", tmp_path, "--year", 1800) == 0
+    assert command(
+        "query", "cleaning_report", "--data", data_dir, "--output", tmp_path, "--year", 1800
+    ) == 0
     assert tuples(output.read("result"), "rows_out") == [(0,)]
 
     assert command("merge", "features", "--logs", log_folder, "--output", tmp_path / "live") == 0
-    assert_same_table(FeatureStore(LiveFolder(spark, tmp_path / "live")).read(), finished.read(stages.PRODUCTS))
+    assert_same_table(
+        FeatureStore(LiveFolder(spark, tmp_path / "live")).read(), finished.read(stages.PRODUCTS)
+    )
 
     assert command("stream", "parse", "--input", log_folder, "--output", tmp_path / "stream") == 0
-    assert_same_table(spark.read.parquet(str(tmp_path / "stream/items")), finished.read(stages.RAW_LINES))
+    assert_same_table(
+        spark.read.parquet(str(tmp_path / "stream/items")), finished.read(stages.RAW_LINES)
+    )
 
 
 def receipt(day: int, *items: str) -> bytes:
@@ -186,10 +205,18 @@ MERGES = [
             upload(6, "new.TXT", 1, receipt(7, item("5"))),
             upload(7, "kept.txt", 1, None),
         ],
-        {"corrected.TXT": receipt(6, item("2", "RIGHT")), "removed.TXT": b"", "emptied.TXT": b"", "new.TXT": receipt(7, item("5"))},
+        {
+            "corrected.TXT": receipt(6, item("2", "RIGHT")),
+            "removed.TXT": b"",
+            "emptied.TXT": b"",
+            "new.TXT": receipt(7, item("5")),
+        },
     ),
     (
-        [upload(10, "removed.TXT", 4, receipt(20, item("3"))), upload(11, "new.TXT", 2, receipt(7, item("1")))],
+        [
+            upload(10, "removed.TXT", 4, receipt(20, item("3"))),
+            upload(11, "new.TXT", 2, receipt(7, item("1"))),
+        ],
         {"new.TXT": receipt(7, item("1"))},
     ),
 ]
@@ -199,8 +226,12 @@ def rebuilt_features(files):
     return features.product_features(cleaning.clean_lines(parsing.parse_items(files), 2025))
 
 
-@pytest.mark.parametrize("store, rebuild", [(ItemStore, parsing.parse_items), (FeatureStore, rebuilt_features)])
-def test_merges_equal_a_rebuild_despite_crashes_and_repeats(spark, tmp_path, monkeypatch, store, rebuild):
+@pytest.mark.parametrize(
+    "store, rebuild", [(ItemStore, parsing.parse_items), (FeatureStore, rebuilt_features)]
+)
+def test_merges_equal_a_rebuild_despite_crashes_and_repeats(
+    spark, tmp_path, monkeypatch, store, rebuild
+):
     def opened():
         return store(LiveFolder(spark, tmp_path))
 

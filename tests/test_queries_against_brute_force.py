@@ -96,7 +96,9 @@ def test_logs_to_segment_summary(spark, data_dir, run_sql):
         assert np.allclose(rows.avg_quantity_sold, members.total_quantity_sold.mean())
         assert np.allclose(rows.avg_revenue, members.total_revenue.mean())
         assert np.allclose(rows.avg_price, members.average_price.mean())
-        assert np.allclose(rows.revenue_share * sold.total_revenue.sum(), members.total_revenue.sum())
+        assert np.allclose(
+            rows.revenue_share * sold.total_revenue.sum(), members.total_revenue.sum()
+        )
 
 
 def test_segments_per_station(spark, data_dir, run_sql):
@@ -165,7 +167,9 @@ def test_seasonal_shape_clusters(spark, data_dir, run_sql, tmp_path):
     assert set(labels) == set(range(6))
     brute_force.assert_good_fit(shapes, labels)
     delivered = OutputFolder(spark, tmp_path).read("mean_shapes").orderBy("cluster", "month")
-    assert np.allclose(delivered.toPandas().share, brute_force.cluster_means(shapes, labels).ravel())
+    assert np.allclose(
+        delivered.toPandas().share, brute_force.cluster_means(shapes, labels).ravel()
+    )
 
 
 def test_warm_start_segments(spark, data_dir, current, stored, tmp_path):
@@ -223,7 +227,9 @@ def test_report_tables(spark, data_dir, run_sql, stored, tmp_path):
         "feature_correlation": products_sql.FEATURE_CORRELATION,
         "cluster_sizes": "SELECT cluster, count(*) AS n_products FROM product_stats GROUP BY ALL",
     }
-    tables = {name: run_sql(sql.replace("product_stats", usable)) for name, sql in chart_sql.items()}
+    tables = {
+        name: run_sql(sql.replace("product_stats", usable)) for name, sql in chart_sql.items()
+    }
     tables["pca_projection"] = stored_segments.pca_projection(spark, data_dir).toArrow()
     expected = [
         (chart, "|".join(str(row[name]) for name in key), measure, float(value))

@@ -33,7 +33,9 @@ def test_quantiles_are_interpolated_linearly(spark, many_partitions):
     cells = [(name, value) for name, values in samples.items() for value in [*values, None]]
     shares = {"low": 0.0, "q1": 0.25, "median": 0.5, "p95": 0.95, "high": 1.0}
     assert_rows(
-        exact_quantiles(spark.createDataFrame(cells, "name STRING, value DOUBLE"), ["name"], shares),
+        exact_quantiles(
+            spark.createDataFrame(cells, "name STRING, value DOUBLE"), ["name"], shares
+        ),
         [(name, *np.quantile(values, list(shares.values()))) for name, values in samples.items()],
     )
 
@@ -52,7 +54,9 @@ def test_describe_handles_text_flags_numbers_times_and_empty_columns(spark):
     table = lines(
         line("b", time="1970-01-01 00:00:01.5", quantity=1, station=None, line_discount=None),
         line("a", time="1970-01-01 00:00:03.5", quantity=4, station=None, line_discount=7),
-    ).select("station", "product_code", "is_excise", "quantity", "line_discount", "transaction_datetime")
+    ).select(
+        "station", "product_code", "is_excise", "quantity", "line_discount", "transaction_datetime"
+    )
     nothing = (None,) * 7
     assert_rows(
         profiling.describe(table),

@@ -15,7 +15,9 @@ REVENUE_ONLY = Settings(features=("total_revenue",), log_transform=False)
 
 
 def priced(*prices):
-    return products(*(product(f"{n}", n + 1, average_price=price) for n, price in enumerate(prices)))
+    return products(
+        *(product(f"{n}", n + 1, average_price=price) for n, price in enumerate(prices))
+    )
 
 
 def earning(*revenues):
@@ -34,11 +36,15 @@ def test_strict_mode_fails_instead_of_setting_products_aside(spark):
         scaling.scale(priced(math.nan, 1), settings=Settings(strict=True))
     with pytest.raises(ValueError, match="non-negative"):
         scaling.scale(priced(-1, 1), settings=Settings(strict=True))
-    assert scaling.scale(priced(-1, 1), settings=Settings(strict=True, log_transform=False)).count() == 2
+    assert scaling.scale(
+        priced(-1, 1), settings=Settings(strict=True, log_transform=False)
+    ).count() == 2
 
 
 def test_scaling_uses_the_population_deviation(spark):
-    scores = scaling.z_columns(scaling.scale(earning(0, 1, 4, 6), settings=REVENUE_ONLY), REVENUE_ONLY)
+    scores = scaling.z_columns(
+        scaling.scale(earning(0, 1, 4, 6), settings=REVENUE_ONLY), REVENUE_ONLY
+    )
     values = np.array([0, 1, 4, 6])
     assert_rows(scores, list(zip(["00", "01", "02", "03"], (values - 2.75) / values.std())))
 
@@ -55,14 +61,22 @@ def test_an_empty_population_has_no_statistics(spark):
 
 def test_ties_at_the_top_are_broken_by_revenue_and_code(spark):
     table = earning(5, 9, 9, 5)
-    assert_rows(charts.top_by_revenue(table, 3).select("rank", "product_code"), [(1, "01"), (2, "02"), (3, "00")])
+    assert_rows(
+        charts.top_by_revenue(table, 3).select("rank", "product_code"),
+        [(1, "01"), (2, "02"), (3, "00")],
+    )
     assert tuples(charts.top_by_quantity(table, 1), "product_code") == [("01",)]
 
 
 def test_revenue_concentration_counts_losses(spark):
     assert_rows(
         charts.revenue_concentration(earning(-2, 6, 6, 0)),
-        [("01", 1, 6, 6, 0.25, 0.6), ("02", 2, 6, 12, 0.5, 1.2), ("03", 3, 0, 12, 0.75, 1.2), ("00", 4, -2, 10, 1.0, 1.0)],
+        [
+            ("01", 1, 6, 6, 0.25, 0.6),
+            ("02", 2, 6, 12, 0.5, 1.2),
+            ("03", 3, 0, 12, 0.75, 1.2),
+            ("00", 4, -2, 10, 1.0, 1.0),
+        ],
     )
     assert tuples(charts.revenue_concentration(earning(0)), "revenue_share") == [(None,)]
 
@@ -71,7 +85,10 @@ def test_a_value_on_an_edge_belongs_to_the_upper_bin(spark):
     histograms = charts.log_histograms(earning(0, -4, *(10**power for power in range(11))))
     assert_rows(
         histograms.where("n_products > 0").select("feature", "bin", "n_products"),
-        [("total_quantity_sold", 1, 13), *(("total_revenue", one, 1) for one in [*range(1, 50, 5), 50])],
+        [
+            ("total_quantity_sold", 1, 13),
+            *(("total_revenue", one, 1) for one in [*range(1, 50, 5), 50]),
+        ],
     )
     assert histograms.count() == 51
     assert charts.log_histograms(products(product("A", 0))).count() == 0
@@ -81,8 +98,14 @@ def test_whiskers_stop_at_the_last_value_within_the_fences(spark):
     values = np.array([-50, 4, 10, 11, 12, 13, 14, 20, 21])
     z = dict(zip(values, (values - values.mean()) / values.std()))
     scaled = scaling.scale(earning(*values.tolist()), settings=REVENUE_ONLY)
-    assert_rows(charts.box_stats(scaled, REVENUE_ONLY), [("total_revenue", z[10], z[12], z[14], z[4], z[20], 2)])
-    assert_rows(charts.outliers(scaled, REVENUE_ONLY).select("raw_value", "side"), [(-50.0, "low"), (21.0, "high")])
+    assert_rows(
+        charts.box_stats(scaled, REVENUE_ONLY),
+        [("total_revenue", z[10], z[12], z[14], z[4], z[20], 2)],
+    )
+    assert_rows(
+        charts.outliers(scaled, REVENUE_ONLY).select("raw_value", "side"),
+        [(-50.0, "low"), (21.0, "high")],
+    )
 
 
 def test_box_stats_of_constant_features_and_of_nothing(spark):

@@ -2,10 +2,9 @@
 
 import os
 from datetime import datetime
+from itertools import cycle, product
 
 import pytest
-from hypothesis import example, given, settings
-from hypothesis import strategies as st
 
 from shelfspark import schemas
 from shelfspark.operators import parsing
@@ -17,17 +16,19 @@ from tests.support.compare import assert_rows, assert_same_table, tuples
 
 # Made-up text of the kinds that CSV writers and readers tend to damage.
 AWKWARD = [" a ", "\t", 'a,"b"', '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#a", "\0", "null"]
-AWKWARD += ["", "﻿É 😀", "source_file", "x" * 70_000]
-
-texts = st.none() | st.text(st.sampled_from(list(',"\\\n\r \t#\0aÉ')), max_size=6)
-
-
-@settings(max_examples=8, deadline=None, derandomize=True, database=None)
-@example(rows=[(text, text, datetime(2025, 3, 30, 2, 30, 0, 1)) for text in AWKWARD])
-@given(rows=st.lists(st.tuples(texts, texts, st.none() | st.datetimes()), min_size=40, max_size=80))
-def test_csv_gives_back_what_was_written(spark, tmp_path_factory, rows):
-    table = lines(*(line(source_file=a, product_name=b, transaction_datetime=time) for a, b, time in rows))
-    path = str(tmp_path_factory.mktemp("csv") / "lines")
+AWKWARD += ["", "\ufeffÉ\u2028😀", "source_file", "x" * 70_000]
+
+
+def test_csv_gives_back_what_was_written(spark, tmp_path):
+    mixes = ["".join(mix) for n in range(1, 5) for mix in product(',"\\\n\r \t#\0É', repeat=n)]
+    times = [datetime(2025, 3, 30, 2, 30, 0, 1), datetime.min, datetime.max, None]
+    table = lines(
+        *(
+            line(source_file=text, product_name=text, transaction_datetime=time)
+            for text, time in zip([None, *AWKWARD, *mixes], cycle(times))
+        )
+    )
+    path = str(tmp_path / "lines")
     csv_tables.write_csv(table, path)
     assert_same_table(csv_tables.read_csv(spark, path, schemas.LINES, keep_empty_text=True), table)
 
@@ -40,6 +41,17 @@ def test_a_new_export_replaces_the_earlier_one_and_empty_text_is_null(spark, tmp
     assert tuples(found, "product_code", "station") == [("007", None)]
 
 
+@pytest.mark.parametrize("table_format", ["csv", "parquet"])
+def test_files_that_are_no_export_are_never_replaced(spark, tmp_path, table_format):
+    (tmp_path / "folder").mkdir()
+    precious = [tmp_path / "file", tmp_path / "folder" / "notes.txt"]
+    for name, path in zip(("file", "folder"), precious):
+        path.write_text("keep")
+        with pytest.raises(FileExistsError):
+            OutputFolder(spark, tmp_path, table_format).write(name, lines(line()))
+        assert path.read_text() == "keep"
+
+
 def test_a_header_that_does_not_match_is_an_error(spark, tmp_path):
     path = str(tmp_path / "lines")
     csv_tables.write_csv(lines(line()).withColumnRenamed("station", "till"), path)
@@ -68,12 +80,20 @@ def test_only_finished_tables_are_read(spark, tmp_path, table_format):
 
 
 def test_a_log_folder_is_read_with_its_names_intact(spark, tmp_path):
-    contents = {"01-1 (2).TXT": b"a", "100%+É.TXT": b"\xff", "empty 5%.TXT": b"", "a.txt": b"b", "year=2024/a.TXT": b"c"}
+    contents = {
+        "01-1 (2).TXT": b"a",
+        "100%+É.TXT": b"\xff",
+        "empty 5%.TXT": b"",
+        "a.txt": b"b",
+        "year=2024/a.TXT": b"c",
+    }
     folder = tmp_path / "logs [2025]"
     for name, content in contents.items():
         (folder / name).parent.mkdir(exist_ok=True)
         (folder / name).write_bytes(content)
-    assert_rows(logs.read_all_files(spark, str(folder)).select("path", "content"), list(contents.items()))
+    assert_rows(
+        logs.read_all_files(spark, str(folder)).select("path", "content"), list(contents.items())
+    )
     to_parse = parsing.only_logs(logs.read_logs(spark, os.path.relpath(folder) + "/"))
     assert_rows(to_parse.select("path"), [("01-1 (2).TXT",), ("100%+É.TXT",)])
     with pytest.raises(FileNotFoundError):
@@ -92,8 +112,15 @@ def test_upserts_insert_replace_and_delete_by_key(spark, tmp_path):
     with folder.commit():
         folder.replace(SALES, sales(spark, ("a", 1), ("a", 1), ("b", 2), ("c", 3), (None, 4)))
     with folder.commit():
-        folder.upsert(SALES, sales(spark, ("b", 5), ("b", 5), (None, 6), ("d", 7)), sales(spark, ("b", 0), ("c", 0)))
-    assert_rows(LiveFolder(spark, tmp_path).read(SALES), [("a", 1), ("a", 1), ("b", 5), ("b", 5), (None, 6), ("d", 7)])
+        folder.upsert(
+            SALES,
+            sales(spark, ("b", 5), ("b", 5), (None, 6), ("d", 7)),
+            sales(spark, ("b", 0), ("c", 0)),
+        )
+    assert_rows(
+        LiveFolder(spark, tmp_path).read(SALES),
+        [("a", 1), ("a", 1), ("b", 5), ("b", 5), (None, 6), ("d", 7)],
+    )
 
 
 def test_a_failed_commit_changes_nothing(spark, tmp_path):
@@ -103,7 +130,9 @@ def test_a_failed_commit_changes_nothing(spark, tmp_path):
     with pytest.raises(KeyboardInterrupt), folder.commit():
         folder.replace(SALES, sales(spark, ("a", 2)))
         raise KeyboardInterrupt
-    assert tuples(folder.read(SALES)) == tuples(LiveFolder(spark, tmp_path).read(SALES)) == [("a", 1)]
+    assert tuples(folder.read(SALES)) == tuples(
+        LiveFolder(spark, tmp_path).read(SALES)
+    ) == [("a", 1)]
 
 
 def test_a_second_writer_is_refused(spark, tmp_path):
@@ -118,7 +147,9 @@ def test_a_second_writer_is_refused(spark, tmp_path):
 def test_many_changes_are_merged_without_rewriting_the_large_layer(spark, tmp_path):
     loader = LiveFolder(spark, tmp_path)
     with loader.commit():
-        loader.replace(SALES, spark.range(50_000).selectExpr("STRING(id) AS station", "1L AS units"))
+        loader.replace(
+            SALES, spark.range(50_000).selectExpr("STRING(id) AS station", "1L AS units")
+        )
     (large_layer,) = (tmp_path / "sales").iterdir()
 
     folder = LiveFolder(spark, tmp_path)

@@ -17,7 +17,9 @@ ONE_FEATURE = Settings(features=("monthly_cv",), log_transform=False)
 
 
 def last_year():
-    return clustered(product("A", 0, 7), product("B", 0, 7), product("C", 20, 3), product("D", 20, 3))
+    return clustered(
+        product("A", 0, 7), product("B", 0, 7), product("C", 20, 3), product("D", 20, 3)
+    )
 
 
 def this_year():
@@ -38,7 +40,12 @@ def test_products_go_to_the_nearest_stored_centre_with_ties_to_the_smaller_numbe
     )
     assert_rows(
         migration(last_year(), assigned),
-        [(7, 7, "stayed", 1, 0, 4), (7, 3, "moved", 1, 0, 10), (3, None, "gone", 2, 40, 5), (None, 3, "new", 1, 0, 50)],
+        [
+            (7, 7, "stayed", 1, 0, 4),
+            (7, 3, "moved", 1, 0, 10),
+            (3, None, "gone", 2, 40, 5),
+            (None, 3, "new", 1, 0, 50),
+        ],
     )
 
 
@@ -47,12 +54,16 @@ def test_a_model_survives_as_tables_and_refuses_other_settings(spark):
     restored = SegmentModel.from_tables(*model.as_tables().values())
     assert_same_table(restored.assign(this_year()), model.assign(this_year()))
     with pytest.raises(PySparkException, match="does not match the settings"):
-        SegmentModel.from_tables(*model.as_tables().values(), ONE_FEATURE).scaler.statistics.collect()
+        SegmentModel.from_tables(
+            *model.as_tables().values(), ONE_FEATURE
+        ).scaler.statistics.collect()
 
 
 def test_a_refit_moves_centres_until_no_product_changes(spark):
     model = SegmentModel.from_labels(last_year(), ONE_FEATURE)
-    table = products(product("A", 8), product("B", 11), product("C", 40), product("X", is_excise=True))
+    table = products(
+        product("A", 8), product("B", 11), product("C", 40), product("X", is_excise=True)
+    )
     outcome = warm_start.refit(model, table)
     assert_rows(
         outcome.products.select("product_code", "start_cluster", "cluster", "distance"),
@@ -63,13 +74,20 @@ def test_a_refit_moves_centres_until_no_product_changes(spark):
 
 def test_a_refit_keeps_an_unused_centre_and_can_run_out_of_iterations(spark):
     hasty = Settings(features=("monthly_cv",), log_transform=False, max_iterations=1)
-    outcome = warm_start.refit(SegmentModel.from_labels(last_year(), hasty), products(product("A", 30)))
-    assert_rows(outcome.model.as_tables()["centres"].select("cluster", "centre_scaled"), [(3, 2.0), (7, -1.0)])
+    outcome = warm_start.refit(
+        SegmentModel.from_labels(last_year(), hasty), products(product("A", 30))
+    )
+    assert_rows(
+        outcome.model.as_tables()["centres"].select("cluster", "centre_scaled"),
+        [(3, 2.0), (7, -1.0)],
+    )
     assert tuples(outcome.progress) == [("general", 1, False)]
 
 
 def test_centres_inertia_and_exemplars_of_stored_labels(spark):
-    table = clustered(product("B", 0, 1), product("A", 20, 1), product("C", 0, 2), product("D", 20, 5))
+    table = clustered(
+        product("B", 0, 1), product("A", 20, 1), product("C", 0, 2), product("D", 20, 5)
+    )
     assert_rows(
         centroids.centroid_table(table, ONE_FEATURE).drop("segment_group", "feature"),
         [(1, 2, 0.0, 10.0), (2, 1, -1.0, 0.0), (5, 1, 1.0, 20.0)],
@@ -90,17 +108,28 @@ def test_profiles_ignore_missing_prices(spark):
         product("B", 4, 4, average_price=math.nan),
         product("C", 6, 1, average_price=None, is_excise=True),
     )
-    columns = ("cluster", "avg_revenue", "avg_price", "revenue_share", "segment_group", "revenue_rank")
+    columns = (
+        "cluster",
+        "avg_revenue",
+        "avg_price",
+        "revenue_share",
+        "segment_group",
+        "revenue_rank",
+    )
     assert_rows(
         profiles.cluster_profiles(table).select(*columns),
         [(4, 3.0, 2.0, 0.5, "general", 2), (1, 6.0, None, 0.5, "excise", 1)],
     )
-    assert tuples(profiles.cluster_profiles(clustered(product("A", 0))), "revenue_share") == [(None,)]
+    assert tuples(
+        profiles.cluster_profiles(clustered(product("A", 0))), "revenue_share"
+    ) == [(None,)]
 
 
 def test_segments_are_named_within_their_group(spark):
     def seller(cluster, receipts, price, **changes):
-        figures = dict(transaction_count=receipts, average_price=price, total_revenue=receipts * price)
+        figures = dict(
+            transaction_count=receipts, average_price=price, total_revenue=receipts * price
+        )
         return product(f"{cluster}", cluster=cluster, **figures, **changes)
 
     table = clustered(
@@ -121,7 +150,7 @@ def test_segments_are_named_within_their_group(spark):
 def test_a_products_shelf_is_its_latest_complete_listing(spark):
     listings = [
         ("A", 1, "old", "old"),
-        ("A", 2, " food ", "tea"),
+        ("A", 2, " food\u00a0", "tea"),
         ("A", 2, "FOOD", "Water"),
         ("A", 3, "food", "\t"),
         ("C", 1, "Food", "TEA"),
@@ -130,10 +159,20 @@ def test_a_products_shelf_is_its_latest_complete_listing(spark):
         (None, 4, "total", "total"),
     ]
     reports = table(
-        [dict(product_code=code, report_month=date(2025, month, 1), division=upper, category=lower) for code, month, upper, lower in listings],
+        [
+            dict(
+                product_code=code, report_month=date(2025, month, 1), division=upper, category=lower
+            )
+            for code, month, upper, lower in listings
+        ],
         schemas.MONTHLY_REPORTS,
     )
     assert_rows(
         profiles.category_mix(last_year(), reports),
-        [(7, "FOOD", "TEA", 1, 0, None), (7, None, None, 1, 0, None), (3, "FOOD", "TEA", 1, 20, 0.5), (3, None, None, 1, 20, 0.5)],
+        [
+            (7, "FOOD", "TEA", 1, 0, None),
+            (7, None, None, 1, 0, None),
+            (3, "FOOD", "TEA", 1, 20, 0.5),
+            (3, None, None, 1, 20, 0.5),
+        ],
     )

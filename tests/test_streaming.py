@@ -63,7 +63,9 @@ def test_logs_are_parsed_once_however_late_they_are(spark, tmp_path):
 
 
 def test_an_older_upload_never_replaces_a_newer_one(spark, feed):
-    old, new = log_text(header(), item("1")), log_text(header(), item("2", price=7), item("2", price=7))
+    old, new = log_text(header(), item("1")), log_text(
+        header(), item("2", price=7), item("2", price=7)
+    )
     batches = [
         [upload(5, "a.TXT", 2, old), upload(5, "a.TXT", 2, old), upload(1, "b.TXT", 1, old)],
         [upload(6, "a.TXT", 2, new), upload(2, "b.TXT", 9, None), upload(8, "c.tmp", 1, old)],
@@ -72,7 +74,10 @@ def test_an_older_upload_never_replaces_a_newer_one(spark, feed):
     job = feed(lambda root: log_jobs.FollowUploads(spark, root), schemas.LOG_UPLOADS, batches)
     assert_rows(
         job.result(),
-        [("a.TXT", 6, datetime(2025, 7, 2), 3, False, 2, 14), ("b.TXT", 2, datetime(2025, 7, 9), 3, True, 0, 0)],
+        [
+            ("a.TXT", 6, datetime(2025, 7, 2), 3, False, 2, 14),
+            ("b.TXT", 2, datetime(2025, 7, 9), 3, True, 0, 0),
+        ],
     )
     assert_same_table(job.items(), parsing.parse_items(make.files({"a.TXT": new})))
 
@@ -121,7 +126,9 @@ SALES = [
 
 
 def last_year():
-    return make.clustered(make.product("A", 5, 1), make.product("B", 6, 1), make.product("Z", 900, 2))
+    return make.clustered(
+        make.product("A", 5, 1), make.product("B", 6, 1), make.product("Z", 900, 2)
+    )
 
 
 def test_features_count_receipts_days_and_names_across_batches(spark, feed):
@@ -130,12 +137,16 @@ def test_features_count_receipts_days_and_names_across_batches(spark, feed):
 
 
 def test_late_lines_correct_their_day(spark, feed):
-    job = feed(lambda root: line_jobs.DailySegmentSales(spark, last_year(), root), schemas.LINES, SALES)
+    job = feed(
+        lambda root: line_jobs.DailySegmentSales(spark, last_year(), root), schemas.LINES, SALES
+    )
     assert_same_table(job.result(), demand.daily_sales(make.lines(*flat(SALES)), last_year()))
 
 
 def test_assignments_follow_the_sales_so_far(spark, feed):
-    job = feed(lambda root: line_jobs.AssignSegments(spark, last_year(), root), schemas.LINES, SALES)
+    job = feed(
+        lambda root: line_jobs.AssignSegments(spark, last_year(), root), schemas.LINES, SALES
+    )
     sold = features.product_features(make.lines(*flat(SALES)))
     expected = SegmentModel.from_labels(last_year()).assign(sold)
     shared = schemas.ASSIGNMENTS.names[:4]
