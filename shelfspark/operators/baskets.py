@@ -1,8 +1,7 @@
-"""Which products are bought together, for bundles and shelf placement.
+"""Sets of products that are often bought together, for bundles and shelf placement.
 
-Both jobs are exact and count every receipt. A very long receipt, such as a stocktake or a till that
-stopped numbering, would make the work quadratic, so each job has a way to count such receipts
-without ever listing their combinations.
+The result is exact and counts every receipt. A very long receipt, such as a stocktake or a till
+that stopped numbering, is counted without listing the combinations of its products.
 """
 
 from functools import reduce
@@ -11,26 +10,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark import runtime
-from shelfspark.functions.formulas import derive, list_of_clusters, named
+from shelfspark.functions.formulas import derive, named, sums
 from shelfspark.functions.vectors import array_of
-from shelfspark.operators.lookups import lookup, with_summary
-from shelfspark.operators.ranking import first_ranked
-from shelfspark.operators.scaling import GENERAL, is_usable
+from shelfspark.operators.lookups import lookup
 
 _RECEIPT = "transaction_uid"
 
-# The lowest bits of an item number say which of the longest receipts hold the product.
-_MASK_BITS = 9
+# A receipt with more products than this is long.
+_LONG_RECEIPT_PRODUCTS = 256
 
-# A receipt with more pairs of a premium and a fast product than this is wide.
-_WIDE_RECEIPT_PAIRS = 10_000
 
-
-def _receipt_count(lines: DataFrame) -> DataFrame:
-    return lines.agg(F.count_distinct(_RECEIPT).alias("all_receipts"))
-
-
-def frequent_sets(lines: DataFrame, min_receipts: int = 10, max_size: int = 4) -> DataFrame:
+def frequent_sets(
+    lines: DataFrame,
+    min_receipts: int = 10,
+    max_size: int = 4,
+    long_products: int = _LONG_RECEIPT_PRODUCTS,
+) -> DataFrame:
     """All sets of two to ``max_size`` products that lie in at least ``min_receipts`` baskets.
 
     MLlib's FP-growth cannot stop at a size, and would list every subset of a long basket that
@@ -38,175 +33,120 @@ def frequent_sets(lines: DataFrame, min_receipts: int = 10, max_size: int = 4) -
     the later products that extend that set to a frequent one. Products are ordered from rare to
     common, so a best seller comes last and has the fewest continuations.
 
-    A frequent set lies in more baskets than the ``min_receipts - 1`` longest. So those never
-    propose a set, and are added to its count through a bit mask.
+    Each product is withheld from its ``min_receipts - 1`` longest long receipts, which empties most
+    of these. A frequent set is still proposed by the shortest of its receipts, and those that a
+    member was withheld from are looked up afterwards. So ``long_products`` only moves work.
     """
     if min_receipts < 1 or max_size < 2:
         raise ValueError("Expected min_receipts of at least 1 and max_size of at least 2.")
     held = runtime.materialize(lines.select(_RECEIPT, "product_code").distinct())
-    lengths = held.groupBy(_RECEIPT).count()
-    longest = first_ranked(lengths, [F.desc("count"), _RECEIPT], min(min_receipts - 1, _MASK_BITS))
-    bits = runtime.materialize(longest.selectExpr(_RECEIPT, "shiftleft(1L, rank - 1) AS bit"))
-    marked = held.join(F.broadcast(bits), _RECEIPT, "left")
-
-    items = runtime.materialize(
-        marked.groupBy("product_code")
-        .agg(*named(own_receipts="count(*)", mask="zeroifnull(bit_or(bit))"))
+    numbered = (
+        held.groupBy("product_code")
+        .agg(*named(own_receipts="count(*)"))
         .where(f"own_receipts >= {min_receipts:d}")
         .orderBy("own_receipts", "product_code")
-        .selectExpr(
-            "product_code",
-            "own_receipts",
-            f"shiftleft(monotonically_increasing_id(), {_MASK_BITS}) | mask AS item",
-        )
-    )
-    baskets = (
-        lookup(marked.where("bit IS NULL"), items, ["product_code"], "inner")
-        .groupBy(_RECEIPT)
-        .agg(*named(later="sort_array(collect_list(item))"))
-        .select("later")
-    )
-    found = _grow_sets(baskets, min_receipts, max_size)
-
-    members = lookup(found.selectExpr("*", "explode(items) AS item"), items, ["item"], "inner")
-    described = members.groupBy("items", "n_receipts").agg(
-        *named(products="array_join(sort_array(collect_list(product_code)), '+')"),
-        F.product("own_receipts").alias("by_chance"),
+        .withColumn("item", F.monotonically_increasing_id())
     )
-    return with_summary(described, _receipt_count(held)).selectExpr(
-        "products",
-        "size(items) AS set_size",
-        "n_receipts",
-        "n_receipts / all_receipts AS support",
-        "n_receipts * power(all_receipts, size(items) - 1) / by_chance AS lift",
+    lengths = held.groupBy(_RECEIPT).agg(*named(length="count(*)"))
+    items, (long_receipts, n_long), n_receipts = runtime.concurrently(
+        lines.sparkSession,
+        lambda: runtime.materialize(numbered),
+        lambda: runtime.materialize_counting(lengths.where(f"length > {long_products:d}")),
+        lengths.count,
     )
 
+    holdings = lookup(held, items, ["product_code"], "inner").select(_RECEIPT, "item")
+    long_holdings = None
+    if n_long:
+        holdings, long_holdings = _withhold(holdings, long_receipts, min_receipts - 1)
+    baskets = holdings.groupBy(_RECEIPT).agg(*named(later="sort_array(collect_list(item))"))
+    found = _grow_sets(baskets.select("later"), long_holdings, min_receipts, max_size)
 
-def _grow_sets(baskets: DataFrame, min_receipts: int, max_size: int) -> DataFrame:
-    """The frequent sets as ``items`` and ``n_receipts``, from baskets of ascending item numbers."""
-    prefix: list[str] = []
-    levels = []
-    while True:
-        newest = f"item_{len(prefix) + 1}"
-        baskets = (
-            runtime.materialize(baskets.where("size(later) > 1"))
-            .selectExpr("*", f"posexplode(slice(later, 1, size(later) - 1)) AS (at, {newest})")
-            .selectExpr(*prefix, newest, "slice(later, at + 2, size(later)) AS later")
+    members = lookup(found.selectExpr("*", "explode(items) AS item"), items, ["item"], "inner")
+    return (
+        members.groupBy("items", "n_receipts")
+        .agg(
+            *named(products="array_join(sort_array(collect_list(product_code)), '+')"),
+            F.product(F.col("own_receipts") / n_receipts).alias("by_chance"),
         )
-        prefix.append(newest)
-        in_longest = f"bit_count({' & '.join(prefix)} & item & {2**_MASK_BITS - 1})"
-        frequent = runtime.materialize(
-            baskets.selectExpr(*prefix, "explode(later) AS item")
-            .groupBy(*prefix, "item")
-            .agg(*named(n_receipts=f"count(*) + {in_longest}"))
-            .where(f"n_receipts >= {min_receipts:d}")
+        .selectExpr(
+            "products",
+            "size(items) AS set_size",
+            "n_receipts",
+            f"n_receipts / {n_receipts} AS support",
+            f"n_receipts / {n_receipts} / by_chance AS lift",
         )
-        levels.append(frequent.selectExpr(f"{array_of([*prefix, 'item'])} AS items", "n_receipts"))
-        if len(prefix) + 1 == max_size:
-            return reduce(DataFrame.union, levels)
-
-        continuations = frequent.groupBy(*prefix).agg(*named(viable="collect_list(item)"))
-        baskets = lookup(baskets, continuations.where("size(viable) > 1"), prefix, "inner")
-        baskets = baskets.selectExpr(*prefix, "array_intersect(later, viable) AS later")
+    )
 
 
-def bundle_roles(clustered: DataFrame) -> DataFrame:
-    """The general products that take part in bundles, with ``is_premium``; the others are fast.
+def _withhold(
+    holdings: DataFrame, long_receipts: DataFrame, count: int
+) -> tuple[DataFrame, DataFrame]:
+    """Withhold each item from up to ``count`` long receipts, the longest first.
 
-    The premium cluster has the highest mean price. Fast clusters are the others whose products are
-    on more receipts than the average product. Only usable products shape these means.
+    Returns the remaining holdings, and all holdings of long receipts with ``is_withheld``.
     """
-    general = clustered.where(F.col("segment_group") == GENERAL)
-    usable = general.where(is_usable())
-    overall_mean = "sum(sum(transaction_count)) OVER () / sum(count(*)) OVER ()"
-    clusters = usable.groupBy("cluster").agg(
-        *named(
-            is_premium="row_number() OVER (ORDER BY avg(average_price) DESC, cluster) = 1",
-            is_fast=f"sum(transaction_count) / count(*) > {overall_mean}",
+    measured = lookup(holdings, long_receipts, [_RECEIPT])
+    on_long = measured.where("length IS NOT NULL")
+    rank = f"row_number() OVER (PARTITION BY item ORDER BY length DESC, {_RECEIPT})"
+    withheld = derive(on_long, rank=rank).where(f"rank <= {count:d}").drop("length")
+    long_holdings = runtime.materialize(
+        on_long.join(withheld, holdings.columns, "left").selectExpr(
+            *holdings.columns, "rank IS NOT NULL AS is_withheld"
         )
     )
-    roles = clusters.where("is_premium OR is_fast").agg(
-        *named(roles=f"map_from_entries({list_of_clusters('struct(cluster, is_premium)')})")
-    )
-    members = derive(with_summary(general, roles), is_premium="roles[cluster]")
-    return members.where("is_premium IS NOT NULL").select("product_code", "is_premium")
+    remaining = measured.where("length IS NULL").select(*holdings.columns)
+    return remaining.union(
+        long_holdings.where("NOT is_withheld").drop("is_withheld")
+    ), long_holdings
 
 
-def bundle_candidates(
-    lines: DataFrame, clustered: DataFrame, count: int = 3, wide_pairs: int = _WIDE_RECEIPT_PAIRS
+def _grow_sets(
+    baskets: DataFrame, long_holdings: DataFrame | None, min_receipts: int, max_size: int
 ) -> DataFrame:
-    """For each premium product, the fast movers that share the most receipts with it.
-
-    ``confidence`` is the share of its receipts that hold the partner, and ``lift`` compares that
-    with the partner's share of all receipts. ``wide_pairs`` only moves work, not the result.
-    """
-    roles = runtime.materialize(bundle_roles(clustered))
-    held = lookup(lines.select(_RECEIPT, "product_code"), roles, ["product_code"], "inner")
-    held = runtime.materialize(held.distinct())
-    wide, n_wide = runtime.materialize_counting(
-        held.groupBy(_RECEIPT)
-        .agg(*named(is_wide=f"count_if(is_premium) * count_if(NOT is_premium) > {wide_pairs:d}"))
-        .where("is_wide")
-    )
-    if not n_wide:
-        pairs = _shared_receipts(*_sides(held), "premium_code")
-    else:
-        marked = lookup(held, wide, [_RECEIPT])
-        pairs = _shared_receipts(*_sides(marked.where("is_wide IS NULL")), "premium_code")
-        pairs = _add_wide_receipts(pairs, marked.where("is_wide"), count)
-
-    premium, fast = _sides(held)
-    premium_counts = premium.groupBy("premium_code").agg(*named(premium_receipts="count(*)"))
-    fast_counts = fast.groupBy("fast_code").agg(*named(fast_receipts="count(*)"))
-    best = _best_partners(pairs, "premium_code", count).join(premium_counts, "premium_code")
-    return with_summary(lookup(best, fast_counts, ["fast_code"]), _receipt_count(lines)).selectExpr(
-        "premium_code",
-        "rank",
-        "fast_code",
-        "n_receipts",
-        "n_receipts / premium_receipts AS confidence",
-        "(n_receipts / premium_receipts) / (fast_receipts / all_receipts) AS lift",
-    )
-
-
-def _sides(held: DataFrame) -> tuple[DataFrame, DataFrame]:
-    premium = held.where("is_premium").selectExpr(_RECEIPT, "product_code AS premium_code")
-    fast = held.where("NOT is_premium").selectExpr(_RECEIPT, "product_code AS fast_code")
-    return premium, fast
-
-
-def _shared_receipts(owners: DataFrame, fast: DataFrame, owner: str) -> DataFrame:
-    together = owners.join(fast, _RECEIPT).groupBy(owner, "fast_code")
-    return together.agg(*named(n_receipts="count(*)"))
-
-
-def _best_partners(pairs: DataFrame, owner: str, count: int) -> DataFrame:
-    rank = f"row_number() OVER (PARTITION BY {owner} ORDER BY n_receipts DESC, fast_code)"
-    return derive(pairs, rank=rank).where(f"rank <= {count:d}")
-
-
-def _add_wide_receipts(pairs: DataFrame, wide_rows: DataFrame, count: int) -> DataFrame:
-    """Complete the counts of ``pairs`` from ordinary receipts, and add the other possible winners.
-
-    Premium products that lie on the same wide receipts form a circle, whose partners are counted
-    once for all of them. A partner met only on wide receipts can win only if it is among the best
-    of the circle, since these would otherwise all beat it.
-    """
-    premium, fast = _sides(wide_rows)
-    halves = (f"sum(CAST(xxhash64({half}, {_RECEIPT}) AS DECIMAL(20)))" for half in (0, 1))
-    circles = runtime.materialize(
-        premium.groupBy("premium_code").agg(*named(circle=f"struct({', '.join(halves)})"))
+    """The frequent sets as ``items`` and ``n_receipts``, from baskets of ascending item numbers."""
+    levels = []
+    for size in range(2, max_size + 1):
+        *prefix, last = members = [f"item_{position}" for position in range(size)]
+        baskets = (
+            runtime.materialize(baskets.where("size(later) > 1"))
+            .selectExpr("*", f"posexplode(slice(later, 1, size(later) - 1)) AS (at, {prefix[-1]})")
+            .selectExpr(*prefix, "slice(later, at + 2, size(later)) AS later")
+        )
+        proposed = baskets.selectExpr(*prefix, f"explode(later) AS {last}")
+        counted = proposed.groupBy(*members).agg(*named(n_receipts="count(*)"))
+        if long_holdings is not None:
+            counted = _add_withheld(counted, long_holdings, members, min_receipts)
+        frequent = runtime.materialize(counted.where(f"n_receipts >= {min_receipts:d}"))
+        levels.append(frequent.selectExpr(f"{array_of(members)} AS items", "n_receipts"))
+
+        if size < max_size:
+            continuations = frequent.groupBy(*prefix).agg(*named(viable=f"collect_list({last})"))
+            baskets = lookup(baskets, continuations.where("size(viable) > 1"), prefix, "inner")
+            baskets = baskets.selectExpr(*prefix, "array_intersect(later, viable) AS later")
+    return reduce(DataFrame.union, levels)
+
+
+def _add_withheld(
+    counted: DataFrame, long_holdings: DataFrame, members: list[str], min_receipts: int
+) -> DataFrame:
+    """Add the receipts that hold a whole set, but that one of its members was withheld from."""
+    withheld = long_holdings.where("is_withheld").groupBy("item")
+    withheld = withheld.agg(*named(receipts=f"collect_list({_RECEIPT})"))
+    # All of these receipts were withheld from one and the same member, which limits their number.
+    most_withheld = withheld.agg(F.expr("zeroifnull(max(size(receipts)))")).scalar()
+    hopeful = runtime.materialize(
+        counted.where(F.col("n_receipts") + most_withheld >= min_receipts)
     )
-    receipts = premium.join(circles, "premium_code").select("circle", _RECEIPT).distinct()
-    shared = runtime.materialize(_shared_receipts(receipts, fast, "circle"))
 
-    completed = (
-        lookup(pairs, circles, ["premium_code"])
-        .join(shared.withColumnRenamed("n_receipts", "n_wide"), ["circle", "fast_code"], "left")
-        .selectExpr("premium_code", "fast_code", "n_receipts + zeroifnull(n_wide) AS n_receipts")
+    each_member = f"explode({array_of(members)}) AS item"
+    whole = (
+        lookup(hopeful.selectExpr(*members, each_member), withheld, ["item"], "inner")
+        .selectExpr(*members, f"explode(receipts) AS {_RECEIPT}")
+        .distinct()
+        .selectExpr("*", each_member)
+        .join(long_holdings, [_RECEIPT, "item"], "left_semi")
+        .groupBy(*members, _RECEIPT)
+        .agg(*named(n_receipts=f"if(count(*) = {len(members)}, 1L, 0L)"))
     )
-    leaders = _best_partners(shared, "circle", count).groupBy("circle")
-    leaders = leaders.agg(*named(leaders="collect_list(struct(fast_code, n_receipts))"))
-    proposed = lookup(circles, leaders, ["circle"]).selectExpr("premium_code", "inline(leaders)")
-    candidates = completed.unionByName(proposed).groupBy("premium_code", "fast_code")
-    return candidates.agg(*named(n_receipts="max(n_receipts)"))
+    return hopeful.unionByName(whole.drop(_RECEIPT)).groupBy(*members).agg(*sums("n_receipts"))

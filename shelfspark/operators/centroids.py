@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from shelfspark.functions import vectors
 from shelfspark.functions.formulas import derive, list_of_clusters, named
 from shelfspark.operators.lookups import with_group_summary
-from shelfspark.operators.scaling import scale, spread_features
+from shelfspark.operators.scaling import BY_GROUP, scale, spread_features
 from shelfspark.settings import DEFAULTS, Settings
 
-_GROUP = ["segment_group"]
 _CENTRES = list_of_clusters("struct(cluster, centre)")
 
 
@@ -60,8 +59,8 @@ def centroid_table(clustered: DataFrame, settings: Settings = DEFAULTS) -> DataF
         centre_original="typical[{i}]",
     )
     return (
-        scale(clustered, _GROUP, settings)
-        .groupBy(*_GROUP, "cluster")
+        scale(clustered, BY_GROUP, settings)
+        .groupBy(*BY_GROUP, "cluster")
         .agg(
             *named(
                 n_products="count(*)",
@@ -69,14 +68,15 @@ def centroid_table(clustered: DataFrame, settings: Settings = DEFAULTS) -> DataF
                 typical=vectors.array_of(typical.format(name=name) for name in settings.features),
             )
         )
-        .selectExpr(*_GROUP, "cluster", per_feature)
+        .selectExpr(*BY_GROUP, "cluster", per_feature)
     )
 
 
 def inertia_table(clustered: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The summed squared distances of each stored cluster to its centre, and its group's total."""
-    return centroids(scale(clustered, _GROUP, settings), _GROUP, len(settings.features)).selectExpr(
-        *_GROUP,
+    scaled = scale(clustered, BY_GROUP, settings)
+    return centroids(scaled, BY_GROUP, len(settings.features)).selectExpr(
+        *BY_GROUP,
         "cluster",
         "n_products",
         "inertia",
@@ -90,14 +90,14 @@ def exemplars(clustered: DataFrame, count: int = 5, settings: Settings = DEFAULT
     Spark applies the limit on the rank before the shuffle, so a large cluster sends few rows.
     """
     dimensions = len(settings.features)
-    scaled = scale(clustered, _GROUP, settings)
-    centres = centroids(scaled, _GROUP, dimensions)
+    scaled = scale(clustered, BY_GROUP, settings)
+    centres = centroids(scaled, BY_GROUP, dimensions)
     ranked = derive(
-        with_distance_to_own_centre(scaled, centres, _GROUP, dimensions),
+        with_distance_to_own_centre(scaled, centres, BY_GROUP, dimensions),
         distance="sqrt(squared_distance)",
         rank="""row_number() OVER (PARTITION BY segment_group, cluster
                                    ORDER BY round(sqrt(squared_distance), 9), product_code)""",
     )
     return ranked.where(f"rank <= {count:d}").select(
-        *_GROUP, "cluster", "rank", "product_code", "product_name", "distance"
+        *BY_GROUP, "cluster", "rank", "product_code", "product_name", "distance"
     )

@@ -148,6 +148,23 @@ def rejected_lines(raw: DataFrame, year: int) -> DataFrame:
     )
 
 
+def unreadable_values(raw: DataFrame) -> DataFrame:
+    """Each text in a number or time column that cleaning cannot read, and its number of rows.
+
+    A frequent one, such as a decimal comma, points at an export setting that is easy to repair.
+    """
+    readings = {name: as_number(raw, name) for name in _NUMBERS}
+    readings["transaction_datetime"] = as_time(raw, "transaction_datetime")
+    failures = (F.when(read.isNull(), raw[name].cast("string")) for name, read in readings.items())
+    cells = F.map_from_arrays(F.lit(list(readings)), F.array(*failures))
+    return (
+        raw.select(F.explode(cells).alias("column_name", "value"))
+        .where("value IS NOT NULL")
+        .groupBy("column_name", "value")
+        .agg(*named(n_rows="count(*)"))
+    )
+
+
 def check_clean_lines(lines: DataFrame, year: int) -> DataFrame:
     """Test a typed table against each rule of cleaning on its own, one row per check."""
     distinct = lines.groupBy(*lines.columns).agg(F.count("*").alias("copies"))

@@ -4,14 +4,20 @@ Lines are added up per product before they meet the segments wherever the measur
 join has one row per key on both sides.
 """
 
+from collections.abc import Mapping
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.formulas import derive, named, sums
-from shelfspark.operators import features
+from shelfspark.operators import features, profiles
 from shelfspark.operators.lookups import lookup, with_summary
 from shelfspark.operators.segment_model import with_stored_cluster
 
+# By the name of its segment, the chance that a product's stock lasts until the next delivery.
+SERVICE_LEVELS = {profiles.STAPLES: 0.99, profiles.PREMIUM: 0.95, profiles.LONG_TAIL: 0.8}
+
 
 def _daily_totals(lines: DataFrame) -> DataFrame:
     days = features.line_entries(lines).groupBy("product_code", "sale_date")
@@ -121,6 +127,33 @@ def daily_demand(lines: DataFrame, clustered: DataFrame) -> DataFrame:
     )
 
 
+def reorder_points(
+    lines: DataFrame,
+    clustered: DataFrame,
+    lead_days: int = 7,
+    service_levels: Mapping[str, float] = SERVICE_LEVELS,
+) -> DataFrame:
+    """The stock at which to reorder each product: the demand of ``lead_days`` plus safety stock.
+
+    Safety stock takes the trading days as independent and their sum as normal, and is deepest for
+    staples. A product that is in no segment yet is treated like the long tail.
+    """
+    names = profiles.name_segments(clustered).select("cluster", "segment_name")
+    named_demand = lookup(daily_demand(lines, clustered), names, ["cluster"]).fillna(
+        {"segment_name": profiles.LONG_TAIL}
+    )
+    deviations = {name: NormalDist().inv_cdf(level) for name, level in service_levels.items()}
+    safety = profiles.by_segment_name(deviations) * F.col("std_units") * lead_days**0.5
+    return named_demand.withColumn("safety_stock", safety).selectExpr(
+        "product_code",
+        "cluster",
+        "segment_name",
+        f"mean_units * {lead_days:d} AS lead_time_demand",
+        "safety_stock",
+        f"ceil(round(mean_units * {lead_days:d} + safety_stock, 9)) AS reorder_point",
+    )
+
+
 def promotion_response(lines: DataFrame, clustered: DataFrame) -> DataFrame:
     """Mean units on promotion days and on plain days, for products that have both.
 

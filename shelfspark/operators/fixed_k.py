@@ -16,11 +16,16 @@ from shelfspark.operators.centroids import (
     with_nearest_centre,
 )
 from shelfspark.operators.point_blocks import PointBlocks
-from shelfspark.operators.scaling import Scaler, scale, usable_products, with_segment_group
+from shelfspark.operators.scaling import (
+    BY_GROUP,
+    Scaler,
+    scale,
+    usable_products,
+    with_segment_group,
+)
 from shelfspark.operators.segment_model import SegmentModel
 from shelfspark.settings import DEFAULTS, Settings
 
-_GROUP = ["segment_group"]
 _MONTHS = 12
 
 
@@ -44,17 +49,17 @@ def fit_products(
     """
     dimensions = len(settings.features)
     pooled = with_segment_group(usable_products(products, settings), separate_excise=False)
-    scaler = Scaler.fit(pooled, _GROUP, replace(settings, separate_excise=False)).materialized()
-    labelled = cluster_points(scaler.transform(pooled), _GROUP, dimensions, k, settings)
-    centres = centroids(labelled, _GROUP, dimensions).select(*_GROUP, "cluster", "centre")
-    measured = with_distance_to_own_centre(labelled, centres, _GROUP, dimensions)
+    scaler = Scaler.fit(pooled, BY_GROUP, replace(settings, separate_excise=False)).materialized()
+    labelled = cluster_points(scaler.transform(pooled), BY_GROUP, dimensions, k, settings)
+    centres = centroids(labelled, BY_GROUP, dimensions).select(*BY_GROUP, "cluster", "centre")
+    measured = with_distance_to_own_centre(labelled, centres, BY_GROUP, dimensions)
     return measured.drop("point"), SegmentModel(scaler, centres)
 
 
 def restart_stability(products: DataFrame, k: int, settings: Settings = DEFAULTS) -> DataFrame:
     """Each restart's inertia and centres, and how well its grouping agrees with the best one."""
     scaled = with_segment_group(scale(products, settings=settings), False)
-    with PointBlocks(scaled, _GROUP, len(settings.features), settings.seed) as blocks:
+    with PointBlocks(scaled, BY_GROUP, len(settings.features), settings.seed) as blocks:
         runs = kmeans.fit(blocks, kmeans.single_k(k), settings, settle_all=True)
         compared = runs.join(kmeans.agreement_with_best(blocks, runs), [*blocks.keys, "restart"])
         return runtime.materialize(
@@ -83,15 +88,15 @@ def compare_log_transform(
         return points.withColumn("segment_group", F.lit(space))
 
     both = runtime.materialize(scaled("log").union(scaled("plain")))
-    labelled = cluster_points(both, _GROUP, len(settings.features), k, settings)
-    by_size = labelled.groupBy(*_GROUP, "cluster").agg(
+    labelled = cluster_points(both, BY_GROUP, len(settings.features), k, settings)
+    by_size = labelled.groupBy(*BY_GROUP, "cluster").agg(
         *named(
             number="""row_number() OVER (PARTITION BY segment_group
                                          ORDER BY count(*) DESC, min(product_code)) - 1"""
         )
     )
     return (
-        labelled.join(F.broadcast(by_size), [*_GROUP, "cluster"])
+        labelled.join(F.broadcast(by_size), [*BY_GROUP, "cluster"])
         .groupBy("product_code")
         .agg(
             *named(
@@ -127,9 +132,9 @@ def seasonal_clusters(
         point=per_coordinate("units[{i}] / total_quantity_sold", _MONTHS),
     )
     shapes = runtime.materialize(shapes.drop("units"))
-    labelled = cluster_points(shapes, _GROUP, _MONTHS, k, settings)
+    labelled = cluster_points(shapes, BY_GROUP, _MONTHS, k, settings)
     mean_shapes = (
-        centroids(labelled, _GROUP, _MONTHS)
+        centroids(labelled, BY_GROUP, _MONTHS)
         .selectExpr("cluster", "n_products", "posexplode(centre) AS (position, share)")
         .selectExpr("cluster", "n_products", "position + 1 AS month", "share")
     )

@@ -40,7 +40,8 @@ def columns(table: pa.Table, *names: str) -> list[np.ndarray]:
     return [to_numpy(table[name]) for name in names]
 
 
-def _slices(length: int, step: int) -> Iterator[slice]:
+def slices(length: int, step: int) -> Iterator[slice]:
+    """Consecutive slices that cover ``length`` elements."""
     return (slice(start, start + step) for start in range(0, length, step))
 
 
@@ -64,9 +65,9 @@ def distance_pieces(
 ) -> Iterator[tuple[slice, slice, np.ndarray]]:
     """The matrix of Euclidean distances piece by piece, each with its rows and columns."""
     left, right = _factors(points, others)
-    for across in _slices(len(others), _PIECE):
+    for across in slices(len(others), _PIECE):
         strip = np.ascontiguousarray(right[:, across])
-        for down in _slices(len(points), _PIECE):
+        for down in slices(len(points), _PIECE):
             piece = left[down] @ strip
             piece[piece < 0] = 0
             yield down, across, np.sqrt(piece, out=piece)
@@ -78,7 +79,7 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     left, right = _factors(centres.swapaxes(0, 1).reshape(-1, dimensions), points)
     by_cluster = left.reshape(k, runs, -1)
     labels = np.zeros((runs, len(points)), np.min_scalar_type(k))
-    for some in _slices(len(points), max(_PIECE * _PIECE // (2 * runs), _PIECE)):
+    for some in slices(len(points), max(_PIECE * _PIECE // (2 * runs), _PIECE)):
         lowest = by_cluster[0] @ right[:, some]
         for cluster in np.arange(1, k, dtype=labels.dtype):
             squares = by_cluster[cluster] @ right[:, some]
@@ -91,7 +92,7 @@ def cluster_sums(labels: np.ndarray, k: int, values: np.ndarray) -> np.ndarray:
     """The rows of ``values`` added up per run and cluster, in the shape (runs, k, columns)."""
     runs, clusters = len(labels), np.arange(k, dtype=labels.dtype)[:, None]
     sums = np.zeros((runs * k, values.shape[1]))
-    for some in _slices(len(values), max(_PIECE * _PIECE // (runs * k), _PIECE)):
+    for some in slices(len(values), max(_PIECE * _PIECE // (runs * k), _PIECE)):
         members = labels[:, None, some] == clusters
         sums += members.reshape(runs * k, -1).astype(float) @ values[some]
     return sums.reshape(runs, k, -1)

@@ -80,16 +80,12 @@ class PointBlocks:
 
         Only the message is shuffled. The result has ``keys`` and the columns in ``returns``.
         """
-        every_block = derive(message, block="explode(sequence(0, n_blocks - 1))")
-        return self.deliver(every_block, task, returns)
-
-    def deliver(self, message: DataFrame, task: Task, returns: str) -> DataFrame:
-        """Like ``visit``, for message rows that each name their ``block``."""
 
         def if_addressed(block: pa.Table, rows: pa.Table) -> Iterable[Batch]:
             return task(block, rows) if len(block) and len(rows) else ()
 
-        return self._cogroup(self.rows, message, ["block"], if_addressed, returns)
+        copies = derive(message, block="explode(sequence(0, n_blocks - 1))")
+        return self._cogroup(self.rows, copies, ["block"], if_addressed, returns)
 
     def apply(self, rows: DataFrame, by: Sequence[str], task: Task, returns: str) -> DataFrame:
         """Run ``task`` on the ``rows`` of each group and ``by``, which must be few."""

@@ -1,8 +1,8 @@
 """Describe clusters in business terms: size, behaviour, a name, and the shelves they draw on."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.formulas import derive, named, sums
@@ -73,6 +73,12 @@ def cluster_profiles(clustered: DataFrame, within: Sequence[str] = ()) -> DataFr
     )
 
 
+def by_segment_name(values: Mapping[str, object]) -> Column:
+    """The value for each row's ``segment_name``."""
+    table = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
+    return table[F.col("segment_name")]
+
+
 def name_segments(clustered: DataFrame) -> DataFrame:
     """Name each cluster and advise on its stock, shelf and promotion.
 
@@ -109,12 +115,7 @@ def name_segments(clustered: DataFrame) -> DataFrame:
             WHEN frequency_index >= 1 THEN '{STAPLES}'
             ELSE '{LONG_TAIL}' END""",
     )
-    advice = {
-        topic: F.map_from_arrays(F.lit(list(texts)), F.lit(list(texts.values())))[
-            F.col("segment_name")
-        ]
-        for topic, texts in _ADVICE.items()
-    }
+    advice = {topic: by_segment_name(texts) for topic, texts in _ADVICE.items()}
     caution = F.when(F.col("segment_group") == EXCISE, _EXCISE_CAUTION).otherwise("")
     advice["promotion_advice"] = F.concat(caution, advice["promotion_advice"])
     return labelled.withColumns(advice)

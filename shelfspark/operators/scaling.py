@@ -17,6 +17,9 @@ POOLED = "all"
 GENERAL = "general"
 EXCISE = "excise"
 
+# The keys that treat each segment group on its own.
+BY_GROUP = ("segment_group",)
+
 
 def with_segment_group(products: DataFrame, separate_excise: bool = True) -> DataFrame:
     """Add ``segment_group``: ``general`` or ``excise``, or ``all`` if they are not separated."""

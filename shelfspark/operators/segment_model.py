@@ -13,6 +13,7 @@ from shelfspark.operators.centroids import (
     with_nearest_centre,
 )
 from shelfspark.operators.scaling import (
+    BY_GROUP,
     Scaler,
     gather_features,
     is_usable,
@@ -41,7 +42,7 @@ class SegmentModel:
     def from_labels(cls, clustered: DataFrame, settings: Settings = DEFAULTS) -> "SegmentModel":
         """The model behind stored labels: each centre is the mean of its cluster's products."""
         usable = usable_products(clustered, settings)
-        scaler = Scaler.fit(usable, ["segment_group"], settings)
+        scaler = Scaler.fit(usable, BY_GROUP, settings)
         centres = centroids(scaler.transform(usable), scaler.keys, len(settings.features))
         return cls(scaler, centres.select("segment_group", "cluster", "centre"))
 
@@ -53,7 +54,7 @@ class SegmentModel:
         points = centres.groupBy("segment_group", "cluster").agg(
             *named(centre=gather_features("centre_scaled", settings))
         )
-        return cls(Scaler.from_table(scaling_statistics, ["segment_group"], settings), points)
+        return cls(Scaler.from_table(scaling_statistics, BY_GROUP, settings), points)
 
     def as_tables(self) -> dict[str, DataFrame]:
         """The model as two flat tables with a row per feature, by the names they are stored as."""
@@ -100,6 +101,27 @@ def with_stored_cluster(rows: DataFrame, clustered: DataFrame, name: str = "clus
     return rows.join(stored, "product_code", "left")
 
 
+def misplaced(clustered: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The products that lie nearer to another cluster's centre than to that of their own."""
+    model = SegmentModel.from_labels(clustered, settings).materialized()
+    at_home = model.measure(model.locate(clustered)).withColumnsRenamed(
+        {"cluster": "own_cluster", "distance": "own_distance"}
+    )
+    return (
+        model.label(at_home)
+        .where("cluster != own_cluster AND distance < own_distance")
+        .selectExpr(
+            "product_code",
+            "product_name",
+            "segment_group",
+            "own_cluster AS cluster",
+            "own_distance AS distance",
+            "cluster AS nearest_cluster",
+            "distance AS nearest_distance",
+        )
+    )
+
+
 def migration(clustered: DataFrame, assigned: DataFrame) -> DataFrame:
     """How products and their revenue moved from their stored cluster to a newly assigned one."""
     before = clustered.selectExpr("product_code", "cluster AS from_cluster", "total_revenue AS was")

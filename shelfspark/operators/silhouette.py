@@ -29,11 +29,15 @@ EXACT_UP_TO = 5_000
 _PANEL_PER_GROUP = 2_048
 _PANEL_PER_CLUSTER = 512
 
+# The sums from all of a block's tiles are brought together this many points at a time.
+_STRIP = 4_096
+
 # A mean squared distance below this is rounding noise between equal points.
 _NOISE = 1e-12
 
 _SCORES = "cluster INT, n_products DOUBLE, summed DOUBLE"
-_DISTANCE_SUMS = "block INT, other_cluster INT, n_others DOUBLE, distances ARRAY<DOUBLE>"
+_DISTANCE_SUMS = """block INT, strip INT, weights ARRAY<DOUBLE>, clusters ARRAY<INT>,
+    other_clusters ARRAY<INT>, n_others ARRAY<DOUBLE>, distances ARRAY<ARRAY<DOUBLE>>"""
 
 
 def score_runs(blocks: PointBlocks, runs: DataFrame, exact_up_to: int = EXACT_UP_TO) -> DataFrame:
@@ -85,7 +89,7 @@ def exact_silhouettes(labelled: DataFrame, keys: Sequence[str], dimensions: int)
         )
         tiles = derive(copies, low="least(block, partner)", high="greatest(block, partner)")
         distance_sums = blocks.apply(tiles, ["low", "high"], _measure_tile, _DISTANCE_SUMS)
-        scores = blocks.deliver(distance_sums, _score_from_sums, _SCORES)
+        scores = blocks.apply(distance_sums, ["block", "strip"], _score_from_sums, _SCORES)
         return runtime.materialize(_cluster_means(scores, keys))
 
 
@@ -178,32 +182,40 @@ def _in_agreed_order(rows: pa.Table) -> list[np.ndarray]:
 def _measure_tile(tile: pa.Table) -> Iterator[Batch]:
     """For the points of either block, their summed distances to each cluster in the other."""
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    points, names, members = {}, {}, {}
+    points, weights, clusters, names, members = {}, {}, {}, {}, {}
     for block in {low, high}:
         rows = tile.filter(pc.equal(tile["block"], block))
-        points[block], weights, clusters = _in_agreed_order(rows)
-        names[block], labels = np.unique(clusters, return_inverse=True)
-        members[block] = np.eye(len(names[block]))[labels] * weights[:, None]
+        points[block], weights[block], clusters[block] = _in_agreed_order(rows)
+        names[block], labels = np.unique(clusters[block], return_inverse=True)
+        members[block] = np.eye(len(names[block]))[labels] * weights[block][:, None]
 
     from_low = np.zeros((len(points[low]), len(names[high])))
     from_high = np.zeros((len(points[high]), len(names[low])))
     for down, across, piece in kernels.distance_pieces(points[low], points[high]):
         from_low[down] += piece @ members[high][across]
         from_high[across] += piece.T @ members[low][down]
+
     # A block that meets itself has the same key twice here, and so counts once.
     for (block, other), summed in {(low, high): from_low, (high, low): from_high}.items():
-        yield {
-            "block": np.full(len(names[other]), block),
-            "other_cluster": names[other],
-            "n_others": members[other].sum(axis=0),
-            "distances": summed.T,
-        }
-
-
-def _score_from_sums(block: pa.Table, distance_sums: pa.Table) -> Iterator[Batch]:
-    _, weights, clusters = _in_agreed_order(block)
-    others, counts, summed = kernels.columns(
-        distance_sums, "other_cluster", "n_others", "distances"
+        for strip in kernels.slices(len(summed), _STRIP):
+            row = {
+                "block": block,
+                "strip": strip.start,
+                "weights": weights[block][strip],
+                "clusters": clusters[block][strip],
+                "other_clusters": names[other],
+                "n_others": members[other].sum(axis=0),
+                "distances": summed[strip].T,
+            }
+            yield {name: np.array([value]) for name, value in row.items()}
+
+
+def _score_from_sums(tiles: pa.Table) -> Iterator[Batch]:
+    """The summed silhouettes of one strip of points, from its row of each tile."""
+    weights, clusters = (tiles[name][0].values.to_numpy() for name in ("weights", "clusters"))
+    others, counts, summed = (
+        kernels.to_numpy(pc.list_flatten(tiles[name]))
+        for name in ("other_clusters", "n_others", "distances")
     )
     names, positions = np.unique(others, return_inverse=True)
     by_cluster = np.eye(len(names))[positions]

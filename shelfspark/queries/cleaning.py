@@ -41,6 +41,11 @@ def rejected_lines(
     return output.read("quarantine")
 
 
+def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The texts in number and time columns that cannot be read, to find what needs repair."""
+    return cleaning.unreadable_values(read_table(spark, data_dir, "raw_lines"))
+
+
 def top_revenue_from_raw(
     spark: SparkSession, data_dir: str, year: int = DEFAULTS.year
 ) -> DataFrame:

@@ -77,6 +77,12 @@ CLEANING_REPORT_BY_FILE = f"""
 
 REJECTED_LINES = f"SELECT unnest(given), reason FROM ({_JUDGED}) WHERE reason IS NOT NULL"
 
+UNREADABLE_VALUES = " UNION ALL ".join(
+    f"""SELECT '{name}' AS column_name, given.{name} AS value, count(*) AS n_rows
+        FROM ({_JUDGED}) WHERE {name} IS NULL AND given.{name} IS NOT NULL GROUP BY value"""
+    for name in ("transaction_datetime", "quantity", "unit_price", "line_total", "line_discount")
+)
+
 TOP_REVENUE_FROM_RAW = f"""
     WITH clean AS ({CLEAN_TRANSACTIONS}),
     counted AS (

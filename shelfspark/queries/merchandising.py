@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfspark.operators import baskets, demand
+from shelfspark.operators import baskets, bundles, demand
 from shelfspark.sources.tables import read_table
 
 
@@ -25,6 +25,11 @@ def daily_demand_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.daily_demand(*_lines_and_segments(spark, data_dir))
 
 
+def reorder_points(spark: SparkSession, data_dir: str, lead_days: int = 7) -> DataFrame:
+    """The stock at which to reorder each product, with safety stock that suits its segment."""
+    return demand.reorder_points(*_lines_and_segments(spark, data_dir), lead_days)
+
+
 def promotion_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's daily units on discounted and on ordinary days, to aim promotions."""
     return demand.promotion_response(*_lines_and_segments(spark, data_dir))
@@ -37,7 +42,7 @@ def product_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bundle_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each premium product, the three fast movers most often bought with it."""
-    return baskets.bundle_candidates(*_lines_and_segments(spark, data_dir))
+    return bundles.bundle_candidates(*_lines_and_segments(spark, data_dir))
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:

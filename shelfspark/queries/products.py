@@ -52,7 +52,7 @@ def feature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feature_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box statistics of general and excise goods from sketched quartiles."""
     grouped = scaling.with_segment_group(_products(spark, data_dir))
-    return charts.estimated_box_stats(scaling.scale(grouped, ["segment_group"]))
+    return charts.estimated_box_stats(scaling.scale(grouped, scaling.BY_GROUP))
 
 
 def validate_features(

@@ -8,7 +8,13 @@ from pyspark.sql.types import NumericType
 
 from shelfspark.operators import centroids, profiles, scaling, silhouette, warm_start
 from shelfspark.operators.projection import PrincipalComponents
-from shelfspark.operators.segment_model import SegmentModel, migration, with_stored_cluster
+from shelfspark.operators.scaling import BY_GROUP
+from shelfspark.operators.segment_model import (
+    SegmentModel,
+    migration,
+    misplaced,
+    with_stored_cluster,
+)
 from shelfspark.plans import stages
 from shelfspark.plans.reviews import load_model
 from shelfspark.schemas import FEATURES
@@ -16,8 +22,6 @@ from shelfspark.settings import DEFAULTS, Settings
 from shelfspark.sources.exports import OutputFolder
 from shelfspark.sources.tables import read_table
 
-_GROUP = ["segment_group"]
-
 # The chart tables that report_tables returns, each with the columns that identify a row.
 CHART_KEYS = {
     "top_by_quantity": ("rank",),
@@ -70,16 +74,21 @@ def segment_exemplars(spark: SparkSession, data_dir: str) -> DataFrame:
     return centroids.exemplars(_clustered(spark, data_dir))
 
 
+def misplaced_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products whose stored label another cluster's centre fits better, for review."""
+    return misplaced(_clustered(spark, data_dir))
+
+
 def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact Euclidean silhouette per cluster and group."""
-    scaled = scaling.scale(_clustered(spark, data_dir), _GROUP)
-    return silhouette.exact_silhouettes(scaled, _GROUP, len(FEATURES))
+    scaled = scaling.scale(_clustered(spark, data_dir), BY_GROUP)
+    return silhouette.exact_silhouettes(scaled, BY_GROUP, len(FEATURES))
 
 
 def approx_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silhouette per cluster and group, estimated in linear time for very many products."""
-    scaled = scaling.scale(_clustered(spark, data_dir), _GROUP)
-    return silhouette.estimated_silhouettes(scaled, _GROUP, len(FEATURES), DEFAULTS.seed)
+    scaled = scaling.scale(_clustered(spark, data_dir), BY_GROUP)
+    return silhouette.estimated_silhouettes(scaled, BY_GROUP, len(FEATURES), DEFAULTS.seed)
 
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,6 +94,17 @@ ASSIGNED_SEGMENTS = f"""
     WHERE {IS_USABLE}
 """
 
+MISPLACED_PRODUCTS = f"""
+    WITH nearest AS ({nearest_stored_centres("prior_segments")}),
+    own AS (
+        SELECT product_code, product_name, segment_group, cluster,
+            sqrt(sum(pow(z - centre, 2))) AS distance
+        FROM ({_LABELLED}) GROUP BY ALL)
+    SELECT own.*, nearest.cluster AS nearest_cluster, nearest.distance AS nearest_distance
+    FROM own JOIN nearest USING (product_code)
+    WHERE nearest.cluster <> own.cluster AND nearest.distance < own.distance
+"""
+
 SEGMENT_MIGRATION = f"""
     SELECT was.cluster AS from_cluster, nearest.cluster AS to_cluster,
         CASE WHEN was.cluster IS NULL THEN 'new' WHEN nearest.cluster IS NULL THEN 'gone'

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfspark.operators import baskets, demand
+from shelfspark.operators import baskets, bundles, demand
 from tests.support import brute_force
 from tests.support.builders import clustered, line, lines, product
 from tests.support.compare import assert_rows, tuples
@@ -38,6 +38,21 @@ def test_daily_demand_counts_trading_days_without_sales(spark):
     )
 
 
+def test_staples_get_deeper_safety_stock_than_new_products(spark):
+    stored = clustered(product("A", 1, 0, transaction_count=900), product("B", 1, 1))
+    sold = lines(
+        *(on_day(day, code, units) for code in "AN" for day, units in [("01-01", 2), ("01-02", 4)])
+    )
+    assert_rows(
+        demand.reorder_points(sold, stored, lead_days=4),
+        [
+            ("A", 0, "fast-moving staples", 12.0, 2 * 2.326348, 17),
+            ("N", None, "slow-moving long tail", 12.0, 2 * 0.841621, 14),
+        ],
+        tolerance=1e-6,
+    )
+
+
 def test_a_promotion_day_needs_more_than_half_of_the_lines_discounted(spark):
     sold = lines(
         on_day("01-01", "A", 6, line_discount=1),
@@ -99,12 +114,16 @@ def random_baskets(codes: list[str], seed: int) -> list[set[str]]:
     return [set(random.choice(codes, size, replace=False).tolist()) for size in sizes]
 
 
-@pytest.mark.parametrize("min_receipts, max_size", [(1, 2), (6, 5), (12, 4)])
-def test_frequent_sets_match_plain_counting(spark, min_receipts, max_size):
+@pytest.mark.parametrize(
+    "min_receipts, max_size, long_products", [(1, 2, 4), (6, 5, 256), (6, 4, 4), (12, 4, 0)]
+)
+def test_frequent_sets_match_plain_counting(spark, min_receipts, max_size, long_products):
     contents = random_baskets(list("ABCDEFGHIJK"), seed=min_receipts)
     expected = brute_force.frequent_sets(contents, min_receipts, max_size)
     assert expected
-    assert_rows(baskets.frequent_sets(as_lines(contents), min_receipts, max_size), expected)
+    assert_rows(
+        baskets.frequent_sets(as_lines(contents), min_receipts, max_size, long_products), expected
+    )
 
 
 @pytest.mark.parametrize("wide_pairs", [0, 8, 10_000])
@@ -131,7 +150,7 @@ def test_bundles_are_the_same_whichever_receipts_count_as_wide(spark, wide_pairs
                 (code, rank, other, count, confidence, confidence * len(contents) / receipts[other])
             )
     assert_rows(
-        baskets.bundle_candidates(as_lines(contents), stored, wide_pairs=wide_pairs), expected
+        bundles.bundle_candidates(as_lines(contents), stored, wide_pairs=wide_pairs), expected
     )
 
 
@@ -146,9 +165,9 @@ def test_a_receipt_of_the_whole_assortment_counts_without_being_paired_up(spark)
         product("", 1, 0, average_price=900), product("", 50, 1)
     ).drop("product_code")
     stored = codes.withColumn("cluster", F.expr("INT(id % 2)")).join(profiles, "cluster")
-    bundles = baskets.bundle_candidates(sold, stored)
-    assert bundles.count() == 150_000
+    found = bundles.bundle_candidates(sold, stored)
+    assert found.count() == 150_000
     assert_rows(
-        bundles.where("premium_code = '000002'").select("rank", "fast_code", "n_receipts"),
+        found.where("premium_code = '000002'").select("rank", "fast_code", "n_receipts"),
         [(1, "000009", 10), (2, "000001", 1), (3, "000003", 1)],
     )

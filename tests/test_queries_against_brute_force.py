@@ -2,17 +2,20 @@
 
 import json
 import math
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from shelfspark.operators import demand, profiles
 from shelfspark.queries import (
     clustering,
     lines,
     lines_sql,
     logs_sql,
     merchandising,
+    merchandising_sql,
     products,
     products_sql,
     stored_segments,
@@ -249,6 +252,25 @@ def test_frequent_product_sets(spark, data_dir, run_sql):
     assert_rows(merchandising.frequent_product_sets(spark, data_dir), expected)
 
 
+def test_segment_names_and_reorder_points(spark, data_dir, run_sql, stored):
+    names = {}
+    for _, group in stored.groupby("segment_group"):
+        logs = np.log1p(group[["transaction_count", "average_price", "total_revenue"]])
+        indexes = np.exp(logs.groupby(group.cluster).mean() - logs.mean())
+        for cluster, frequency, price, revenue in indexes.itertuples():
+            other = profiles.STAPLES if frequency >= 1 else profiles.LONG_TAIL
+            names[cluster] = profiles.PREMIUM if price >= 1.5 and revenue >= 1 else other
+    named = stored_segments.name_segments(spark, data_dir)
+    assert dict(tuples(named, "cluster", "segment_name")) == names
+
+    expected = []
+    for code, cluster, mean, std, *_ in tuples(run_sql(merchandising_sql.DAILY_DEMAND_STATS)):
+        name = names.get(cluster, profiles.LONG_TAIL)
+        safety = NormalDist().inv_cdf(demand.SERVICE_LEVELS[name]) * std * math.sqrt(7)
+        expected.append((code, cluster, name, 7 * mean, safety, math.ceil(7 * mean + safety)))
+    assert_rows(merchandising.reorder_points(spark, data_dir), expected)
+
+
 def test_approx_dataset_overview(spark, data_dir, run_sql):
     exact = run_sql(
         """SELECT ['station_month', 'station', 'month', 'all'][grouping(station, month) + 1],

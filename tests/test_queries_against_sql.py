@@ -36,6 +36,7 @@ QUERIES = {
     cleaning.cleaning_report: cleaning_sql.CLEANING_REPORT,
     cleaning.cleaning_report_by_file: cleaning_sql.CLEANING_REPORT_BY_FILE,
     cleaning.rejected_lines: cleaning_sql.REJECTED_LINES,
+    cleaning.unreadable_values: cleaning_sql.UNREADABLE_VALUES,
     cleaning.top_revenue_from_raw: cleaning_sql.TOP_REVENUE_FROM_RAW,
     lines.check_clean_lines: lines_sql.CHECK_CLEAN_LINES,
     lines.describe_transactions: lines_sql.DESCRIBE_TRANSACTIONS,
@@ -60,6 +61,7 @@ QUERIES = {
     stored_segments.cluster_centroids: stored_segments_sql.CLUSTER_CENTROIDS,
     stored_segments.cluster_inertia: stored_segments_sql.CLUSTER_INERTIA,
     stored_segments.segment_exemplars: stored_segments_sql.SEGMENT_EXEMPLARS,
+    stored_segments.misplaced_products: stored_segments_sql.MISPLACED_PRODUCTS,
     stored_segments.segment_migration: stored_segments_sql.SEGMENT_MIGRATION,
     stored_segments.assign_to_stored_segments: stored_segments_sql.ASSIGNED_SEGMENTS,
     merchandising.segment_monthly_revenue: merchandising_sql.SEGMENT_MONTHLY_REVENUE,
