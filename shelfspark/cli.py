@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark import schemas
 from shelfspark.plans import stages
+from shelfspark.plans.audit import audit_logs
 from shelfspark.plans.full_run import STAGES, Run
 from shelfspark.plans.incremental import FeatureStore, ItemStore
-from shelfspark.plans.reviews import audit_logs, score_products
+from shelfspark.plans.scoring import score_products
 from shelfspark.queries import (
     cleaning,
     clustering,

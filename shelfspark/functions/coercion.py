@@ -8,18 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfspark.functions.text import trim
-
 _PADDING = r"\p{IsWhite_Space}*+"
 _NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _TIME = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 
 # The words that mean "true" in a flag column.
-_TRUE_WORDS = ("true", "1", "yes")
+_TRUE_WORDS = "(?i:true|1|yes)"
+
+
+def _padded(form: str) -> str:
+    return rf"^{_PADDING}({form}){_PADDING}\z"
 
 
 def _if_shaped(name: str, form: str) -> Column:
-    return F.regexp_extract(name, rf"^{_PADDING}({form}){_PADDING}\z", 1)
+    return F.regexp_extract(name, _padded(form), 1)
 
 
 def as_number(rows: DataFrame, name: str) -> Column:
@@ -43,5 +45,5 @@ def as_flag(rows: DataFrame, name: str) -> Column:
     """True for ``true``, ``1`` and ``yes`` in any case and padding; false otherwise, null too."""
     flag = F.col(name)
     if not isinstance(rows.schema[name].dataType, T.BooleanType):
-        flag = F.lower(trim(flag.cast("string"))).isin(*_TRUE_WORDS)
+        flag = flag.cast("string").rlike(_padded(_TRUE_WORDS))
     return F.coalesce(flag, F.lit(False))

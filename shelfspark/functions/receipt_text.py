@@ -50,7 +50,7 @@ class LineForm:
 
 # The line forms that tills print. \s stands for Unicode white space.
 HEADER = LineForm("/", r"^\s*:\s*(\d\d-\d\d-\d\d/\d\d:\d\d:\d\d)\s+(\S+)")
-NAME = LineForm("", r"^\s*(\d+)\s+(\S.*)")
+NAME = LineForm("", r"^\s*(\d+)\s+(\S(?:.*\S)?)")
 QUANTITY = LineForm("#", r"^\s*#\s+\d+\s+[\d.]+\s+[\d.]+\s+[\d.]+\s*$")
 QUANTITY_LOOKALIKE = LineForm("#", r"^\s*#")
 PROMOTION = LineForm("Potongan", r"Potongan\s*:\s*\d+\s*x\s*-?[\d.]+\s+-?([\d.]+)")

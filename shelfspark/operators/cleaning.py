@@ -27,13 +27,19 @@ _CHECK_NAMES = ("no_missing", "positive_quantity", "no_negative_price", "in_anal
 _COPIES_PER_CHUNK = 10_000
 
 
+def in_year(year: int) -> str:
+    """A formula for the lines sold in ``year``. As a range of times, a scan can apply it."""
+    start, end = (f"TIMESTAMP_NTZ '{one:04d}-01-01 00:00:00'" for one in (year, year + 1))
+    return f"transaction_datetime >= {start} AND transaction_datetime < {end}"
+
+
 def _violations(year: int) -> tuple[str, ...]:
     """For each of ``REASONS``, the condition under which a coerced row breaks its rule."""
     return (
         " OR ".join([*(f"{name} IS NULL" for name in _REQUIRED), "product_name = ''"]),
         "quantity <= 0",
         "unit_price < 0 OR line_total < 0",
-        f"year(transaction_datetime) != {year:d}",
+        f"NOT ({in_year(year)})",
     )
 
 

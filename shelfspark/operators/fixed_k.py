@@ -15,6 +15,7 @@ from shelfspark.operators.centroids import (
     with_distance_to_own_centre,
     with_nearest_centre,
 )
+from shelfspark.operators.cleaning import in_year
 from shelfspark.operators.point_blocks import PointBlocks
 from shelfspark.operators.scaling import (
     BY_GROUP,
@@ -35,7 +36,7 @@ def cluster_points(
     """Add ``cluster`` to rows with a ``point``, by the best restart in each group of ``keys``."""
     with PointBlocks(points, keys, dimensions, settings.seed) as blocks:
         runs = kmeans.fit(blocks, kmeans.single_k(k), settings)
-    centres = kmeans.centres_of(runs.where("is_best"), list(keys))
+    centres = kmeans.centres_of(runs.where("is_best"), keys)
     labelled = with_nearest_centre(points, centres, keys)
     return runtime.materialize(labelled.drop("distance"))
 
@@ -58,7 +59,7 @@ def fit_products(
 
 def restart_stability(products: DataFrame, k: int, settings: Settings = DEFAULTS) -> DataFrame:
     """Each restart's inertia and centres, and how well its grouping agrees with the best one."""
-    scaled = with_segment_group(scale(products, settings=settings), False)
+    scaled = with_segment_group(scale(products, settings=settings), separate_excise=False)
     with PointBlocks(scaled, BY_GROUP, len(settings.features), settings.seed) as blocks:
         runs = kmeans.fit(blocks, kmeans.single_k(k), settings, settle_all=True)
         compared = runs.join(kmeans.agreement_with_best(blocks, runs), [*blocks.keys, "restart"])
@@ -114,20 +115,20 @@ def seasonal_clusters(
 
     Returns the products with ``peak_month`` and ``cluster``, and each cluster's mean shape.
     """
-    month = "month(transaction_datetime)"
     monthly = (
-        lines.where(f"year(transaction_datetime) = {settings.year:d}")
+        lines.where(in_year(settings.year))
+        .withColumn("month", F.month("transaction_datetime"))
         .groupBy("product_code")
         .agg(
             *named(
                 total_quantity_sold="sum(quantity)",
-                units=array_of(f"sum(if({month} = {n + 1}, quantity, 0))" for n in range(_MONTHS)),
+                units=array_of(f"sum(if(month = {n + 1}, quantity, 0))" for n in range(_MONTHS)),
             )
         )
         .where("total_quantity_sold > 0")
     )
     shapes = derive(
-        with_segment_group(monthly, False),
+        with_segment_group(monthly, separate_excise=False),
         peak_month="INT(array_position(units, array_max(units)))",
         point=per_coordinate("units[{i}] / total_quantity_sold", _MONTHS),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfspark import runtime
 from shelfspark.functions import receipt_text as R
-from shelfspark.functions.text import decode_lines, trim
+from shelfspark.functions.text import decode_lines
 from shelfspark.schemas import LINES
 
 
@@ -83,7 +83,7 @@ def located_items(files: DataFrame) -> DataFrame:
         .where(R.NAME.fits(above))
         .withColumns(
             {
-                "name": trim(R.NAME.field(above, 2)),
+                "name": R.NAME.field(above, 2),
                 "figures": R.quantity_figures(lines[0]),
                 "promotions": R.promotion_total(lines),
             }

@@ -60,14 +60,16 @@ def _measured(table: DataFrame) -> dict[str, str]:
 
 def _cells(table: DataFrame, formulas: dict[str, str], kind: str) -> DataFrame:
     """One row of ``column_name`` and ``value`` per cell of the given columns."""
-    cells = ", ".join(f"struct('{name}', {formula})" for name, formula in formulas.items())
+    cells = ", ".join(
+        f"('{name}' AS name, {formula} AS value)" for name, formula in formulas.items()
+    )
     return table.selectExpr(
         f"inline(CAST(array({cells}) AS ARRAY<STRUCT<column_name: STRING, value: {kind}>>))"
     )
 
 
 def _describe_labels(table: DataFrame, names: list[str]) -> DataFrame:
-    as_text = {name: f"concat(CAST(`{name}` AS STRING))" for name in names}
+    as_text = {name: f"CAST(`{name}` AS STRING)" for name in names}
     frequencies = _cells(table, as_text, "STRING").groupBy("column_name", "value").count()
     present = "FILTER (WHERE value IS NOT NULL)"
     return frequencies.groupBy("column_name").agg(

@@ -23,8 +23,9 @@ BY_GROUP = ("segment_group",)
 
 def with_segment_group(products: DataFrame, separate_excise: bool = True) -> DataFrame:
     """Add ``segment_group``: ``general`` or ``excise``, or ``all`` if they are not separated."""
-    by_flag = F.when(as_flag(products, "is_excise"), EXCISE) if separate_excise else None
-    group = F.lit(POOLED) if by_flag is None else by_flag.otherwise(GENERAL)
+    group = F.lit(POOLED)
+    if separate_excise:
+        group = F.when(as_flag(products, "is_excise"), EXCISE).otherwise(GENERAL)
     return products.withColumn("segment_group", group)
 
 

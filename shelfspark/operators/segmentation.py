@@ -27,7 +27,7 @@ class Segmentation:
 
     Attributes:
         products: The usable products with ``cluster`` and ``segment_group``.
-        set_aside: The products whose features could not be used.
+        set_aside: The products with unusable features, or with a null in ``within``.
         scores: The ``k_scores`` of every group.
         model: The scaling statistics and the centres of the chosen k.
         within: The columns whose values were segmented independently.
@@ -105,7 +105,8 @@ def segment(
     cluster. With ``within``, such as ``["station"]``, each of its values is segmented on its own,
     and all of them in the same passes.
     """
-    scaler, scaled, sweep = _scale_and_sweep(products, settings, within)
+    is_placed = F.expr(" AND ".join(["true", *(f"{name} IS NOT NULL" for name in within)]))
+    scaler, scaled, sweep = _scale_and_sweep(products.where(is_placed), settings, within)
     keys = list(scaler.keys)
     group_mean = f"array(array_repeat(0D, {len(settings.features)}))"
     partition = f"PARTITION BY {', '.join(within)}" if within else ""
@@ -118,7 +119,7 @@ def segment(
     model = SegmentModel(scaler, centres)
     given = [name for name in products.columns if name not in ("cluster", "segment_group")]
     labelled = runtime.materialize(model.label(scaled).select(*given, "cluster", "segment_group"))
-    set_aside = products.where(~is_usable(settings))
+    set_aside = products.where(~(is_usable(settings) & is_placed))
     return Segmentation(labelled, set_aside, _as_table(sweep), model, tuple(within))
 
 

@@ -5,7 +5,7 @@ centres until no product changes its cluster. That takes dozens of passes with o
 so the centres travel inside the task and each pass is a single stage over cached points.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -38,6 +38,8 @@ class Refit:
 
 @dataclass
 class _Group:
+    """A segment group's centres, and the centres that its last assignment was made by."""
+
     clusters: list[int]
     centres: np.ndarray
     assigned_by: np.ndarray
@@ -62,18 +64,19 @@ def refit(model: SegmentModel, products: DataFrame) -> Refit:
     finally:
         points.unpersist()
 
-    def with_centres(attribute: str) -> SegmentModel:
+    def with_centres(centres_of: Callable[[_Group], np.ndarray]) -> SegmentModel:
         rows = [
             (name, cluster, centre.tolist())
             for name, group in groups.items()
-            for cluster, centre in zip(group.clusters, getattr(group, attribute), strict=True)
+            for cluster, centre in zip(group.clusters, centres_of(group), strict=True)
         ]
         centres = runtime.small_table(products.sparkSession, rows, model.centres.schema)
         return SegmentModel(model.scaler, centres)
 
-    final = with_centres("centres")
+    final = with_centres(lambda group: group.centres)
+    last_used = with_centres(lambda group: group.assigned_by)
     started = model.label(located).withColumnRenamed("cluster", "start_cluster")
-    labelled = final.measure(with_centres("assigned_by").label(started))
+    labelled = final.measure(last_used.label(started))
     progress = runtime.small_table(
         products.sparkSession,
         [(name, group.iterations, group.converged) for name, group in groups.items()],

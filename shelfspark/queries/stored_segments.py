@@ -16,7 +16,7 @@ from shelfspark.operators.segment_model import (
     with_stored_cluster,
 )
 from shelfspark.plans import stages
-from shelfspark.plans.reviews import load_model
+from shelfspark.plans.scoring import load_model
 from shelfspark.schemas import FEATURES
 from shelfspark.settings import DEFAULTS, Settings
 from shelfspark.sources.exports import OutputFolder

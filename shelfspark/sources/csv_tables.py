@@ -50,7 +50,7 @@ def read_csv(
     Empty text comes back as null, as in other CSV tools, unless ``keep_empty_text`` is set.
     """
     null_marker = _UNUSED_MARKER if keep_empty_text else ""
-    return _read(spark, path, schema, lineSep="\n", nullValue=null_marker)
+    return _read(spark, path, schema, multiLine=True, lineSep="\n", nullValue=null_marker)
 
 
 def read_foreign_csv(
@@ -59,12 +59,16 @@ def read_foreign_csv(
     """Read CSV from any tool, with any line ending and its columns in any order.
 
     The result has the columns of ``schema``, of which only the ``optional`` ones may be absent.
+    A large file is read by many tasks, unless it has quoted line breaks and cannot be split.
     """
     header = spark.read.options(**_DIALECT).csv(literal_glob(path)).columns
     present = select_columns(schema, header, optional, path)
     declared = {field.name: field.dataType for field in present}
     in_file = [T.StructField(name, declared.get(name, T.StringType())) for name in header]
-    return _read(spark, path, T.StructType(in_file)).select(*present.names)
+    lines = spark.read.text(literal_glob(path))
+    ends_in_quotes = lines.where("""regexp_count(value, '"') % 2 = 1""").take(1)
+    rows = _read(spark, path, T.StructType(in_file), multiLine=bool(ends_in_quotes))
+    return rows.select(*present.names)
 
 
 def select_columns(
@@ -77,9 +81,9 @@ def select_columns(
     return T.StructType([field for field in schema if field.name in available])
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType, **options: str) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema: T.StructType, **options: object) -> DataFrame:
     return (
         spark.read.schema(schema)
-        .options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST", **options)
+        .options(**_DIALECT, enforceSchema=False, mode="FAILFAST", **options)
         .csv(literal_glob(path))
     )

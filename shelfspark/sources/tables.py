@@ -17,6 +17,8 @@ SCHEMAS = {
     "monthly_reports": schemas.MONTHLY_REPORTS,
 }
 
+_BATCH_BYTES_PER_CORE = 512 << 20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in a data folder."""
@@ -29,10 +31,16 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader of arriving files that accepts them however late they are."""
+    """A reader of arriving files that accepts them however late they are.
+
+    A backlog is taken in batches of ``files_per_batch``, or else of a size that suits the cluster.
+    """
     # By default Spark silently ignores a file that is dated a week before the newest one.
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    cores = spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
 
 
 def stream_parquet(

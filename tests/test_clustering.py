@@ -173,7 +173,9 @@ def test_stations_do_not_affect_each_other(spark):
     north = products(*blobs([20, 20, 20], seed=1), *blobs([5, 5], seed=2, is_excise=True))
     south = products(*blobs([30, 9], seed=3))
     chain = north.withColumn("station", F.lit("N")).union(south.withColumn("station", F.lit("S")))
-    together = segmentation.segment(chain, settings, within=["station"])
+    unplaced = south.withColumn("station", F.lit(None))
+    together = segmentation.segment(chain.union(unplaced), settings, within=["station"])
+    assert together.set_aside.count() == 39
     alone = segmentation.segment(north, settings)
     assert_rows(together.products.where("station = 'N'").drop("station"), tuples(alone.products))
     clusters = together.profiles().groupBy("station").agg(F.max("cluster"), F.sum("revenue_share"))

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from shelfspark.operators import demand, profiles
+from shelfspark.operators import demand, profiles, silhouette
 from shelfspark.queries import (
     clustering,
     lines,
@@ -57,12 +57,14 @@ def assert_true_curve(points: np.ndarray, curve: pd.DataFrame) -> None:
     assert list(curve.k) == list(range(2, min(10, len(points) - 1) + 1))
     assert list(curve.k[curve.is_best]) == [curve.k[curve.silhouette.idxmax()]]
     assert curve.inertia.is_monotonic_decreasing
+    is_estimated = len(np.unique(points, axis=0)) > silhouette.EXACT_UP_TO
     for row in curve.itertuples():
         distances = brute_force.squared_distances(points, np.array(json.loads(row.centres)))
         labels = distances.argmin(axis=1)
         assert set(labels) == set(range(row.k))
         assert row.inertia == pytest.approx(distances.min(axis=1).sum(), rel=1e-8)
-        assert row.silhouette == pytest.approx(brute_force.silhouettes(points, labels).mean())
+        exact = brute_force.silhouettes(points, labels).mean()
+        assert row.silhouette == pytest.approx(exact, abs=0.003 if is_estimated else 1e-7)
         brute_force.assert_good_fit(points, labels)
 
 

@@ -59,9 +59,10 @@ def test_a_header_that_does_not_match_is_an_error(spark, tmp_path):
         csv_tables.read_csv(spark, path, schemas.LINES).collect()
 
 
-def test_csv_from_other_tools_may_differ_in_order_and_line_ends(spark, tmp_path):
+@pytest.mark.parametrize("note", [b"x", b'"two ""quoted""\r\nlines"'])
+def test_csv_from_other_tools_may_differ_in_order_and_line_ends(spark, tmp_path, note):
     path = tmp_path / "export.csv"
-    path.write_bytes(b"category,note,report_month,product_code\r\ntea,x,2025-02-01,007\r\n")
+    path.write_bytes(b"category,note,report_month,product_code\r\ntea,%b,2025-02-01,007\r\n" % note)
     found = read_input(spark, str(path), schemas.MONTHLY_REPORTS, optional=["division"])
     assert tuples(found) == [("007", datetime(2025, 2, 1).date(), "tea")]
     with pytest.raises(ValueError, match="lacks the columns division"):
