@@ -26,10 +26,11 @@ def bundle_roles(clustered: DataFrame) -> DataFrame:
     """
     general = clustered.where(F.col("segment_group") == GENERAL)
     usable = general.where(is_usable())
-    overall_mean = "sum(sum(transaction_count)) OVER () / sum(count(*)) OVER ()"
-    clusters = usable.groupBy("cluster").agg(
+    peers = "PARTITION BY segment_group"
+    overall_mean = f"sum(sum(transaction_count)) OVER ({peers}) / sum(count(*)) OVER ({peers})"
+    clusters = usable.groupBy("segment_group", "cluster").agg(
         *named(
-            is_premium="row_number() OVER (ORDER BY avg(average_price) DESC, cluster) = 1",
+            is_premium=f"row_number() OVER ({peers} ORDER BY avg(average_price) DESC, cluster) = 1",
             is_fast=f"sum(transaction_count) / count(*) > {overall_mean}",
         )
     )

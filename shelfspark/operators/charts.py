@@ -50,9 +50,11 @@ def top_by_revenue(products: DataFrame, count: int = 15) -> DataFrame:
 
 def revenue_concentration(products: DataFrame) -> DataFrame:
     """The Pareto curve: for every rank by revenue, the share of products and of revenue so far."""
-    amounts = products.selectExpr("product_code", "1L AS products", "total_revenue AS revenue")
+    amounts = products.select(
+        "product_code", *named(scope="'all'", products="1L", revenue="total_revenue")
+    )
     order = [F.desc("revenue"), "product_code"]
-    return running_totals(amounts, ["products", "revenue"], order).select(
+    return running_totals(amounts, ["products", "revenue"], order, ["scope"]).select(
         "product_code",
         *named(
             rank="running_products",

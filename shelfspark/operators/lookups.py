@@ -67,4 +67,4 @@ def with_group_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str])
         entry = "struct(segment_group, struct(* EXCEPT (segment_group)))"
         by_group = summary.selectExpr(f"map_from_entries(collect_list({entry}))").scalar()
         return _with_fields(rows, by_group[F.col("segment_group")])
-    return lookup(rows, summary, keys)
+    return lookup(rows, runtime.materialize(summary), keys)

@@ -130,12 +130,9 @@ class PointBlocks:
         return schema, run
 
 
-def _place(
-    points: DataFrame, keys: Sequence[str], strata: Sequence[str], dimensions: int, seed: int
-) -> DataFrame:
-    stratum = [*keys, *strata]
-    distinct = points.groupBy(*stratum, "point").agg(*named(weight="DOUBLE(count(*))"))
-    totals = distinct.groupBy(*stratum).agg(
+def weighted_moments(points: DataFrame, keys: Sequence[str], dimensions: int) -> DataFrame:
+    """Per ``keys``: ``n_points``, ``n_products``, their ``mean`` and their ``scatter`` about it."""
+    totals = points.groupBy(*keys).agg(
         *named(
             n_points="count(*)",
             n_products="sum(weight)",
@@ -143,11 +140,19 @@ def _place(
             norms=f"sum(weight * {squared_norm('point', dimensions)})",
         )
     )
+    scatter = f"norms - n_products * {squared_norm('mean', dimensions)}"
+    return derive(totals, scatter=scatter).drop("norms")
+
+
+def _place(
+    points: DataFrame, keys: Sequence[str], strata: Sequence[str], dimensions: int, seed: int
+) -> DataFrame:
+    stratum = [*keys, *strata]
+    distinct = points.groupBy(*stratum, "point").agg(*named(weight="DOUBLE(count(*))"))
     size = f"sum(n_points) OVER (PARTITION BY {', '.join(keys)})" if strata else "n_points"
     small_blocks = f"least(ceil({size} / {_SMALL_BLOCK}), {_SMALL_BLOCKS_PER_GROUP})"
     layout = derive(
-        totals,
-        scatter=f"norms - n_products * {squared_norm('mean', dimensions)}",
+        weighted_moments(distinct, stratum, dimensions),
         n_blocks=f"INT(greatest(ceil({size} / {_FULL_BLOCK}), {small_blocks}))",
     )
     # Hashing single-precision coordinates hides rounding noise that depends on the row order.
@@ -158,4 +163,4 @@ def _place(
         block=f"pmod(hash({coarse}), n_blocks)",
         draw=f"shiftrightunsigned(xxhash64({coarse}, {seed:d}L), 11) / power(2, 53)",
         importance=f"greatest(1 / n_points, weight / n_products, {remoteness})",
-    ).drop("mean", "norms", "scatter")
+    ).drop("mean", "scatter")

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.functions.formulas import derive, named, sums
+from shelfspark.functions.formulas import derive, list_of_clusters, named, sums
 from shelfspark.functions.text import trim
 from shelfspark.operators.scaling import EXCISE, is_usable
 
@@ -64,12 +64,17 @@ def cluster_profiles(clustered: DataFrame, within: Sequence[str] = ()) -> DataFr
             segment_group="min(segment_group)",
         )
     )
-    peers = f"PARTITION BY {', '.join(within)}" if within else ""
-    return profiles.selectExpr(
-        "* EXCEPT (segment_group)",
-        f"try_divide(total_revenue, sum(total_revenue) OVER ({peers})) AS revenue_share",
-        "segment_group",
-        f"row_number() OVER ({peers} ORDER BY total_revenue DESC, cluster) AS revenue_rank",
+    by_revenue = list_of_clusters("(-total_revenue AS descending, cluster, struct(*) AS profile)")
+    return (
+        profiles.groupBy(*within)
+        .agg(*named(overall="sum(total_revenue)", ranked=f"sort_array({by_revenue}).profile"))
+        .selectExpr("overall", "posexplode(ranked) AS (position, profile)")
+        .selectExpr(
+            "profile.* EXCEPT (segment_group)",
+            "try_divide(profile.total_revenue, overall) AS revenue_share",
+            "profile.segment_group",
+            "position + 1 AS revenue_rank",
+        )
     )
 
 

@@ -12,17 +12,17 @@ from shelfspark.functions.formulas import named
 def first_ranked(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows in ``order``, with ``rank`` from 1.
 
-    Each task keeps its own first rows, so only these meet in the window that numbers them.
+    Each task keeps its own first rows, so only these meet in the task that numbers them.
     """
-    first = rows.orderBy(*order).limit(count)
-    return first.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    first = rows.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
+    return first.withColumn("rank", (F.monotonically_increasing_id() + 1).cast("int"))
 
 
 def running_totals(
     rows: DataFrame,
     amounts: Sequence[str],
     order: Sequence[Column | str],
-    keys: Sequence[str] = (),
+    keys: Sequence[str],
 ) -> DataFrame:
     """Add ``running_<amount>`` up to each row in ``order``, and ``overall_<amount>``, per ``keys``.
 

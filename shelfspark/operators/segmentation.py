@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark import runtime
+from shelfspark.functions.formulas import list_of_clusters, named
 from shelfspark.operators import kmeans, silhouette
 from shelfspark.operators.point_blocks import PointBlocks
 from shelfspark.operators.profiles import cluster_profiles
@@ -107,22 +108,27 @@ def segment(
     """
     is_placed = F.expr(" AND ".join(["true", *(f"{name} IS NOT NULL" for name in within)]))
     scaler, scaled, sweep = _scale_and_sweep(products.where(is_placed), settings, within)
-    keys = list(scaler.keys)
-    group_mean = f"array(array_repeat(0D, {len(settings.features)}))"
-    partition = f"PARTITION BY {', '.join(within)}" if within else ""
-    numbering = f"row_number() OVER ({partition} ORDER BY segment_group = '{EXCISE}', position) - 1"
-    centres = (
-        scaler.statistics.join(sweep.where("is_best"), keys, "left")
-        .selectExpr(*keys, f"posexplode(coalesce(centres, {group_mean})) AS (position, centre)")
-        .selectExpr(*keys, f"{numbering} AS cluster", "centre")
-    )
-    model = SegmentModel(scaler, centres)
+    model = SegmentModel(scaler, _numbered_centres(scaler, sweep, within))
     given = [name for name in products.columns if name not in ("cluster", "segment_group")]
     labelled = runtime.materialize(model.label(scaled).select(*given, "cluster", "segment_group"))
     set_aside = products.where(~(is_usable(settings) & is_placed))
     return Segmentation(labelled, set_aside, _as_table(sweep), model, tuple(within))
 
 
+def _numbered_centres(scaler: Scaler, sweep: DataFrame, within: Sequence[str]) -> DataFrame:
+    """The centres of each group's best k, or else its mean, numbered on from group to group."""
+    group_mean = f"array(array_repeat(0D, {len(scaler.settings.features)}))"
+    in_order = f"(segment_group = '{EXCISE}' AS is_last, position, segment_group, centre)"
+    return (
+        scaler.statistics.join(sweep.where("is_best"), list(scaler.keys), "left")
+        .selectExpr("*", f"posexplode(coalesce(centres, {group_mean})) AS (position, centre)")
+        .groupBy(*within)
+        .agg(*named(clusters=f"sort_array({list_of_clusters(in_order)})"))
+        .selectExpr(*within, "posexplode(clusters) AS (cluster, one)")
+        .select(*within, "one.segment_group", "cluster", "one.centre")
+    )
+
+
 def summarise(segmentation: Segmentation) -> DataFrame:
     """The headline figures of each cluster, with its group as ``population`` and its centre."""
     centres = segmentation.model.centres.select("cluster", F.to_json("centre").alias("centre"))

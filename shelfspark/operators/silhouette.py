@@ -21,8 +21,7 @@ from pyspark.sql import DataFrame
 from shelfspark import runtime
 from shelfspark.functions.formulas import derive, named, sums
 from shelfspark.operators import kernels
-from shelfspark.operators.centroids import centroids
-from shelfspark.operators.point_blocks import Batch, PointBlocks
+from shelfspark.operators.point_blocks import Batch, PointBlocks, weighted_moments
 
 # Up to this many distinct points, a group is its own panel and the k sweep is exact.
 EXACT_UP_TO = 5_000
@@ -63,15 +62,8 @@ def estimated_silhouettes(
     with PointBlocks(labelled, keys, dimensions, seed, strata=["cluster"]) as blocks:
         landmarks = blocks.landmarks(_PANEL_PER_CLUSTER)
         panel = landmarks.select(*blocks.keys, "cluster", "point", "weight")
-        clusters = (
-            centroids(labelled, keys, dimensions)
-            .join(blocks.rows.select(*blocks.keys).distinct(), list(keys))
-            .select(
-                *blocks.keys,
-                "cluster",
-                *named(k="0", mean="centre", size="DOUBLE(n_products)", scatter="inertia"),
-            )
-        )
+        moments = weighted_moments(blocks.rows, [*blocks.keys, "cluster"], dimensions)
+        clusters = derive(moments, k="0", size="n_products")
         scores = _score_against_panel(blocks, clusters, panel)
         return runtime.materialize(_cluster_means(scores, keys))
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from shelfspark.plans import stages
 from shelfspark.settings import DEFAULTS, Settings
 from shelfspark.sources.exports import OutputFolder
+from shelfspark.sources.filesystem import Location
 from shelfspark.sources.logs import read_logs
 
 log = logging.getLogger(__name__)
@@ -41,7 +42,7 @@ class Run:
     def __init__(
         self, logs: str | None, output: OutputFolder, settings: Settings = DEFAULTS
     ) -> None:
-        self.logs = logs and str(logs)
+        self.logs = Location(output.spark, logs).qualified() if logs else None
         self.output = output
         self.settings = settings
         self._progress = output.root / "_progress.json"

@@ -32,7 +32,7 @@ CHARTS = "charts"
 
 
 def parse(files: DataFrame, output: OutputFolder) -> DataFrame:
-    """Store and return the items of all logs, and record how many there are.
+    """Read the logs into one stored row per sold item, and count what was found.
 
     Raises:
         FileNotFoundError: If there is no log.
@@ -60,7 +60,7 @@ def parse(files: DataFrame, output: OutputFolder) -> DataFrame:
 
 
 def clean(raw: DataFrame, output: OutputFolder, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store and return the clean lines. The cleaning report is counted while they are written."""
+    """Store the lines that pass cleaning, and a report that is counted as they are written."""
     observed = Observation()
     assessed = cleaning.assess(raw, settings.year).observe(observed, *cleaning.report_counts())
     output.write(CLEAN_LINES, cleaning.survivors(assessed))
@@ -73,7 +73,7 @@ def clean(raw: DataFrame, output: OutputFolder, settings: Settings = DEFAULTS) -
 
 
 def build_features(lines: DataFrame, output: OutputFolder, cache_lines: bool = False) -> DataFrame:
-    """Store the product table by revenue descending, and return it.
+    """Reduce clean lines to the product table, stored by revenue descending.
 
     The lines are scanned several times, a few columns each. That is cheapest for Parquet; set
     ``cache_lines`` for a source such as CSV, which is then parsed only once.
@@ -94,7 +94,7 @@ def cluster(
     settings: Settings = DEFAULTS,
     within: tuple[str, ...] = (),
 ) -> Segmentation:
-    """Store labelled and unusable products, profiles, k scores, scaling statistics and centres.
+    """Segment the products, and store them with the profiles, the k scores and the model.
 
     Raises:
         ValueError: If all products are clustered together and allow no k.

@@ -1,6 +1,7 @@
 """Stages, whole runs, incremental merges and the command line, over made-up logs."""
 
 import csv
+import os
 from pathlib import Path
 
 import pytest
@@ -85,7 +86,7 @@ def test_a_resumed_run_skips_finished_stages_and_ends_the_same(spark, finished,
 
 
 def test_stages_are_unfinished_if_their_parameters_changed(finished, log_folder):
-    assert Run(log_folder, finished, QUICK).finished_stages() == list(STAGES)
+    assert Run(os.path.relpath(log_folder), finished, QUICK).finished_stages() == list(STAGES)
     assert Run(log_folder, finished, Settings()).finished_stages() == list(STAGES[:3])
     assert Run(log_folder, finished, Settings(year=2024)).finished_stages() == ["parse"]
     assert Run("other logs", finished, QUICK).finished_stages() == []

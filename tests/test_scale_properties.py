@@ -53,6 +53,11 @@ def test_features_read_few_columns_and_need_no_window_or_python(spark, data_dir,
     assert not re.search("Window|Python|source_file|unit_price", text)
 
 
+def test_the_year_reaches_the_scan(spark, data_dir, plan):
+    text = plan(read_table(spark, data_dir, "pos_lines").where(cleaning.in_year(2025)))
+    assert "GreaterThanOrEqual(transaction_datetime,2025-01-01" in text
+
+
 def test_limits_apply_before_the_shuffle(spark, data_dir, plan):
     assert "TakeOrderedAndProject" in plan(products.top_by_revenue(spark, data_dir))
     assert "row_number(), 5, Partial" in plan(stored_segments.segment_exemplars(spark, data_dir))
