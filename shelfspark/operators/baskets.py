@@ -95,10 +95,9 @@ def _withhold(
             *holdings.columns, "rank IS NOT NULL AS is_withheld"
         )
     )
-    remaining = measured.where("length IS NULL").select(*holdings.columns)
-    return remaining.union(
-        long_holdings.where("NOT is_withheld").drop("is_withheld")
-    ), long_holdings
+    on_short = measured.where("length IS NULL").drop("length")
+    released = long_holdings.where("NOT is_withheld").drop("is_withheld")
+    return on_short.unionByName(released), long_holdings
 
 
 def _grow_sets(
@@ -133,10 +132,13 @@ def _add_withheld(
     """Add the receipts that hold a whole set, but that one of its members was withheld from."""
     withheld = long_holdings.where("is_withheld").groupBy("item")
     withheld = withheld.agg(*named(receipts=f"collect_list({_RECEIPT})"))
-    # All of these receipts were withheld from one and the same member, which limits their number.
-    most_withheld = withheld.agg(F.expr("zeroifnull(max(size(receipts)))")).scalar()
+    # Such receipts were all withheld from one member, and are long receipts of every member. So no
+    # set gains more of them than its rarest member was withheld from.
+    headroom = withheld.selectExpr(f"item AS {members[0]}", "size(receipts) AS headroom")
     hopeful = runtime.materialize(
-        counted.where(F.col("n_receipts") + most_withheld >= min_receipts)
+        lookup(counted, headroom, members[:1])
+        .where(f"n_receipts + zeroifnull(headroom) >= {min_receipts:d}")
+        .drop("headroom")
     )
 
     each_member = f"explode({array_of(members)}) AS item"

@@ -66,18 +66,22 @@ def line_entries(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def ledger_entries(
-    lines: DataFrame, by: Sequence[str] = (), receipts: DataFrame | None = None
-) -> DataFrame:
-    """Ledger rows for ``lines``: one per line, and one without name or day per product's receipt.
+def receipt_entries(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Ledger rows without name or day, for rows of ``product_code`` and a count of ``receipts``."""
+    blank = {"product_name": "STRING(NULL)", "sale_date": "DATE(NULL)"}
+    measures = {**dict.fromkeys(LEDGER_MEASURES, "0L"), "receipts": "BIGINT(receipts)"}
+    return counts.select(*by, "product_code", *named(**blank, **measures))
 
-    ``receipts`` are the distinct pairs of product and receipt to count; by default all of them.
-    """
-    if receipts is None:
-        receipts = lines.select(*by, "product_code", "transaction_uid").distinct()
-    measures = {**dict.fromkeys(LEDGER_MEASURES, "0L"), "receipts": "1L"}
-    counted = receipts.select(*by, "product_code", *named(**measures))
-    return line_entries(lines, by).unionByName(counted, allowMissingColumns=True)
+
+def receipt_counts(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each product's number of distinct ``receipts``."""
+    products = lines.groupBy(*by, "product_code")
+    return products.agg(*named(receipts="count(DISTINCT transaction_uid)"))
+
+
+def ledger_entries(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ledger of ``lines``: a row per line, and a row per product that counts its receipts."""
+    return line_entries(lines, by).unionByName(receipt_entries(receipt_counts(lines, by), by))
 
 
 def consolidate(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:

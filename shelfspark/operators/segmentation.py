@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark import runtime
-from shelfspark.functions.formulas import list_of_clusters, named
+from shelfspark.functions.formulas import derive, list_of_clusters, named
 from shelfspark.operators import kmeans, silhouette
 from shelfspark.operators.point_blocks import PointBlocks
 from shelfspark.operators.profiles import cluster_profiles
@@ -56,16 +56,9 @@ def sweep_k(scaled: DataFrame, keys: Sequence[str], settings: Settings = DEFAULT
         winners = runs.where("is_best AND array_min(sizes) > 0")
         scored = winners.join(silhouette.score_runs(blocks, winners), [*blocks.keys, "k"])
         by_silhouette = f"PARTITION BY {', '.join(keys)} ORDER BY silhouette DESC, k"
-        return runtime.materialize(
-            scored.selectExpr(
-                *keys,
-                "k",
-                "inertia",
-                "silhouette",
-                f"row_number() OVER ({by_silhouette}) = 1 AS is_best",
-                "centres",
-            )
-        )
+        marked = derive(scored, is_best=f"row_number() OVER ({by_silhouette}) = 1")
+        curves = marked.select(*keys, "k", "inertia", "silhouette", "is_best", "centres")
+        return runtime.materialize(curves.sortWithinPartitions(*keys, "k"))
 
 
 def _scale_and_sweep(

@@ -8,7 +8,7 @@ to get it here. In neither does a pair of products become a row.
   leave it. The work is quadratic, but evenly spread.
 * From a panel: every product is measured against weighted landmarks. The ratio of the mean to the
   root mean square distance comes from the panel, and the latter is known exactly from a cluster's
-  mean and scatter. The work is linear, and the error of a mean silhouette is about 0.001.
+  mean and scatter. The work is linear, and a mean silhouette has a standard error of about 0.001.
 """
 
 from collections.abc import Iterator, Sequence
@@ -25,7 +25,7 @@ from shelfspark.operators.point_blocks import Batch, PointBlocks, weighted_momen
 
 # Up to this many distinct points, a group is its own panel and the k sweep is exact.
 EXACT_UP_TO = 5_000
-_PANEL_PER_GROUP = 2_048
+_PANEL_PER_GROUP = 4_096
 _PANEL_PER_CLUSTER = 512
 
 # The sums from all of a block's tiles are brought together this many points at a time.

@@ -134,8 +134,10 @@ class FeatureStore:
 
     def _contributions(self, files: DataFrame) -> DataFrame:
         lines = cleaning.clean_lines(parsing.parse_items(files), self.settings.year)
-        entries = features.ledger_entries(lines, by=FILE_LEDGER.key)
-        return features.consolidate(entries, by=FILE_LEDGER.key)
+        by_file = FILE_LEDGER.key
+        sales = features.consolidate(features.line_entries(lines, by_file), by_file)
+        receipts = features.receipt_entries(features.receipt_counts(lines, by_file), by_file)
+        return sales.unionByName(receipts)
 
     def load(self, files: DataFrame) -> None:
         """Store the features of the folder as it is at first."""

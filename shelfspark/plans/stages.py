@@ -143,7 +143,7 @@ def report(
                 "top_by_revenue": charts.top_by_revenue(scaled),
                 "log_histograms": charts.log_histograms(scaled),
                 "feature_correlation": charts.correlations(scaled, settings),
-                "cluster_sizes": profiles.cluster_sizes(scaled),
+                "cluster_sizes": profiles.cluster_sizes(scaled).orderBy("cluster"),
             }
         ),
     )

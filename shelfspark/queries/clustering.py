@@ -99,7 +99,7 @@ def fit_kmeans(
 def restart_stability(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, k: int = 5
 ) -> DataFrame:
-    """How much the K-Means restarts agree, to judge whether the segments can be trusted."""
+    """How much the K-Means restarts agree, which shows whether the segments can be trusted."""
     return fixed_k.restart_stability(_products(spark, data_dir), k, settings)
 
 

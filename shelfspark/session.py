@@ -27,6 +27,6 @@ def create_session(
     """
     builder = SparkSession.builder.appName("shelfspark").config(map={**_OPTIONS, **(options or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if runtime.is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    for name, value in runtime.local_options(spark).items():
+        spark.conf.set(name, spark.conf.get(name, value))
     return spark

@@ -45,11 +45,12 @@ def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 @contextmanager
-def _state_in_rocksdb(spark: SparkSession) -> Iterator[None]:
+def _state_options(spark: SparkSession) -> Iterator[None]:
     """Supply the state options that the session leaves open. A query copies them as it starts."""
-    unset = [name for name in _STATE_OPTIONS if spark.conf.get(name, None) is None]
+    options = {**_STATE_OPTIONS, **runtime.local_options(spark)}
+    unset = [name for name in options if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_OPTIONS[name])
+        spark.conf.set(name, options[name])
     try:
         yield
     finally:
@@ -83,7 +84,7 @@ class StreamingJob(ABC):
         """Look for new files ``every`` interval, such as ``5 minutes``; by default only once."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", (self.root / "progress").path)
-        with _state_in_rocksdb(self.spark):
+        with _state_options(self.spark):
             return writer.trigger(**trigger).start()
 
     def drain(self, stream: DataFrame) -> Self:

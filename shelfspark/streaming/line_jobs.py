@@ -58,8 +58,9 @@ class LedgerJob(UpdatingJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Ledger entries. A receipt whose lines span batches counts in the first of them."""
-        receipts = first_sightings(stream, ["product_code", "transaction_uid"])
-        return features.ledger_entries(stream, receipts=receipts)
+        new_receipts = first_sightings(stream, ["product_code", "transaction_uid"])
+        counted = features.receipt_entries(derive(new_receipts, receipts="1"))
+        return features.line_entries(stream).unionByName(counted)
 
 
 class ProductFeatures(LedgerJob):

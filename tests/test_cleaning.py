@@ -90,9 +90,8 @@ def test_rejected_rows_keep_their_spelling(spark):
 
 def test_a_flood_of_copies_is_rejected_in_full(spark):
     flood = text_lines(text_line()).selectExpr("*", "explode(sequence(1, 30001)) AS n").drop("n")
-    assert tuples(
-        cleaning.rejected_lines(flood, 2025).groupBy("reason").count()
-    ) == [("duplicate", 30_000)]
+    reasons = cleaning.rejected_lines(flood, 2025).groupBy("reason").count()
+    assert tuples(reasons) == [("duplicate", 30_000)]
 
 
 def test_every_required_field_is_checked(spark):

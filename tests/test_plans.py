@@ -153,9 +153,8 @@ def test_stages_run_as_commands_from_another_tools_csv(spark, tmp_path):
 
 def test_scoring_a_runs_own_products_gives_their_clusters(spark, finished, tmp_path):
     products = finished.path(stages.PRODUCTS)
-    assert command(
-        "score", "--model", finished.root.path, "--input", products, "--output", tmp_path
-    ) == 0
+    model = finished.root.path
+    assert command("score", "--model", model, "--input", products, "--output", tmp_path) == 0
     scored = OutputFolder(spark, tmp_path).read("scored_products")
     assert_same_table(
         scored.select(*schemas.CLUSTERED_PRODUCTS.names), finished.read(stages.CLUSTERED_PRODUCTS)
@@ -167,9 +166,8 @@ def test_the_audit_query_merge_and_stream_commands(spark, finished, log_folder,
     assert command("audit", "--logs", log_folder, "--output", tmp_path) == 0
     assert set(tuples(output.read("unreconciled_receipts"), "status")) == {("no_total",)}
 
-    assert command(
-        "query", "cleaning_report", "--data", data_dir, "--output", tmp_path, "--year", 1800
-    ) == 0
+    flags = ("--data", data_dir, "--output", tmp_path, "--year", 1800)
+    assert command("query", "cleaning_report", *flags) == 0
     assert tuples(output.read("result"), "rows_out") == [(0,)]
 
     assert command("merge", "features", "--logs", log_folder, "--output", tmp_path / "live") == 0

@@ -36,9 +36,8 @@ def count_steps(text: str, name: str) -> int:
 def test_large_folders_are_parsed_without_a_shuffle(spark, data_dir, plan, monkeypatch, job):
     monkeypatch.setattr(runtime, "leaves_cores_idle", lambda rows: False)
     text = plan(job(read_table(spark, data_dir, "receipt_logs")))
-    assert [
-        count_steps(text, name) for name in ("Exchange", "Sort", "ArrowEvalPython")
-    ] == [0, 0, 1]
+    assert count_steps(text, "Exchange") == count_steps(text, "Sort") == 0
+    assert count_steps(text, "ArrowEvalPython") == 1
     assert "StringEndsWith(path,.TXT)" in text and "modified_at" not in text
 
 

@@ -131,9 +131,8 @@ def test_a_failed_commit_changes_nothing(spark, tmp_path):
     with pytest.raises(KeyboardInterrupt), folder.commit():
         folder.replace(SALES, sales(spark, ("a", 2)))
         raise KeyboardInterrupt
-    assert tuples(folder.read(SALES)) == tuples(
-        LiveFolder(spark, tmp_path).read(SALES)
-    ) == [("a", 1)]
+    for reader in (folder, LiveFolder(spark, tmp_path)):
+        assert tuples(reader.read(SALES)) == [("a", 1)]
 
 
 def test_a_second_writer_is_refused(spark, tmp_path):

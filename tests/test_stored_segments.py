@@ -120,9 +120,8 @@ def test_profiles_ignore_missing_prices(spark):
         profiles.cluster_profiles(table).select(*columns),
         [(4, 3.0, 2.0, 0.5, "general", 2), (1, 6.0, None, 0.5, "excise", 1)],
     )
-    assert tuples(
-        profiles.cluster_profiles(clustered(product("A", 0))), "revenue_share"
-    ) == [(None,)]
+    without_revenue = profiles.cluster_profiles(clustered(product("A", 0)))
+    assert tuples(without_revenue, "revenue_share") == [(None,)]
 
 
 def test_segments_are_named_within_their_group(spark):
