@@ -26,7 +26,9 @@ _SMALL_BLOCK = 1_024
 _SMALL_BLOCKS_PER_GROUP = 32
 _FULL_BLOCK = 131_072
 
-_POINTS_WORTH_A_TASK = 256
+_POINTS_WORTH_A_CORE = 256
+_POINTS_WORTH_ANOTHER_TASK = 8_192
+_TASKS_PER_CORE = 4
 
 
 class PointBlocks:
@@ -55,8 +57,7 @@ class PointBlocks:
     ) -> None:
         self.keys = [*keys, "n_blocks"]
         placed, size = runtime.materialize_counting(_place(points, keys, strata, dimensions, seed))
-        busy_cores = min(runtime.parallelism(points), size // _POINTS_WORTH_A_TASK + 1)
-        self._tasks = max(busy_cores, size // _FULL_BLOCK)
+        self._tasks = _task_count(size, runtime.parallelism(points))
         self.rows = self._spread(placed, ["block"]).sortWithinPartitions(*self.keys, "block")
 
     def __enter__(self) -> Self:
@@ -130,6 +131,15 @@ class PointBlocks:
         return schema, run
 
 
+def _task_count(n_points: int, cores: int) -> int:
+    """Hashing deals out blocks unevenly, so a core gets several tasks once there is enough work."""
+    return max(
+        min(cores, n_points // _POINTS_WORTH_A_CORE + 1),
+        min(cores * _TASKS_PER_CORE, n_points // _POINTS_WORTH_ANOTHER_TASK),
+        n_points // _FULL_BLOCK,
+    )
+
+
 def weighted_moments(points: DataFrame, keys: Sequence[str], dimensions: int) -> DataFrame:
     """Per ``keys``: ``n_points``, ``n_products``, their ``mean`` and their ``scatter`` about it."""
     totals = points.groupBy(*keys).agg(
