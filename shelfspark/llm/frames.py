@@ -18,6 +18,7 @@ Slices = Iterator[Sequence[pa.Array]]
 
 BROADCAST_LIMIT_BYTES = 32 << 20
 _SMALL_INPUT_BYTES_PER_CORE = 4 << 20
+_LARGE_TASK_BYTES = 128 << 20
 _NARROW_ROWS_PER_TASK = 500_000
 
 
@@ -34,11 +35,21 @@ def text_of(text_col: str) -> Column:
     return F.coalesce(F.col(text_col).cast("string"), F.lit(""))
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def in_large_tasks(rows: DataFrame) -> DataFrame:
+    """Merge small splits, without a shuffle, for work that speeds up the more a task has seen."""
+    wanted = max(runtime.parallelism(rows), _estimated_bytes(rows) // _LARGE_TASK_BYTES)
+    return rows.coalesce(min(wanted, 2**31 - 1))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out over all cores. A larger one has enough splits and is not shuffled."""
     cores = runtime.parallelism(rows)
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores) if size < cores * _SMALL_INPUT_BYTES_PER_CORE else rows
+    is_small = _estimated_bytes(rows) < cores * _SMALL_INPUT_BYTES_PER_CORE
+    return rows.repartition(cores) if is_small else rows
 
 
 def annotate(

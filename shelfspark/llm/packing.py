@@ -14,7 +14,8 @@ collected, so what the coordinator holds depends on the capacity and not on the
 
 import string
 import zlib
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from itertools import pairwise
 from pathlib import Path
@@ -31,6 +32,8 @@ from shelfspark.llm import arrays, frames, word_cache
 # How each kind of row changes the bracket depth.
 _GAP, _PLACED, _WAITING = 1, 0, -1
 
+_END_OF_LATIN = 0x250
+
 
 def cut_pieces(
     docs: DataFrame,
@@ -49,7 +52,7 @@ def cut_pieces(
     end id alone. Every row gives its pieces, also if it is repeated or its id is null.
 
     ``by_word`` encodes each distinct word once per task, which is several times faster. Use it
-    for tokenizers that drop white space and never join a letter with the punctuation after it.
+    for tokenizers that drop white space and take each run of letters as one word.
     """
     if capacity < 1:
         raise ValueError("The capacity must be at least 1.")
@@ -74,29 +77,56 @@ def cut_pieces(
 
     fields = "piece int, start long, length long, ids_crc32 long"
     schema = f"pieces array<struct<{fields}{', ids array<int>' if keep_ids else ''}>>"
-    texts = docs.select(F.col(id_col).alias("id"), frames.text_of(text_col).alias("text"))
-    size = word_cache.SLICE_BYTES if by_word else 1 << 19
-    listed = frames.annotate(texts, [F.col("text")], compute, schema, size)
+    texts = frames.in_large_tasks(docs).select(id_col, frames.text_of(text_col)).toDF("id", "text")
+    listed = frames.annotate(texts, [F.col("text")], compute, schema, word_cache.SLICE_BYTES)
     return listed.select(F.col("id").alias(id_col), F.inline_outer("pieces"))
 
 
-def _encode(slices: frames.Slices, tokenizer: Tokenizer, by_word: bool) -> Iterator[pa.ListArray]:
+def _encode(slices: frames.Slices, tokenizer: Tokenizer, by_word: bool) -> Iterator[pa.Array]:
     """The ids of the texts in each slice."""
     tokenizer.no_truncation()
     tokenizer.no_padding()
     if not by_word:
-        yield from (word_cache.encode_batch(tokenizer, texts.to_pylist()) for (texts,) in slices)
+        for (texts,) in slices:
+            encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+            yield pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
         return
 
     special = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
-    marks = "".join(sorted(set(string.punctuation) - set(special)))
+    marks = "".join(set(string.punctuation) - set(special))
     may_cut = np.zeros((256, 256), bool)
     may_cut[:, list(b" \n")] = True
     may_cut[np.ix_(list(string.ascii_letters.encode()), list(marks.encode()))] = True
-    cache = word_cache.WordCache(lambda words: word_cache.encode_batch(tokenizer, words))
+    cache = word_cache.WordCache(_word_encoder(tokenizer))
     for (texts,) in slices:
         data, offsets = arrays.raw_bytes(texts)
-        yield word_cache.join_ids(*cache.look_up(data, offsets, may_cut[np.roll(data, 1), data]))
+        yield cache.encode(data, offsets, may_cut[np.roll(data, 1), data])
+
+
+def _word_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], pa.Array]:
+    """Encodes single words. Preparing text costs several times more than the model itself, so a
+    word of Latin letters is put together from what the tokenizer makes of each letter."""
+
+    def prepared(letter: str) -> str:
+        normalised = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
+        parts = tokenizer.pre_tokenizer.pre_tokenize_str(normalised)
+        return parts[0][0] if letter.isalpha() and len(parts) == 1 else " "
+
+    spelling = defaultdict(lambda: " ", enumerate(map(prepared, map(chr, range(_END_OF_LATIN)))))
+    split = tokenizer.model.tokenize
+
+    def encode(words: list[str]) -> pa.Array:
+        ids, ends = [], [0]
+        for word in words:
+            spelled = word.lstrip(" \n").translate(spelling)
+            if " " in spelled:
+                ids += tokenizer.encode(word, add_special_tokens=False).ids
+            else:
+                ids += [token.id for token in split(spelled)]
+            ends.append(len(ids))
+        return arrays.pack(np.array(ids, np.int32), np.array(ends))
+
+    return encode
 
 
 def pack(pieces: DataFrame, capacity: int, length_col: str = "length") -> DataFrame:

@@ -1,23 +1,27 @@
 """Encode texts to SentencePiece ids and back, with the ``tokenizers`` library as the backend.
 
 Both directions are maps without a shuffle. The model is read once and travels with the tasks, so
-executors do not need the file. ``RAYON_NUM_THREADS`` sets how many threads a task encodes on.
+executors do not need the file.
 """
 
+import os
 import re
+from array import array
 from collections.abc import Iterator, Sequence
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from shelfspark.llm import arrays, frames, word_cache
 from shelfspark.llm.piece_model import MARKER, UNKNOWN, PieceModel
 
+_WORDS_PER_SEQUENCE = 32
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 # Protobuf fields that, appended to a model, empty its character map and turn off the dummy prefix
 # and the squeezing of spaces.
@@ -25,18 +29,20 @@ _NO_NORMALISING = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
 
 def encode(
-    docs: DataFrame, model_path: str, verify: bool = False, text_col: str = "text"
+    docs: DataFrame, model_path: str, verify: bool = False, threads: int = 2, text_col: str = "text"
 ) -> DataFrame:
     """Add ``ids``, the pieces of each whole text. A null or empty text has none.
 
     With ``verify``, two more columns audit every row. ``parity`` says that the ``sentencepiece``
-    library normalises the text alike and gives each of its words the same ids. ``round_trip`` says
-    that the ids decode to the very text, which is not so where the model maps characters or the
-    text holds U+2581. Repeated rows are each encoded.
+    library gives the same ids. ``round_trip`` says that they decode to the very text, which is not
+    so where the model maps characters or the text holds U+2581. Repeated rows are each encoded.
+
+    Batches are encoded on ``threads`` threads, unless the worker already has a thread pool.
     """
     content = _read_model(model_path)
 
     def compute(slices: frames.Slices) -> Iterator[Sequence]:
+        os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
         model = PieceModel.parse(content)
         encoder, decoder = _Encoder(model, content if verify else None), _Decoder(model)
         for (texts,) in slices:
@@ -44,7 +50,7 @@ def encode(
             yield (ids, parity, pc.equal(decoder.decode(ids), texts)) if verify else (ids,)
 
     schema = "ids array<int>" + (", parity boolean, round_trip boolean" if verify else "")
-    inputs = [frames.text_of(text_col)]
+    docs, inputs = frames.in_large_tasks(docs), [frames.text_of(text_col)]
     return frames.annotate(docs, inputs, compute, schema, word_cache.SLICE_BYTES)
 
 
@@ -71,30 +77,60 @@ def _read_model(path: str) -> bytes:
     return content
 
 
+class _WordEncoder:
+    """Encodes normalised words, and notes if the ``original`` model gives any of them other ids."""
+
+    def __init__(self, model: PieceModel, original: bytes | None) -> None:
+        self._segmenter, self._separator = model.segmenter(), len(model.pieces)
+        self._original = None
+        if original:
+            self._original = SentencePieceProcessor(model_proto=original + _NO_NORMALISING).encode
+        self.is_disputed = False
+
+    def __call__(self, words: list[str]) -> pa.Array:
+        # Both libraries have a high cost per sequence, so each carries several words.
+        groups = list(batched(words, _WORDS_PER_SEQUENCE))
+        sequences = [f"{' '.join(group)} " for group in groups]
+        encodings = self._segmenter.encode_batch_fast(sequences, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+        offsets = np.append(0, np.flatnonzero(ids == self._separator) - np.arange(len(words)))
+        ids = ids[ids != self._separator]
+        if self._original and not self.is_disputed:
+            parts = np.split(ids, offsets[_WORDS_PER_SEQUENCE::_WORDS_PER_SEQUENCE])
+            self.is_disputed = not all(map(self._agrees, groups, parts))
+        return arrays.pack(ids, offsets)
+
+    def _agrees(self, words: tuple[str, ...], ids: np.ndarray) -> bool:
+        """Words are compared one by one only if they differ as a text, as bare markers can."""
+        if self._original("".join(words)) == ids.tolist():
+            return True
+        return list(chain.from_iterable(map(self._original, words))) == ids.tolist()
+
+
 class _Encoder:
     """Encodes the texts of one task, and compares with the ``original`` model if it is given."""
 
     def __init__(self, model: PieceModel, original: bytes | None) -> None:
         self._model, self._by_word = model, model.keeps_words_apart()
-        self._normaliser, self._segmenter = model.normaliser(), model.segmenter()
-        self._original = self._original_segmenter = None
-        if original:
-            load = sentencepiece.SentencePieceProcessor
-            self._original = load(model_proto=original)
-            self._original_segmenter = load(model_proto=original + _NO_NORMALISING)
-        self._cache = word_cache.WordCache(self._segment)
+        self._normaliser = model.normaliser()
+        self._original = SentencePieceProcessor(model_proto=original) if original else None
+        self._words = _WordEncoder(model, original)
+        self._cache = word_cache.WordCache(self._words)
 
-    def encode(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
-        """The ids of each text, and whether no difference from the original was found."""
+    def encode(self, texts: pa.Array) -> tuple[pa.Array, list[bool] | None]:
+        """The ids of each text, and whether the original agrees."""
         normalised = self._normalise(texts)
         data, offsets = arrays.raw_bytes(normalised)
-        words, first_word = self._cache.look_up(data, offsets, self._word_starts(data))
-        differing = np.flatnonzero(words.field("differs").to_numpy(zero_copy_only=False))
-        parity = np.diff(np.searchsorted(differing, first_word)) == 0
-        if self._original:
-            expected = pa.array(map(self._original.normalize, texts.to_pylist()), pa.string())
-            parity &= pc.equal(normalised, expected).to_numpy(zero_copy_only=False)
-        return word_cache.join_ids(words.field("ids"), first_word), parity
+        ids = self._cache.encode(data, offsets, self._word_starts(data))
+        if self._original is None:
+            return ids, None
+        return ids, list(map(self._agrees, texts.to_pylist(), normalised.to_pylist(), ids))
+
+    def _agrees(self, text: str, normalised: str, ids: pa.ListScalar) -> bool:
+        """Once any word is disputed, whole texts are compared to tell which of them differ."""
+        if self._words.is_disputed or self._original.normalize(text) != normalised:
+            return self._original.encode(text) == ids.as_py()
+        return True
 
     def _normalise(self, texts: pa.Array) -> pa.Array:
         if self._model.character_map or self._model.squeeze_spaces:
@@ -113,15 +149,6 @@ class _Encoder:
             starts[3:] &= ~starts[:-3]
         return starts
 
-    def _segment(self, words: list[str]) -> pa.StructArray:
-        encodings = self._segmenter.encode_batch_fast(words, add_special_tokens=False)
-        ids = expected = [encoding.ids for encoding in encodings]
-        if self._original_segmenter and words:
-            expected = self._original_segmenter.encode(words, num_threads=1)
-        differs = pa.array([ours != theirs for ours, theirs in zip(ids, expected)], pa.bool_())
-        columns = [pa.array(ids, pa.list_(pa.int32())), differs]
-        return pa.StructArray.from_arrays(columns, ["ids", "differs"])
-
 
 class _Decoder:
     """Turns ids into text by looking up their bytes."""

@@ -118,13 +118,17 @@ class PieceModel:
         return normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
 
     def segmenter(self) -> Tokenizer:
-        """A tokenizer for text that is already normalised."""
-        # No normalised text holds a space, so a text that spells <s> cannot get that id.
+        """A tokenizer for text that is already normalised, and therefore holds no space.
+
+        Several texts can be passed as one with a space after each, which gets the first free id.
+        """
+        # These pieces get names that no text can spell, or <s> in a text would become that id.
         hidden = (UNKNOWN, CONTROL, UNUSED)
-        names = [f" {p}" if kind in hidden else p for p, kind in zip(self.pieces, self.kinds)]
+        names = [f"  {p}" if kind in hidden else p for p, kind in zip(self.pieces, self.kinds)]
+        names.append(" ")
         unknown = self.kinds.index(UNKNOWN)
         if self.algorithm == UNIGRAM:
-            scored = list(zip(names, self._unigram_scores()))
+            scored = list(zip(names, [*self._unigram_scores(), 0.0]))
             return Tokenizer(models.Unigram(scored, unknown, self.byte_fallback))
 
         vocabulary = {name: number for number, name in enumerate(names)}

@@ -1,60 +1,91 @@
-"""Tokenize each distinct word once per task, for tokenizers whose tokens never span words."""
+"""Tokenize each distinct word about once per task, for tokenizers whose tokens never span words."""
 
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
 
 from shelfspark.llm import arrays
 
-SLICE_BYTES = 8 << 20
-_MAX_CACHE_BYTES = 64 << 20
-_ENCODE_BYTES = 256 << 10
+SLICE_BYTES = 1 << 20
+_SLOT_BITS = 22
+_MAX_BYTES = 80 << 20
 
 
-def encode_batch(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
-    """The ids of ``texts``, encoded on the library's thread pool, without added special tokens."""
-    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-    return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+class _Shelf:
+    """Byte strings in one growing buffer, at a fraction of the memory of Python objects."""
+
+    def __init__(self) -> None:
+        self._data, self._ends = bytearray(), bytearray(8)
+
+    def __len__(self) -> int:
+        return len(self._ends) // 8 - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + len(self._ends)
+
+    def extend(self, values: pa.Array) -> None:
+        data, offsets = arrays.raw_bytes(values)
+        self._ends += (offsets[1:] + len(self._data)).tobytes()
+        self._data += data.tobytes()
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._ends), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).take(places)
 
 
 class WordCache:
-    """Remembers what ``describe`` says of each word, and starts anew when its memory is full."""
+    """Remembers the ids of the last word in each hash slot, and starts anew when it is full.
+
+    ``encode_words`` gives the ids of each word of a batch, packed as 32-bit integers.
+    """
 
-    def __init__(self, describe: Callable[[list[str]], pa.Array]) -> None:
-        self._describe = describe
+    def __init__(self, encode_words: Callable[[list[str]], pa.Array]) -> None:
+        self._encode_words = encode_words
         self._forget()
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._facts = self._describe([])
+        """Leave only the empty word, at which all slots point."""
+        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._words, self._ids = _Shelf(), _Shelf()
+        for shelf in (self._words, self._ids):
+            shelf.extend(pa.array([b""]))
 
-    def look_up(
-        self, data: np.ndarray, offsets: np.ndarray, starts_word: np.ndarray
-    ) -> tuple[pa.Array, np.ndarray]:
-        """The facts of every word of some texts, and each text's offset among those words.
+    def encode(self, data: np.ndarray, offsets: np.ndarray, starts_word: np.ndarray) -> pa.Array:
+        """The ids of each text.
 
         ``data`` and ``offsets`` are the UTF-8 texts, and ``starts_word`` marks the bytes before
         which they may be cut.
         """
-        if self._words.nbytes + self._facts.nbytes > _MAX_CACHE_BYTES:
+        if self._words.nbytes + self._ids.nbytes > _MAX_BYTES:
             self._forget()
         is_cut = np.append(starts_word, True)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
+        numbered = arrays.pack(data, cuts).dictionary_encode()
+        places = self._places(numbered.dictionary).take(numbered.indices.to_numpy())
+        ids, ends = arrays.raw_bytes(self._ids.take(places))
+        return arrays.lists(ids.view(np.int32), ends[np.searchsorted(cuts, offsets)] // 4)
 
-        # Known words come first, so that they keep their numbers and the new ones follow.
-        known = len(self._words)
-        words = arrays.pack(data, cuts).view(pa.string())
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        new = arrays.slices([pa.record_batch({"word": self._words[known:]})], _ENCODE_BYTES)
-        facts = [self._describe(part.to_numpy(zero_copy_only=False).tolist()) for (part,) in new]
-        self._facts = pa.concat_arrays([self._facts, *facts])
-        return self._facts.take(numbered.indices[known:]), np.searchsorted(cuts, offsets)
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where distinct ``words`` lie on the shelves, after adding those that are not found."""
+        slots = _slots_of(words)
+        places = self._slots[slots]
+        is_new = pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False)
+        new = words.filter(is_new).view(pa.string())
+        places[is_new] = self._slots[slots[is_new]] = len(self._words) + np.arange(len(new))
+        self._words.extend(new)
+        self._ids.extend(self._encode_words(new.to_numpy(zero_copy_only=False).tolist()))
+        return places
 
 
-def join_ids(word_ids: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
-    """The ids of each text, from those of its words."""
-    return arrays.lists(word_ids.values, word_ids.offsets.to_numpy()[offsets])
+def _slots_of(words: pa.Array) -> np.ndarray:
+    """A hash of the first and the last eight bytes of each non-empty word."""
+    data, offsets = arrays.raw_bytes(words)
+    eight_bytes_at = np.ndarray(len(data), "<u8", data.tobytes() + bytes(8), strides=1)
+    starts, width = offsets[:-1], np.minimum(np.diff(offsets), 8)
+    beyond = (64 - 8 * width).astype(np.uint64)
+    first, last = eight_bytes_at[starts] << beyond, eight_bytes_at[offsets[1:] - width] << beyond
+    return arrays.scramble(arrays.scramble(first) + last) >> np.uint64(64 - _SLOT_BITS)
