@@ -157,21 +157,25 @@ class _Decoder:
         surfaces = model.surfaces()
         self._size, self._unknown = len(surfaces), model.kinds.index(UNKNOWN)
         self._is_visible = np.array([bool(surface) for surface in surfaces])
-        # The second half of the table serves the first piece of a text, whose marker is no space.
+        # The second half of the table serves the start of a text, where a marker is no space.
         strips = model.dummy_prefix or model.squeeze_spaces
         opening = [
             surface[1:] if strips and piece.startswith(MARKER) else surface
             for piece, surface in zip(model.pieces, surfaces)
         ]
         self._surfaces = pa.array(surfaces + opening, pa.large_binary())
+        self._ends_opening = np.array([bool(text) or not model.squeeze_spaces for text in opening])
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list of ids."""
         ids, offsets = arrays.flatten(id_lists)
         ids = np.where((0 <= ids) & (ids < self._size), ids, self._unknown).astype(np.int32)
         is_visible = self._is_visible[ids]
-        ids, offsets = ids[is_visible], offsets - np.searchsorted(np.flatnonzero(~is_visible), offsets)
-        ids[offsets[:-1][np.diff(offsets) > 0]] += self._size
+        offsets -= np.searchsorted(np.flatnonzero(~is_visible), offsets)
+        ids = ids[is_visible]
+        enders = np.append(np.flatnonzero(self._ends_opening[ids]), len(ids))
+        stops = np.minimum(enders[np.searchsorted(enders, offsets[:-1])] + 1, offsets[1:])
+        ids[arrays.ranges(offsets[:-1], stops - offsets[:-1])] += self._size
 
         data, ends = arrays.raw_bytes(self._surfaces.take(ids))
         texts = arrays.pack(data, ends[offsets])
