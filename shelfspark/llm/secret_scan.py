@@ -133,8 +133,8 @@ def labelled_samples(
     """Training samples for a corpus that has no labelled secrets.
 
     In ``max_documents`` documents, chosen by a hash of their id, plain words are ordinary and keys
-    of a known form are secret. Each label also gets ``n_generated`` strings: identifiers in the
-    usual styles, and hash digests in the usual encodings.
+    of a known form are secret. Each label also gets ``n_generated`` strings: identifiers and
+    fillers in the usual styles, and hash digests in the usual encodings.
     """
     named = docs.select(F.col(id_col).alias("id"), frames.text_of(text_col).alias("text"))
     texts = named.join(frames.sample_ids(named.select("id"), "id", max_documents), "id", "left_semi")
@@ -168,6 +168,7 @@ def _identifier(number: Column) -> Column:
         F.concat_ws("-", *words),
         F.concat_ws("/", *words),
         F.concat_ws("-", words[0], digits, F.substring(digits, 3, 4)),
+        F.repeat(_pick(F.split(F.lit("--__//0xXAa"), ""), number, 4), 8),
     )
     return _pick(styles, number, 3)
 
