@@ -4,11 +4,15 @@ The blended-spectrum presence kernel of two texts is the number of character n-g
 up to four, that occur in both, scaled so that a text scores 1 against itself. One-versus-rest
 kernel ridge regression is fitted on Nyström landmarks, so training solves one small linear system.
 Prediction is a map over the documents, with no shuffle.
+
+Presence does not grow with length, so one quotation would weigh as much as the book around it.
+Texts are therefore taken passage by passage, and a text's outputs are the mean over its passages.
 """
 
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +28,10 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
 
 _LONGEST_GRAM = 4
-# An n-gram is hashed to this many bits, and shares 32 with the number of its text in the slice.
+# An n-gram is hashed to this many bits, and shares 32 with the number of its passage.
 _GRAM_BITS = 22
-_SLICE_BYTES, _SLICE_ROWS = 128 << 10, 128
+_PASSAGE_LENGTH, _PASSAGES_AT_ONCE = 400, 256
+_SLICE_BYTES, _SLICE_ROWS = 256 << 10, 128
 
 
 @dataclass(frozen=True)
@@ -65,6 +70,20 @@ def spectra(texts: Sequence[str]) -> Incidence:
     return Incidence(keys & ((1 << _GRAM_BITS) - 1), starts)
 
 
+def _passages(text: str) -> list[str]:
+    """A whole text in parts of about equal length."""
+    count = frames.tasks_for(len(text), _PASSAGE_LENGTH)
+    return [text[n * len(text) // count : (n + 1) * len(text) // count] for n in range(count)]
+
+
+def _passage_spectra(texts: pa.Array) -> Iterator[tuple[np.ndarray, Incidence]]:
+    """The spectra of all passages in batches of bounded size, after the row of each one's text."""
+    parts = ((row, part) for row, text in enumerate(texts.to_pylist()) for part in _passages(text))
+    for batch in batched(parts, _PASSAGES_AT_ONCE):
+        rows, passages = zip(*batch)
+        yield np.array(rows), spectra(passages)
+
+
 def kernel(left: Incidence, right: Incidence) -> np.ndarray:
     """The kernel of each left with each right spectrum."""
     return arrays.overlaps(left, right) / np.outer(_norms(left), _norms(right))
@@ -76,7 +95,7 @@ def _norms(texts: Incidence) -> np.ndarray:
 
 def fit_language_model(
     docs: DataFrame,
-    examples_per_language: int = 2_000,
+    examples_per_language: int = 1_000,
     n_landmarks: int = 256,
     ridge: float = 0.01,
     id_col: str = "doc_id",
@@ -85,9 +104,9 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from at most ``examples_per_language`` documents of each label, chosen by hash.
 
-    The first of them, in equal shares per language, are the ``n_landmarks`` landmarks. Rows with a
-    null id or label, the label ``und`` or no letter are ignored, and a repeated id counts once.
-    Without examples, the model knows no language.
+    The first ``n_landmarks`` of them, in equal shares per language, each give a passage as landmark.
+    Rows with a null id or label, the label ``und`` or no letter are ignored, and a repeated id
+    counts once. Without examples, the model knows no language.
     """
     labelled = docs.select(
         F.col(id_col).alias("id"),
@@ -110,10 +129,11 @@ def fit_language_model(
 
     def normal_equations(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros(shape)
-        for texts, labels in arrays.slices(batches, 4 * _SLICE_BYTES, 4 * _SLICE_ROWS):
-            similarity = kernel(spectra(texts.to_pylist()), landmarks)
+        for texts, labels in arrays.slices(batches, 4 * _SLICE_BYTES):
             targets = np.eye(len(languages))[pc.index_in(labels, pa.array(languages)).to_numpy()]
-            total += similarity.T @ np.hstack([similarity, targets])
+            for rows, found in _passage_spectra(texts):
+                similarity = kernel(found, landmarks)
+                total += similarity.T @ np.hstack([similarity, targets[rows]])
         return total
 
     moments = frames.sum_arrays(examples.select("text", "label"), normal_equations, shape)
@@ -146,7 +166,8 @@ def _chosen(labelled: DataFrame, count: int) -> DataFrame:
 def _landmarks(examples: DataFrame, count: int) -> Incidence:
     def compute(slices: frames.Slices) -> Iterator[Sequence]:
         for (texts,) in slices:
-            yield [arrays.pack(*spectra(texts.to_pylist()))]
+            richest = [max(_passages(text), key=lambda p: len(set(p.split()))) for text in texts.to_pylist()]
+            yield [arrays.pack(*spectra(richest))]
 
     first = examples.select("rank", "label").orderBy("rank", "label").limit(count)
     chosen = examples.join(F.broadcast(first), ["rank", "label"])
@@ -170,8 +191,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
         place_of = np.full(1 << _GRAM_BITS, -1, np.int32)
         place_of[model.grams] = np.arange(len(model.grams))
         for (texts,) in slices:
-            found = spectra(texts.to_pylist())
-            outputs = _regression_outputs(found, place_of, weights)
+            outputs = _regression_outputs(texts, place_of, weights)
             has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
             positive = np.maximum(outputs, 0)
             # The floor keeps faint chance matches from looking like certainty.
@@ -182,12 +202,20 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     return frames.annotate(docs, inputs, compute, schema, _SLICE_BYTES, _SLICE_ROWS)
 
 
-def _regression_outputs(found: Incidence, place_of: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """A batch's presence matrix, over the model's n-grams that occur in it, times their weights."""
-    places = place_of[found.columns]
-    rows, places = arrays.owners(found.offsets)[places >= 0], places[places >= 0]
-    occurs = np.zeros(len(weights), bool)
-    occurs[places] = True
-    presence = np.zeros((len(found.sizes), occurs.sum()))
-    presence[rows, (np.cumsum(occurs) - 1)[places]] = 1
-    return presence @ weights[occurs] / _norms(found)[:, None]
+def _regression_outputs(texts: pa.Array, place_of: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Per text and language, the mean output of its passages, each counting by its n-grams.
+
+    Outputs are linear in presence, so a text's passages are added up before the matrix product.
+    """
+    outputs, n_grams = np.zeros((len(texts), weights.shape[1])), np.zeros(len(texts))
+    for rows, found in _passage_spectra(texts):
+        places = place_of[found.columns]
+        passages, places = arrays.owners(found.offsets)[places >= 0], places[places >= 0]
+        occurs = np.zeros(len(weights), bool)
+        occurs[places] = True
+        height, width = rows[-1] + 1 - rows[0], occurs.sum()
+        cells = (rows - rows[0])[passages] * width + (np.cumsum(occurs) - 1)[places]
+        presence = np.bincount(cells, _norms(found)[passages], height * width)
+        outputs[rows[0] : rows[-1] + 1] += presence.reshape(height, width) @ weights[occurs]
+        n_grams += np.bincount(rows, found.sizes, len(texts))
+    return outputs / np.maximum(n_grams, 1)[:, None]
