@@ -5,6 +5,7 @@ one word. One Aho-Corasick pass then finds all terms and exception phrases. Scor
 the documents, with no shuffle.
 """
 
+import math
 import re
 import unicodedata
 from collections.abc import Iterator, Mapping, Sequence
@@ -69,8 +70,11 @@ _SYMBOLS = str.maketrans("@$!", "asi")
 _SYMBOLS_AS_LETTERS = re.compile(r"[@$!](?:(?<=\w.)[@$!]?|(?<=\$)(?<![@$!].))(?=[^\W\d_])")
 _WHOLE_NUMBER = re.compile(r"[0-9](?<![^\W_].)[0-9]*+(?![^\W_])")
 
-# Weights count per this many words, and every text counts as this much longer than it is.
-_SMOOTHING_WORDS = 100
+# Weights hold in full for a text that is short compared with this.
+_SHORT_TEXT_WORDS = 100
+
+# The weight of a word that is surely abusive, and the log-odds that any given word is.
+_FULL_WEIGHT, _PRIOR_LOG_ODDS = 10.0, -7.0
 
 
 @dataclass(frozen=True)
@@ -88,7 +92,7 @@ class Lexicon:
     bias: float = -4.0
 
 
-SEED_LEXICON = Lexicon(dict.fromkeys(INSULTS, 6.0))
+SEED_LEXICON = Lexicon(dict.fromkeys(INSULTS, _FULL_WEIGHT))
 
 
 def _fold_character(character: str) -> str:
@@ -144,7 +148,7 @@ class _Matcher:
 
 
 def _length_factor(n_words: np.ndarray) -> np.ndarray:
-    return _SMOOTHING_WORDS / (n_words + _SMOOTHING_WORDS)
+    return 1 / np.sqrt(1 + n_words / _SHORT_TEXT_WORDS)
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -156,7 +160,7 @@ def score_toxicity(
 ) -> DataFrame:
     """Add ``score`` from 0 to 1, ``n_words``, and ``hits``, the count of each term found.
 
-    The score is ``sigmoid(bias + weight of all hits * 100 / (n_words + 100))``, so one rude word
+    The score is ``sigmoid(bias + weight of all hits / sqrt(1 + n_words / 100))``, so one rude word
     condemns a remark but not a book. Texts of any length are read whole. A null or empty text has
     no hits and scores ``sigmoid(bias)``. Repeated rows each get their score. Of terms that fold to
     the same words, the heaviest counts.
@@ -203,41 +207,59 @@ def fit_lexicon(
         .select("text", "toxic")
         .distinct()
     )
+    sizes = dict(examples.groupBy("toxic").count().collect())
+    if len(sizes) < 2:
+        return seed
     known = {key.strip() for key in fold(list(seed.weights))}
-    added = [word for word in _telling_words(examples, max_terms) if word not in known]
-    start = replace(seed, weights={**seed.weights, **dict.fromkeys(added, 0.0)})
+    found = _telling_words(examples, sizes[True] / sum(sizes.values()), max_terms)
+    added = {word: weight for word, weight in found.items() if word not in known}
+    start = replace(seed, weights={**seed.weights, **added})
+    scored = score_toxicity(examples, start).select("toxic", "n_words", "hits")
+    return _reweigh(start, scored.collect())
 
-    scored = score_toxicity(examples, start).select("toxic", "n_words", "hits").collect()
-    if len({row.toxic for row in scored}) < 2:
-        return seed
-    return _reweigh(start, scored)
 
+def _telling_words(examples: DataFrame, toxic_share: float, count: int) -> dict[str, float]:
+    """The folded words that are likeliest to be abusive, with a weight in proportion to that chance.
 
-def _telling_words(examples: DataFrame, count: int) -> list[str]:
-    """The folded words that occur in most toxic examples while being rare in the others."""
+    An abusive word is taken to occur in toxic texts 49 times in 50, and any other by chance. Copies
+    of a toxic text must not testify twice, so an occurrence counts only if both its neighbours are
+    new beside that word.
+    """
 
-    def distinct_words(slices: frames.Slices) -> Iterator[Sequence]:
-        for (texts,) in slices:
-            yield [[list(set(text.split())) for text in fold(texts.to_pylist())]]
+    def occurrences(slices: frames.Slices) -> Iterator[Sequence]:
+        for texts, verdicts in slices:
+            yield [list(map(_once_per_word, fold(texts.to_pylist()), verdicts.to_pylist()))]
 
+    schema = "found array<struct<word string, before string, after string>>"
+    evidence = (
+        F.col("n_toxic") * math.log(0.98 / toxic_share)
+        + F.col("n_clean") * math.log(0.02 / (1 - toxic_share))
+        + _PRIOR_LOG_ODDS
+    )
     words = (
-        frames.annotate(examples, [F.col("text")], distinct_words, "words array<string>")
-        .select(F.explode("words").alias("word"), "toxic")
+        frames.annotate(examples, [F.col("text"), F.col("toxic")], occurrences, schema)
+        .select(F.inline("found"))
         .groupBy("word")
-        .agg(F.count_if("toxic").alias("n_toxic"), F.count_if(~F.col("toxic")).alias("n_clean"))
-        .where("n_toxic >= 2 + 3 * n_clean")
+        .agg(
+            F.expr("least(size(collect_set(before)), size(collect_set(after))) AS n_toxic"),
+            F.expr("count_if(before IS NULL) AS n_clean"),
+        )
+        .where((F.col("n_toxic") >= 2) & (evidence > -3))
+        .select("word", evidence.alias("evidence"))
     )
-    return [row.word for row in words.orderBy(F.desc("n_toxic"), "word").limit(count).collect()]
+    best = words.orderBy(F.desc("evidence"), "word").limit(count).collect()
+    return {word: _FULL_WEIGHT * _sigmoid(evidence).item() for word, evidence in best}
 
 
-def _reweigh(
-    start: Lexicon, scored: Sequence, ridge: float = 0.003, lasso: float = 0.003, steps: int = 2_000
-) -> Lexicon:
-    """Logistic regression with non-negative weights, which stay near ``start`` without evidence.
+def _once_per_word(text: str, with_neighbours: bool) -> list[tuple]:
+    words = text.split()
+    if not with_neighbours:
+        return [(word, None, None) for word in set(words)]
+    return list({one[0]: one for one in zip(words, ["", *words], [*words[1:], ""])}.values())
 
-    A harmless word can be telling only because many copies of one toxic text hold it. The truly
-    toxic words already explain those copies, so the lasso penalty takes its weight away.
-    """
+
+def _reweigh(start: Lexicon, scored: Sequence, ridge: float = 0.1, steps: int = 1_000) -> Lexicon:
+    """Logistic regression with non-negative weights, which stay near ``start`` without evidence."""
     place = {term: number for number, term in enumerate(start.weights)}
     entries = [(i, place[term], n) for i, row in enumerate(scored) for term, n in row.hits.items()]
     rows, terms, counts = np.array(entries, np.int64).reshape(-1, 3).T
@@ -249,7 +271,7 @@ def _reweigh(
     for _ in range(steps):
         log_odds = np.bincount(rows, values * weights[terms], len(toxic)) + weights[-1]
         error = _sigmoid(log_odds) - toxic
-        by_term = np.bincount(terms, values * error[rows], len(place)) + lasso
+        by_term = np.bincount(terms, values * error[rows], len(place))
         gradient = np.append(by_term, error.sum()) + ridge * (weights - prior)
         squares += gradient**2
         weights -= 2 * gradient / np.sqrt(squares)

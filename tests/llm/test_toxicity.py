@@ -53,15 +53,15 @@ def test_phrases_overlap_and_exceptions_excuse_only_what_they_contain(spark):
 def test_the_score_is_normalised_by_length_and_reads_to_the_end(spark):
     texts = ["you idiot", prose(0, 200_000) + " idiot"]
     short, long = (by_id(toxicity.score_toxicity(documents(spark, texts)))[n] for n in (0, 1))
-    assert short.score == pytest.approx(1 / (1 + math.exp(4 - 6 * 100 / 102)))
-    assert long.hits == {"idiot": 1} and long.n_words == 200_001 and long.score < 0.02
+    assert short.score == pytest.approx(1 / (1 + math.exp(4 - 10 / math.sqrt(1.02))))
+    assert long.hits == {"idiot": 1} and long.n_words == 200_001 and long.score < 0.03
 
 
 def test_odd_rows_and_clashing_columns(spark):
     docs = documents(spark, [None, "", " \n", "moron", "moron"], ids=[1, 2, None, 4, 4])
     rows = toxicity.score_toxicity(support.with_clashing_columns(docs)).collect()
     support.assert_clashing_columns_kept(rows)
-    assert sorted(round(row.score, 3) for row in rows) == [0.018] * 3 + [0.874] * 2
+    assert sorted(round(row.score, 3) for row in rows) == [0.018] * 3 + [0.997] * 2
     assert toxicity.score_toxicity(docs.limit(0)).count() == 0
     assert hits_in(spark, ["idiot"], toxicity.Lexicon({}, ())) == [{}]
 
