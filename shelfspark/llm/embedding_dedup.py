@@ -54,7 +54,7 @@ def near_duplicate_vectors(
     if not -1 <= threshold <= 1 or min(n_axes, block_rows) < 1:
         raise ValueError("Expected a cosine as threshold, and at least one axis and row per block.")
     group = F.col(group_col) if group_col else F.lit(0)
-    named = rows.select(F.col(id_col).cast("long"), group, F.col(vector_col).cast("array<double>"))
+    named = rows.select(F.col(id_col).cast("long"), group, vector_col)
     vector = F.col("vector")
     is_usable = frames.is_finite_vector(vector) & F.exists(vector, lambda value: value != 0)
     digest = F.struct(*(F.xxhash64(F.lit(seed), "group", vector).alias(seed) for seed in "ab"))
@@ -99,8 +99,8 @@ def near_duplicate_vectors(
 def _unit_vectors(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
     """The vectors scaled to length 1, in two steps so that their squares cannot overflow."""
     values, offsets = arrays.flatten(vectors)
-    owner = arrays.owners(offsets)
-    values = values / np.maximum.reduceat(np.abs(values), offsets[:-1])[owner]
+    values, owner = values.astype(np.float64), arrays.owners(offsets)
+    values /= np.maximum.reduceat(np.abs(values), offsets[:-1])[owner]
     values /= np.sqrt(np.add.reduceat(values**2, offsets[:-1]))[owner]
     return arrays.matrix(arrays.lists(values, offsets), width)
 
