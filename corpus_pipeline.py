@@ -12,7 +12,7 @@ from shelfspark import runtime
 from shelfspark.llm import frames, jaccard_join, language_id, line_dedup, queries, secret_scan
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-MIN_LANGUAGE_SCORE = 0.4
+MIN_LANGUAGE_SCORE = 0.3
 
 
 def _documents(docs: DataFrame) -> DataFrame:
