@@ -31,12 +31,13 @@ _MONTHS = 12
 
 
 def cluster_points(
-    points: DataFrame, keys: Sequence[str], dimensions: int, k: int, settings: Settings = DEFAULTS
+    points: DataFrame, keys: Sequence[str], k: int, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Add ``cluster`` to rows with a ``point``, by the best restart in each group of ``keys``."""
-    with PointBlocks(points, keys, dimensions, settings.seed) as blocks:
-        runs = kmeans.fit(blocks, kmeans.single_k(k), settings)
-    centres = kmeans.centres_of(runs.where("is_best"), keys)
+    with PointBlocks(points, keys, settings.seed) as blocks:
+        searches = kmeans.fit(blocks, kmeans.single_k(k), settings)
+        searches.change(kmeans.winners)
+        centres = kmeans.centres_of(searches.results(kmeans.report, kmeans.WINNERS), keys)
     labelled = with_nearest_centre(points, centres, keys)
     return runtime.materialize(labelled.drop("distance"))
 
@@ -51,7 +52,7 @@ def fit_products(
     dimensions = len(settings.features)
     pooled = with_segment_group(usable_products(products, settings), separate_excise=False)
     scaler = Scaler.fit(pooled, BY_GROUP, replace(settings, separate_excise=False)).materialized()
-    labelled = cluster_points(scaler.transform(pooled), BY_GROUP, dimensions, k, settings)
+    labelled = cluster_points(scaler.transform(pooled), BY_GROUP, k, settings)
     centres = centroids(labelled, BY_GROUP, dimensions).select(*BY_GROUP, "cluster", "centre")
     measured = with_distance_to_own_centre(labelled, centres, BY_GROUP, dimensions)
     return measured.drop("point"), SegmentModel(scaler, centres)
@@ -60,18 +61,11 @@ def fit_products(
 def restart_stability(products: DataFrame, k: int, settings: Settings = DEFAULTS) -> DataFrame:
     """Each restart's inertia and centres, and how well its grouping agrees with the best one."""
     scaled = with_segment_group(scale(products, settings=settings), separate_excise=False)
-    with PointBlocks(scaled, BY_GROUP, len(settings.features), settings.seed) as blocks:
-        runs = kmeans.fit(blocks, kmeans.single_k(k), settings, settle_all=True)
-        compared = runs.join(kmeans.agreement_with_best(blocks, runs), [*blocks.keys, "restart"])
-        return runtime.materialize(
-            compared.selectExpr(
-                "restart",
-                "inertia",
-                "adjusted_rand",
-                "is_best",
-                "to_json(centres) AS centres",
-            )
-        )
+    with PointBlocks(scaled, BY_GROUP, settings.seed) as blocks:
+        runs = kmeans.compare_restarts(kmeans.fit(blocks, kmeans.single_k(k), settings))
+    return runs.selectExpr(
+        "restart", "inertia", "adjusted_rand", "is_best", "to_json(centres) AS centres"
+    )
 
 
 def compare_log_transform(
@@ -89,7 +83,7 @@ def compare_log_transform(
         return points.withColumn("segment_group", F.lit(space))
 
     both = runtime.materialize(scaled("log").union(scaled("plain")))
-    labelled = cluster_points(both, BY_GROUP, len(settings.features), k, settings)
+    labelled = cluster_points(both, BY_GROUP, k, settings)
     by_size = labelled.groupBy(*BY_GROUP, "cluster").agg(
         *named(
             number="""row_number() OVER (PARTITION BY segment_group
@@ -133,7 +127,7 @@ def seasonal_clusters(
         point=per_coordinate("units[{i}] / total_quantity_sold", _MONTHS),
     )
     shapes = runtime.materialize(shapes.drop("units"))
-    labelled = cluster_points(shapes, BY_GROUP, _MONTHS, k, settings)
+    labelled = cluster_points(shapes, BY_GROUP, k, settings)
     mean_shapes = (
         centroids(labelled, BY_GROUP, _MONTHS)
         .selectExpr("cluster", "n_products", "posexplode(centre) AS (position, share)")

@@ -98,47 +98,36 @@ def cluster_sums(labels: np.ndarray, k: int, values: np.ndarray) -> np.ndarray:
     return sums.reshape(runs, k, -1)
 
 
-def _draw(chances: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """``count`` column indexes for each row of ``chances``, drawn in proportion to them."""
-    bounds = chances.cumsum(axis=1)
-    draws = [np.searchsorted(row[:-1], row[-1] * random.random(count), "right") for row in bounds]
-    return np.array(draws)
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Spread 64-bit values evenly over all bits, one to one (the SplitMix64 step)."""
+    values = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> np.uint64(shift)
+        values *= np.uint64(factor)
+    return values ^ (values >> np.uint64(31))
 
 
-def spread_centres(
-    points: np.ndarray, weights: np.ndarray, k: int, runs: int, random: np.random.Generator
+def race(
+    points: np.ndarray, chances: np.ndarray, draws: np.ndarray, heat: int, count: int
 ) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) for several runs at once."""
-    trials, each_run = 2 + int(np.log(k)), np.arange(runs)
-    chosen = [_draw(weights[None], runs, random)[0]]
-    closest = squared_distances(points[chosen[0]], points)
-    for _ in range(1, k):
-        candidates = _draw(weights * closest, trials, random)
-        distances = squared_distances(points[candidates.ravel()], points).reshape(runs, trials, -1)
-        outcomes = np.minimum(distances, closest[:, None], out=distances)
-        best = (outcomes @ weights).round(9).argmin(axis=1)
-        chosen.append(candidates[each_run, best])
-        closest = outcomes[each_run, best]
-    return points[np.column_stack(chosen)]
-
-
-def settle_centres(
-    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, max_iterations: int
-) -> np.ndarray:
-    """Move each run's centres to the means of their points until they stand still."""
-    centres, k = centres.copy(), centres.shape[1]
-    weighted = np.column_stack([points * weights[:, None], weights])
-    moving = np.arange(len(centres))
-    for _ in range(max_iterations):
-        before = centres[moving]
-        sums = cluster_sums(nearest(points, before), k, weighted)
-        sizes = sums[..., -1:]
-        after = np.divide(sums[..., :-1], sizes, out=before.copy(), where=sizes > 0)
-        centres[moving] = after
-        moving = moving[np.abs(after - before).max(axis=(1, 2)) > 1e-12]
-        if not len(moving):
-            break
-    return centres
+    """Rows of an arrival time and a point, for the ``count`` points that arrive first.
+
+    Each point waits an exponential time at the rate of its chance, fixed by its draw and the number
+    of the ``heat``. The first over all blocks are a weighted sample without replacement (Efraimidis
+    and Spirakis, 2006), however the points are split.
+    """
+    bits = scramble(draws.view(np.uint64) ^ scramble(np.array([heat])))
+    waits = -np.log(((bits >> np.uint64(12)) + 0.5) / 2.0**52)
+    running = np.flatnonzero(chances > 0)
+    times = waits[running] / chances[running]
+    first = np.argsort(times)[:count]
+    return np.column_stack([times[first], points[running[first]]])
+
+
+def earliest(count: int, *arrivals: np.ndarray) -> np.ndarray:
+    """Merge the outcomes of one ``race`` in several blocks."""
+    rows = np.vstack(arrivals)
+    return rows[np.lexsort(rows.T[::-1])[:count]]
 
 
 def silhouettes(mean_distances: np.ndarray, labels: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -1,49 +1,36 @@
 """K-Means for many models at once: every group, every k and every restart share each pass.
 
 A default segmentation is 360 runs, and a chain has that many per station. Fitting them one by one
-with MLlib would launch thousands of jobs. Here the runs are rows of a DataFrame, so their number is
-not limited and none is collected:
+with MLlib would launch thousands of jobs. Here each run is seeded from all points of its group, and
+Lloyd's iteration then runs over all of them until that run has settled. Blocks return sums per
+cluster, and only runs that still move take part in a pass.
 
-1. Each run gets starting centres by k-means++ on weighted landmarks, as in k-means|| (Bahmani and
-   others, 2012).
-2. Lloyd's iteration then runs over all products. The centres go to the blocks of their group, each
-   block returns sums per cluster, and these are shuffled to their run and become its next centres.
-
-Because the starts are close to a solution, one to four passes are usual.
+Centres keep some momentum, which halves the passes of the slowest runs. A step that raises the
+inertia is discarded for a plain one, so every run still ends in a local optimum.
 """
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from shelfspark import runtime
-from shelfspark.functions.formulas import derive, named
-from shelfspark.operators import kernels
-from shelfspark.operators.point_blocks import Batch, PointBlocks
-from shelfspark.settings import DEFAULTS, MAX_K, Settings
+from shelfspark.operators import kernels, seeding
+from shelfspark.operators.passes import State, States, group_states, merge_by_key
+from shelfspark.operators.point_blocks import Batch, Block, PointBlocks
+from shelfspark.settings import DEFAULTS, Settings
 
-_LANDMARKS = 2_048
+WINNERS = "k INT, inertia DOUBLE, centres ARRAY<ARRAY<DOUBLE>>"
 
-# A run has settled when one more iteration would reassign at most this share of the products, and
-# moving the centres to their means would lower the inertia by at most this share.
-_SETTLED_PRODUCTS = 0.008
-_SETTLED_INERTIA = 0.001
+_MOMENTUM = 0.7
+_REASSIGNED_WHEN_SETTLED = 1 / 200
 
 # Centres and inertia are cut to this many digits, so that the order of a sum cannot change them.
 _DIGITS = 9
 _NEGLIGIBLE = 2 * 10.0**-_DIGITS
 
-_POINTS = "ARRAY<ARRAY<DOUBLE>>"
-_STARTS = f"k INT, restart INT, centres {_POINTS}"
-_TALLIES = f"k INT, restart INT, moments {_POINTS}, reassigned DOUBLE, spare ARRAY<DOUBLE>"
-_RUNS = f"""{_STARTS}, means {_POINTS}, sizes ARRAY<DOUBLE>, scatters ARRAY<DOUBLE>, inertia DOUBLE,
-    settled BOOLEAN, is_best BOOLEAN, done BOOLEAN"""
-
 
 def sweep_of_k(settings: Settings) -> str:
     """For ``fit``: every k of the settings for which a group's silhouette is defined."""
@@ -53,51 +40,57 @@ def sweep_of_k(settings: Settings) -> str:
 
 def single_k(k: int) -> str:
     """For ``fit``: the given k, or a group's number of distinct points if that is smaller."""
-    if not 1 <= k <= MAX_K:
-        raise ValueError(f"Expected a k from 1 to {MAX_K}, got {k}.")
+    if k < 1:
+        raise ValueError(f"Expected a k of at least 1, got {k}.")
     return f"array(INT(least({k:d}, n_points)))"
 
 
-def fit(
-    blocks: PointBlocks, ks: str, settings: Settings = DEFAULTS, settle_all: bool = False
-) -> DataFrame:
-    """Run all restarts for each group and each k in ``ks``, and return one row per run.
-
-    A row has the block keys, ``k``, ``restart``, ``inertia``, ``is_best`` and ``centres``, with the
-    ``means``, ``sizes`` and ``scatters`` of their clusters. Centres are in descending order, so the
-    first cluster sells the most.
+def fit(blocks: PointBlocks, ks: str, settings: Settings = DEFAULTS) -> States:
+    """Run all restarts for each group and each k in the array formula ``ks``.
 
-    Restarts stop once the best of their k has settled, unless ``settle_all`` is set.
+    Each group's state then has ``runs``: by k, a record array with each restart's ``centres`` and
+    ``inertia``. The lowest inertia never rises with k.
     """
-    landmarks = blocks.landmarks(_LANDMARKS).selectExpr(
-        *blocks.keys, "point", "weight", "draw", f"explode({ks}) AS k"
-    )
-    start = partial(_start, settings.seed, settings.restarts, settings.max_iterations)
-    return refine(blocks, blocks.apply(landmarks, ["k"], start, _STARTS), settings, settle_all)
-
-
-def refine(
-    blocks: PointBlocks, starts: DataFrame, settings: Settings = DEFAULTS, settle_all: bool = False
-) -> DataFrame:
-    """Like ``fit``, from given rows of the block keys, ``k``, ``restart`` and ``centres``."""
-    unscored = derive(
-        starts,
-        means="centres",
-        sizes="array_repeat(0D, k)",
-        scatters="array_repeat(0D, k)",
-        inertia="DOUBLE('NaN')",
-        settled="false",
-        done="false",
+
+    def unseeded(group: Row) -> State:
+        return State(ks=group.ks, candidates={}, done=not group.ks)
+
+    def seeded(search: State) -> State:
+        restarts, pick = range(settings.restarts), partial(seeding.pick_centres, seed=settings.seed)
+        return starting_at(*(np.array([pick(search, r, k) for r in restarts]) for k in search.ks))
+
+    searches = group_states(blocks, blocks.groups.withColumn("ks", F.expr(ks)), unseeded)
+    seeding.draw_candidates(searches, settings.restarts)
+    searches.change(seeded)
+    settle(searches, settings)
+    return searches
+
+
+def starting_at(*starts: np.ndarray) -> State:
+    """A search from given centres: for each k in ascending order, an array (restarts, k, width)."""
+    return State(runs={one.shape[1]: _new_runs(one) for one in starts}, done=not starts)
+
+
+def settle(searches: States, settings: Settings = DEFAULTS) -> None:
+    """Make passes until every run has settled or used up its iterations."""
+    while searches.step(_tally, merge_by_key(_merge_tallies), partial(_advance, settings)):
+        pass
+
+
+def winners(search: State) -> State:
+    """By k, the best run's ``inertia`` and its centres, as ``clusterings`` that can be scored."""
+    best = {k: runs[runs["inertia"].argmin()] for k, runs in search.runs.items()}
+    return State(
+        clusterings={k: _descending(run["centres"]) for k, run in best.items()},
+        inertia={k: run["inertia"] for k, run in best.items()},
+        done=not best,
     )
-    runs = runtime.materialize(unscored)
-    for _ in range(settings.max_iterations):
-        message = runs.where("NOT done").select(*blocks.keys, "k", "restart", "centres", "means")
-        tallies = blocks.visit(message, _tally, _TALLIES)
-        advanced = blocks.combine(runs, tallies, ["k"], partial(_advance, settle_all), _RUNS)
-        runs, n_open = runtime.materialize_counting(advanced, "NOT done")
-        if not n_open:
-            break
-    return runs.drop("done")
+
+
+def report(best: State) -> Iterator[Batch]:
+    """The columns in ``WINNERS``, one row for each k."""
+    for k, centres in best.clusterings.items():
+        yield {"k": np.array([k]), "inertia": np.array([best.inertia[k]]), "centres": centres[None]}
 
 
 def centres_of(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -105,129 +98,156 @@ def centres_of(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     return runs.select(*keys, F.posexplode("centres").alias("cluster", "centre"))
 
 
-def _start(seed: int, restarts: int, max_iterations: int, landmarks: pa.Table) -> Iterator[Batch]:
-    """Starting centres for all restarts of one group and k."""
-    points, weights = kernels.columns(landmarks.sort_by("draw"), "point", "weight")
-    k = landmarks["k"][0].as_py()
-    spread = kernels.spread_centres(points, weights, k, restarts, np.random.default_rng([seed, k]))
-    centres = kernels.settle_centres(points, weights, spread, max_iterations).round(_DIGITS)
-    yield {"k": np.full(restarts, k), "restart": np.arange(1, restarts + 1), "centres": centres}
+def _descending(centres: np.ndarray) -> np.ndarray:
+    """The order in which the first cluster sells the most."""
+    return centres[np.lexsort(-centres.T[::-1])]
+
+
+def _new_runs(starts: np.ndarray) -> np.ndarray:
+    """A run has its best ``centres`` so far, the ``means`` of their clusters, and a ``trial`` for
+    the next pass. That ``is_plain`` if it is those means, and the run ``is_slow`` if they are
+    within the tolerance of the centres."""
+    points = [(name, float, starts.shape[1:]) for name in ("centres", "means", "trial")]
+    flags = [(name, bool) for name in ("is_plain", "is_slow", "is_open")]
+    runs = np.zeros(len(starts), [*points, *flags, ("inertia", float), ("iterations", int)])
+    runs["trial"] = runs["means"] = starts.round(_DIGITS)
+    runs["is_plain"] = runs["is_open"] = True
+    return runs
 
 
-def _tally(block: pa.Table, runs: pa.Table) -> Iterator[Batch]:
-    """What one block adds to the next iteration of each run, whose centres are its ``means``.
+def _tally(block: Block, search: State) -> dict:
+    """By k, what one block says of the trials of the open runs.
 
-    ``moments`` are each cluster's summed coordinates, weights and squared norms. ``spare`` is the
-    point farthest from its centre, after that distance, in case a cluster ends up empty.
+    That is each cluster's summed coordinates, weights and squared norms; for slow runs, the weight
+    that changes cluster; and the farthest point after its distance, in case a cluster is empty.
     """
-    points, weights = kernels.columns(block, "point", "weight")
+    points, tallies = block.points, {}
     terms = np.column_stack([points, np.ones(len(points)), np.square(points).sum(axis=1)])
-    terms *= weights[:, None]
-    for k in pc.unique(runs["k"]).to_pylist():
-        same_k = runs.filter(pc.equal(runs["k"], k))
-        restarts, centres, means = kernels.columns(same_k, "restart", "centres", "means")
-        labels = kernels.nearest(points, means)
-        earlier = labels if np.array_equal(centres, means) else kernels.nearest(points, centres)
+    terms *= block.weights[:, None]
+    for k, runs in search.runs.items():
+        runs = runs[runs["is_open"]]
+        if not len(runs):
+            continue
+        labels = kernels.nearest(points, runs["trial"])
         moments = kernels.cluster_sums(labels, k, terms)
-        spares = np.zeros((len(restarts), 1 + points.shape[1]))
+        reassigned, slow = np.zeros(len(runs)), runs["is_slow"]
+        if slow.any():
+            earlier = kernels.nearest(points, runs["centres"][slow])
+            reassigned[slow] = (labels[slow] != earlier) @ block.weights
+        spares = np.zeros((len(runs), 1 + points.shape[1]))
         for run in np.flatnonzero((moments[..., -2] == 0).any(axis=1)):
-            gaps = np.square(points - means[run, labels[run]]).sum(axis=1)
+            gaps = np.square(points - runs["trial"][run, labels[run]]).sum(axis=1)
             spares[run] = [gaps.max(), *points[gaps.argmax()]]
-        yield {
-            "k": np.full(len(restarts), k),
-            "restart": restarts,
-            "moments": moments,
-            "reassigned": (labels != earlier) @ weights,
-            "spare": spares,
-        }
-
-
-def _advance(settle_all: bool, runs: pa.Table, tallies: pa.Table) -> Iterator[Batch]:
-    """Take the restarts of one group and k one iteration further, and pick the best so far."""
-    names = ("k", "restart", "centres", "means", "sizes", "scatters", "inertia", "settled")
-    stored = kernels.columns(runs.sort_by("restart"), *names)
-    states = [dict(zip(names, row, strict=True)) for row in zip(*stored, strict=True)]
-    restarts, moments, reassigned, spares = kernels.columns(
-        tallies, "restart", "moments", "reassigned", "spare"
-    )
-    for run in states:
-        own = restarts == run["restart"]
-        if not own.any():
-            continue
-        if _has_settled(run, reassigned[own].sum()):
-            run["settled"] = True
-        else:
-            farthest = spares[own][spares[own][:, 0].argmax(), 1:]
-            run.update(_scored(run["means"], moments[own].sum(axis=0), farthest))
-
-    batch = {name: np.array([run[name] for run in states]) for name in names}
-    best = batch["inertia"].argmin()
-    yield batch | {
-        "is_best": np.arange(len(states)) == best,
-        "done": batch["settled"] | (batch["settled"][best] and not settle_all),
-    }
-
-
-def _has_settled(run: dict, reassigned: float) -> bool:
-    """Whether a run may keep its centres, given what one more iteration would reassign."""
-    sizes = run["sizes"]
-    gain = sizes @ np.square(run["means"] - run["centres"]).sum(axis=1)
-    allowed = _SETTLED_PRODUCTS * sizes.sum() if sizes.all() else 0
-    return reassigned <= allowed and gain <= _SETTLED_INERTIA * run["inertia"] + _NEGLIGIBLE
-
-
-def _scored(centres: np.ndarray, moments: np.ndarray, farthest: np.ndarray) -> dict:
-    """The state of a run with these centres. An empty cluster goes on from the farthest point."""
-    order = np.lexsort(-centres.T[::-1])
-    centres, sums, sizes, norms = centres[order], moments[order, :-2], *moments[order, -2:].T
-    means = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], farthest)
-    scatters = np.maximum(norms - sizes * np.square(means).sum(axis=1), 0)
-    inertia = scatters.sum() + sizes @ np.square(means - centres).sum(axis=1)
-    return {
-        "centres": centres,
-        "means": means.round(_DIGITS),
-        "sizes": sizes,
-        "scatters": scatters,
-        "inertia": float(f"{round(inertia, _DIGITS):.{_DIGITS}e}"),
-        "settled": np.abs(means - centres).max() <= _NEGLIGIBLE,
-    }
-
-
-def agreement_with_best(blocks: PointBlocks, runs: DataFrame) -> DataFrame:
-    """Each restart's ``adjusted_rand`` index against the best one, for runs of one k per group.
+        tallies[k] = moments, reassigned, spares
+    return tallies
+
+
+def _merge_tallies(one: tuple, other: tuple) -> tuple:
+    farther = [max(pair) for pair in zip(one[2].tolist(), other[2].tolist())]
+    return one[0] + other[0], one[1] + other[1], np.array(farther)
+
+
+def _advance(settings: Settings, search: State, totals: dict) -> None:
+    for k, total in totals.items():
+        runs = search.runs[k]
+        moving = np.flatnonzero(runs["is_open"])
+        runs[moving] = _iterate(runs[moving], *total, settings)
+    is_open = any(runs["is_open"].any() for runs in search.runs.values())
+    search.done = not (is_open or _reopen_a_rise(search))
+
+
+def _iterate(
+    runs: np.ndarray,
+    moments: np.ndarray,
+    reassigned: np.ndarray,
+    spares: np.ndarray,
+    settings: Settings,
+) -> np.ndarray:
+    """The open runs of one k after their trials. An empty cluster moves to the farthest point."""
+    sums, sizes, norms = moments[..., :-2], moments[..., -2], moments[..., -1]
+    trial, n_products = runs["trial"], sizes[0].sum()
+    variance = norms[0].sum() / n_products - np.square(sums[0].sum(axis=0) / n_products).sum()
+    can_refill = (sizes == 0).any(axis=1) & (spares[:, 0] > _NEGLIGIBLE)
+    if_empty = np.where(can_refill[:, None, None], spares[:, None, 1:], trial)
+    means = np.divide(sums, sizes[..., None], out=if_empty, where=sizes[..., None] > 0)
+    scatters = np.maximum(norms - sizes * np.square(means).sum(axis=2), 0)
+    moves = np.square(means - trial).sum(axis=2)
+    inertia = (scatters + sizes * moves).sum(axis=1).round(_DIGITS)
+
+    taken = runs.copy()
+    taken["centres"], taken["means"] = trial, means.round(_DIGITS)
+    taken["inertia"] = [float(f"{value:.{_DIGITS}e}") for value in inertia]
+    taken["is_slow"] = ~can_refill & (moves.sum(axis=1) * sums.shape[2] <= settings.tolerance * variance)
+    taken["is_plain"] = taken["is_slow"] | can_refill | (runs["iterations"] == 0)
+    momentum = _MOMENTUM * ~taken["is_plain"][:, None, None] * (taken["means"] - runs["means"])
+    taken["trial"] = (taken["means"] + momentum).round(_DIGITS + 1)
+    taken["is_open"] = moves.max(axis=1) > sums.shape[2] * _NEGLIGIBLE**2
+
+    overshot = ~runs["is_plain"] & ((taken["inertia"] > runs["inertia"]) | can_refill)
+    settled = runs["is_slow"] & (reassigned <= _REASSIGNED_WHEN_SETTLED * n_products)
+    runs["trial"], runs["is_plain"], runs["is_open"] = runs["means"], True, ~settled
+    stays = overshot | (settled & taken["is_open"])
+    runs[~stays] = taken[~stays]
+    runs["iterations"] += 1
+    runs["is_open"] &= (runs["iterations"] < settings.max_iterations) | (can_refill & ~stays)
+    return runs
+
+
+def _reopen_a_rise(search: State) -> bool:
+    """If some k came out worse than the one before, restart its worst run from the best centres of
+    that one, which it can only improve on. Says whether there was such a k."""
+    for fewer, more in pairwise(search.runs.values()):
+        best = fewer[fewer["inertia"].argmin()]
+        if more["inertia"].min() > best["inertia"]:
+            worst = more["inertia"].argmax()
+            more[[worst]] = _new_runs(np.resize(best["centres"], more["centres"][:1].shape))
+            return True
+    return False
+
+
+def compare_restarts(searches: States) -> DataFrame:
+    """One row per run, with ``restart``, ``is_best`` and its ``adjusted_rand`` against the best.
 
     The index (Hubert and Arabie, 1985) is 1 for equal groupings and about 0 for unrelated ones. It
     follows from the table of how many products each pair of clusters shares.
     """
-    message = runs.select(*blocks.keys, "restart", "is_best", "centres")
-    run = [*blocks.keys, "restart"]
-    margins = [[*run, "own", "best"], [*run, "own"], [*run, "best"], run]
-    pair_counts = (
-        blocks.visit(message, _overlaps, "restart INT, own INT, best INT, shared DOUBLE")
-        .groupingSets(margins, *margins[0])
-        .agg(*named(pairs="sum(shared) * (sum(shared) - 1) / 2"))
-        .groupBy(*run)
-        .agg(
-            *named(
-                in_both="sum(pairs) FILTER (WHERE own IS NOT NULL AND best IS NOT NULL)",
-                in_own="sum(pairs) FILTER (WHERE own IS NOT NULL AND best IS NULL)",
-                in_best="sum(pairs) FILTER (WHERE own IS NULL AND best IS NOT NULL)",
-                in_all="sum(pairs) FILTER (WHERE own IS NULL AND best IS NULL)",
-            )
-        )
-    )
-    by_chance = "in_own * in_best / in_all"
-    index = f"(in_both - {by_chance}) / ((in_own + in_best) / 2 - {by_chance})"
-    return pair_counts.selectExpr(
-        *run, f"if(in_both = in_own AND in_both = in_best, 1D, {index}) AS adjusted_rand"
-    )
+    searches.change(lambda search: State(runs=search.runs, done=not search.runs))
+    searches.step(_overlaps, merge_by_key(np.add), _keep_overlaps)
+    returns = f"{WINNERS}, restart INT, is_best BOOLEAN, adjusted_rand DOUBLE"
+    return searches.results(_report_restarts, returns)
 
 
-def _overlaps(block: pa.Table, runs: pa.Table) -> Iterator[Batch]:
+def _overlaps(block: Block, search: State) -> dict:
     """How many of a block's products each cluster of each run shares with each of the best run."""
-    points, weights = kernels.columns(block, "point", "weight")
-    restarts, is_best, centres = kernels.columns(runs, "restart", "is_best", "centres")
-    labels, k = kernels.nearest(points, centres), centres.shape[1]
-    shared = kernels.cluster_sums(labels, k, np.eye(k)[labels[is_best.argmax()]] * weights[:, None])
-    run, own, best = np.nonzero(shared)
-    yield {"restart": restarts[run], "own": own, "best": best, "shared": shared[run, own, best]}
+    shared = {}
+    for k, runs in search.runs.items():
+        labels = kernels.nearest(block.points, runs["centres"])
+        in_best = np.eye(k)[labels[runs["inertia"].argmin()]] * block.weights[:, None]
+        shared[k] = kernels.cluster_sums(labels, k, in_best)
+    return shared
+
+
+def _keep_overlaps(search: State, shared: dict) -> None:
+    search.shared = shared
+
+
+def _adjusted_rand(shared: np.ndarray) -> float:
+    margins = (shared, shared.sum(axis=1), shared.sum(axis=0), shared.sum())
+    in_both, in_own, in_best, in_all = (np.sum(counts * (counts - 1) / 2) for counts in margins)
+    if in_both == in_own == in_best:
+        return 1.0
+    by_chance = in_own * in_best / in_all
+    return (in_both - by_chance) / ((in_own + in_best) / 2 - by_chance)
+
+
+def _report_restarts(search: State) -> Iterator[Batch]:
+    for k, runs in search.runs.items():
+        number = np.arange(len(runs))
+        yield {
+            "k": np.full(len(runs), k),
+            "inertia": runs["inertia"],
+            "centres": np.array([*map(_descending, runs["centres"])]),
+            "restart": number + 1,
+            "is_best": number == runs["inertia"].argmin(),
+            "adjusted_rand": np.array([*map(_adjusted_rand, search.shared[k])]),
+        }

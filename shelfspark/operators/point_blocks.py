@@ -1,24 +1,30 @@
 """Points cut into bounded blocks that stay in place while an algorithm passes over them."""
 
+import pickle
 from collections.abc import Callable, Iterable, Sequence
+from operator import itemgetter
+from types import SimpleNamespace
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfspark import runtime
 from shelfspark.functions.formulas import derive, named
-from shelfspark.functions.vectors import per_coordinate, squared_distance, squared_norm
 from shelfspark.operators import kernels
 from shelfspark.operators.lookups import with_group_summary
 
 # Rows as one NumPy array per column.
 Batch = dict[str, np.ndarray]
 
-# What a task runs: it takes Arrow tables and yields its result in batches.
+# One block as arrays: ``points``, ``weights``, ``draws``, and each label column under its name.
+Block = SimpleNamespace
+
+# What a task runs: it yields its result in batches.
 Task = Callable[..., Iterable[Batch]]
 
 # A group gets small blocks until it has this many, and from then on blocks grow to the full size.
@@ -26,7 +32,7 @@ _SMALL_BLOCK = 1_024
 _SMALL_BLOCKS_PER_GROUP = 32
 _FULL_BLOCK = 131_072
 
-_POINTS_WORTH_A_CORE = 256
+_POINTS_WORTH_A_CORE = 2_048
 _POINTS_WORTH_ANOTHER_TASK = 8_192
 _TASKS_PER_CORE = 4
 
@@ -41,87 +47,91 @@ class PointBlocks:
     Use it in a ``with`` statement, which releases the cache.
 
     Attributes:
-        rows: ``keys``, ``strata``, ``block``, ``point`` and ``weight``, and for sampling ``draw``,
-            ``importance`` and the stratum's ``n_points`` and ``n_products``.
-        keys: The group columns and ``n_blocks``. Results keep the latter, so that they can be sent
+        rows: ``keys``, ``labels``, ``block``, ``point``, ``weight`` and ``draw``, a seeded hash of
+            the point that makes random choices independent of the row order.
+        groups: ``keys``, and the group's ``n_points`` and ``n_products``.
+        keys: The group columns and, last, ``n_blocks``. Results keep it, so that they can be sent
             back to the blocks without a join.
     """
 
     def __init__(
-        self,
-        points: DataFrame,
-        keys: Sequence[str],
-        dimensions: int,
-        seed: int = 0,
-        strata: Sequence[str] = (),
+        self, points: DataFrame, keys: Sequence[str], seed: int = 0, labels: Sequence[str] = ()
     ) -> None:
-        self.keys = [*keys, "n_blocks"]
-        placed, size = runtime.materialize_counting(_place(points, keys, strata, dimensions, seed))
+        self.keys, self._labels = [*keys, "n_blocks"], list(labels)
+        distinct, size = runtime.materialize_counting(
+            points.groupBy(*keys, *labels, "point").agg(*named(weight="DOUBLE(count(*))"))
+        )
+        small_blocks = f"least(ceil(count(*) / {_SMALL_BLOCK}), {_SMALL_BLOCKS_PER_GROUP})"
+        self.groups = distinct.groupBy(*keys).agg(
+            *named(
+                n_blocks=f"INT(greatest(ceil(count(*) / {_FULL_BLOCK}), {small_blocks}))",
+                n_points="count(*)",
+                n_products="sum(weight)",
+            )
+        )
+        # Hashing single-precision coordinates hides rounding noise that depends on the row order.
+        coarse = "CAST(point AS ARRAY<FLOAT>)"
+        self.rows = derive(
+            with_group_summary(distinct, self.groups.select(*self.keys), keys),
+            block=f"pmod(hash({coarse}), n_blocks)",
+            draw=f"xxhash64({coarse}, {seed:d}L)",
+        )
         self._tasks = _task_count(size, runtime.parallelism(points))
-        self.rows = self._spread(placed, ["block"]).sortWithinPartitions(*self.keys, "block")
+        self._arrays: RDD | None = None
+        self._held: list[RDD] = []
 
     def __enter__(self) -> Self:
-        self.rows.persist()
         return self
 
     def __exit__(self, *exception: object) -> None:
-        self.rows.unpersist()
-
-    def landmarks(self, size: int, all_up_to: int = 0) -> DataFrame:
-        """Between ``size`` and three times as many points per stratum, weighted to stand for all.
-
-        Heavy and outlying points are the likeliest to be drawn (Bachem, Lucic and Krause, 2018).
-        A stratum of at most ``size`` or ``all_up_to`` points is returned as it is.
-        """
-        chance = f"if(n_points <= {max(size, all_up_to)}, 1D, least(1D, {size} * importance))"
-        return derive(self.rows.where(f"draw < {chance}"), weight=f"weight / {chance}")
-
-    def visit(self, message: DataFrame, task: Task, returns: str) -> DataFrame:
-        """Send a group's ``message`` rows to each of its blocks and run ``task(block, message)``.
-
-        Only the message is shuffled. The result has ``keys`` and the columns in ``returns``.
-        """
-
-        def if_addressed(block: pa.Table, rows: pa.Table) -> Iterable[Batch]:
-            return task(block, rows) if len(block) and len(rows) else ()
-
-        copies = derive(message, block="explode(sequence(0, n_blocks - 1))")
-        return self._cogroup(self.rows, copies, ["block"], if_addressed, returns)
+        for cached in self._held:
+            if cached.is_cached:
+                cached.unpersist()
+
+    def hold(self, cached: RDD) -> RDD:
+        """Cache an RDD, in memory or else on disk, until the ``with`` statement ends."""
+        self._held.append(cached.persist(StorageLevel.MEMORY_AND_DISK))
+        return cached
+
+    def key_getter(self) -> Callable[[Row], tuple]:
+        """A function that tasks can use to read a row's ``keys``."""
+        return itemgetter(*self.keys)
+
+    def arrays(self) -> RDD:
+        """Each cached ``Block``, after the pair of its group's keys and its number."""
+        if self._arrays is None:
+            names = {"point": "points", "weight": "weights", "draw": "draws"}
+            names |= {name: name for name in self._labels}
+            key_of = self.key_getter()
+
+            def pack(rows: pa.Table) -> Iterable[Batch]:
+                columns = dict(zip(names.values(), kernels.columns(rows.sort_by("draw"), *names)))
+                content = np.array([pickle.dumps(Block(**columns))], object)
+                yield {"block": rows["block"][:1].to_numpy(), "content": content}
+
+            packed = self.apply(self.rows, ["block"], pack, "block INT, content BINARY").rdd
+            self._arrays = self.hold(
+                packed.map(lambda row: ((key_of(row), row.block), pickle.loads(row.content)))
+            )
+        return self._arrays
 
     def apply(self, rows: DataFrame, by: Sequence[str], task: Task, returns: str) -> DataFrame:
         """Run ``task`` on the ``rows`` of each group and ``by``, which must be few."""
-        schema, run = self._prepare(task, returns)
-        grouped = self._spread(rows, by).groupBy(*self.keys, *by)
-        return grouped.applyInArrow(lambda key, table: run(key, table), schema)
-
-    def combine(
-        self, left: DataFrame, right: DataFrame, by: Sequence[str], task: Task, returns: str
-    ) -> DataFrame:
-        """Like ``apply``, with the rows of two tables."""
-        return self._cogroup(self._spread(left, by), right, by, task, returns)
-
-    def _spread(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        """A fixed number of partitions: adaptive execution sees few bytes, and not the work."""
-        return rows.repartition(self._tasks, *self.keys, *by)
-
-    def _cogroup(
-        self, left: DataFrame, right: DataFrame, by: Sequence[str], task: Task, returns: str
-    ) -> DataFrame:
-        schema, run = self._prepare(task, returns)
-        # Renaming gives the columns new identities, as both sides may derive from the same rows.
-        right = self._spread(right.toDF(*right.columns), by)
-        both = left.groupBy(*self.keys, *by).cogroup(right.groupBy(*self.keys, *by))
-        return both.applyInArrow(lambda key, one, other: run(key, one, other), schema)
-
-    def _prepare(self, task: Task, returns: str) -> tuple[StructType, Callable[..., pa.Table]]:
+        schema, as_table = self.prepare(task, returns)
+        # The number of partitions is fixed, as adaptive execution sees few bytes and not the work.
+        grouped = rows.repartition(self._tasks, *self.keys, *by).groupBy(*self.keys, *by)
+        return grouped.applyInArrow(lambda key, table: as_table(key, table), schema)
+
+    def prepare(self, task: Task, returns: str) -> tuple[StructType, Callable[..., pa.Table]]:
+        """The schema of ``keys`` and ``returns``, and ``task`` as a function that fills it."""
         keys = self.keys
         key_fields = [self.rows.schema[name] for name in keys]
         schema = StructType([*key_fields, *StructType.fromDDL(returns)])
         arrow_schema = to_arrow_schema(schema)
 
-        def run(key: tuple[pa.Scalar, ...], *tables: pa.Table) -> pa.Table:
+        def run(key: tuple, given: object) -> pa.Table:
             batches = []
-            for batch in task(*tables):
+            for batch in task(given):
                 columns = {name: kernels.to_arrow(array) for name, array in batch.items()}
                 count = len(next(iter(columns.values())))
                 columns |= {name: pa.repeat(value, count) for name, value in zip(keys, key)}
@@ -138,39 +148,3 @@ def _task_count(n_points: int, cores: int) -> int:
         min(cores * _TASKS_PER_CORE, n_points // _POINTS_WORTH_ANOTHER_TASK),
         n_points // _FULL_BLOCK,
     )
-
-
-def weighted_moments(points: DataFrame, keys: Sequence[str], dimensions: int) -> DataFrame:
-    """Per ``keys``: ``n_points``, ``n_products``, their ``mean`` and their ``scatter`` about it."""
-    totals = points.groupBy(*keys).agg(
-        *named(
-            n_points="count(*)",
-            n_products="sum(weight)",
-            mean=per_coordinate("sum(weight * get(point, {i})) / sum(weight)", dimensions),
-            norms=f"sum(weight * {squared_norm('point', dimensions)})",
-        )
-    )
-    scatter = f"norms - n_products * {squared_norm('mean', dimensions)}"
-    return derive(totals, scatter=scatter).drop("norms")
-
-
-def _place(
-    points: DataFrame, keys: Sequence[str], strata: Sequence[str], dimensions: int, seed: int
-) -> DataFrame:
-    stratum = [*keys, *strata]
-    distinct = points.groupBy(*stratum, "point").agg(*named(weight="DOUBLE(count(*))"))
-    size = f"sum(n_points) OVER (PARTITION BY {', '.join(keys)})" if strata else "n_points"
-    small_blocks = f"least(ceil({size} / {_SMALL_BLOCK}), {_SMALL_BLOCKS_PER_GROUP})"
-    layout = derive(
-        weighted_moments(distinct, stratum, dimensions),
-        n_blocks=f"INT(greatest(ceil({size} / {_FULL_BLOCK}), {small_blocks}))",
-    )
-    # Hashing single-precision coordinates hides rounding noise that depends on the row order.
-    coarse = "CAST(point AS ARRAY<FLOAT>)"
-    remoteness = f"try_divide(weight * {squared_distance('point', 'mean', dimensions)}, scatter)"
-    return derive(
-        with_group_summary(distinct, layout, stratum),
-        block=f"pmod(hash({coarse}), n_blocks)",
-        draw=f"shiftrightunsigned(xxhash64({coarse}, {seed:d}L), 11) / power(2, 53)",
-        importance=f"greatest(1 / n_points, weight / n_products, {remoteness})",
-    ).drop("mean", "scatter")

@@ -1,15 +1,19 @@
 """Scale products, choose the number of clusters by silhouette, and label them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark import runtime
 from shelfspark.functions.formulas import derive, list_of_clusters, named
 from shelfspark.operators import kmeans, silhouette
-from shelfspark.operators.point_blocks import PointBlocks
+from shelfspark.operators.centroids import with_nearest_centre
+from shelfspark.operators.lookups import with_group_summary
+from shelfspark.operators.passes import State
+from shelfspark.operators.point_blocks import Batch, PointBlocks
 from shelfspark.operators.profiles import cluster_profiles
 from shelfspark.operators.scaling import (
     EXCISE,
@@ -21,6 +25,8 @@ from shelfspark.operators.scaling import (
 from shelfspark.operators.segment_model import SegmentModel
 from shelfspark.settings import DEFAULTS, Settings
 
+_CHOICE = "silhouette DOUBLE, is_best BOOLEAN"
+
 
 @dataclass(frozen=True)
 class Segmentation:
@@ -48,17 +54,40 @@ class Segmentation:
 def sweep_k(scaled: DataFrame, keys: Sequence[str], settings: Settings = DEFAULTS) -> DataFrame:
     """Per group of ``keys`` and k: ``inertia``, ``silhouette``, ``is_best`` and ``centres``.
 
-    A group's k stops short of its number of products and at its number of distinct points. The
-    best k has the highest silhouette, ties to the smaller.
+    A group has a row for every k short of its number of products and up to its number of distinct
+    points, and the inertia never rises with k. The best k has the highest silhouette, ties to the
+    smaller. ``silhouette_method`` records how that was measured.
     """
-    with PointBlocks(scaled, keys, len(settings.features), settings.seed) as blocks:
-        runs = kmeans.fit(blocks, kmeans.sweep_of_k(settings), settings)
-        winners = runs.where("is_best AND array_min(sizes) > 0")
-        scored = winners.join(silhouette.score_runs(blocks, winners), [*blocks.keys, "k"])
-        by_silhouette = f"PARTITION BY {', '.join(keys)} ORDER BY silhouette DESC, k"
-        marked = derive(scored, is_best=f"row_number() OVER ({by_silhouette}) = 1")
-        curves = marked.select(*keys, "k", "inertia", "silhouette", "is_best", "centres")
-        return runtime.materialize(curves.sortWithinPartitions(*keys, "k"))
+    with PointBlocks(scaled, keys, settings.seed) as blocks:
+        searches = kmeans.fit(blocks, kmeans.sweep_of_k(settings), settings)
+        searches.change(kmeans.winners)
+        if settings.silhouette_method == "cells":
+            silhouette.score_by_cells(searches)
+            curves = searches.results(_scored_curve, f"{kmeans.WINNERS}, {_CHOICE}")
+        else:
+            curves = _score_exactly(scaled, searches.results(kmeans.report, kmeans.WINNERS), keys)
+    method = F.lit(settings.silhouette_method).alias("silhouette_method")
+    return curves.select(*keys, "k", "inertia", "silhouette", "is_best", "centres", method)
+
+
+def _scored_curve(state: State) -> Iterator[Batch]:
+    def total(values: dict, k: int) -> float:
+        return sum(value for (name, _), value in sorted(values.items()) if name == k)
+
+    scores = np.round([total(state.summed, k) / total(state.sizes, k) for k in state.clusterings], 9)
+    for place, row in enumerate(kmeans.report(state)):
+        yield row | {"silhouette": scores[[place]], "is_best": np.array([place == scores.argmax()])}
+
+
+def _score_exactly(scaled: DataFrame, winners: DataFrame, keys: Sequence[str]) -> DataFrame:
+    clustering = [*keys, "k"]
+    ks = winners.groupBy(*keys).agg(*named(ks="collect_list(k)"))
+    copies = with_group_summary(scaled, ks, keys).selectExpr(*keys, "explode(ks) AS k", "point")
+    labelled = with_nearest_centre(copies, kmeans.centres_of(winners, clustering), clustering)
+    scores = silhouette.exact_silhouettes(labelled, clustering).groupBy(*clustering)
+    scored = winners.join(scores.agg(*named(silhouette="round(max(group_silhouette), 9)")), clustering)
+    by_silhouette = f"PARTITION BY {', '.join(keys)} ORDER BY silhouette DESC, k"
+    return runtime.materialize(derive(scored, is_best=f"row_number() OVER ({by_silhouette}) = 1"))
 
 
 def _scale_and_sweep(

@@ -6,12 +6,13 @@ to get it here. In neither does a pair of products become a row.
 
 * Exactly: blocks meet in tiles, each tile is a matrix product, and only sums per point and cluster
   leave it. The work is quadratic, but evenly spread.
-* From a panel: every product is measured against weighted landmarks. The ratio of the mean to the
-  root mean square distance comes from the panel, and the latter is known exactly from a cluster's
-  mean and scatter. The work is linear, and a mean silhouette has a standard error of about 0.001.
+* By cells: each cluster is divided into small cells, and every product is measured against the
+  count, mean and scatter of each. All products count on both sides, and the work is linear. Only
+  the shape of a cell is lost, so a cluster with no more distinct points than cells is exact.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,59 +22,53 @@ from pyspark.sql import DataFrame
 from shelfspark import runtime
 from shelfspark.functions.formulas import derive, named, sums
 from shelfspark.operators import kernels
-from shelfspark.operators.point_blocks import Batch, PointBlocks, weighted_moments
+from shelfspark.operators.passes import State, States, group_states, merge_by_key
+from shelfspark.operators.point_blocks import Batch, Block, PointBlocks
 
-# Up to this many distinct points, a group is its own panel and the k sweep is exact.
-EXACT_UP_TO = 5_000
-_PANEL_PER_GROUP = 4_096
-_PANEL_PER_CLUSTER = 512
+CELLS_PER_CLUSTER = 192
 
 # The sums from all of a block's tiles are brought together this many points at a time.
 _STRIP = 4_096
 
-# A mean squared distance below this is rounding noise between equal points.
-_NOISE = 1e-12
-
 _SCORES = "cluster INT, n_products DOUBLE, summed DOUBLE"
 _DISTANCE_SUMS = """block INT, strip INT, weights ARRAY<DOUBLE>, clusters ARRAY<INT>,
     other_clusters ARRAY<INT>, n_others ARRAY<DOUBLE>, distances ARRAY<ARRAY<DOUBLE>>"""
 
 
-def score_runs(blocks: PointBlocks, runs: DataFrame, exact_up_to: int = EXACT_UP_TO) -> DataFrame:
-    """The mean ``silhouette`` per group and k of one K-Means run each, all from one pass."""
-    clusters = runs.selectExpr(
-        *blocks.keys,
-        "k",
-        """inline(arrays_zip(sequence(0, k - 1), centres, means, sizes, scatters))
-           AS (cluster, centre, mean, size, scatter)""",
-    )
-    panel = blocks.landmarks(_PANEL_PER_GROUP, exact_up_to).select(*blocks.keys, "point", "weight")
-    return (
-        _score_against_panel(blocks, clusters, panel)
-        .groupBy(*blocks.keys, "k")
-        .agg(*named(silhouette="round(sum(summed) / sum(n_products), 9)"))
-    )
+def score_by_cells(states: States) -> None:
+    """Score several clusterings of each group in the same three passes.
 
+    A state's ``clusterings`` has the centres of each by name, or None to use the blocks' ``cluster``.
+    It gains ``sizes`` and the ``summed`` silhouettes, both by name and cluster.
+    """
+    first_arrivals = merge_by_key(partial(kernels.earliest, CELLS_PER_CLUSTER))
+    states.step(_draw_pivots, first_arrivals, _keep_pivots)
+    states.step(_tally_cells, merge_by_key(np.add), _describe_cells)
+    states.step(_tally_silhouettes, merge_by_key(np.add), _keep_sums)
 
-def estimated_silhouettes(
-    labelled: DataFrame, keys: Sequence[str], dimensions: int, seed: int = 0
-) -> DataFrame:
-    """The rows of ``exact_silhouettes``, from a panel of each cluster, in linear time."""
-    with PointBlocks(labelled, keys, dimensions, seed, strata=["cluster"]) as blocks:
-        landmarks = blocks.landmarks(_PANEL_PER_CLUSTER)
-        panel = landmarks.select(*blocks.keys, "cluster", "point", "weight")
-        moments = weighted_moments(blocks.rows, [*blocks.keys, "cluster"], dimensions)
-        clusters = derive(moments, k="0", size="n_products")
-        scores = _score_against_panel(blocks, clusters, panel)
-        return runtime.materialize(_cluster_means(scores, keys))
 
+def estimated_silhouettes(labelled: DataFrame, keys: Sequence[str], seed: int = 0) -> DataFrame:
+    """The rows of ``exact_silhouettes``, by cells and so in linear time."""
+
+    def report(state: State) -> Iterator[Batch]:
+        for (name, cluster), size in state.sizes.items():
+            row = {"cluster": cluster, "n_products": size, "summed": state.summed[name, cluster]}
+            yield {column: np.array([value]) for column, value in row.items()}
 
-def exact_silhouettes(labelled: DataFrame, keys: Sequence[str], dimensions: int) -> DataFrame:
+    with PointBlocks(labelled, keys, seed, labels=["cluster"]) as blocks:
+        states = group_states(
+            blocks, blocks.groups, lambda _: State(clusterings={"stored": None}, done=False)
+        )
+        score_by_cells(states)
+        return _cluster_means(states.results(report, _SCORES), keys)
+
+
+def exact_silhouettes(labelled: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The mean ``silhouette`` of each ``cluster`` of points, and its group's ``group_silhouette``.
 
     Distances never cross the groups of ``keys``. Both are null in a group with a single cluster.
     """
-    with PointBlocks(labelled, keys, dimensions, strata=["cluster"]) as blocks:
+    with PointBlocks(labelled, keys, labels=["cluster"]) as blocks:
         copies = blocks.rows.selectExpr(
             *blocks.keys,
             *("block", "cluster", "point", "weight"),
@@ -100,12 +95,6 @@ def _cluster_means(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _score_against_panel(blocks: PointBlocks, clusters: DataFrame, panel: DataFrame) -> DataFrame:
-    """Sum the silhouettes of all points for each clustering, which ``k`` names, and cluster."""
-    message = clusters.unionByName(panel, allowMissingColumns=True)
-    return blocks.visit(message, _score_from_panel, f"k INT, {_SCORES}")
-
-
 def _summed_scores(
     mean_distances: np.ndarray, labels: np.ndarray, weights: np.ndarray, sizes: np.ndarray
 ) -> Batch:
@@ -116,52 +105,78 @@ def _summed_scores(
     }
 
 
-def _labels(rows: pa.Table, clustering: pa.Table) -> np.ndarray:
-    """Each row's position in ``clustering``: by its stored cluster, or else its nearest centre."""
-    if "centre" not in clustering.column_names:
-        return np.searchsorted(clustering["cluster"].to_numpy(), rows["cluster"].to_numpy())
-    centres = kernels.to_numpy(clustering["centre"])
-    return kernels.nearest(kernels.to_numpy(rows["point"]), centres[None])[0]
-
-
-def _root_mean_squares(points: np.ndarray, means: np.ndarray, variances: np.ndarray) -> np.ndarray:
-    """The root mean square distance from each point to the members of each cluster."""
-    squares = kernels.squared_distances(points, means) + variances
-    return np.sqrt(np.where(squares > _NOISE, squares, 0))
-
-
-def _score_from_panel(block: pa.Table, message: pa.Table) -> Iterator[Batch]:
-    panel = message.filter(pc.is_null(message["k"]))
-    clusterings = [
-        message.filter(pc.equal(message["k"], k)).sort_by("cluster")
-        for k in pc.unique(message["k"]).drop_null()
-    ]
-    if not clusterings:
-        return
-    points, weights = kernels.columns(block, "point", "weight")
-    landmarks, counts = kernels.columns(panel, "point", "weight")
-
-    # Per clustering, the share that each landmark has in each cluster.
-    members = (np.eye(len(one))[_labels(panel, one)] * counts[:, None] for one in clusterings)
-    shares = [matrix / np.maximum(matrix.sum(axis=0), 1) for matrix in members]
-    all_shares = np.hstack(shares)
-    seen = np.zeros((len(points), all_shares.shape[1]))
-    for down, across, piece in kernels.distance_pieces(points, landmarks):
-        seen[down] += piece @ all_shares[across]
-    seen_means = np.hsplit(seen, np.cumsum([len(one) for one in clusterings])[:-1])
-
-    for clustering, share, seen_mean in zip(clusterings, shares, seen_means, strict=True):
-        seen_centres = share.T @ landmarks
-        seen_variances = (share * kernels.squared_distances(landmarks, seen_centres)).sum(axis=0)
-        seen_root = _root_mean_squares(points, seen_centres, seen_variances)
-        ratio = np.divide(seen_mean, seen_root, out=np.ones_like(seen_mean), where=seen_root > 0)
-
-        k, names, means, sizes, scatters = kernels.columns(
-            clustering, "k", "cluster", "mean", "size", "scatter"
+def _members(block: Block, state: State) -> Iterator[tuple[tuple, np.ndarray]]:
+    """For each clustering's name and cluster, the rows of the block that belong to it."""
+    for name, centres in state.clusterings.items():
+        labels = block.cluster if centres is None else kernels.nearest(block.points, centres[None])[0]
+        for cluster in np.unique(labels).tolist():
+            yield (name, cluster), np.flatnonzero(labels == cluster)
+
+
+def _draw_pivots(block: Block, state: State) -> dict:
+    return {
+        key: kernels.race(
+            block.points[rows], block.weights[rows], block.draws[rows], -1, CELLS_PER_CLUSTER
         )
-        mean_distances = ratio * _root_mean_squares(points, means, scatters / sizes)
-        scores = _summed_scores(mean_distances, _labels(block, clustering), weights, sizes)
-        yield {"k": k, "cluster": names, **scores}
+        for key, rows in _members(block, state)
+    }
+
+
+def _keep_pivots(state: State, arrivals: dict) -> None:
+    state.pivots = {key: rows[:, 1:] for key, rows in sorted(arrivals.items())}
+
+
+def _tally_cells(block: Block, state: State) -> dict:
+    """Per pivot, the weight of the points nearest to it, and their summed and squared offsets."""
+    tallies = {}
+    for key, rows in _members(block, state):
+        points, pivots = block.points[rows], state.pivots[key]
+        pieces = (points[some] for some in kernels.slices(len(points), _STRIP))
+        cell = np.concatenate([kernels.squared_distances(p, pivots).argmin(axis=1) for p in pieces])
+        offsets = points - pivots[cell]
+        terms = np.column_stack([np.ones(len(rows)), np.square(offsets).sum(axis=1), offsets])
+        tallies[key] = np.zeros((len(pivots), terms.shape[1]))
+        np.add.at(tallies[key], cell, terms * block.weights[rows, None])
+    return tallies
+
+
+def _describe_cells(state: State, moments: dict) -> None:
+    """Give each cell its mean, its share of the cluster, and its ``blur``.
+
+    The mean distance from a point to a cell's members is close to sqrt(distance to their mean
+    squared + blur), where the blur is their variance across the line of sight. That is all of it
+    but the part of one dimension, out of as many as the cluster effectively fills.
+    """
+    state.cells, state.sizes = {}, {}
+    for key, pivots in state.pivots.items():
+        weights = np.maximum(moments[key][:, :1], 1)
+        offsets, shares = moments[key][:, 2:] / weights, moments[key][:, 0] / moments[key][:, 0].sum()
+        variances = moments[key][:, 1] / weights[:, 0] - np.square(offsets).sum(axis=1)
+        means = pivots + offsets
+        spread = np.linalg.svd((means - shares @ means) * np.sqrt(shares)[:, None], compute_uv=False)
+        along = (spread**4).sum() / ((spread**2).sum() ** 2 or 1)
+        blur = np.maximum(variances, 0) * (1 - np.sqrt(along / means.shape[1]))
+        state.cells[key] = np.column_stack([means, np.sqrt(blur)]), shares
+        state.sizes[key] = moments[key][:, 0].sum()
+    del state.pivots
+
+
+def _tally_silhouettes(block: Block, state: State) -> dict:
+    # A cell's blur is one more coordinate, in which every point lies at 0.
+    points, tallies = np.pad(block.points, [(0, 0), (0, 1)]), {}
+    for key, rows in _members(block, state):
+        clusters = [other for other in state.cells if other[0] == key[0]]
+        mean_distances = np.zeros((len(rows), len(clusters)))
+        for column, (cells, shares) in enumerate(map(state.cells.get, clusters)):
+            for down, across, piece in kernels.distance_pieces(points[rows], cells):
+                mean_distances[down, column] += piece @ shares[across]
+        own, sizes = np.full(len(rows), clusters.index(key)), [*map(state.sizes.get, clusters)]
+        tallies[key] = block.weights[rows] @ kernels.silhouettes(mean_distances, own, np.array(sizes))
+    return tallies
+
+
+def _keep_sums(state: State, summed: dict) -> None:
+    state.summed, state.done = summed, True
 
 
 def _in_agreed_order(rows: pa.Table) -> list[np.ndarray]:

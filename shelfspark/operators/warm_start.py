@@ -1,24 +1,25 @@
 """Refit a stored model on new products, so that its cluster numbers keep their meaning.
 
 Unlike a fresh fit, this has no random part and no tolerance: Lloyd's iteration runs from the stored
-centres until no product changes its cluster. That takes dozens of passes with only a few centres,
-so the centres travel inside the task and each pass is a single stage over cached points.
+centres until no product changes its cluster.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from shelfspark import runtime
+from shelfspark.functions.formulas import list_of_clusters, named
 from shelfspark.operators import kernels
-from shelfspark.operators.scaling import usable_products
+from shelfspark.operators.passes import State, group_states
+from shelfspark.operators.point_blocks import Batch, Block, PointBlocks
+from shelfspark.operators.scaling import BY_GROUP, usable_products
 from shelfspark.operators.segment_model import SegmentModel
-from shelfspark.settings import MAX_CLUSTERS
+
+_OUTCOME = """cluster INT, moved ARRAY<DOUBLE>, assigned_by ARRAY<DOUBLE>, iterations INT,
+    converged BOOLEAN"""
 
 
 @dataclass(frozen=True)
@@ -36,65 +37,39 @@ class Refit:
     progress: DataFrame
 
 
-@dataclass
-class _Group:
-    """A segment group's centres, and the centres that its last assignment was made by."""
-
-    clusters: list[int]
-    centres: np.ndarray
-    assigned_by: np.ndarray
-    iterations: int = 0
-    converged: bool = False
-
-
 def refit(model: SegmentModel, products: DataFrame) -> Refit:
     """Move the model's centres to fit ``products``. A centre without products stays where it is."""
     settings = model.scaler.settings
     model = model.materialized()
     located = runtime.materialize(model.locate(usable_products(products, settings)))
-    groups = _load(model.centres)
-
-    points = located.where("point IS NOT NULL").select("segment_group", "point").persist()
-    try:
+    stored = model.centres.groupBy(*BY_GROUP).agg(
+        *named(clusters=f"sort_array({list_of_clusters('struct(cluster, centre)')})")
+    )
+    with PointBlocks(located.where("point IS NOT NULL"), BY_GROUP) as blocks:
+        fits = group_states(blocks, blocks.groups.join(stored, list(BY_GROUP)), _start)
         for _ in range(settings.max_iterations):
-            moving = {name: group for name, group in groups.items() if not group.converged}
-            if not moving:
+            if not fits.step(_tally, np.add, _move):
                 break
-            _iterate(points, moving)
-    finally:
-        points.unpersist()
-
-    def with_centres(centres_of: Callable[[_Group], np.ndarray]) -> SegmentModel:
-        rows = [
-            (name, cluster, centre.tolist())
-            for name, group in groups.items()
-            for cluster, centre in zip(group.clusters, centres_of(group), strict=True)
-        ]
-        centres = runtime.small_table(products.sparkSession, rows, model.centres.schema)
+        outcome = model.centres.join(fits.results(_report, _OUTCOME), [*BY_GROUP, "cluster"], "left")
+    outcome = runtime.materialize(outcome)
+
+    def with_centres(column: str) -> SegmentModel:
+        centres = outcome.selectExpr(*BY_GROUP, "cluster", f"coalesce({column}, centre) AS centre")
         return SegmentModel(model.scaler, centres)
 
-    final = with_centres(lambda group: group.centres)
-    last_used = with_centres(lambda group: group.assigned_by)
+    final, last_used = with_centres("moved"), with_centres("assigned_by")
     started = model.label(located).withColumnRenamed("cluster", "start_cluster")
     labelled = final.measure(last_used.label(started))
-    progress = runtime.small_table(
-        products.sparkSession,
-        [(name, group.iterations, group.converged) for name, group in groups.items()],
-        "segment_group STRING, iterations INT, converged BOOLEAN",
+    progress = outcome.groupBy(*BY_GROUP).agg(
+        *named(iterations="zeroifnull(max(iterations))", converged="every(converged IS NOT FALSE)")
     )
     return Refit(labelled.drop("point"), final, progress)
 
 
-def _load(centres: DataFrame) -> dict[str, _Group]:
-    rows = centres.orderBy("cluster").limit(MAX_CLUSTERS + 1).collect()
-    if len(rows) > MAX_CLUSTERS:
-        raise ValueError(f"A model with more than {MAX_CLUSTERS} clusters cannot be refitted.")
-    groups = {}
-    for name in {row.segment_group for row in rows}:
-        own = [row for row in rows if row.segment_group == name]
-        start = np.array([row.centre for row in own])
-        groups[name] = _Group([row.cluster for row in own], start, start)
-    return groups
+def _start(group: Row) -> State:
+    """A group's ``centres``, and those that its last assignment was made by."""
+    clusters, centres = map(np.array, zip(*group.clusters))
+    return State(clusters=clusters, centres=centres, assigned_by=centres, iterations=0, done=False)
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -102,35 +77,27 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.argmin([np.square(points - centre).sum(axis=1) for centre in centres], axis=0)
 
 
-def _tally(
-    groups: dict[str, _Group], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Per group and cluster, a task's summed coordinates, products, and products that changed."""
-    totals = {}
-    for batch in map(pa.table, batches):
-        for name, group in groups.items():
-            points = kernels.to_numpy(batch["point"].filter(pc.equal(batch["segment_group"], name)))
-            if len(points):
-                labels = _nearest(points, group.centres)
-                changed = labels != _nearest(points, group.assigned_by)
-                values = np.column_stack([points, np.ones(len(points)), changed])
-                sums = kernels.cluster_sums(labels[None], len(group.centres), values)
-                totals[name] = totals.get(name, 0) + sums
-    for name, sums in totals.items():
-        yield pa.record_batch({"segment_group": [name], "sums": kernels.to_arrow(sums)})
-
-
-def _iterate(points: DataFrame, groups: dict[str, _Group]) -> None:
-    """Assign all points of the groups, then move each centre to the mean of its points."""
-    returns = "segment_group STRING, sums ARRAY<ARRAY<DOUBLE>>"
-    tallies = points.mapInArrow(partial(_tally, groups), returns).collect()
-    for name, group in groups.items():
-        sums = np.zeros((len(group.centres), group.centres.shape[1] + 2))
-        for row in tallies:
-            if row.segment_group == name:
-                sums += row.sums
-        sizes, changed = sums[:, -2:-1], sums[:, -1].sum()
-        group.assigned_by = group.centres
-        group.centres = np.divide(sums[:, :-2], sizes, out=group.centres.copy(), where=sizes > 0)
-        group.iterations += 1
-        group.converged = bool(group.iterations > 1 and changed == 0)
+def _tally(block: Block, fit: State) -> np.ndarray:
+    """Per cluster, a block's summed coordinates, its products, and those that changed cluster."""
+    labels = _nearest(block.points, fit.centres)
+    changed = labels != _nearest(block.points, fit.assigned_by)
+    values = np.column_stack([block.points, np.ones(len(labels)), changed])
+    return kernels.cluster_sums(labels[None], len(fit.centres), values * block.weights[:, None])[0]
+
+
+def _move(fit: State, sums: np.ndarray) -> None:
+    sizes, changed = sums[:, -2:-1], sums[:, -1].sum()
+    fit.assigned_by = fit.centres
+    fit.centres = np.divide(sums[:, :-2], sizes, out=fit.centres.copy(), where=sizes > 0)
+    fit.iterations += 1
+    fit.done = bool(fit.iterations > 1 and changed == 0)
+
+
+def _report(fit: State) -> Iterator[Batch]:
+    yield {
+        "cluster": fit.clusters,
+        "moved": fit.centres,
+        "assigned_by": fit.assigned_by,
+        "iterations": np.full(len(fit.clusters), fit.iterations),
+        "converged": np.full(len(fit.clusters), fit.done),
+    }

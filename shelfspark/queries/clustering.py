@@ -69,7 +69,7 @@ def evaluate_k(
     )
     curve = segmentation.require_some_k(scores, settings).drop("segment_group")
     OutputFolder(spark, output_dir).write(stages.K_SCORES, curve)
-    return curve
+    return curve.drop("silhouette_method")
 
 
 def evaluate_k_by_group(
@@ -80,7 +80,7 @@ def evaluate_k_by_group(
         _products(spark, data_dir), replace(settings, separate_excise=True)
     )
     OutputFolder(spark, output_dir).write(stages.K_SCORES, scores)
-    return scores
+    return scores.drop("silhouette_method")
 
 
 def fit_kmeans(

@@ -17,7 +17,6 @@ from shelfspark.operators.segment_model import (
 )
 from shelfspark.plans import stages
 from shelfspark.plans.scoring import load_model
-from shelfspark.schemas import FEATURES
 from shelfspark.settings import DEFAULTS, Settings
 from shelfspark.sources.exports import OutputFolder
 from shelfspark.sources.tables import read_table
@@ -82,13 +81,13 @@ def misplaced_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact Euclidean silhouette per cluster and group."""
     scaled = scaling.scale(_clustered(spark, data_dir), BY_GROUP)
-    return silhouette.exact_silhouettes(scaled, BY_GROUP, len(FEATURES))
+    return silhouette.exact_silhouettes(scaled, BY_GROUP)
 
 
 def approx_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silhouette per cluster and group, estimated in linear time for very many products."""
     scaled = scaling.scale(_clustered(spark, data_dir), BY_GROUP)
-    return silhouette.estimated_silhouettes(scaled, BY_GROUP, len(FEATURES), DEFAULTS.seed)
+    return silhouette.estimated_silhouettes(scaled, BY_GROUP, DEFAULTS.seed)
 
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:

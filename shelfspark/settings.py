@@ -7,8 +7,7 @@ from shelfspark.schemas import FEATURES
 # Centres are sent to every task, so their number is limited wherever a model is used.
 MAX_CLUSTERS = 10_000
 
-# Starting centres come from about two thousand points, which must be many more than k.
-MAX_K = 200
+SILHOUETTE_METHODS = ("cells", "exact")
 
 
 @dataclass(frozen=True)
@@ -27,6 +26,11 @@ class Settings:
         k_max: Largest number of clusters tried.
         restarts: K-Means runs per k; the lowest inertia wins.
         max_iterations: Limit on the Lloyd iterations of one run.
+        tolerance: A run has settled when one more iteration would reassign at most one product in
+            200, and its centres' squared moves would add up to at most this share of the mean
+            variance of the features. With 0, runs go on until nothing changes.
+        silhouette_method: How the clustering of each k is scored, at any size: by ``cells`` in
+            linear time and to within 0.01, or ``exact`` in quadratic time.
         seed: Fixes every random choice.
     """
 
@@ -39,17 +43,21 @@ class Settings:
     k_max: int = 10
     restarts: int = 20
     max_iterations: int = 300
+    tolerance: float = 1e-4
+    silhouette_method: str = "cells"
     seed: int = 42
 
     def __post_init__(self) -> None:
         if not self.features:
             raise ValueError("At least one feature is needed.")
-        if not 2 <= self.k_min <= self.k_max <= MAX_K:
-            raise ValueError(f"Expected 2 <= k_min <= k_max <= {MAX_K}.")
+        if not 2 <= self.k_min <= self.k_max:
+            raise ValueError("Expected 2 <= k_min <= k_max.")
         if self.restarts < 1 or self.max_iterations < 1:
             raise ValueError("restarts and max_iterations must be at least 1.")
-        if self.seed < 0:
-            raise ValueError("The seed must not be negative.")
+        if self.seed < 0 or not self.tolerance >= 0:
+            raise ValueError("The seed and the tolerance must not be negative.")
+        if self.silhouette_method not in SILHOUETTE_METHODS:
+            raise ValueError(f"Expected one of {SILHOUETTE_METHODS} as the silhouette method.")
 
 
 DEFAULTS = Settings()

@@ -1,11 +1,14 @@
 """K-Means, silhouettes and segmentation, from tiny degenerate groups to groups of many blocks."""
 
+import json
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shelfspark import Settings
 from shelfspark.operators import features, fixed_k, kmeans, scaling, segmentation, silhouette
+from shelfspark.operators.passes import group_states
 from shelfspark.operators.point_blocks import PointBlocks
 from tests.support import brute_force
 from tests.support.builders import (
@@ -107,7 +110,7 @@ def test_a_group_of_many_blocks_is_fitted_well_whatever_the_row_order(large):
 
 
 def test_no_block_holds_a_large_group_or_a_repeated_point(large):
-    with PointBlocks(scaling.scale(large), GROUP, 8) as blocks:
+    with PointBlocks(scaling.scale(large), GROUP) as blocks:
         sizes = blocks.rows.groupBy("block").agg(F.count("*"), F.sum("weight")).collect()
     assert max(rows for _, rows, _ in sizes) < 1200
     assert sum(weight for _, _, weight in sizes) == large.count()
@@ -121,22 +124,39 @@ def test_silhouettes_of_many_blocks_match_the_definition(large):
         for cluster, rows in table.groupby("cluster")
     ]
     scaled = scaling.scale(large)
-    assert_rows(silhouette.exact_silhouettes(scaled, GROUP, 8), expected)
-    assert_rows(silhouette.estimated_silhouettes(scaled, GROUP, 8), expected, tolerance=0.003)
+    assert_rows(silhouette.exact_silhouettes(scaled, GROUP), expected)
+    assert_rows(silhouette.estimated_silhouettes(scaled, GROUP), expected, tolerance=0.003)
 
 
-def test_the_panel_estimates_the_silhouette_of_fitted_runs(large):
-    points, settings = brute_force.z_scores(large.toPandas()), Settings(restarts=1)
-    with PointBlocks(scaling.scale(large), GROUP, 8) as blocks:
-        runs = kmeans.fit(blocks, "array(2, 10)", settings)
-        scored = runs.join(silhouette.score_runs(blocks, runs, exact_up_to=0), "k").collect()
-    assert len(scored) == 2
-    for run in scored:
-        centres = np.array(run.centres)
-        labels = brute_force.squared_distances(points, centres).argmin(axis=1)
-        assert run.silhouette == pytest.approx(
-            brute_force.silhouettes(points, labels).mean(), abs=0.003
-        )
+@pytest.mark.parametrize(
+    "sizes, settings, error",
+    [
+        ([5, 4], POOLED, 1e-6),
+        ([6000, 3500, 1200, 15], Settings(k_min=3, k_max=5, restarts=8), 0.003),
+        ([900, 600], Settings(k_max=3, restarts=8, silhouette_method="exact"), 1e-6),
+    ],
+    ids=["a tiny group", "over ten thousand points", "exact"],
+)
+def test_every_k_is_settled_tight_and_scored_on_all_points(spark, sizes, settings, error):
+    table = products(*blobs(sizes, spread=1.2))
+    points = brute_force.z_scores(table.toPandas())
+    curve = segmentation.k_scores(table, settings).orderBy("k").toPandas()
+    assert list(curve.k) == list(range(settings.k_min, min(settings.k_max + 1, sum(sizes))))
+    assert set(curve.silhouette_method) == {settings.silhouette_method}
+    assert curve.inertia.is_monotonic_decreasing and curve.is_best.argmax() == curve.silhouette.argmax()
+    for run in curve.itertuples():
+        distances = brute_force.squared_distances(points, np.array(json.loads(run.centres)))
+        labels = distances.argmin(axis=1)
+        brute_force.assert_good_fit(points, labels)
+        assert run.inertia == pytest.approx(distances.min(axis=1).sum())
+        assert abs(run.silhouette - brute_force.silhouettes(points, labels).mean()) <= error
+
+
+def test_without_tolerance_every_restart_ends_at_the_means_of_its_clusters(large):
+    points = brute_force.z_scores(large.toPandas())
+    for run in fixed_k.restart_stability(large, 4, Settings(restarts=4, tolerance=0)).collect():
+        centres = np.array(json.loads(run.centres))
+        assert np.allclose(brute_force.lloyd(points, centres)[1], centres, atol=1e-7)
 
 
 @pytest.mark.parametrize("score", [silhouette.exact_silhouettes, silhouette.estimated_silhouettes])
@@ -148,7 +168,7 @@ def test_silhouettes_use_plain_distances_and_handle_degenerate_clusters(spark, s
     alone = on_a_line(spark, (4, 1), (4, 2)).withColumn("segment_group", F.lit("alone"))
     near, far = (4 / 5 + 3 / 4) / 2, (1.5 / 3.5 + 3.5 / 5.5) / 2
     assert_rows(
-        score(pairs.union(stacked).union(alone), GROUP, 1),
+        score(pairs.union(stacked).union(alone), GROUP),
         [
             ("pairs", 0, 2, near, (near + far) / 2),
             ("pairs", 7, 2, far, (near + far) / 2),
@@ -158,14 +178,27 @@ def test_silhouettes_use_plain_distances_and_handle_degenerate_clusters(spark, s
     )
 
 
+def settled_from(spark, positions, *starts, settings=POOLED):
+    """By k, the inertia and centres of one run each from the given centres on a line."""
+    arrays = [np.array(start, float)[None, :, None] for start in starts]
+    with PointBlocks(on_a_line(spark, *((0, x) for x in positions)), GROUP) as blocks:
+        searches = group_states(blocks, blocks.groups, lambda _: kmeans.starting_at(*arrays))
+        kmeans.settle(searches, settings)
+        searches.change(kmeans.winners)
+        rows = searches.results(kmeans.report, kmeans.WINNERS).collect()
+    return {row.k: (row.inertia, [x for (x,) in row.centres]) for row in rows}
+
+
 def test_a_centre_that_attracts_nothing_starts_again_at_the_farthest_point(spark):
-    with PointBlocks(on_a_line(spark, *((0, x) for x in (0, 1, 10, 11, 40))), GROUP, 1) as blocks:
-        starts = blocks.rows.select(*blocks.keys).distinct().selectExpr(
-            "*", "3 AS k", "1 AS restart", "array(array(5D), array(900D), array(999D)) AS centres"
-        )
-        run = kmeans.refine(blocks, starts).first()
-    assert run.centres == [[40.0], [10.5], [0.5]]
-    assert run.inertia == 1
+    positions, start = (0, 1, 10, 11, 40), [5, 900, 999]
+    assert settled_from(spark, positions, start) == {3: (1, [40.0, 10.5, 0.5])}
+    _, hurried = settled_from(spark, positions, start, settings=Settings(max_iterations=1))[3]
+    assert len({np.abs(np.subtract(hurried, x)).argmin() for x in positions}) == 3
+
+
+def test_a_k_that_comes_out_worse_is_refitted_from_the_one_before(spark):
+    found = settled_from(spark, (0, 1, 2, 100, 200), [1, 100, 200], [0, 1, 2, 150])
+    assert (found[3][0], found[4][0]) == (2, 0.5)
 
 
 def test_stations_do_not_affect_each_other(spark):
@@ -204,7 +237,10 @@ def test_seasonal_shapes_ignore_volume_and_other_years(spark):
 
 @pytest.mark.parametrize(
     "changes",
-    [{"k_min": 1}, {"k_min": 5, "k_max": 4}, {"restarts": 0}, {"features": ()}, {"seed": -1}],
+    [
+        *({"k_min": 1}, {"k_min": 5, "k_max": 4}, {"restarts": 0}, {"features": ()}, {"seed": -1}),
+        *({"tolerance": -1.0}, {"silhouette_method": "guess"}),
+    ],
 )
 def test_impossible_settings_are_refused(changes):
     with pytest.raises(ValueError):
