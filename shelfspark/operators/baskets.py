@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark import runtime
-from shelfspark.functions.formulas import derive, named, sums
+from shelfspark.functions.formulas import named, sums
 from shelfspark.functions.vectors import array_of
+from shelfspark.operators.long_receipts import RECEIPT, common_receipts, strong_pairs
 from shelfspark.operators.lookups import lookup
 
-_RECEIPT = "transaction_uid"
-
 # A receipt with more products than this is long.
 _LONG_RECEIPT_PRODUCTS = 256
 
@@ -33,13 +32,12 @@ def frequent_sets(
     the later products that extend that set to a frequent one. Products are ordered from rare to
     common, so a best seller comes last and has the fewest continuations.
 
-    Each product is withheld from its ``min_receipts - 1`` longest long receipts, which empties most
-    of these. A frequent set is still proposed by the shortest of its receipts, and those that a
-    member was withheld from are looked up afterwards. So ``long_products`` only moves work.
+    Long receipts are kept out of the baskets and counted in tiles, so ``long_products`` only moves
+    work.
     """
     if min_receipts < 1 or max_size < 2:
         raise ValueError("Expected min_receipts of at least 1 and max_size of at least 2.")
-    held = runtime.materialize(lines.select(_RECEIPT, "product_code").distinct())
+    held = runtime.materialize(lines.select(RECEIPT, "product_code").distinct())
     numbered = (
         held.groupBy("product_code")
         .agg(*named(own_receipts="count(*)"))
@@ -47,7 +45,7 @@ def frequent_sets(
         .orderBy("own_receipts", "product_code")
         .withColumn("item", F.monotonically_increasing_id())
     )
-    lengths = held.groupBy(_RECEIPT).agg(*named(length="count(*)"))
+    lengths = held.groupBy(RECEIPT).agg(*named(length="count(*)"))
     items, (long_receipts, n_long), n_receipts = runtime.concurrently(
         lines.sparkSession,
         lambda: runtime.materialize(numbered),
@@ -55,11 +53,14 @@ def frequent_sets(
         lengths.count,
     )
 
-    holdings = lookup(held, items, ["product_code"], "inner").select(_RECEIPT, "item")
+    holdings = lookup(held, items, ["product_code"], "inner").select(RECEIPT, "item")
     long_holdings = None
     if n_long:
-        holdings, long_holdings = _withhold(holdings, long_receipts, min_receipts - 1)
-    baskets = holdings.groupBy(_RECEIPT).agg(*named(later="sort_array(collect_list(item))"))
+        measured = lookup(holdings, long_receipts, [RECEIPT])
+        on_long = measured.where("length IS NOT NULL").selectExpr(RECEIPT, "item AS partner")
+        long_holdings = _LongHoldings(runtime.materialize(on_long), min_receipts)
+        holdings = measured.where("length IS NULL")
+    baskets = holdings.groupBy(RECEIPT).agg(*named(later="sort_array(collect_list(item))"))
     found = _grow_sets(baskets.select("later"), long_holdings, min_receipts, max_size)
 
     members = lookup(found.selectExpr("*", "explode(items) AS item"), items, ["item"], "inner")
@@ -79,29 +80,51 @@ def frequent_sets(
     )
 
 
-def _withhold(
-    holdings: DataFrame, long_receipts: DataFrame, count: int
-) -> tuple[DataFrame, DataFrame]:
-    """Withhold each item from up to ``count`` long receipts, the longest first.
+class _LongHoldings:
+    """The items on long receipts, and the frequent sets of the latest size that these hold."""
 
-    Returns the remaining holdings, and all holdings of long receipts with ``is_withheld``.
-    """
-    measured = lookup(holdings, long_receipts, [_RECEIPT])
-    on_long = measured.where("length IS NOT NULL")
-    rank = f"row_number() OVER (PARTITION BY item ORDER BY length DESC, {_RECEIPT})"
-    withheld = derive(on_long, rank=rank).where(f"rank <= {count:d}").drop("length")
-    long_holdings = runtime.materialize(
-        on_long.join(withheld, holdings.columns, "left").selectExpr(
-            *holdings.columns, "rank IS NOT NULL AS is_withheld"
+    def __init__(self, items: DataFrame, min_receipts: int) -> None:
+        self._items, self._min_receipts = items, min_receipts
+        self._sets = items.selectExpr(RECEIPT, "array(partner) AS owner")
+
+    def frequent_with(self, counted: DataFrame, members: list[str]) -> DataFrame:
+        """The frequent sets of the next size, given their counts on the ordinary receipts.
+
+        A set is an owner, which is its leading items, with its last item as partner. If no ordinary
+        receipt holds it, it must be frequent on the long ones alone, and the tiles find it.
+        """
+        *prefix, last = members
+        is_frequent = f"n_receipts >= {self._min_receipts:d}"
+        headroom = self._sets.groupBy("owner").agg(*named(headroom="count(*)"))
+        ordinary = counted.selectExpr(f"{array_of(prefix)} AS owner", f"{last} AS partner", "n_receipts")
+        hopeful = (
+            lookup(ordinary, runtime.materialize(headroom), ["owner"])
+            .where(f"zeroifnull(headroom) + {is_frequent}")
+            .drop("headroom")
         )
-    )
-    on_short = measured.where("length IS NULL").drop("length")
-    released = long_holdings.where("NOT is_withheld").drop("is_withheld")
-    return on_short.unionByName(released), long_holdings
+        owners, n_owners = self._recurring(self._sets, "owner")
+        if n_owners:
+            strong = strong_pairs(owners, self._recurring(self._items, "partner")[0], self._min_receipts)
+            found = strong.where("partner > array_max(owner)").withColumn("n_receipts", F.lit(0))
+            hopeful = hopeful.union(found).groupBy("owner", "partner").agg(*sums("n_receipts"))
+        hopeful = runtime.materialize(hopeful)
+
+        held = runtime.materialize(common_receipts(hopeful.drop("n_receipts"), self._sets, self._items))
+        totals = hopeful.union(held.selectExpr("owner", "partner", "1L")).groupBy("owner", "partner")
+        frequent = runtime.materialize(totals.agg(*sums("n_receipts")).where(is_frequent))
+        self._sets = held.join(frequent, ["owner", "partner"], "left_semi").selectExpr(
+            RECEIPT, "array_append(owner, partner) AS owner"
+        )
+        leading = (f"owner[{place}] AS {name}" for place, name in enumerate(prefix))
+        return frequent.selectExpr(*leading, f"partner AS {last}", "n_receipts")
+
+    def _recurring(self, holdings: DataFrame, side: str) -> tuple[DataFrame, int]:
+        often = holdings.groupBy(side).count().where(f"count >= {self._min_receipts:d}")
+        return runtime.materialize_counting(holdings.join(often, side, "left_semi"))
 
 
 def _grow_sets(
-    baskets: DataFrame, long_holdings: DataFrame | None, min_receipts: int, max_size: int
+    baskets: DataFrame, long_holdings: _LongHoldings | None, min_receipts: int, max_size: int
 ) -> DataFrame:
     """The frequent sets as ``items`` and ``n_receipts``, from baskets of ascending item numbers."""
     levels = []
@@ -114,41 +137,15 @@ def _grow_sets(
         )
         proposed = baskets.selectExpr(*prefix, f"explode(later) AS {last}")
         counted = proposed.groupBy(*members).agg(*named(n_receipts="count(*)"))
-        if long_holdings is not None:
-            counted = _add_withheld(counted, long_holdings, members, min_receipts)
-        frequent = runtime.materialize(counted.where(f"n_receipts >= {min_receipts:d}"))
+        if long_holdings:
+            frequent = long_holdings.frequent_with(counted, members)
+        else:
+            frequent = runtime.materialize(counted.where(f"n_receipts >= {min_receipts:d}"))
         levels.append(frequent.selectExpr(f"{array_of(members)} AS items", "n_receipts"))
+        if size == max_size or frequent.isEmpty():
+            break
 
-        if size < max_size:
-            continuations = frequent.groupBy(*prefix).agg(*named(viable=f"collect_list({last})"))
-            baskets = lookup(baskets, continuations.where("size(viable) > 1"), prefix, "inner")
-            baskets = baskets.selectExpr(*prefix, "array_intersect(later, viable) AS later")
+        continuations = frequent.groupBy(*prefix).agg(*named(viable=f"collect_list({last})"))
+        baskets = lookup(baskets, continuations.where("size(viable) > 1"), prefix, "inner")
+        baskets = baskets.selectExpr(*prefix, "array_intersect(later, viable) AS later")
     return reduce(DataFrame.union, levels)
-
-
-def _add_withheld(
-    counted: DataFrame, long_holdings: DataFrame, members: list[str], min_receipts: int
-) -> DataFrame:
-    """Add the receipts that hold a whole set, but that one of its members was withheld from."""
-    withheld = long_holdings.where("is_withheld").groupBy("item")
-    withheld = withheld.agg(*named(receipts=f"collect_list({_RECEIPT})"))
-    # Such receipts were all withheld from one member, and are long receipts of every member. So no
-    # set gains more of them than its rarest member was withheld from.
-    headroom = withheld.selectExpr(f"item AS {members[0]}", "size(receipts) AS headroom")
-    hopeful = runtime.materialize(
-        lookup(counted, headroom, members[:1])
-        .where(f"n_receipts + zeroifnull(headroom) >= {min_receipts:d}")
-        .drop("headroom")
-    )
-
-    each_member = f"explode({array_of(members)}) AS item"
-    whole = (
-        lookup(hopeful.selectExpr(*members, each_member), withheld, ["item"], "inner")
-        .selectExpr(*members, f"explode(receipts) AS {_RECEIPT}")
-        .distinct()
-        .selectExpr("*", each_member)
-        .join(long_holdings, [_RECEIPT, "item"], "left_semi")
-        .groupBy(*members, _RECEIPT)
-        .agg(*named(n_receipts=f"if(count(*) = {len(members)}, 1L, 0L)"))
-    )
-    return hopeful.unionByName(whole.drop(_RECEIPT)).groupBy(*members).agg(*sums("n_receipts"))

@@ -1,7 +1,7 @@
 """Partners for premium products: the fast movers that share the most receipts with them.
 
 The result is exact and counts every receipt. Premium and fast products are paired receipt by
-receipt only up to a fixed width; wider receipts are counted once for all their premium products.
+receipt only up to a fixed width; wider receipts are counted in tiles, as in ``long_receipts``.
 """
 
 from pyspark.sql import DataFrame
@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from shelfspark import runtime
 from shelfspark.functions.formulas import derive, list_of_clusters, named
+from shelfspark.operators.long_receipts import RECEIPT, common_receipts, strong_pairs
 from shelfspark.operators.lookups import lookup, with_summary
 from shelfspark.operators.scaling import GENERAL, is_usable
 
-_RECEIPT = "transaction_uid"
-
 # A receipt with more pairs of a premium and a fast product than this is wide.
 _WIDE_RECEIPT_PAIRS = 10_000
 
@@ -50,25 +49,26 @@ def bundle_candidates(
     with the partner's share of all receipts. ``wide_pairs`` only moves work, not the result.
     """
     roles = runtime.materialize(bundle_roles(clustered))
-    held = lookup(lines.select(_RECEIPT, "product_code"), roles, ["product_code"], "inner")
+    held = lookup(lines.select(RECEIPT, "product_code"), roles, ["product_code"], "inner")
     held = runtime.materialize(held.distinct())
     wide, n_wide = runtime.materialize_counting(
-        held.groupBy(_RECEIPT)
+        held.groupBy(RECEIPT)
         .agg(*named(is_wide=f"count_if(is_premium) * count_if(NOT is_premium) > {wide_pairs:d}"))
         .where("is_wide")
     )
     if not n_wide:
-        pairs = _shared_receipts(*_sides(held), "premium_code")
+        pairs = _shared_receipts(held)
     else:
-        marked = lookup(held, wide, [_RECEIPT])
-        pairs = _shared_receipts(*_sides(marked.where("is_wide IS NULL")), "premium_code")
+        marked = lookup(held, wide, [RECEIPT])
+        pairs = _shared_receipts(marked.where("is_wide IS NULL"))
         pairs = _add_wide_receipts(pairs, marked.where("is_wide"), count)
 
     premium, fast = _sides(held)
     premium_counts = premium.groupBy("premium_code").agg(*named(premium_receipts="count(*)"))
     fast_counts = fast.groupBy("fast_code").agg(*named(fast_receipts="count(*)"))
-    best = _best_partners(pairs, "premium_code", count).join(premium_counts, "premium_code")
-    overall = lines.agg(F.count_distinct(_RECEIPT).alias("all_receipts"))
+    best = _best_partners(pairs, "premium_code", "fast_code", count)
+    best = best.join(premium_counts, "premium_code")
+    overall = lines.agg(F.count_distinct(RECEIPT).alias("all_receipts"))
     return with_summary(lookup(best, fast_counts, ["fast_code"]), overall).selectExpr(
         "premium_code",
         "rank",
@@ -80,18 +80,19 @@ def bundle_candidates(
 
 
 def _sides(held: DataFrame) -> tuple[DataFrame, DataFrame]:
-    premium = held.where("is_premium").selectExpr(_RECEIPT, "product_code AS premium_code")
-    fast = held.where("NOT is_premium").selectExpr(_RECEIPT, "product_code AS fast_code")
+    premium = held.where("is_premium").selectExpr(RECEIPT, "product_code AS premium_code")
+    fast = held.where("NOT is_premium").selectExpr(RECEIPT, "product_code AS fast_code")
     return premium, fast
 
 
-def _shared_receipts(owners: DataFrame, fast: DataFrame, owner: str) -> DataFrame:
-    together = owners.join(fast, _RECEIPT).groupBy(owner, "fast_code")
+def _shared_receipts(held: DataFrame) -> DataFrame:
+    premium, fast = _sides(held)
+    together = premium.join(fast, RECEIPT).groupBy("premium_code", "fast_code")
     return together.agg(*named(n_receipts="count(*)"))
 
 
-def _best_partners(pairs: DataFrame, owner: str, count: int) -> DataFrame:
-    rank = f"row_number() OVER (PARTITION BY {owner} ORDER BY n_receipts DESC, fast_code)"
+def _best_partners(pairs: DataFrame, owner: str, partner: str, count: int) -> DataFrame:
+    rank = f"row_number() OVER (PARTITION BY {owner} ORDER BY n_receipts DESC, {partner})"
     return derive(pairs, rank=rank).where(f"rank <= {count:d}")
 
 
@@ -102,21 +103,26 @@ def _add_wide_receipts(pairs: DataFrame, wide_rows: DataFrame, count: int) -> Da
     once for all of them. A partner met only on wide receipts can win only if it is among the best
     of the circle, since these would otherwise all beat it.
     """
-    premium, fast = _sides(wide_rows)
-    halves = (f"sum(CAST(xxhash64({half}, {_RECEIPT}) AS DECIMAL(20)))" for half in (0, 1))
+    premium, fast = _sides(runtime.materialize(wide_rows))
+    halves = (f"sum(CAST(xxhash64({half}, {RECEIPT}) AS DECIMAL(20)))" for half in (0, 1))
     circles = runtime.materialize(
-        premium.groupBy("premium_code").agg(*named(circle=f"struct({', '.join(halves)})"))
+        premium.groupBy("premium_code").agg(*named(owner=f"concat_ws(' ', {', '.join(halves)})"))
     )
-    receipts = premium.join(circles, "premium_code").select("circle", _RECEIPT).distinct()
-    shared = runtime.materialize(_shared_receipts(receipts, fast, "circle"))
+    owners = runtime.materialize(premium.join(circles, "premium_code").select("owner", RECEIPT).distinct())
+    partners = fast.withColumnRenamed("fast_code", "partner")
 
+    pairs = runtime.materialize(pairs.withColumnRenamed("fast_code", "partner"))
     completed = (
-        lookup(pairs, circles, ["premium_code"])
-        .join(shared.withColumnRenamed("n_receipts", "n_wide"), ["circle", "fast_code"], "left")
-        .selectExpr("premium_code", "fast_code", "n_receipts + zeroifnull(n_wide) AS n_receipts")
+        common_receipts(lookup(pairs, circles, ["premium_code"], "inner"), owners, partners)
+        .groupBy("premium_code", "partner")
+        .agg(*named(n_receipts="max(n_receipts) + count(*)"))
+    )
+    leaders = _best_partners(strong_pairs(owners, partners, best=count), "owner", "partner", count)
+    leaders = leaders.groupBy("owner").agg(*named(best="collect_list(struct(partner, n_receipts))"))
+    proposed = lookup(circles, runtime.materialize(leaders), ["owner"])
+    return (
+        pairs.union(completed)
+        .union(proposed.selectExpr("premium_code", "inline(best)"))
+        .groupBy("premium_code", F.col("partner").alias("fast_code"))
+        .agg(*named(n_receipts="max(n_receipts)"))
     )
-    leaders = _best_partners(shared, "circle", count).groupBy("circle")
-    leaders = leaders.agg(*named(leaders="collect_list(struct(fast_code, n_receipts))"))
-    proposed = lookup(circles, leaders, ["circle"]).selectExpr("premium_code", "inline(leaders)")
-    candidates = completed.unionByName(proposed).groupBy("premium_code", "fast_code")
-    return candidates.agg(*named(n_receipts="max(n_receipts)"))

@@ -22,7 +22,8 @@ def lookup(
     """Join ``rows`` with a ``table`` that has one row per key; ``how`` is left or inner.
 
     The table is measured and broadcast if it fits. Otherwise the most frequent keys are salted in
-    proportion to their rows, and only their table rows are copied.
+    proportion to their rows, and only their table rows are copied. Any other key holds at most
+    ``rows_per_task`` rows, or else less than a ten-thousandth of all.
     """
     keys = list(keys)
     if runtime.fits_broadcast(table, broadcast_limit_bytes):
