@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 _PADDING = r"\p{IsWhite_Space}*+"
 _NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _TIME = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
+_CLEAN_TIME = r"(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,9})?"
 
 # The words that mean "true" in a flag column.
 _TRUE_WORDS = "(?i:true|1|yes)"
@@ -41,6 +42,18 @@ def as_time(rows: DataFrame, name: str) -> Column:
     return (_if_shaped(name, _TIME) if is_text else F.col(name)).try_cast("timestamp_ntz")
 
 
+def as_clean_time(rows: DataFrame, name: str) -> Column:
+    """The time of a clean line. As text it may have a ``T`` and a fraction of a second.
+
+    Cleaning leaves no line without a time, so text that is none is an error.
+    """
+    if not isinstance(rows.schema[name].dataType, T.StringType):
+        return as_time(rows, name)
+    complaint = F.format_string(f"The {name} of a clean line cannot be read: %s", name)
+    time = _if_shaped(name, _CLEAN_TIME).try_cast("timestamp_ntz")
+    return F.coalesce(time, F.raise_error(complaint))
+
+
 def as_flag(rows: DataFrame, name: str) -> Column:
     """True for ``true``, ``1`` and ``yes`` in any case and padding; false otherwise, null too."""
     flag = F.col(name)

@@ -1,6 +1,8 @@
 """Unicode trimming, and the decoding of log files that tills wrote in mixed encodings."""
 
+import operator
 from contextlib import suppress
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -16,6 +18,9 @@ WHITE_SPACE = (
 # The encodings that tills use, in the order they are tried. The last accepts any byte.
 _ENCODINGS = ("utf-8", "cp1252", "latin-1")
 
+# The bytes to which Windows-1252 assigns no character.
+_NOT_IN_CP1252 = (0x81, 0x8D, 0x8F, 0x90, 0x9D)
+
 
 def trim(text: Column | str) -> Column:
     """Remove Unicode white space from both ends; Spark's default removes only blanks."""
@@ -24,7 +29,10 @@ def trim(text: Column | str) -> Column:
 
 def detect_encoding(content: Column | str) -> Column:
     """The first of ``utf-8``, ``cp1252`` and ``latin-1`` in which all of a file is valid."""
-    return F.arrow_udf(_encodings_of, T.StringType())(content)
+    unassigned = (F.contains(content, F.lit(bytes([byte]))) for byte in _NOT_IN_CP1252)
+    is_utf8 = F.is_valid_utf8(content)
+    single_byte = F.when(reduce(operator.or_, unassigned), "latin-1").otherwise("cp1252")
+    return F.when(is_utf8, "utf-8").when(~is_utf8, single_byte)
 
 
 def decode_lines(content: Column | str) -> Column:
@@ -39,18 +47,13 @@ def decode_lines(content: Column | str) -> Column:
     return F.arrow_udf(_lines_of, T.ArrayType(T.StringType()))(content)
 
 
-def _decode(data: bytes) -> tuple[str, str]:
+def _decode(data: bytes) -> str:
     for encoding in _ENCODINGS[:-1]:
         with suppress(UnicodeDecodeError):
-            return encoding, data.decode(encoding)
-    return _ENCODINGS[-1], data.decode(_ENCODINGS[-1])
-
-
-def _encodings_of(files: pa.Array) -> pa.Array:
-    encodings = [None if data is None else _decode(data)[0] for data in files.to_pylist()]
-    return pa.array(encodings, pa.string())
+            return data.decode(encoding)
+    return data.decode(_ENCODINGS[-1])
 
 
 def _lines_of(files: pa.Array) -> pa.Array:
-    lines = [None if data is None else _decode(data)[1].splitlines() for data in files.to_pylist()]
+    lines = [None if data is None else _decode(data).splitlines() for data in files.to_pylist()]
     return pa.array(lines, pa.list_(pa.string()))

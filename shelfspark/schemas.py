@@ -61,12 +61,13 @@ LINES = _schema(
 # Columns of LINES that only say where a line came from. No job after parsing requires them.
 PROVENANCE = ("source_file", "station", "transaction_id")
 
+# Money columns. Tills print whole amounts, but those that were cleaned from text can have fractions.
+AMOUNTS = ("unit_price", "line_total", "line_discount", "total_revenue")
+
 TEXT_LINES = with_types(LINES, dict.fromkeys(LINES.names, _TEXT))
 
 # Lines cleaned from text, whose amounts keep their fractions.
-FRACTIONAL_LINES = with_types(
-    LINES, dict.fromkeys(("unit_price", "line_total", "line_discount"), _DOUBLE)
-)
+FRACTIONAL_LINES = with_types(LINES, dict.fromkeys(AMOUNTS, _DOUBLE))
 
 # Clean lines as other tools export them, with their own spelling of times and flags.
 EXPORTED_LINES = with_types(LINES, {"transaction_datetime": _TEXT, "is_excise": _TEXT})
@@ -117,6 +118,8 @@ PRODUCTS = _schema(
 
 CLUSTERED_PRODUCTS = _schema(*PRODUCTS, cluster=_INT, segment_group=_TEXT)
 
+LABELS = _schema(product_code=_TEXT, cluster=_INT)
+
 PROFILES = _schema(
     cluster=_INT,
     n_products=_LONG,
@@ -152,3 +155,5 @@ DAILY_SEGMENT_SALES = _schema(
 )
 
 MONTHLY_REPORTS = _schema(product_code=_TEXT, report_month=_DATE, division=_TEXT, category=_TEXT)
+
+LEAD_TIMES = _schema(product_code=_TEXT, valid_from=_DATE, lead_time_days=_INT)

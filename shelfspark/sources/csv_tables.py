@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfspark.schemas import AMOUNTS
 from shelfspark.sources.filesystem import Location, literal_glob
 
 # Quotes are escaped by doubling. Left unset, the last option makes the reader drop NUL characters.
@@ -54,21 +55,41 @@ def read_csv(
 
 
 def read_foreign_csv(
-    spark: SparkSession, path: str, schema: T.StructType, optional: Collection[str] = ()
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    optional: Collection[str] = (),
+    keep_empty_text: bool = False,
 ) -> DataFrame:
     """Read CSV from any tool, with any line ending and its columns in any order.
 
     The result has the columns of ``schema``, of which only the ``optional`` ones may be absent.
+    Amounts that are declared whole may be spelled like ``5500.0`` and stay exact 64-bit numbers;
+    if any has a true fraction, they all become doubles.
+
     A large file is read by many tasks, unless it has quoted line breaks and cannot be split.
     """
     header = spark.read.options(**_DIALECT).csv(literal_glob(path)).columns
     present = select_columns(schema, header, optional, path)
     declared = {field.name: field.dataType for field in present}
+    amounts = [name for name in AMOUNTS if declared.get(name) == T.LongType()]
+    declared |= dict.fromkeys(amounts, T.StringType())
     in_file = [T.StructField(name, declared.get(name, T.StringType())) for name in header]
     lines = spark.read.text(literal_glob(path))
-    ends_in_quotes = lines.where("""regexp_count(value, '"') % 2 = 1""").take(1)
-    rows = _read(spark, path, T.StructType(in_file), multiLine=bool(ends_in_quotes))
-    return rows.select(*present.names)
+    options = {
+        "multiLine": not lines.where("""regexp_count(value, '"') % 2 = 1""").isEmpty(),
+        "nullValue": _UNUSED_MARKER if keep_empty_text else "",
+    }
+    rows = _read(spark, path, T.StructType(in_file), **options).select(*present.names)
+    return _read_amounts(rows, amounts) if amounts else rows
+
+
+def _read_amounts(rows: DataFrame, names: Collection[str]) -> DataFrame:
+    """Turn text columns into whole numbers if that changes no value, and else into doubles."""
+    whole = {name: F.col(name).try_cast("decimal(19)").try_cast("bigint") for name in names}
+    double = {name: F.col(name).cast("double") for name in names}
+    changed = ~F.struct(*whole.values()).eqNullSafe(F.struct(*double.values()))
+    return rows.withColumns(whole if rows.where(changed).isEmpty() else double)
 
 
 def select_columns(

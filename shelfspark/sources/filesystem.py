@@ -7,6 +7,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+MAX_HIDDEN_BYTES = 64 << 20
+
 
 def literal_glob(path: str) -> str:
     """A pattern that matches just ``path``. Spark's readers take every path as a pattern."""
@@ -49,6 +51,36 @@ class Location:
             return []
         return [status.getPath().getName() for status in filesystem.listStatus(path)]
 
+    def hidden_files(self, suffix: str = "", nested: bool = False) -> list[tuple[str, int, bytes]]:
+        """Path, time in milliseconds and content of the files that Spark's readers pass over.
+
+        These have a name that starts with ``_`` or ``.``, or with ``nested`` lie anywhere below such
+        a name. They can only be read here and not by tasks, so their size is limited.
+
+        Raises:
+            ValueError: If they are too large, with their names.
+        """
+        filesystem, _ = self._resolve()
+
+        def matching(pattern: str) -> Any:
+            return filesystem.globStatus(Location(self.spark, pattern)._resolve()[1]) or ()
+
+        statuses, level = {}, literal_glob(self.path)
+        while level:
+            for match in matching(f"{level}/[_.]*{suffix}"):
+                if nested or match.isFile():
+                    below = filesystem.listFiles(match.getPath(), True)
+                    while below.hasNext():
+                        status = below.next()
+                        statuses[status.getPath().toString()] = status
+            level = f"{level}/*" if nested and len(matching(f"{level}/*/*")) else None
+        if sum(status.getLen() for status in statuses.values()) > MAX_HIDDEN_BYTES:
+            raise ValueError(f"Spark cannot read these files; rename them: {', '.join(statuses)}")
+        return [
+            (path, status.getModificationTime(), Location(self.spark, path).read_bytes())
+            for path, status in statuses.items()
+        ]
+
     def require_replaceable(self) -> None:
         """Fail if this path holds anything but the files that Spark writes for a table."""
         filesystem, path = self._resolve()
@@ -65,15 +97,19 @@ class Location:
         filesystem, path = self._resolve()
         return filesystem.getContentSummary(path).getLength()
 
-    def read_json(self) -> Any:
-        """The content of a small JSON file."""
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
         filesystem, path = self._resolve()
         stream = filesystem.open(path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_json(self) -> Any:
+        """The content of a small JSON file."""
+        return json.loads(self.read_bytes())
+
     def write_json(self, content: Any) -> None:
         """Write or rewrite a small JSON file."""
         filesystem, path = self._resolve()

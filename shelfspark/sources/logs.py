@@ -1,19 +1,22 @@
 """Read till logs as rows of ``path``, ``modified_at`` and ``content``.
 
 A source is either a folder of log files, or a Parquet table with these columns whose path ends in
-``.parquet``. Millions of small logs are much cheaper to list and to read as such a table. In a
-folder, Spark does not see files whose names start with ``_`` or ``.``.
+``.parquet``. Millions of small logs are much cheaper to list and to read as such a table.
 """
 
-import pyarrow as pa
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark import runtime
 from shelfspark.functions.receipt_text import LOG_SUFFIX
 from shelfspark.schemas import LOG_FILES
 from shelfspark.sources.filesystem import Location, literal_glob
 from shelfspark.sources.tables import file_stream, read_parquet, stream_parquet
 
+log = logging.getLogger(__name__)
+
 
 def _existing(spark: SparkSession, source: str) -> Location:
     location = Location(spark, source)
@@ -26,14 +29,34 @@ def _is_table(source: Location) -> bool:
     return source.path.endswith(".parquet")
 
 
-def _relative_to(folder: Location, files: DataFrame) -> DataFrame:
+def _plain_path(uri: str) -> str:
+    return f"regexp_replace(url_decode(replace({uri}, '+', '%2B')), ':///', ':/')"
+
+
+def _relative_to(folder: Location, files: DataFrame, path: str = "path") -> DataFrame:
     return files.selectExpr(
-        f"substring(path, {len(folder.qualified()) + 2}) AS path",
+        f"substring({path}, {len(folder.qualified()) + 2}) AS path",
         "CAST(modificationTime AS TIMESTAMP_NTZ) AS modified_at",
         "content",
     )
 
 
+def _with_hidden(folder: Location, files: DataFrame, hidden: list[tuple]) -> DataFrame:
+    if not hidden:
+        return files
+    rows = runtime.small_table(folder.spark, hidden, "path STRING, millis BIGINT, content BINARY")
+    dated = rows.withColumn("modificationTime", F.timestamp_millis("millis"))
+    return files.union(_relative_to(folder, dated))
+
+
+def _listed_uris(files: DataFrame) -> DataFrame:
+    """The listing that Spark holds for a scan, as a column ``value``. It never leaves the JVM."""
+    spark, jvm = files.sparkSession, files.sparkSession._jvm
+    uris = jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).toList()
+    listed = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark)
+
+
 def read_logs(spark: SparkSession, source: str) -> DataFrame:
     """The files to parse. In a folder, files with another suffix are never opened."""
     location = _existing(spark, source)
@@ -42,7 +65,9 @@ def read_logs(spark: SparkSession, source: str) -> DataFrame:
     reader = spark.read.format("binaryFile").option("pathGlobFilter", f"*{LOG_SUFFIX}")
     # Without this option, a subfolder named like "year=2024" would hide the files beside it.
     files = reader.option("recursiveFileLookup", True).load(literal_glob(location.path))
-    return _relative_to(location, files)
+    # Taken from the metadata, the path lets a filter skip files without opening them.
+    visible = _relative_to(location, files, _plain_path("_metadata.file_path"))
+    return _with_hidden(location, visible, location.hidden_files(LOG_SUFFIX))
 
 
 def read_all_files(spark: SparkSession, source: str) -> DataFrame:
@@ -53,21 +78,23 @@ def read_all_files(spark: SparkSession, source: str) -> DataFrame:
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = reader.load(literal_glob(location.path))
     # An empty file yields no row, but it is in the listing that Spark already holds for the scan.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    empty = listed.selectExpr(
-        "regexp_replace(url_decode(replace(uri, '+', '%2B')), ':///', ':/') AS path"
-    ).join(files.select("path"), "path", "left_anti")
-    return _relative_to(
-        location,
-        files.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True),
-    )
+    listed = _listed_uris(files).selectExpr(f"{_plain_path('value')} AS path")
+    empty = listed.join(files.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
+    visible = _relative_to(location, files.unionByName(empty, allowMissingColumns=True))
+    return _with_hidden(location, visible, location.hidden_files(nested=True))
 
 
 def stream_logs(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files of ``read_logs`` as they arrive. A file must be complete when it appears."""
+    """The files of ``read_logs`` as they arrive. A file must be complete when it appears.
+
+    A name that starts with ``_`` or ``.`` marks a file that is still being written, and the stream
+    takes it only once it is renamed. Such logs are listed in a warning when the stream starts.
+    """
     location = _existing(spark, source)
     if _is_table(location):
         return stream_parquet(spark, location.path, LOG_FILES, files_per_batch)
+    for path, _, _ in location.hidden_files(LOG_SUFFIX):
+        log.warning("The stream passes over %s until it is renamed.", path)
     reader = (
         file_stream(spark, files_per_batch)
         .format("binaryFile")

@@ -15,6 +15,7 @@ SCHEMAS = {
     "product_stats": schemas.PRODUCTS,
     "prior_segments": schemas.CLUSTERED_PRODUCTS,
     "monthly_reports": schemas.MONTHLY_REPORTS,
+    "lead_times": schemas.LEAD_TIMES,
 }
 
 _BATCH_BYTES_PER_CORE = 512 << 20

@@ -8,7 +8,7 @@ import pytest
 
 from shelfspark import schemas
 from shelfspark.operators import parsing
-from shelfspark.sources import csv_tables, logs
+from shelfspark.sources import csv_tables, filesystem, logs
 from shelfspark.sources.exports import OutputFolder, read_input
 from shelfspark.sources.live_tables import LiveFolder, LiveTable
 from tests.support.builders import line, lines
@@ -69,6 +69,20 @@ def test_csv_from_other_tools_may_differ_in_order_and_line_ends(spark, tmp_path,
         read_input(spark, str(path), schemas.MONTHLY_REPORTS)
 
 
+@pytest.mark.parametrize(
+    "texts, expected",
+    [
+        (["5500.0", "1.2E7", "", "9007199254740993"], [5500, 12_000_000, None, 2**53 + 1]),
+        (["5500", "0.25"], [5500.0, 0.25]),
+    ],
+)
+def test_amounts_stay_whole_unless_one_has_a_fraction(spark, tmp_path, texts, expected):
+    path = tmp_path / "products.csv"
+    path.write_text("product_code,total_revenue\n" + "".join(f"007,{text}\n" for text in texts))
+    found = read_input(spark, str(path), schemas.PRODUCTS, optional=schemas.PRODUCTS.names)
+    assert repr([revenue for _, revenue in tuples(found)]) == repr(expected)
+
+
 @pytest.mark.parametrize("table_format", ["csv", "parquet"])
 def test_only_finished_tables_are_read(spark, tmp_path, table_format):
     output = OutputFolder(spark, tmp_path / "run [1]", table_format)
@@ -87,6 +101,10 @@ def test_a_log_folder_is_read_with_its_names_intact(spark, tmp_path):
         "empty 5%.TXT": b"",
         "a.txt": b"b",
         "year=2024/a.TXT": b"c",
+        "_2-20250102.TXT": b"d",
+        ".3.TXT": b"e",
+        "_old/a.TXT": b"f",
+        "year=2024/.note": b"g",
     }
     folder = tmp_path / "logs [2025]"
     for name, content in contents.items():
@@ -96,11 +114,19 @@ def test_a_log_folder_is_read_with_its_names_intact(spark, tmp_path):
         logs.read_all_files(spark, str(folder)).select("path", "content"), list(contents.items())
     )
     to_parse = parsing.only_logs(logs.read_logs(spark, os.path.relpath(folder) + "/"))
-    assert_rows(to_parse.select("path"), [("01-1 (2).TXT",), ("100%+É.TXT",)])
+    names = ("01-1 (2).TXT", "100%+É.TXT", "_2-20250102.TXT", ".3.TXT")
+    assert_rows(to_parse.select("path", "content"), [(name, contents[name]) for name in names])
     with pytest.raises(FileNotFoundError):
         logs.read_logs(spark, str(tmp_path / "elsewhere"))
 
 
+def test_logs_that_spark_hides_and_that_are_too_large_are_named(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(filesystem, "MAX_HIDDEN_BYTES", 3)
+    (tmp_path / "_2.TXT").write_bytes(b"four")
+    with pytest.raises(ValueError, match="rename them: .*/_2.TXT"):
+        logs.read_logs(spark, str(tmp_path))
+
+
 SALES = LiveTable("sales", schemas.LINES[1:2].add("units", "long"), ("station",))
 
 
