@@ -24,6 +24,10 @@ def _daily_totals(lines: DataFrame) -> DataFrame:
     return days.agg(*sums("n_lines", "units", "discounted_lines"))
 
 
+def _calendar(lines: DataFrame) -> DataFrame:
+    return features.trading_calendar(features.by_month(features.line_entries(lines)))
+
+
 def monthly_revenue(lines: DataFrame, clustered: DataFrame) -> DataFrame:
     """Units, revenue, receipts and products per month and cluster; null for unlisted products."""
     sold = lines.selectExpr(
@@ -105,7 +109,7 @@ def daily_demand(lines: DataFrame, clustered: DataFrame) -> DataFrame:
         )
     )
     padded = derive(
-        with_summary(sold, features.trading_calendar(features.line_entries(lines))),
+        with_summary(sold, _calendar(lines)),
         mean_units="units / trading_days",
         zero_days="BIGINT(trading_days - size(sorted_units))",
         position="0.95D * (trading_days - 1)",
@@ -127,30 +131,45 @@ def daily_demand(lines: DataFrame, clustered: DataFrame) -> DataFrame:
     )
 
 
+def current_lead_times(quotes: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each product's ``lead_days`` by the latest usable quote in force on the last trading day.
+
+    Of several quotes from the same day the longest counts, since running out costs the most.
+    """
+    in_force = "lead_time_days > 0 AND valid_from <= last_trading_day"
+    products = with_summary(quotes, _calendar(lines)).where(in_force).groupBy("product_code")
+    return products.agg(*named(lead_days="max(struct(valid_from, lead_time_days)).lead_time_days"))
+
+
 def reorder_points(
     lines: DataFrame,
     clustered: DataFrame,
-    lead_days: int = 7,
+    quotes: DataFrame,
+    default_lead_days: int = 7,
     service_levels: Mapping[str, float] = SERVICE_LEVELS,
 ) -> DataFrame:
-    """The stock at which to reorder each product: the demand of ``lead_days`` plus safety stock.
+    """The stock at which to reorder each product: the demand of its lead time plus safety stock.
 
-    Safety stock takes the trading days as independent and their sum as normal, and is deepest for
-    staples. A product that is in no segment yet is treated like the long tail.
+    The lead time comes from the suppliers' ``quotes``, or is the default. Safety stock takes the
+    trading days as independent and their sum as normal, and is deepest for staples. A product that
+    is in no segment yet is treated like the long tail.
     """
     names = profiles.name_segments(clustered).select("cluster", "segment_name")
-    named_demand = lookup(daily_demand(lines, clustered), names, ["cluster"]).fillna(
-        {"segment_name": profiles.LONG_TAIL}
+    named_demand = (
+        lookup(daily_demand(lines, clustered), names, ["cluster"])
+        .join(current_lead_times(quotes, lines), "product_code", "left")
+        .fillna({"segment_name": profiles.LONG_TAIL, "lead_days": default_lead_days})
     )
     deviations = {name: NormalDist().inv_cdf(level) for name, level in service_levels.items()}
-    safety = profiles.by_segment_name(deviations) * F.col("std_units") * lead_days**0.5
+    safety = profiles.by_segment_name(deviations) * F.col("std_units") * F.sqrt("lead_days")
     return named_demand.withColumn("safety_stock", safety).selectExpr(
         "product_code",
         "cluster",
         "segment_name",
-        f"mean_units * {lead_days:d} AS lead_time_demand",
+        "lead_days",
+        "mean_units * lead_days AS lead_time_demand",
         "safety_stock",
-        f"ceil(round(mean_units * {lead_days:d} + safety_stock, 9)) AS reorder_point",
+        "ceil(round(mean_units * lead_days + safety_stock, 9)) AS reorder_point",
     )
 
 
@@ -180,7 +199,7 @@ def promotion_response(lines: DataFrame, clustered: DataFrame) -> DataFrame:
 def seasonality(lines: DataFrame) -> DataFrame:
     """Every product's sales in every trading month, and its units there over its monthly mean."""
     series = (
-        features.monthly_totals(features.line_entries(lines))
+        features.monthly_totals(features.by_month(features.line_entries(lines)))
         .groupBy("product_code")
         .agg(
             *named(

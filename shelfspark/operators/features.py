@@ -4,8 +4,10 @@ Features are computed from a *ledger*: rows of additive measures per product, na
 are a ledger that has not been added up yet. Because ledgers can be added and subtracted, the same
 code serves a full build, a stream, and a refresh that takes replaced logs back.
 
-Every step is a hash aggregation with a map-side combine. Only the distinct receipts shuffle about
-one row per line, and their key includes the receipt, so a best seller makes no hot partition.
+The lines are scanned twice, for their measures and for their receipts, and added up by product, name
+and month. Totals, names and the trading calendar all follow from that much smaller table. Every
+step has a map-side combine. Only the distinct receipts shuffle about one row per line, and their
+key includes the receipt, so a best seller makes no hot partition.
 """
 
 from collections.abc import Sequence
@@ -13,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.functions.coercion import as_flag, as_time
+from shelfspark import runtime
+from shelfspark.functions.coercion import as_clean_time, as_flag
 from shelfspark.functions.formulas import derive, named, sums
 from shelfspark.operators.lookups import with_summary
 from shelfspark.operators.ranking import first_ranked
@@ -21,6 +24,8 @@ from shelfspark.schemas import FEATURES, LEDGER, PRODUCTS
 
 LEDGER_KEY = ("product_code", "product_name", "sale_date")
 LEDGER_MEASURES = tuple(name for name in LEDGER.names if name not in LEDGER_KEY)
+MONTH_KEY = ("product_code", "product_name", "month_start")
+MONTH_MEASURES = (*LEDGER_MEASURES, "weekend_units")
 
 # Features as formulas over a product's totals. The variation is taken from exact integer sums, so
 # that equal sales give bitwise equal features however the rows were partitioned.
@@ -41,10 +46,11 @@ _DESCRIPTIVE_FEATURES = {
     "weekend_ratio": "zeroifnull(try_divide(weekend_units, units))",
     "is_excise": "excise_lines > 0",
 }
-_CALENDAR_FEATURES = {
+CALENDAR_FEATURES = {
     "sales_frequency_per_day": "transaction_count / greatest(trading_days, 1)",
     "recency_days": "CAST(datediff(last_trading_day, last_sale) AS BIGINT)",
 }
+_LAST_DAY = "date_add(month_start, length(bin(days)) - 1)"
 
 
 def line_entries(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -53,7 +59,7 @@ def line_entries(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         *by,
         "product_code",
         "product_name",
-        as_time(lines, "transaction_datetime").cast("date").alias("sale_date"),
+        as_clean_time(lines, "transaction_datetime").cast("date").alias("sale_date"),
         *named(
             n_lines="1L",
             units="quantity",
@@ -95,34 +101,46 @@ def negate(ledger: DataFrame) -> DataFrame:
     return derive(ledger, **{name: f"-{name}" for name in LEDGER_MEASURES})
 
 
-def monthly_totals(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The measures per product and ``month_start``, with weekend units and days with a sale.
+def by_month(ledger: DataFrame) -> DataFrame:
+    """Ledger rows as rows of a monthly ledger, which have ``month_start`` and ``weekend_units``.
 
-    Days are counted through a bit per day of the month, which needs no distinct shuffle.
+    ``days`` has a bit for each day of the month with a sale, so counting days needs no distinct.
     """
-    month_start = F.trunc("sale_date", "month").alias("month_start")
-    months = ledger.groupBy(*by, "product_code", month_start).agg(
-        *sums(*LEDGER_MEASURES),
-        *named(
-            weekend_units="sum(if(weekday(sale_date) >= 5, units, 0))",
-            n_days="CAST(zeroifnull(bit_count(bit_or(shiftleft(1L, day(sale_date))))) AS BIGINT)",
-            last_sale="max(sale_date)",
-        ),
+    return derive(
+        ledger,
+        month_start="trunc(sale_date, 'month')",
+        weekend_units="if(weekday(sale_date) >= 5, units, 0)",
+        days="zeroifnull(shiftleft(1L, day(sale_date) - 1))",
     )
+
+
+def _add_up(months: DataFrame, *keys: str) -> DataFrame:
+    return months.groupBy(*keys).agg(*sums(*MONTH_MEASURES), *named(days="bit_or(days)"))
+
+
+def monthly_ledger(ledger: DataFrame) -> DataFrame:
+    """A ledger added up to one row per product, name and month."""
+    return _add_up(by_month(ledger), *MONTH_KEY)
+
+
+def monthly_totals(months: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """A monthly ledger's measures per product and ``month_start``, with the days of its sales."""
     return derive(
-        months,
+        _add_up(months, *by, "product_code", "month_start"),
+        n_days="BIGINT(bit_count(days))",
+        last_sale=_LAST_DAY,
         n_months="nvl2(month_start, 1, 0)",
         squared_units="CAST(units AS DECIMAL(19)) * units",
     )
 
 
-def product_totals(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def product_totals(months: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per product: its totals, ``last_sale``, and the features that need nothing else."""
     totals = (
-        monthly_totals(ledger, by)
+        monthly_totals(months, by)
         .groupBy(*by, "product_code")
         .agg(
-            *sums(*LEDGER_MEASURES, "weekend_units", "n_days", "n_months", "squared_units"),
+            *sums(*MONTH_MEASURES, "n_days", "n_months", "squared_units"),
             F.max("last_sale").alias("last_sale"),
         )
     )
@@ -140,31 +158,33 @@ def _dominant(spellings: DataFrame) -> DataFrame:
     )
 
 
-def named_totals(ledger: DataFrame) -> DataFrame:
+def named_totals(months: DataFrame) -> DataFrame:
     """``product_totals`` with the ``product_name`` that most lines carry."""
-    spellings = ledger.where("n_lines != 0").groupBy("product_code", "product_name")
+    spellings = months.where("n_lines != 0").groupBy("product_code", "product_name")
     names = _dominant(spellings.agg(*sums("n_lines")))
-    return product_totals(ledger).join(
+    return product_totals(months).join(
         names.selectExpr("product_code", "dominant_name AS product_name"), "product_code"
     )
 
 
-def trading_calendar(ledger: DataFrame) -> DataFrame:
+def trading_calendar(months: DataFrame) -> DataFrame:
     """One row: the number of ``trading_days`` and the ``last_trading_day``."""
-    return ledger.where("n_lines != 0").agg(
-        *named(trading_days="size(collect_set(sale_date))", last_trading_day="max(sale_date)")
+    open_days = months.groupBy("month_start").agg(*named(days="bit_or(days)"))
+    return open_days.agg(
+        *named(trading_days="zeroifnull(sum(bit_count(days)))", last_trading_day=f"max({_LAST_DAY})")
     )
 
 
 def with_calendar_features(totals: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Add or restate the two features that depend on the trading days of all products."""
-    return derive(with_summary(totals, calendar), **_CALENDAR_FEATURES).drop(*calendar.columns)
+    """Add the two features that depend on the trading days of all products."""
+    return derive(with_summary(totals, calendar), **CALENDAR_FEATURES).drop(*calendar.columns)
 
 
 def features_from_ledger(ledger: DataFrame) -> DataFrame:
-    """The product table for the sales in a ledger."""
-    products = with_calendar_features(named_totals(ledger), trading_calendar(ledger))
-    return products.select(*PRODUCTS.names)
+    """The product table for the sales in a ledger, which is read once."""
+    months = runtime.materialize(monthly_ledger(ledger))
+    totals = named_totals(months.repartition("product_code"))
+    return with_calendar_features(totals, trading_calendar(months)).select(*PRODUCTS.names)
 
 
 def product_features(lines: DataFrame) -> DataFrame:
@@ -178,13 +198,14 @@ def product_features(lines: DataFrame) -> DataFrame:
 
 def clustering_features(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Just what clustering needs, for each product within each value of ``by``, such as station."""
-    totals = product_totals(ledger_entries(lines, by), by)
+    totals = product_totals(by_month(ledger_entries(lines, by)), by)
     return totals.select(*by, "product_code", *FEATURES, "is_excise")
 
 
 def aggregate_products(lines: DataFrame) -> DataFrame:
     """Each product's base totals, with the line and discount counts behind its features."""
-    return named_totals(ledger_entries(lines)).selectExpr(
+    months = runtime.materialize(monthly_ledger(ledger_entries(lines)))
+    return named_totals(months.repartition("product_code")).selectExpr(
         "product_code",
         "product_name",
         "total_quantity_sold",
@@ -220,8 +241,8 @@ def top_earners(lines: DataFrame, count: int = 15) -> DataFrame:
 
 def temporal_features(lines: DataFrame) -> DataFrame:
     """The four features that tell steady sellers from seasonal, weekend and dormant ones."""
-    ledger = line_entries(lines)
-    return with_calendar_features(product_totals(ledger), trading_calendar(ledger)).select(
+    months = by_month(line_entries(lines))
+    return with_calendar_features(product_totals(months), trading_calendar(months)).select(
         "product_code", "active_days", "monthly_cv", "recency_days", "weekend_ratio"
     )
 
@@ -263,7 +284,7 @@ def month_end_features(lines: DataFrame) -> DataFrame:
     )
     measures = ("units", "revenue", "receipts", "n_days", "n_months", "squared_units")
     months = (
-        monthly_totals(line_entries(lines))
+        monthly_totals(by_month(line_entries(lines)))
         .unionByName(receipts.drop("transaction_uid"), allowMissingColumns=True)
         .groupBy("product_code", "month_start")
         .agg(*sums(*measures))

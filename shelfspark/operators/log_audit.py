@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark import runtime
 from shelfspark.functions import receipt_text as R
 from shelfspark.functions.formulas import derive, named, sums
 from shelfspark.functions.text import detect_encoding
@@ -98,8 +99,20 @@ def skipped_lines(files: DataFrame) -> DataFrame:
 
 
 def first_items(files: DataFrame, count: int = 5) -> DataFrame:
-    """The first items of the folder in reading order, numbered by ``row_no``."""
-    first = first_ranked(located_items(files), ["source_file", "line_no"], count)
+    """The first items of the folder in reading order, numbered by ``row_no``.
+
+    Only the logs with the smallest paths are parsed, and ever more of them until they hold enough.
+    The paths are chosen from their own column, and reach the scan of the contents as a range.
+    """
+    logs, n_logs, order = only_logs(files), count, ["source_file", "line_no"]
+    while True:
+        smallest = logs.select("path").orderBy("path").limit(n_logs)
+        n_chosen, last_path = smallest.agg(F.count("*"), F.max("path")).first()
+        items = located_items(logs.where(F.col("path") <= last_path))
+        first, n_items = runtime.materialize_counting(first_ranked(items, order, count))
+        if n_items == count or n_chosen < n_logs:
+            break
+        n_logs *= 16
     return first.selectExpr("rank AS row_no", *LINES.names)
 
 

@@ -6,23 +6,17 @@ that is no newer than the one applied to its path changes nothing.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
 
 from shelfspark import runtime, schemas
 from shelfspark.functions.formulas import named
 from shelfspark.operators import cleaning, features, parsing
+from shelfspark.plans.product_state import stored_products, update_products
 from shelfspark.settings import DEFAULTS, Settings
 from shelfspark.sources.live_tables import LiveFolder, LiveTable
 
 ITEMS = LiveTable("items", schemas.LINES, ("source_file",))
 APPLIED_UPLOADS = LiveTable("applied_uploads", schemas.FILE_VERSIONS, ("path",))
 FILE_LEDGER = LiveTable("file_ledger", schemas.FILE_LEDGER, ("source_file",))
-LEDGER = LiveTable("ledger", schemas.LEDGER, features.LEDGER_KEY)
-PRODUCTS = LiveTable(
-    "product_features",
-    T.StructType([*schemas.PRODUCTS, T.StructField("last_sale", T.DateType())]),
-    ("product_code",),
-)
 
 # Among the uploads of a path, this aggregate finds the one that counts.
 LATEST_UPLOAD = "max(struct(uploaded_at, upload_id, content))"
@@ -77,50 +71,6 @@ class ItemStore:
         return self.folder.read(ITEMS)
 
 
-def post_to_ledger(folder: LiveFolder, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Add ledger ``entries`` to the stored ledger.
-
-    Returns the codes of the products concerned, and their ledger rows after the change.
-    """
-    change = features.consolidate(entries)
-    if not folder.has(LEDGER):
-        folder.replace(LEDGER, change)
-        return folder.read(LEDGER).select("product_code").distinct(), folder.read(LEDGER)
-
-    change = runtime.materialize(change)
-    folder.add(LEDGER, change)
-    touched = change.select("product_code").distinct()
-    return touched, folder.read(LEDGER).join(touched, "product_code", "left_semi")
-
-
-def update_products(folder: LiveFolder, entries: DataFrame) -> None:
-    """Post ledger ``entries`` and bring the stored product features up to date.
-
-    Only the products concerned are worked out again. If the trading days changed, the others get
-    their recency and daily frequency restated from their stored rows.
-    """
-    is_first = not folder.has(PRODUCTS)
-    calendar_before = None if is_first else features.trading_calendar(folder.read(LEDGER))
-    touched, their_ledger = post_to_ledger(folder, entries)
-    calendar = features.trading_calendar(folder.read(LEDGER))
-    products = features.named_totals(their_ledger)
-
-    if calendar_before is not None:
-        before, after = runtime.concurrently(folder.spark, calendar_before.first, calendar.first)
-        calendar = runtime.small_table(folder.spark, [after], calendar.schema)
-        if before == after:
-            folder.upsert(PRODUCTS, features.with_calendar_features(products, calendar), touched)
-            return
-        untouched = folder.read(PRODUCTS).join(touched, "product_code", "left_anti")
-        products = products.unionByName(untouched, allowMissingColumns=True)
-    folder.replace(PRODUCTS, features.with_calendar_features(products, calendar))
-
-
-def stored_products(folder: LiveFolder) -> DataFrame:
-    """The product table that ``update_products`` maintains."""
-    return folder.read(PRODUCTS).drop("last_sale")
-
-
 class FeatureStore:
     """The product features of a log folder.
 

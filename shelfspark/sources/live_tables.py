@@ -30,6 +30,9 @@ _READABLE_COMMITS = 10
 # Spark judges layers up to this size by their files; for larger ones their keys are measured.
 _SMALL_LAYER_BYTES = 8 << 20
 
+# In a table that is sorted by key, Parquet skips all pages but those that a filter on it needs.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 512}
+
 _BOOKKEEPING = (T.StructField("_layer", T.LongType()), T.StructField("_deleted", T.BooleanType()))
 
 
@@ -40,6 +43,7 @@ class LiveTable:
     name: str
     schema: T.StructType
     key: tuple[str, ...] = ()
+    is_sorted: bool = False
 
 
 class _Layer(NamedTuple):
@@ -93,11 +97,11 @@ class LiveFolder:
         """Whether the table has ever been written."""
         return table.name in self._layers
 
-    def read(self, table: LiveTable) -> DataFrame:
-        """The table's rows, including the changes of a commit in progress."""
+    def read(self, table: LiveTable, where: str = "true") -> DataFrame:
+        """The rows whose key meets ``where``, including the changes of a commit in progress."""
         if not self.has(table):
             return runtime.small_table(self.spark, [], table.schema)
-        rows = self._latest(table, self._layers[table.name])
+        rows = self._latest(table, self._layers[table.name], where)
         return rows.where("NOT _deleted").select(*table.schema.names)
 
     def replace(self, table: LiveTable, rows: DataFrame) -> None:
@@ -116,14 +120,14 @@ class LiveFolder:
             changes = changes.unionByName(deletions, allowMissingColumns=True)
         self._stack(table, changes)
 
-    def add(self, table: LiveTable, amounts: DataFrame) -> None:
+    def add(self, table: LiveTable, amounts: DataFrame, where: str = "true") -> None:
         """Add ``amounts`` to the columns outside the key. A row whose sums are all 0 is deleted.
 
-        ``amounts`` is read several times, so it should be materialized.
+        ``amounts`` should be materialized. A ``where`` that all its keys meet limits what is read.
         """
         measures = [name for name in table.schema.names if name not in table.key]
         keys = _renamed_keys(table, amounts)
-        earlier = self.read(table).join(keys, _same_key(table), "left_semi")
+        earlier = self.read(table, where).join(keys, _same_key(table), "left_semi")
         totals = earlier.unionByName(amounts).groupBy(*table.key).agg(*sums(*measures))
         is_spent = F.expr(" AND ".join(f"{name} = 0" for name in measures))
         self._stack(table, totals.withColumn("_deleted", is_spent))
@@ -139,19 +143,20 @@ class LiveFolder:
         folder = self._own_folders.new(self.root / table.name, f"layer-{number}")
         location = self.root / table.name / folder
         typed = rows.withColumn("_layer", F.lit(number)).to(_stored_schema(table))
-        typed.write.parquet(location.path)
+        ordered = typed.sortWithinPartitions(*table.key) if table.is_sorted else typed
+        ordered.write.options(**(_SMALL_PAGES if table.is_sorted else {})).parquet(location.path)
         return _Layer(number, folder, location.size())
 
     def _scan(self, table: LiveTable, layers: list[_Layer]) -> DataFrame:
         paths = (literal_glob((self.root / table.name / one.folder).path) for one in layers)
         return self.spark.read.schema(_stored_schema(table)).parquet(*paths)
 
-    def _latest(self, table: LiveTable, layers: list[_Layer]) -> DataFrame:
+    def _latest(self, table: LiveTable, layers: list[_Layer], where: str = "true") -> DataFrame:
         """The rows and deletion marks in ``layers`` that no later one hides."""
-        rows, later = self._scan(table, layers), layers[1:]
+        rows, later = self._scan(table, layers).where(where), layers[1:]
         if not table.key or not later:
             return rows
-        by_key = self._scan(table, later).groupBy(*table.key)
+        by_key = self._scan(table, later).where(where).groupBy(*table.key)
         changed = _renamed_keys(table, by_key.agg(F.max("_layer").alias("last")), "last")
         if sum(one.size for one in later) > _SMALL_LAYER_BYTES and runtime.fits_broadcast(changed):
             changed = F.broadcast(changed)

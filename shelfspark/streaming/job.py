@@ -28,20 +28,18 @@ _STATE_OPTIONS = {
 }
 
 
-def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each distinct combination of ``columns``, once, in the batch where it first occurs.
+# Over the rows of one key in a batch: whether all its arrivals so far are in this very batch.
+IS_NEW = "count_if(n_seen IS NULL) = max(n_seen)"
 
-    ``dropDuplicates`` does the same, but sends every copy of a key to one task. An aggregation
-    merges copies before the shuffle. A key is new if its first and last batch have the same time,
-    and Spark replays a batch with the time that it first had.
+
+def with_sightings(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of ``stream``, plus a row for each ``key`` in a batch with its ``n_seen`` so far.
+
+    ``IS_NEW`` then finds the keys that arrive for the first time. ``dropDuplicates`` does too, but
+    sends every copy of a key to one task, whereas counting merges copies before the shuffle.
     """
-    return (
-        stream.select(*columns, F.unix_millis(F.current_timestamp()).alias("batch_time"))
-        .groupBy(*columns)
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+    sightings = stream.groupBy(*key).agg(F.count("*").alias("n_seen"))
+    return stream.unionByName(sightings, allowMissingColumns=True)
 
 
 @contextmanager

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark import runtime, schemas
-from shelfspark.functions.formulas import derive
+from shelfspark.functions.formulas import derive, named
 from shelfspark.operators import cleaning, demand, features
 from shelfspark.operators.segment_model import SegmentModel, with_stored_cluster
-from shelfspark.plans import incremental
+from shelfspark.plans import product_state
 from shelfspark.settings import DEFAULTS, Settings
 from shelfspark.sources.live_tables import LiveFolder, LiveTable
-from shelfspark.streaming.job import UpdatingJob, first_sightings
+from shelfspark.streaming.job import IS_NEW, UpdatingJob, with_sightings
 
 CLEAN_LINES = LiveTable("transactions", schemas.FRACTIONAL_LINES)
 CLEANING_REPORT = LiveTable("cleaning_report", schemas.CLEANING_REPORT)
@@ -19,22 +19,30 @@ DAILY_SALES = LiveTable(
 )
 ASSIGNMENTS = LiveTable("assignments", schemas.ASSIGNMENTS, ("product_code",))
 
+_HOLDING = ("product_code", "transaction_uid")
+
 
 class CleanLines(UpdatingJob):
     """Clean raw text lines as they arrive, removing duplicates however far apart they are."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Each coerced row when it is first seen, plus an empty row that counts every arrival."""
-        distinct = first_sightings(cleaning.coerce_types(stream), stream.columns).withColumns(
-            {"copies": F.lit(0), "broken_rule": cleaning.broken_rule(self.settings.year)}
-        )
-        return distinct.unionByName(stream.selectExpr("1 AS copies"), allowMissingColumns=True)
+        """The coerced rows and their sightings. The state holds only a digest of each."""
+        coerced = cleaning.coerce_types(stream)
+        spelled = F.to_json(F.array(*(coerced[name].cast("string") for name in stream.columns)))
+        digest = F.unhex(F.sha2(spelled, 256)).alias("digest")
+        return with_sightings(coerced.select(digest, F.struct("*").alias("line")), ["digest"])
 
     def update(self, folder: LiveFolder, batch: DataFrame) -> None:
         """Append the new clean rows and add the batch's counts to the report."""
+        distinct = batch.groupBy("digest").agg(
+            *named(line="first(line, true)", copies="count(line)", is_new=IS_NEW)
+        )
+        assessed = distinct.select("line.*", "copies", "is_new").withColumn(
+            "broken_rule", cleaning.broken_rule(self.settings.year)
+        )
         observed = Observation()
-        counted = batch.observe(observed, *cleaning.report_counts(is_distinct="copies = 0"))
-        folder.upsert(CLEAN_LINES, cleaning.survivors(counted.where("copies = 0")))
+        counted = assessed.observe(observed, *cleaning.report_counts(is_distinct="is_new"))
+        folder.upsert(CLEAN_LINES, cleaning.survivors(counted.where("is_new")))
 
         earlier = folder.read(CLEANING_REPORT).first()
         totals = [
@@ -57,10 +65,16 @@ class LedgerJob(UpdatingJob):
     """A job that follows the sales of every product through a stored ledger."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Ledger entries. A receipt whose lines span batches counts in the first of them."""
-        new_receipts = first_sightings(stream, ["product_code", "transaction_uid"])
-        counted = features.receipt_entries(derive(new_receipts, receipts="1"))
-        return features.line_entries(stream).unionByName(counted)
+        """A ledger entry per line, and the sightings of each product on each receipt."""
+        return with_sightings(features.line_entries(stream, by=["transaction_uid"]), _HOLDING)
+
+    @staticmethod
+    def entries(batch: DataFrame) -> DataFrame:
+        """A batch's ledger. A receipt whose lines span batches counts in the first of them."""
+        batch = runtime.materialize(batch)
+        holdings = batch.groupBy(*_HOLDING).agg(*named(receipts=f"INT({IS_NEW})"))
+        lines = batch.where("n_seen IS NULL").drop("transaction_uid", "n_seen")
+        return lines.unionByName(features.receipt_entries(holdings))
 
 
 class ProductFeatures(LedgerJob):
@@ -68,11 +82,11 @@ class ProductFeatures(LedgerJob):
 
     def update(self, folder: LiveFolder, batch: DataFrame) -> None:
         """Post the batch and update the products."""
-        incremental.update_products(folder, batch)
+        product_state.update_products(folder, self.entries(batch))
 
     def result(self) -> DataFrame:
         """The product table over all lines so far."""
-        return incremental.stored_products(self.published())
+        return product_state.stored_products(self.published())
 
 
 class AssignSegments(LedgerJob):
@@ -91,8 +105,8 @@ class AssignSegments(LedgerJob):
 
     def update(self, folder: LiveFolder, batch: DataFrame) -> None:
         """Post the batch and score the products that it concerns."""
-        _, their_ledger = incremental.post_to_ledger(folder, batch)
-        assigned = self.model.assign(features.product_totals(their_ledger))
+        _, their_months = product_state.post_to_ledger(folder, self.entries(batch))
+        assigned = self.model.assign(features.product_totals(their_months))
         compared = with_stored_cluster(assigned, self.clustered, "prior_cluster")
         folder.upsert(ASSIGNMENTS, derive(compared, has_moved="(cluster != prior_cluster) IS TRUE"))
 

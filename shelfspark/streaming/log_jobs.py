@@ -7,10 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from shelfspark import runtime, schemas
 from shelfspark.functions.formulas import derive, named
 from shelfspark.operators import cleaning, features, parsing, segmentation
-from shelfspark.plans import incremental
+from shelfspark.plans import incremental, product_state
 from shelfspark.sources.live_tables import LiveFolder, LiveTable
 from shelfspark.sources.tables import read_parquet
-from shelfspark.streaming.job import StreamingJob, UpdatingJob, first_sightings
+from shelfspark.streaming.job import IS_NEW, StreamingJob, UpdatingJob, with_sightings
 
 FILE_STATES = LiveTable("file_states", schemas.FILE_STATES, ("path",))
 CLUSTERED_PRODUCTS = LiveTable("product_clusters", schemas.CLUSTERED_PRODUCTS)
@@ -37,16 +37,17 @@ class FollowUploads(UpdatingJob):
     """Keep the latest version of each uploaded log parsed, despite repeats and disorder."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The uploads of logs, plus a row marked ``is_first`` for each one never seen before."""
-        uploads = parsing.only_logs(stream)
-        firsts = first_sightings(uploads, ["path", "upload_id"]).withColumn("is_first", F.lit(True))
-        return uploads.unionByName(firsts, allowMissingColumns=True)
+        """The uploads of logs, and their sightings."""
+        return with_sightings(parsing.only_logs(stream), ["path", "upload_id"])
 
     def update(self, folder: LiveFolder, batch: DataFrame) -> None:
         """Count the new uploads, and parse those that beat their path's stored version."""
         stored = folder.read(FILE_STATES).select("path", F.struct("*").alias("stored"))
-        arrived = batch.groupBy("path").agg(
-            *named(latest=incremental.LATEST_UPLOAD, n_new="count(is_first)")
+        arrived = (
+            batch.groupBy("path", "upload_id")
+            .agg(*named(upload=incremental.LATEST_UPLOAD, is_new=IS_NEW))
+            .groupBy("path")
+            .agg(*named(latest="max(upload)", n_new="count_if(is_new)"))
         )
         compared = runtime.materialize(
             derive(
@@ -99,8 +100,8 @@ class SegmentLogs(UpdatingJob):
         )
         if not n_lines:
             return
-        incremental.update_products(folder, features.ledger_entries(lines))
-        outcome = segmentation.segment(incremental.stored_products(folder), self.settings)
+        product_state.update_products(folder, features.ledger_entries(lines))
+        outcome = segmentation.segment(product_state.stored_products(folder), self.settings)
         runtime.concurrently(
             self.spark,
             lambda: folder.replace(CLUSTERED_PRODUCTS, outcome.products),

@@ -2,6 +2,9 @@
 
 from datetime import date
 
+import pytest
+from pyspark.sql import functions as F
+
 from shelfspark.operators import features
 from tests.support.builders import line, lines, six_product_lines
 from tests.support.compare import assert_rows, assert_same_table, tuples
@@ -81,13 +84,20 @@ def test_names_flags_discounts_and_repeats(spark):
 
 
 def test_times_and_flags_may_be_text(spark):
-    typed = six_product_lines()
+    typed = six_product_lines().union(lines(line(time="2025-02-01 23:59:59.999999")))
     as_text = typed.withColumns(
         {name: typed[name].cast("string") for name in ("transaction_datetime", "is_excise")}
     )
     assert_same_table(features.product_features(as_text), features.product_features(typed))
 
 
+@pytest.mark.parametrize("time", ["NaT", "2025-02-30 08:00:00", None])
+def test_an_unreadable_time_of_a_clean_line_is_an_error(spark, time):
+    sold = lines(line()).withColumn("transaction_datetime", F.lit(time).cast("string"))
+    with pytest.raises(Exception, match="transaction_datetime of a clean line cannot be read"):
+        features.product_features(sold).collect()
+
+
 def test_the_variation_of_huge_steady_sales_is_exact(spark):
     units = 3 * 10**17
     sold = lines(

@@ -1,14 +1,19 @@
 """Properties of the physical plans that the jobs need in order to scale."""
 
 import re
+import uuid
 from types import SimpleNamespace
 
 import pytest
 
 from shelfspark import runtime
 from shelfspark.operators import cleaning, features, log_audit, parsing
+from shelfspark.plans import product_state
 from shelfspark.queries import merchandising, products, stored_segments
+from shelfspark.sources.live_tables import LiveFolder
 from shelfspark.sources.tables import read_table
+from tests.support.builders import files, header, item, line, lines, log_text
+from tests.support.compare import assert_rows, tuples
 
 
 @pytest.fixture
@@ -47,9 +52,67 @@ def test_cleaning_shuffles_once_and_reads_each_value_once(spark, data_dir, plan)
     assert text.count("regexp_extract(quantity") == 1
 
 
-def test_features_read_few_columns_and_need_no_window_or_python(spark, data_dir, plan):
-    text = plan(features.product_features(read_table(spark, data_dir, "pos_lines")))
-    assert not re.search("Window|Python|source_file|unit_price", text)
+def test_features_scan_few_columns_twice_and_need_no_window_or_python(spark, data_dir, plan):
+    sold = read_table(spark, data_dir, "pos_lines")
+    reading = plan(features.monthly_ledger(features.ledger_entries(sold)))
+    deriving = plan(features.product_features(sold))
+    assert (count_steps(reading, "Scan parquet"), count_steps(deriving, "Scan parquet")) == (2, 0)
+    assert not re.search("Window|Python|source_file|unit_price|InMemoryTable", reading + deriving)
+
+
+def test_the_inventory_decodes_each_file_once(spark, data_dir, plan):
+    text = plan(log_audit.file_inventory(read_table(spark, data_dir, "receipt_logs")))
+    assert count_steps(text, "ArrowEvalPython") == 1
+
+
+def rows_read_by(spark, action) -> int:
+    """The rows that the stages of ``action`` take from files."""
+    context = spark.sparkContext
+    context.setJobGroup(group := uuid.uuid4().hex, "counting the rows read")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+def test_one_line_on_a_new_day_reads_and_rewrites_little_of_the_state(spark, tmp_path):
+    history = spark.range(240_000).selectExpr(
+        "STRING(id % 20000) AS product_code",
+        "'NAME' AS product_name",
+        "STRING(id) AS transaction_uid",
+        "make_timestamp_ntz(2025, INT(1 + id DIV 20000), 1, 8, 0, 0) AS transaction_datetime",
+        *("1L AS quantity", "9L AS line_total", "0L AS line_discount", "false AS is_excise"),
+    )
+    folder, late = LiveFolder(spark, tmp_path), lines(line("7", time="2025-12-31 08:00:00"))
+
+    def post(sold):
+        with folder.commit():
+            product_state.update_products(folder, features.ledger_entries(sold))
+
+    post(history)
+    assert 0 < rows_read_by(spark, lambda: post(late)) < 0.05 * 240_000
+    (newest,) = (tmp_path / "product_features").glob("layer-1-*")
+    assert set(tuples(spark.read.parquet(str(newest)), "product_code")) == {("7",)}
+    stored = product_state.stored_products(folder).where("product_code IN ('7', '8')")
+    assert_rows(
+        stored.select("product_code", "recency_days", "sales_frequency_per_day"),
+        [("7", 0, 1.0), ("8", 30, 12 / 13)],
+    )
+
+
+def test_the_preview_parses_only_as_many_logs_as_it_needs(spark, monkeypatch):
+    contents = {f"{n:03d}.TXT": log_text(header(), item()) if n > 8 else b"" for n in range(300)}
+    locate, parsed = parsing.located_items, []
+    monkeypatch.setattr(
+        log_audit, "located_items", lambda logs: parsed.append(logs.count()) or locate(logs)
+    )
+    first = tuples(log_audit.first_items(files(contents)), "row_no", "source_file")
+    assert first == [(n, f"{8 + n:03d}.TXT") for n in range(1, 6)] and parsed == [5, 80]
 
 
 def test_the_year_reaches_the_scan(spark, data_dir, plan):
