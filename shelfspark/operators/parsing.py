@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfspark import runtime
 from shelfspark.functions import receipt_text as R
+from shelfspark.functions.formulas import named
 from shelfspark.functions.text import decode_lines
 from shelfspark.schemas import LINES
 
@@ -115,6 +116,29 @@ def parse_items(files: DataFrame) -> DataFrame:
     return located_items(files).drop("line_no")
 
 
+def count_items(items: DataFrame) -> DataFrame:
+    """One row: ``n_files``, ``n_lines``, ``n_receipts`` and ``n_products``.
+
+    Receipts never span files, so they are counted per file and only product codes go further.
+    """
+    files = items.groupBy("source_file").agg(
+        *named(
+            n_lines="count(*)",
+            n_receipts="size(collect_set(transaction_id))",
+            codes="collect_set(product_code)",
+        )
+    )
+    once_per_file = "FILTER (WHERE place = 0)"
+    return files.selectExpr("*", "posexplode(codes) AS (place, code)").agg(
+        *named(
+            n_files=f"count(*) {once_per_file}",
+            n_lines=f"zeroifnull(sum(n_lines) {once_per_file})",
+            n_receipts=f"zeroifnull(sum(n_receipts) {once_per_file})",
+            n_products="count(DISTINCT code)",
+        )
+    )
+
+
 def require_items(files: DataFrame) -> None:
     """Fail unless some log holds an item. This reads only as far as the first one.
 

@@ -71,7 +71,7 @@ class Run:
         """Run one stage, on ``given`` or else on the table that the stage before has stored.
 
         Raises:
-            FileNotFoundError: If that table is missing or unfinished.
+            FileNotFoundError: If that table is missing, unfinished or out of date.
         """
         log.info("Starting the %s stage.", stage)
         earlier = STAGES[: STAGES.index(stage)]
@@ -84,15 +84,16 @@ class Run:
         elif stage == "clean":
             stages.clean(rows, self.output, self.settings)
         elif stage == "features":
-            stages.build_features(rows, self.output, cache_lines=self.output.table_format == "csv")
+            stages.build_features(rows, self.output)
         elif stage == "cluster":
             stages.cluster(rows, self.output, self.settings)
         else:
             scores = self.output.read(stages.K_SCORES) if given is None else None
             stages.report(rows, self.output, self.settings, scores)
 
-        if given is None:
-            self._progress.write_json({**recorded, stage: self._parameters(stage)})
+        # A table made from given rows can feed the next stage, but a resumed run makes it anew.
+        parameters = self._parameters(stage) if given is None else {"input": "given"}
+        self._progress.write_json({**recorded, stage: parameters})
 
     def clustered_products(self) -> DataFrame:
         """The stored products with their ``cluster`` and ``segment_group``."""
@@ -100,7 +101,11 @@ class Run:
 
     def _stored_input(self, earlier: tuple[str, ...]) -> DataFrame:
         if earlier:
-            return self.output.read(_TABLES[earlier[-1]][0])
+            stage = earlier[-1]
+            rows = self.output.read(_TABLES[stage][0])
+            if stage not in self._recorded():
+                raise FileNotFoundError(f"The {stage} stage's table is out of date. Run it again.")
+            return rows
         if not self.logs:
             raise ValueError("The parse stage needs a log folder.")
         return read_logs(self.output.spark, self.logs)

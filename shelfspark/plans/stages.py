@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfspark import runtime
-from shelfspark.functions.formulas import named
 from shelfspark.operators import charts, cleaning, features, parsing, profiles, segmentation
 from shelfspark.operators.projection import PrincipalComponents, TooFewProducts, require_clusters
 from shelfspark.operators.scaling import EXCISE, scale
 from shelfspark.operators.segmentation import Segmentation
-from shelfspark.schemas import CLEANING_REPORT, PROVENANCE
+from shelfspark.schemas import CLEANING_REPORT
 from shelfspark.settings import DEFAULTS, Settings
 from shelfspark.sources.exports import OutputFolder
 
@@ -38,25 +37,19 @@ def parse(files: DataFrame, output: OutputFolder) -> DataFrame:
         FileNotFoundError: If there is no log.
         ValueError: If no log holds an item. Earlier output survives both errors.
     """
+
+    def count(items: DataFrame) -> None:
+        counts = parsing.count_items(items)
+        row = counts.first()
+        if not row.n_lines:
+            parsing.require_items(files)
+        output.write(PARSE_COUNTS, runtime.small_table(output.spark, [row], counts.schema))
+        log.info("Parsed %d files into %d lines of %d receipts and %d products.", *row)
+
     if output.is_complete(RAW_LINES):
         parsing.require_items(files)
-    output.write(RAW_LINES, parsing.parse_items(files))
-    items = output.read(RAW_LINES)
-
-    counts = items.agg(
-        *named(
-            n_files="count(DISTINCT source_file)",
-            n_lines="count(*)",
-            n_receipts="count(DISTINCT transaction_uid)",
-            n_products="count(DISTINCT product_code)",
-        )
-    )
-    row = counts.first()
-    if not row.n_lines:
-        parsing.require_items(files)
-    output.write(PARSE_COUNTS, runtime.small_table(output.spark, [row], counts.schema))
-    log.info("Parsed %d files into %d lines of %d receipts and %d products.", *row)
-    return items
+    output.write(RAW_LINES, parsing.parse_items(files), inspect=count)
+    return output.read(RAW_LINES)
 
 
 def clean(raw: DataFrame, output: OutputFolder, settings: Settings = DEFAULTS) -> DataFrame:
@@ -72,18 +65,9 @@ def clean(raw: DataFrame, output: OutputFolder, settings: Settings = DEFAULTS) -
     return output.read(CLEAN_LINES)
 
 
-def build_features(lines: DataFrame, output: OutputFolder, cache_lines: bool = False) -> DataFrame:
-    """Reduce clean lines to the product table, stored by revenue descending.
-
-    The lines are scanned several times, a few columns each. That is cheapest for Parquet; set
-    ``cache_lines`` for a source such as CSV, which is then parsed only once.
-    """
-    needed = lines.drop(*PROVENANCE, "unit_price")
-    try:
-        source = needed.persist() if cache_lines else needed
-        products = runtime.materialize(features.product_features(source))
-    finally:
-        needed.unpersist()
+def build_features(lines: DataFrame, output: OutputFolder) -> DataFrame:
+    """Reduce clean lines to the product table, stored by revenue descending."""
+    products = runtime.materialize(features.product_features(lines))
     log.info("Wrote %s", output.write(PRODUCTS, charts.by_revenue(products)))
     return products
 

@@ -5,7 +5,7 @@ the format and the schema. A folder without it is unfinished and is never read.
 """
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,8 +66,13 @@ class OutputFolder:
         """Whether the table was written to the end."""
         return _declaration(self.root / name) is not None
 
-    def write(self, name: str, rows: DataFrame) -> str:
-        """Store ``rows`` and return the table's path."""
+    def write(
+        self, name: str, rows: DataFrame, inspect: Callable[[DataFrame], None] | None = None
+    ) -> str:
+        """Store ``rows`` and return the table's path.
+
+        ``inspect`` gets the stored rows before the table counts as complete, and may object.
+        """
         table = self.root / name
         if self.table_format == "csv":
             write_csv(rows, table.path)
@@ -75,6 +80,8 @@ class OutputFolder:
             table.require_replaceable()
             rows.write.parquet(table.path, mode="overwrite")
         declaration = {"format": self.table_format, "schema": rows.schema.jsonValue()}
+        if inspect:
+            inspect(_read_declared(table, declaration))
         (table / _DECLARATION).write_json(declaration)
         return table.path
 
