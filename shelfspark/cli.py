@@ -13,6 +13,7 @@ from shelfspark.plans import stages
 from shelfspark.plans.audit import audit_logs
 from shelfspark.plans.full_run import STAGES, Run
 from shelfspark.plans.incremental import FeatureStore, ItemStore
+from shelfspark.plans.recommendations import plan_actions, profile_sales
 from shelfspark.plans.scoring import score_products
 from shelfspark.queries import (
     cleaning,
@@ -116,6 +117,20 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     score_products(table, OutputFolder(spark, args.model), _output(spark, args), _settings(args))
 
 
+def _plan(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write one sheet per product on stock, shelf, promotion, bundling and delisting."""
+    sold = read_input(spark, args.input, *_STAGE_INPUTS["features"])
+    clustered = read_input(spark, args.segments, schemas.CLUSTERED_PRODUCTS)
+    quotes = read_input(spark, args.lead_times, schemas.LEAD_TIMES)
+    plan_actions(sold, clustered, quotes, _output(spark, args))
+
+
+def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Profile existing cluster labels on other sales, given as a CSV of clean lines."""
+    labelled = read_input(spark, args.segments, schemas.LABELS)
+    profile_sales(args.input, labelled, _output(spark, args))
+
+
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load stored items or features from logs once, and merge uploads into them afterwards."""
     folder = LiveFolder(spark, args.output)
@@ -159,10 +174,10 @@ def _shared_options() -> argparse.ArgumentParser:
         flag, default = f"--{field.name.replace('_', '-')}", getattr(DEFAULTS, field.name)
         if isinstance(default, bool):
             kind = {"action": argparse.BooleanOptionalAction}
-        elif isinstance(default, int):
-            kind = {"type": int, "metavar": "N"}
-        else:
+        elif isinstance(default, tuple):
             kind = {"nargs": "+", "metavar": "COLUMN"}
+        else:
+            kind = {"type": type(default), "metavar": "VALUE"}
         group.add_argument(flag, default=default, help="default: %(default)s", **kind)
     return shared
 
@@ -196,6 +211,15 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--model", required=True, help="output folder of an earlier cluster stage")
     score.add_argument("--input", required=True, help="product table, as CSV or .parquet")
 
+    plan = add("plan", _plan)
+    plan.add_argument("--input", required=True, help="clean lines, as CSV or .parquet")
+    plan.add_argument("--segments", required=True, help="clustered products")
+    plan.add_argument("--lead-times", required=True, help="delivery times quoted by suppliers")
+
+    profile = add("profile", _profile)
+    profile.add_argument("--input", required=True, help="clean lines, as CSV")
+    profile.add_argument("--segments", required=True, help="product codes with their cluster")
+
     merge = add("merge", _merge)
     merge.add_argument("table", choices=("items", "features"))
     source = merge.add_mutually_exclusive_group(required=True)

@@ -5,9 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.functions.formulas import derive, list_of_clusters, named, sums
+from shelfspark.functions.formulas import derive, named, sums
 from shelfspark.functions.text import trim
-from shelfspark.operators.scaling import EXCISE, is_usable
+from shelfspark.operators.scaling import EXCISE, is_usable, with_segment_group
 
 # Profile columns and the product feature that each one averages.
 _AVERAGES = {
@@ -18,6 +18,13 @@ _AVERAGES = {
     "avg_qty_per_txn": "average_quantity_per_transaction",
     "avg_revenue_per_txn": "revenue_per_transaction",
 }
+_HABITS = {
+    "avg_discount_frequency": "discount_frequency",
+    "avg_discount": "average_discount",
+    "avg_sales_frequency": "sales_frequency_per_day",
+    "avg_recency_days": "recency_days",
+    "avg_weekend_ratio": "weekend_ratio",
+}
 
 STAPLES = "fast-moving staples"
 PREMIUM = "premium"
@@ -51,29 +58,33 @@ def cluster_sizes(clustered: DataFrame) -> DataFrame:
     return clustered.groupBy("cluster").agg(*named(n_products="count(*)"))
 
 
-def cluster_profiles(clustered: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def cluster_profiles(
+    clustered: DataFrame, within: Sequence[str] = (), with_habits: bool = False
+) -> DataFrame:
     """Per cluster: its size, unweighted means over its products, and its part in the revenue.
 
-    Shares and ranks compare the clusters of both segment groups, for each value of ``within``.
+    Shares and ranks compare the clusters of both segment groups, for each value of ``within``. A
+    table without ``segment_group`` is one group. ``with_habits`` adds the means of the features
+    that describe discounts and timing.
     """
-    profiles = clustered.groupBy(*within, "cluster").agg(
+
+    def means(columns: Mapping[str, str]) -> dict[str, str]:
+        return {name: f"avg(nanvl(DOUBLE({feature}), NULL))" for name, feature in columns.items()}
+
+    if "segment_group" not in clustered.columns:
+        clustered = with_segment_group(clustered, separate_excise=False)
+    habits = _HABITS if with_habits else {}
+    # The windows see one row per cluster.
+    peers = f"PARTITION BY {', '.join(within)}" if within else ""
+    return clustered.groupBy(*within, "cluster").agg(
         *named(
             n_products="count(*)",
-            **{name: f"avg(nanvl(DOUBLE({feature}), NULL))" for name, feature in _AVERAGES.items()},
+            **means(_AVERAGES),
             total_revenue="sum(total_revenue)",
+            revenue_share=f"try_divide(sum(total_revenue), sum(sum(total_revenue)) OVER ({peers}))",
+            **means(habits),
             segment_group="min(segment_group)",
-        )
-    )
-    by_revenue = list_of_clusters("(-total_revenue AS descending, cluster, struct(*) AS profile)")
-    return (
-        profiles.groupBy(*within)
-        .agg(*named(overall="sum(total_revenue)", ranked=f"sort_array({by_revenue}).profile"))
-        .selectExpr("overall", "posexplode(ranked) AS (position, profile)")
-        .selectExpr(
-            "profile.* EXCEPT (segment_group)",
-            "try_divide(profile.total_revenue, overall) AS revenue_share",
-            "profile.segment_group",
-            "position + 1 AS revenue_rank",
+            revenue_rank=f"row_number() OVER ({peers} ORDER BY sum(total_revenue) DESC, cluster)",
         )
     )
 

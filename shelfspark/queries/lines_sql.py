@@ -4,8 +4,8 @@ from shelfspark.queries.cleaning_sql import trimmed
 from shelfspark.schemas import FEATURES, PRODUCTS
 
 
-def _totals(lines: str, key: str = "product_code") -> str:
-    """Every total and feature of the query ``lines``, per ``key``."""
+def _totals(lines: str, key: str = "product_code", money: str = "BIGINT") -> str:
+    """Every total and feature of the query ``lines`` per ``key``, with amounts as ``money``."""
     return f"""
         WITH sold AS (
             SELECT *, CAST(transaction_datetime AS DATE) AS day,
@@ -18,9 +18,9 @@ def _totals(lines: str, key: str = "product_code") -> str:
         SELECT {key},
             first(product_name ORDER BY name_lines DESC, product_name) AS product_name,
             CAST(sum(quantity) AS BIGINT) AS total_quantity_sold,
-            CAST(sum(line_total) AS BIGINT) AS total_revenue,
+            CAST(sum(line_total) AS {money}) AS total_revenue,
             count(DISTINCT transaction_uid) AS transaction_count,
-            CAST(coalesce(sum(line_discount), 0) AS BIGINT) AS total_discount,
+            CAST(coalesce(sum(line_discount), 0) AS {money}) AS total_discount,
             count(*) FILTER (line_discount > 0) AS discounted_lines,
             count(*) AS line_count,
             total_revenue / nullif(total_quantity_sold, 0) AS average_price,
@@ -39,9 +39,9 @@ def _totals(lines: str, key: str = "product_code") -> str:
     """
 
 
-def features_of(lines: str) -> str:
+def features_of(lines: str, money: str = "BIGINT") -> str:
     """SQL for the product table of the query ``lines``."""
-    return f"SELECT {', '.join(PRODUCTS.names)} FROM ({_totals(lines)})"
+    return f"SELECT {', '.join(PRODUCTS.names)} FROM ({_totals(lines, money=money)})"
 
 
 _LINES = "SELECT * FROM pos_lines"

@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfspark.operators import baskets, bundles, demand
+from shelfspark.operators import baskets, bundles, demand, prices
+from shelfspark.plans import recommendations, stages
+from shelfspark.settings import DEFAULTS, Settings
+from shelfspark.sources.exports import OutputFolder
 from shelfspark.sources.tables import read_table
 
 
@@ -25,9 +28,34 @@ def daily_demand_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.daily_demand(*_lines_and_segments(spark, data_dir))
 
 
-def reorder_points(spark: SparkSession, data_dir: str, lead_days: int = 7) -> DataFrame:
-    """The stock at which to reorder each product, with safety stock that suits its segment."""
-    return demand.reorder_points(*_lines_and_segments(spark, data_dir), lead_days)
+def reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock at which to reorder each product, by ``lead_times`` and its segment."""
+    quotes = read_table(spark, data_dir, "lead_times")
+    return demand.reorder_points(*_lines_and_segments(spark, data_dir), quotes)
+
+
+def shelf_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's periods of one shelf price, and how fast it sold in each."""
+    return prices.price_history(*_lines_and_segments(spark, data_dir))
+
+
+def store_action_plan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """One sheet per product on stock, shelf, promotion, bundling and delisting; also stored."""
+    quotes, output = read_table(spark, data_dir, "lead_times"), OutputFolder(spark, output_dir)
+    return recommendations.plan_actions(*_lines_and_segments(spark, data_dir), quotes, output)
+
+
+def profile_exported_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = DEFAULTS.year
+) -> DataFrame:
+    """The stored clusters as they sell in ``raw_lines``, from a plain CSV of the clean lines."""
+    output = OutputFolder(spark, output_dir)
+    stages.clean(read_table(spark, data_dir, "raw_lines"), output, Settings(year=year))
+    labelled = read_table(spark, data_dir, "prior_segments")
+    profiles = recommendations.profile_sales(output.path(stages.CLEAN_LINES), labelled, output)
+    return profiles.withColumn("total_revenue", profiles["total_revenue"].cast("double"))
 
 
 def promotion_response(spark: SparkSession, data_dir: str) -> DataFrame:

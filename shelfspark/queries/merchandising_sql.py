@@ -1,5 +1,7 @@
 """The results of the merchandising queries, stated in DuckDB SQL."""
 
+from shelfspark.queries.cleaning_sql import CLEAN_TRANSACTIONS
+from shelfspark.queries.lines_sql import features_of
 from shelfspark.queries.products_sql import IS_USABLE
 
 # Every line with its day, its month and its product's stored cluster.
@@ -96,3 +98,43 @@ BUNDLE_CANDIDATES = f"""
     GROUP BY premium.product_code, fast.product_code, premium.receipts, fast.receipts
     QUALIFY rank <= 3
 """
+
+SHELF_PRICE_HISTORY = f"""
+    WITH sales AS ({SALES}),
+    days AS (
+        SELECT product_code, day, unit_price AS shelf_price FROM sales
+        GROUP BY product_code, day, unit_price
+        QUALIFY row_number() OVER (
+            PARTITION BY product_code, day ORDER BY count(*) DESC, unit_price DESC) = 1),
+    starts AS (
+        SELECT product_code, day AS valid_from, shelf_price FROM days
+        QUALIFY shelf_price IS DISTINCT FROM lag(shelf_price) OVER (
+            PARTITION BY product_code ORDER BY day)),
+    periods AS (
+        SELECT *, shelf_price / nullif(lag(shelf_price) OVER in_order, 0) AS price_ratio,
+            coalesce(lead(valid_from) OVER in_order - 1, (SELECT max(day) FROM sales)) AS valid_to
+        FROM starts WINDOW in_order AS (PARTITION BY product_code ORDER BY valid_from)),
+    totals AS (
+        SELECT product_code, valid_from, valid_to, cluster, shelf_price, price_ratio,
+            CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(line_total) AS BIGINT) AS revenue
+        FROM periods JOIN sales USING (product_code)
+        WHERE day BETWEEN valid_from AND valid_to GROUP BY ALL)
+    SELECT *, units / (SELECT count(*) FROM (SELECT DISTINCT day FROM sales)
+                       WHERE day BETWEEN valid_from AND valid_to) AS units_per_day
+    FROM totals
+"""
+
+EXPORTED_SALES_PROFILES = f"""
+    SELECT cluster, count(*) AS n_products, avg(total_quantity_sold) AS avg_quantity_sold,
+        avg(total_revenue) AS avg_revenue, avg(average_price) AS avg_price,
+        avg(transaction_count) AS avg_transaction_count,
+        avg(average_quantity_per_transaction) AS avg_qty_per_txn,
+        avg(revenue_per_transaction) AS avg_revenue_per_txn, sum(total_revenue) AS total_revenue,
+        sum(total_revenue) / nullif(sum(sum(total_revenue)) OVER (), 0) AS revenue_share,
+        avg(discount_frequency) AS avg_discount_frequency, avg(average_discount) AS avg_discount,
+        avg(sales_frequency_per_day) AS avg_sales_frequency, avg(recency_days) AS avg_recency_days,
+        avg(weekend_ratio) AS avg_weekend_ratio
+    FROM ({features_of(CLEAN_TRANSACTIONS, money="DOUBLE")})
+    LEFT JOIN (SELECT product_code, cluster FROM prior_segments) USING (product_code)
+    GROUP BY cluster
+"""

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfspark.operators import baskets, bundles, demand
+from shelfspark import runtime, schemas
+from shelfspark.operators import baskets, bundles, demand, long_receipts, prices, profiles
 from tests.support import brute_force
 from tests.support.builders import clustered, line, lines, product
 from tests.support.compare import assert_rows, tuples
@@ -43,11 +44,15 @@ def test_staples_get_deeper_safety_stock_than_new_products(spark):
     sold = lines(
         *(on_day(day, code, units) for code in "AN" for day, units in [("01-01", 2), ("01-02", 4)])
     )
+    # Of these, only the longer of the two from 1 January is usable, in force and the latest.
+    quoted = [(2024, 1, 30), (2025, 1, 4), (2025, 1, 3), (2025, 2, 0), (2025, 2, None), (2025, 3, 9)]
+    rows = [("A", date(year, 1, day), days) for year, day, days in quoted]
+    quotes = runtime.small_table(spark, rows, schemas.LEAD_TIMES)
     assert_rows(
-        demand.reorder_points(sold, stored, lead_days=4),
+        demand.reorder_points(sold, stored, quotes, default_lead_days=9),
         [
-            ("A", 0, "fast-moving staples", 12.0, 2 * 2.326348, 17),
-            ("N", None, "slow-moving long tail", 12.0, 2 * 0.841621, 14),
+            ("A", 0, "fast-moving staples", 4, 12.0, 2 * 2.326348, 17),
+            ("N", None, "slow-moving long tail", 9, 27.0, 3 * 0.841621, 30),
         ],
         tolerance=1e-6,
     )
@@ -108,6 +113,28 @@ def test_the_shortlist_starts_at_ninety_idle_days(spark):
     )
 
 
+def test_a_returning_price_starts_a_new_period_and_ties_go_to_the_highest(spark):
+    priced = [("01-01", 10), ("01-01", 5), ("01-03", 10), ("01-05", 0), ("02-01", 10)]
+    sold = lines(*(on_day(day, "A", 2, unit_price=price) for day, price in priced), on_day("03-01", "N", 0))
+    assert_rows(
+        prices.price_history(sold, clustered(product("A", cluster=4))),
+        [
+            ("A", date(2025, 1, 1), date(2025, 1, 4), 4, 10, None, 6, 50, 3.0),
+            ("A", date(2025, 1, 5), date(2025, 1, 31), 4, 0, 0.0, 2, 0, 2.0),
+            ("A", date(2025, 2, 1), date(2025, 3, 1), 4, 10, None, 2, 20, 1.0),
+            ("N", date(2025, 3, 1), date(2025, 3, 1), None, 1000, None, 0, 0, 0.0),
+        ],
+    )
+
+
+def test_profiles_need_no_segment_group_and_take_any_number_of_clusters(spark):
+    many = spark.range(12_000).selectExpr(
+        "INT(id) AS cluster", *(f"id AS {name}" for name in schemas.FEATURES)
+    )
+    found = profiles.cluster_profiles(many).select("cluster", "segment_group", "revenue_rank")
+    assert_rows(found, [(cluster, "all", 12_000 - cluster) for cluster in range(12_000)])
+
+
 def random_baskets(codes: list[str], seed: int) -> list[set[str]]:
     random = np.random.default_rng(seed)
     sizes = [*random.integers(1, 5, 150), *random.integers(len(codes) // 2, len(codes), 6)]
@@ -154,6 +181,41 @@ def test_bundles_are_the_same_whichever_receipts_count_as_wide(spark, wide_pairs
     )
 
 
+@pytest.fixture(scope="module")
+def long_baskets():
+    """Twenty different receipts of about 2,000 products each, as a 0/1 matrix."""
+    return (np.random.default_rng(2).random((20, 6_000)) < 1 / 3).astype(np.float32)
+
+
+def holdings_of(spark, held):
+    rows = [(f"r{receipt}", f"{code:04d}") for receipt, code in np.argwhere(held)]
+    return runtime.small_table(spark, rows, "transaction_uid STRING, product_code STRING")
+
+
+def test_different_long_receipts_give_exact_pairs_and_bundles(spark, long_baskets):
+    sold, shared = holdings_of(spark, long_baskets), long_baskets.T @ long_baskets
+    expected = [(f"{a:04d}+{b:04d}", int(shared[a, b])) for a, b in np.argwhere(shared >= 10) if a < b]
+    found = baskets.frequent_sets(sold, max_size=2).select("products", "n_receipts")
+    assert_rows(found, expected)
+
+    kinds = clustered(product("", 1, 0, average_price=900), product("", 50, 1)).drop("product_code")
+    codes = spark.range(6_000).selectExpr("format_string('%04d', id) product_code", "INT(id % 2) cluster")
+    found = bundles.bundle_candidates(sold, codes.join(kinds, "cluster"))
+    best = np.argsort(-shared[::2, 1::2], axis=1, kind="stable")[:, :3]
+    expected = [(f"{2 * a:04d}", rank + 1, f"{2 * b + 1:04d}") for (a, rank), b in np.ndenumerate(best)]
+    on_a_receipt = [row for row in expected if long_baskets[:, int(row[0])].any()]
+    assert_rows(found.select("premium_code", "rank", "fast_code"), on_a_receipt)
+
+
+def test_no_task_holds_most_pairs_of_long_receipts(spark, long_baskets):
+    sides = (holdings_of(spark, long_baskets).toDF("transaction_uid", side) for side in ("owner", "partner"))
+    tiles, _, _ = long_receipts.cut_into_tiles(*sides)
+    tasks = tiles.groupBy(F.spark_partition_id()).agg(F.sum(F.size("owners") * F.size("partners")))
+    pairs = [count for _, count in tasks.collect()]
+    assert sum(pairs) == (long_baskets.sum(axis=1).astype(int) ** 2).sum() > 3 * max(pairs)
+    assert tiles.count() < 1_000
+
+
 def test_a_receipt_of_the_whole_assortment_counts_without_being_paired_up(spark):
     # Listing the pairs of this receipt would make billions of rows.
     codes = spark.range(100_000).selectExpr("format_string('%06d', id) AS product_code", "id")

@@ -99,6 +99,41 @@ def test_running_a_stage_again_outdates_the_later_ones(spark, log_folder, tmp_pa
     run.run_stage("parse")
     assert run.finished_stages() == ["parse"]
     assert run.output.read(stages.RAW_LINES).count() == rows
+    with pytest.raises(FileNotFoundError, match="clean stage's table is out of date"):
+        run.run_stage("features")
+
+
+def test_a_first_parse_without_items_leaves_no_complete_table(spark, tmp_path):
+    output = OutputFolder(spark, tmp_path)
+    with pytest.raises(ValueError, match="No log holds an item"):
+        stages.parse(make.one_log("nothing"), output)
+    assert not output.is_complete(stages.RAW_LINES)
+
+
+def test_features_from_a_lone_csv_with_microseconds_and_decimal_points(spark, tmp_path):
+    rows = [
+        make.line("007", time="2025-01-04 23:59:59.250000", unit_price=5500),
+        make.line("008", unit_price=2**62 + 1, line_discount=None),
+    ]
+    with open(tmp_path / "clean.csv", "w", newline="") as file:
+        writer = csv.DictWriter(file, schemas.LINES.names)
+        writer.writeheader()
+        writer.writerows(row | {"line_total": f"{row['line_total']}.0"} for row in rows)
+    assert command("features", "--input", tmp_path / "clean.csv", "--output", tmp_path) == 0
+    stored = OutputFolder(spark, tmp_path).read(stages.PRODUCTS)
+    assert_same_table(stored, features.product_features(make.lines(*rows)))
+
+
+def test_the_plan_and_profile_commands(spark, finished, tmp_path):
+    (tmp_path / "quotes.csv").write_text("product_code,valid_from,lead_time_days\n0100,2024-01-01,3\n")
+    flags = ("--input", finished.path(stages.CLEAN_LINES), "--output", tmp_path)
+    flags += ("--segments", finished.path(stages.CLUSTERED_PRODUCTS))
+    assert command("plan", *flags, "--lead-times", tmp_path / "quotes.csv") == 0
+    assert command("profile", *flags) == 0
+    output, shared = OutputFolder(spark, tmp_path), schemas.PROFILES.names[:-2]
+    assert output.read("action_plan").where("reorder_point > 0").count() == 21
+    profiles = (folder.read(stages.PROFILES).select(*shared) for folder in (output, finished))
+    assert_same_table(*profiles)
 
 
 def test_a_year_without_sales_leaves_no_charts_of_an_earlier_run(spark, log_folder, tmp_path):

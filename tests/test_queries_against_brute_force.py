@@ -57,7 +57,7 @@ def assert_true_curve(points: np.ndarray, curve: pd.DataFrame) -> None:
     assert list(curve.k) == list(range(2, min(10, len(points) - 1) + 1))
     assert list(curve.k[curve.is_best]) == [curve.k[curve.silhouette.idxmax()]]
     assert curve.inertia.is_monotonic_decreasing
-    is_estimated = len(np.unique(points, axis=0)) > silhouette.EXACT_UP_TO
+    is_estimated = len(np.unique(points, axis=0)) > silhouette.CELLS_PER_CLUSTER
     for row in curve.itertuples():
         distances = brute_force.squared_distances(points, np.array(json.loads(row.centres)))
         labels = distances.argmin(axis=1)
@@ -265,14 +265,48 @@ def test_segment_names_and_reorder_points(spark, data_dir, run_sql, stored):
     named = stored_segments.name_segments(spark, data_dir)
     assert dict(tuples(named, "cluster", "segment_name")) == names
 
-    expected = []
+    quoted = """SELECT product_code, lead_time_days FROM lead_times
+        WHERE lead_time_days > 0 AND valid_from <= (SELECT max(transaction_datetime) FROM pos_lines)
+        ORDER BY valid_from, lead_time_days"""
+    lead_days, expected = dict(tuples(run_sql(quoted))), []
     for code, cluster, mean, std, *_ in tuples(run_sql(merchandising_sql.DAILY_DEMAND_STATS)):
-        name = names.get(cluster, profiles.LONG_TAIL)
-        safety = NormalDist().inv_cdf(demand.SERVICE_LEVELS[name]) * std * math.sqrt(7)
-        expected.append((code, cluster, name, 7 * mean, safety, math.ceil(7 * mean + safety)))
+        name, days = names.get(cluster, profiles.LONG_TAIL), lead_days.get(code, 7)
+        safety = NormalDist().inv_cdf(demand.SERVICE_LEVELS[name]) * std * math.sqrt(days)
+        point = math.ceil(round(days * mean + safety, 9))
+        expected.append((code, cluster, name, days, days * mean, safety, point))
     assert_rows(merchandising.reorder_points(spark, data_dir), expected)
 
 
+def test_the_action_plan_gathers_every_part_unchanged(spark, data_dir, run_sql, tmp_path):
+    def by_code(table, *columns):
+        return {code: rest for code, *rest in tuples(table, *columns)}
+
+    def of(sql, *columns):
+        return by_code(run_sql(sql), "product_code", *columns)
+
+    topics = ("segment_name", "stock_advice", "shelf_advice", "promotion_advice")
+    advice = by_code(stored_segments.name_segments(spark, data_dir), "cluster", *topics)
+    sold = of(lines_sql.PRODUCT_FEATURES, "product_name", "total_revenue")
+    unsold = of("SELECT *, 0 AS revenue FROM prior_segments", "product_name", "revenue")
+    clusters = of("FROM prior_segments", "cluster")
+    points = by_code(merchandising.reorder_points(spark, data_dir), "product_code", "reorder_point")
+    uplifts = of(merchandising_sql.PROMOTION_RESPONSE, "uplift")
+    firsts = run_sql(f"FROM ({merchandising_sql.BUNDLE_CANDIDATES}) WHERE rank = 1")
+    partners, idle = by_code(firsts, "premium_code", "fast_code"), of(merchandising_sql.DELISTING_SHORTLIST)
+
+    expected = []
+    for code, name_and_revenue in (unsold | sold).items():
+        (cluster,) = clusters.get(code, [None])
+        findings = points.get(code, [0]) + uplifts.get(code, [None]) + partners.get(code, [None])
+        segment = cluster, *advice.get(cluster, [None] * 4)
+        expected.append((code, *name_and_revenue, *segment, *findings, code in idle))
+    assert_rows(merchandising.store_action_plan(spark, data_dir, tmp_path), expected)
+
+    parts = sorted((tmp_path / "action_plan").glob("part-*"))
+    assert pd.concat(map(pd.read_csv, parts)).revenue.is_monotonic_decreasing
+    assert OutputFolder(spark, tmp_path).read("named_segments").count() == len(advice)
+
+
 def test_approx_dataset_overview(spark, data_dir, run_sql):
     exact = run_sql(
         """SELECT ['station_month', 'station', 'month', 'all'][grouping(station, month) + 1],

@@ -70,6 +70,8 @@ QUERIES = {
     merchandising.promotion_response: merchandising_sql.PROMOTION_RESPONSE,
     merchandising.product_seasonality: merchandising_sql.PRODUCT_SEASONALITY,
     merchandising.bundle_candidates: merchandising_sql.BUNDLE_CANDIDATES,
+    merchandising.shelf_price_history: merchandising_sql.SHELF_PRICE_HISTORY,
+    merchandising.profile_exported_sales: merchandising_sql.EXPORTED_SALES_PROFILES,
     streams.stream_parse_receipts: logs_sql.PARSED_ITEMS,
     streams.stream_log_uploads: logs_sql.CURRENT_UPLOADS,
     streams.stream_clean_transactions: cleaning_sql.CLEAN_TRANSACTIONS,
