@@ -110,9 +110,20 @@ def store(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored.coalesce(tasks_for(count)), count
 
 
+def draw(id_col: str) -> Column:
+    """A number from 0 to 1 that looks random but follows from the id."""
+    return F.xxhash64(id_col) / 2.0**64 + 0.5
+
+
+def highest_useful_draw(count: int, n_rows: int) -> float:
+    """A bound that the ``count`` lowest draws stay below, so that no others need to be ranked."""
+    return (2 * count + 100) / max(n_rows, 1)
+
+
 def sample_ids(rows: DataFrame, id_col: str, count: int) -> DataFrame:
-    """At most ``count`` of ``rows``, chosen by a hash of their id and so ready to be broadcast."""
-    return F.broadcast(rows.orderBy(F.xxhash64(id_col), id_col).limit(count))
+    """The ``count`` rows with the lowest draws, marked to be broadcast."""
+    hopeful = rows.where(draw(id_col) <= highest_useful_draw(count, rows.count()))
+    return F.broadcast(hopeful.orderBy(draw(id_col), id_col).limit(count))
 
 
 def sum_arrays(

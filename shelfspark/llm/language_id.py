@@ -153,12 +153,10 @@ def _chosen(labelled: DataFrame, count: int) -> DataFrame:
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"There are more than {MAX_LANGUAGES} different labels.")
 
-    # Only ids with a hash low enough to stand a chance are ranked, so no task gets a whole language.
-    shares = [(label, (2 * count + 100) / size) for label, size in sizes]
-    shares = runtime.small_table(labelled.sparkSession, shares, "label string, share double")
-    draw = F.xxhash64("id") / 2.0**64 + 0.5
-    rank = F.row_number().over(Window.partitionBy("label").orderBy(draw, "id"))
-    hopeful = ids.join(F.broadcast(shares), "label").where(draw <= F.col("share"))
+    bounds = [(label, frames.highest_useful_draw(count, size)) for label, size in sizes]
+    bounds = runtime.small_table(labelled.sparkSession, bounds, "label string, bound double")
+    hopeful = ids.join(F.broadcast(bounds), "label").where(frames.draw("id") <= F.col("bound"))
+    rank = F.row_number().over(Window.partitionBy("label").orderBy(frames.draw("id"), "id"))
     ranked = hopeful.select("id", "label", rank.alias("rank"))
     return F.broadcast(ranked.where(F.col("rank") <= count))
 

@@ -137,7 +137,8 @@ def labelled_samples(
     fillers in the usual styles, and hash digests in the usual encodings.
     """
     named = docs.select(F.col(id_col).alias("id"), frames.text_of(text_col).alias("text"))
-    texts = named.join(frames.sample_ids(named.select("id"), "id", max_documents), "id", "left_semi")
+    chosen = frames.sample_ids(named.select("id").dropna(), "id", max_documents)
+    texts = named.join(chosen, "id", "left_semi")
     known = f"{ACCESS_KEY}|{HEX_STRING}"
     tokens = F.explode_outer(F.regexp_extract_all("text", F.lit(rf"{known}|\b[A-Za-z]{{3,}}\b"), 0))
     observed = texts.select(tokens.alias("sample")).distinct()
