@@ -41,9 +41,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the long lines that five or more documents share, from all but the last of them.
 
-    Every row stays, even if its text is null or no line of it is left.
+    A document that consisted of such lines alone goes. All other rows stay, also with a null text.
     """
-    return _recounted(line_dedup.drop_repeated_lines(_documents(docs), queries.BOILERPLATE))
+    cleaned = line_dedup.drop_repeated_lines(_documents(docs), queries.BOILERPLATE)
+    return _recounted(cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,7 +75,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row its place in a sequence. A null text is packed as an empty one."""
+    """Give each piece of each row its place in a sequence. A null text counts as an empty one."""
     return queries.pack_documents(frames.spread(docs))
 
 
