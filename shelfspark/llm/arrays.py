@@ -39,15 +39,6 @@ def runs(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """Spread 64-bit values evenly over all bits, one to one (the SplitMix64 step)."""
-    values = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        values ^= values >> np.uint64(shift)
-        values *= np.uint64(factor)
-    return values ^ (values >> np.uint64(31))
-
-
 def slices(
     batches: Iterator[pa.RecordBatch], max_size: int, max_rows: int = 10_000
 ) -> Iterator[list[pa.Array]]:

@@ -104,7 +104,7 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from at most ``examples_per_language`` documents of each label, chosen by hash.
 
-    The first ``n_landmarks`` of them, in equal shares per language, each give a passage as landmark.
+    The first ``n_landmarks`` of them, in equal shares per language, give one passage each.
     Rows with a null id or label, the label ``und`` or no letter are ignored, and a repeated id
     counts once. Without examples, the model knows no language.
     """
@@ -162,14 +162,20 @@ def _chosen(labelled: DataFrame, count: int) -> DataFrame:
 
 
 def _landmarks(examples: DataFrame, count: int) -> Incidence:
+    """The spectra of the most varied passage of each of the first examples."""
+
+    def most_varied(text: str) -> str:
+        return max(_passages(text), key=lambda passage: len(set(passage.split())))
+
     def compute(slices: frames.Slices) -> Iterator[Sequence]:
         for (texts,) in slices:
-            richest = [max(_passages(text), key=lambda p: len(set(p.split()))) for text in texts.to_pylist()]
-            yield [arrays.pack(*spectra(richest))]
+            yield [arrays.pack(*spectra([most_varied(text) for text in texts.to_pylist()]))]
 
     first = examples.select("rank", "label").orderBy("rank", "label").limit(count)
     chosen = examples.join(F.broadcast(first), ["rank", "label"])
-    found = frames.annotate(chosen, [F.col("text")], compute, "grams binary", slice_rows=_SLICE_ROWS)
+    found = frames.annotate(
+        chosen, [F.col("text")], compute, "grams binary", slice_rows=_PASSAGES_AT_ONCE
+    )
     table = found.drop("text").toArrow().sort_by([("rank", "ascending"), ("label", "ascending")])
     data, offsets = arrays.raw_bytes(table["grams"])
     return Incidence(data.view(np.uint32), offsets // 4)

@@ -6,7 +6,6 @@ executors do not need the file.
 
 import os
 import re
-from array import array
 from collections.abc import Iterator, Sequence
 from itertools import batched, chain
 from pathlib import Path
@@ -137,7 +136,8 @@ class _Encoder:
             return pa.array(map(self._normaliser.normalize_str, texts.to_pylist()), pa.string())
         # Only spaces change, and Arrow does that without tracking the origin of each character.
         if self._model.dummy_prefix:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+            prefixed = pc.binary_replace_slice(texts, 0, 0, " ")
+            texts = pc.if_else(pc.equal(texts, ""), texts, prefixed)
         return pc.replace_substring(texts, " ", MARKER)
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
@@ -183,4 +183,4 @@ class _Decoder:
             return texts.cast(pa.string())
         except pa.ArrowInvalid:
             escaped = (text.decode(errors="surrogateescape") for text in texts.to_pylist())
-            return pa.array([_STRAY_BYTE.sub("�", text) for text in escaped], pa.string())
+            return pa.array([_STRAY_BYTE.sub("\ufffd", text) for text in escaped], pa.string())

@@ -60,7 +60,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the boilerplate lines that each document loses, with a digest of the text that stays."""
+    """Count the boilerplate lines that each document loses, with a digest of what stays."""
     cleaned = line_dedup.drop_repeated_lines(_documents(spark, data_dir), BOILERPLATE)
     digest = F.sha2(frames.text_of("text"), 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_lines", "n_dropped", digest)

@@ -12,7 +12,8 @@ DEDUPLICATED_LINES = """
         SELECT key, max(doc_id) AS keeper FROM keyed WHERE length(key) >= 40
         GROUP BY key HAVING count(DISTINCT doc_id) >= 5),
     judged AS (
-        SELECT *, coalesce(doc_id <> keeper, false) AS goes FROM keyed LEFT JOIN repeats USING (key))
+        SELECT *, coalesce(doc_id <> keeper, false) AS goes
+        FROM keyed LEFT JOIN repeats USING (key))
     SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_dropped,
            sha256(coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT goes), ''))
                AS kept_sha256
@@ -24,9 +25,11 @@ NEAREST_EMBEDDINGS = """
         SELECT vec_id, [floor(64 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
         WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])),
     scored AS (
-        SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+        SELECT q.vec_id AS query_id, c.vec_id,
+               list_inner_product(q.vector, c.vector)::BIGINT AS score
         FROM steps q JOIN steps c ON q.vec_id <> c.vec_id WHERE q.vec_id % 20 = 0)
-    SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+    SELECT query_id,
+           row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
            vec_id, score
     FROM scored QUALIFY rank <= 20
 """
@@ -38,7 +41,8 @@ NEAR_DUPLICATE_DOCUMENTS = """
             '[^ \\t-\\r]+') AS words
         FROM documents),
     placed AS (
-        SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n
+        SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place,
+               len(words) AS n
         FROM worded),
     shingles AS (
         SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (

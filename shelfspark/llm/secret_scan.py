@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from shelfspark.llm import frames
 
-ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+# The forms of known secrets, and of the tokens that the Markov chains judge.
+ASSIGNMENT = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 HEX_STRING = "[0-9a-f]{24,}"
 LONG_TOKEN = "[A-Za-z0-9+/_-]{16,}={0,2}"
@@ -28,19 +31,19 @@ KINDS = ("assign", "access", "hex", "random")
 # Common parts of names in source code, from which ordinary identifiers are composed for training.
 IDENTIFIER_WORDS = """
     abstract access account adapter add address admin api application array async attribute auth
-    backup base batch bean block buffer builder button byte cache callback channel check child class
-    click client close cluster code collection column com command component config connection content
-    context controller count create current custom data database date debug default delete device
-    display docs document download driver dynamic element empty engine entry error event exception
-    execute export factory fetch field file filter find folder format frame function get global graph
-    group handler header height helper home html http image import index info init input instance
-    item java job json key kube label layout length level library limit line link list load local
-    lock log main manager map max message method min mode model module name network next node null
-    number object of offset open option order output package page parse path pixel policy pool port
-    process project property proxy public query queue quick range read record request resource
-    response result row run schema search server service session set show size source sql start state
-    status stream string sync system table task test text thread time to type update url user util
-    valid value version view widget width window with worker wrapper write xml zip zone
+    backup base batch block buffer builder button byte cache callback channel check class client
+    close cluster code collection column command component config connection content context
+    controller count create current custom data database date debug default delete device display
+    document download driver dynamic element engine entry error event exception execute export
+    factory fetch field file filter find folder format frame function get global graph group handler
+    header height helper html http image import index info init input instance item java job json
+    key label layout length level library limit line link list load local lock log main manager map
+    max message method mode model module name network next node null number object offset open
+    option order output package page parse path pixel policy process project property proxy public
+    query queue quick range read record request resource response result row run schema search
+    server service session set size source sql start state status stream string sync system table
+    task test text thread time to type update url user util valid value version view widget width
+    window with worker wrapper write xml zip zone
 """.split()
 
 # The states of a chain. Any other character, and the start of a token, is the first state.

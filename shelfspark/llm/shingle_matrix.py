@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from shelfspark import runtime
 from shelfspark.llm import arrays, frames
 from shelfspark.llm.arrays import Incidence
+from shelfspark.operators.kernels import scramble
 
 _SLICE_BYTES = 4 << 20
 _MAX_HOT_SHINGLES = 1_000_000
@@ -155,7 +156,8 @@ class ShingleMatrix:
         entries = self._by_bucket(scattered).applyInArrow(transpose, "bucket int, records binary")
         sets = self.sets.select("id", "size").mapInArrow(address, "id long, size long, bucket int")
         schema = "id long, size long, columns array<long>, weights array<long>, prefix array<long>"
-        return self._by_bucket(sets).cogroup(self._by_bucket(entries)).applyInArrow(assemble, schema)
+        together = self._by_bucket(sets).cogroup(self._by_bucket(entries))
+        return together.applyInArrow(assemble, schema)
 
 
 def _is_among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -166,7 +168,7 @@ def _is_among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 
 def _bucket_of_id(ids: np.ndarray, n_buckets: int) -> np.ndarray:
-    return (arrays.scramble(ids) % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
+    return (scramble(ids) % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
 
 
 def _by_shingle(
@@ -219,7 +221,7 @@ def _shared_columns(bucket: pa.Table, hot: np.ndarray) -> np.ndarray:
     shingles, ids = shingles[order], ids[order]
     offsets = arrays.runs(shingles)
     frequency, is_hot = np.diff(offsets), _is_among(shingles, hot)
-    names = np.repeat(np.add.reduceat(arrays.scramble(ids), offsets[:-1]), frequency)
+    names = np.repeat(np.add.reduceat(scramble(ids), offsets[:-1]), frequency)
 
     entries = np.ones(len(ids), _ENTRY)
     entries["id"], entries["column"] = ids, np.where(is_hot, shingles, names).view(np.int64)

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -45,8 +45,8 @@ def search(
     """
     if k < 1 or fan_in < 2:
         raise ValueError("Expected k >= 1 and fan_in >= 2.")
-    elements = [rows.select(vector_col).schema[0].dataType.elementType for rows in (queries, candidates)]
-    kind = "long" if all(isinstance(element, IntegralType) for element in elements) else "double"
+    types = [rows.select(vector_col).schema[0].dataType for rows in (queries, candidates)]
+    kind = "long" if all(isinstance(one.elementType, IntegralType) for one in types) else "double"
     asked, n_blocks = _prepare(queries, id_col, vector_col, kind, block_bytes)
     offered, n_shards = _prepare(candidates, id_col, vector_col, kind, block_bytes)
     n_shards = max(n_shards, math.ceil(runtime.parallelism(offered) / n_blocks))
@@ -57,7 +57,7 @@ def search(
     def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
-    def meetings(rows: DataFrame, block: Column, shard: Column):
+    def meetings(rows: DataFrame, block: Column, shard: Column) -> GroupedData:
         placed = rows.withColumn("block", block).withColumn("shard", shard)
         placed = placed.withColumn("meeting", F.col("block") * n_shards + F.col("shard"))
         return placed.repartitionById(n_blocks * n_shards, "meeting").groupBy("meeting")
@@ -108,7 +108,7 @@ def _top_lists(block: pa.Table, shard: pa.Table, k: int, exclude_self: bool) ->
             rows, places, costs = _best(arrays.matrix(tile["vector"]), vectors, k + exclude_self)
             other = ids[places] != query_ids[rows] if exclude_self else slice(None)
             rows, places, costs = _first_per_row(rows[other], places[other], costs[other], k)
-            best = pa.StructArray.from_arrays([costs.astype(vectors.dtype), ids[places]], type=entry)
+            best = pa.StructArray.from_arrays([costs, ids[places]], type=entry)
             offsets = np.searchsorted(rows, np.arange(len(tile) + 1))
             number = pa.repeat(shard["shard"][0], len(tile))
             found.append(pa.record_batch([query_ids, number, arrays.lists(best, offsets)], schema))

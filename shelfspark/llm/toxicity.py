@@ -14,7 +14,6 @@ from itertools import pairwise
 
 import ahocorasick
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -97,7 +96,7 @@ SEED_LEXICON = Lexicon(dict.fromkeys(INSULTS, _FULL_WEIGHT))
 
 def _fold_character(character: str) -> str:
     category = unicodedata.category(character)
-    if category == "Cf" or "̀" <= character <= "ͯ":
+    if category == "Cf" or "\u0300" <= character <= "\u036f":
         return ""
     if category[0] not in "LMN":
         return " "
@@ -219,7 +218,7 @@ def fit_lexicon(
 
 
 def _telling_words(examples: DataFrame, toxic_share: float, count: int) -> dict[str, float]:
-    """The folded words that are likeliest to be abusive, with a weight in proportion to that chance.
+    """The folded words likeliest to be abusive, with a weight in proportion to that chance.
 
     An abusive word is taken to occur in toxic texts 49 times in 50, and any other by chance. Copies
     of a toxic text must not testify twice, so an occurrence counts only if both its neighbours are

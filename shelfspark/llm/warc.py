@@ -61,7 +61,7 @@ def derive_records(
 
     def compute(slices: frames.Slices) -> Iterator[Sequence]:
         for (contents,) in slices:
-            yield [[_derive(content or b"", max_inflated_bytes) for content in contents.to_pylist()]]
+            yield [[_derive(one or b"", max_inflated_bytes) for one in contents.to_pylist()]]
 
     derived = frames.unused_name(records, "derived")
     fields = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())

@@ -115,4 +115,4 @@ def decode_text(response: Message, max_inflated_bytes: int) -> str:
         text = body.decode(named[1] if named else "utf-8", errors="replace")
     except (LookupError, UnicodeError):
         text = body.decode(errors="replace")
-    return text.removeprefix("﻿")
+    return text.removeprefix("\ufeff")

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from shelfspark.llm import arrays
+from shelfspark.operators.kernels import scramble
 
 SLICE_BYTES = 1 << 20
 _SLOT_BITS = 22
@@ -88,4 +89,4 @@ def _slots_of(words: pa.Array) -> np.ndarray:
     starts, width = offsets[:-1], np.minimum(np.diff(offsets), 8)
     beyond = (64 - 8 * width).astype(np.uint64)
     first, last = eight_bytes_at[starts] << beyond, eight_bytes_at[offsets[1:] - width] << beyond
-    return arrays.scramble(arrays.scramble(first) + last) >> np.uint64(64 - _SLOT_BITS)
+    return scramble(scramble(first) + last) >> np.uint64(64 - _SLOT_BITS)

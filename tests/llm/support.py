@@ -15,6 +15,8 @@ CLASHING = (
     "count salt input_0 a.b"
 ).split()
 
+SYLLABLES = ("ba", "ken", "to", "ru", "mes", "po", "da", "nev", "su", "gor")
+
 
 def documents(spark, texts, ids=None, partitions=3):
     rows = list(zip(range(len(texts)) if ids is None else ids, texts, strict=True))
@@ -38,9 +40,10 @@ def by_id(rows, id_col="doc_id"):
     return {row[id_col]: row for row in rows.collect()}
 
 
-def prose(seed, n_words, syllables=("ba", "ken", "to", "ru", "mes", "po", "da", "nev", "su", "gor")):
+def prose(seed, n_words, syllables=SYLLABLES):
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(n_words))
+    words = ("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(n_words))
+    return " ".join(words)
 
 
 def smallest_reachable(ids, links):
@@ -76,7 +79,8 @@ def filled_sequences(pieces, capacity):
 
 
 def pattern_spans(text):
-    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "password|passwd|secret|token|api_?key"
+    assignment = f"""({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     rules = (
         ("assign", re.compile(assignment, re.IGNORECASE | re.ASCII), 2, 6),
         ("access", re.compile("AKIA[A-Z0-9]+"), 0, 20),

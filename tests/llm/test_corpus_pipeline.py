@@ -11,6 +11,7 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 FOOTER = prose(99, 12)
 TEXTS = {
     **{number: f"{prose(number, 150)}\n{FOOTER}" for number in range(6)},
+    -1: FOOTER,
     10: prose(0, 150) + " bato",
     11: f"{prose(11, 40)} password=hunter22 {prose(12, 40)}",
     12: prose(13, 40_000),
@@ -25,7 +26,8 @@ def run_on(spark, rows, folder):
     docs = support.with_clashing_columns(runtime.small_table(spark, rows, SCHEMA))
     docs.write.parquet(str(folder / "documents.parquet"))
     corpus_pipeline.run(spark, str(folder), str(folder))
-    return {name: spark.read.parquet(f"{folder}/{name}.parquet") for name, _ in corpus_pipeline.STAGES}
+    names = (name for name, _ in corpus_pipeline.STAGES)
+    return {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in names}
 
 
 @pytest.fixture(scope="module")
@@ -44,12 +46,12 @@ def test_all_stages_but_the_last_return_documents(after):
 
 def test_texts_in_no_known_language_go_and_missing_languages_are_filled(after):
     kept = by_id(after["language_id"])
-    assert set(kept) == {*range(6), 10, 11, 12, None} and kept[11].lang == "aa"
+    assert set(kept) == {*range(-1, 6), 10, 11, 12, None} and kept[11].lang == "aa"
 
 
 def test_the_footer_stays_only_in_its_last_document(after):
     kept = by_id(after["line_dedup"])
-    assert [number for number, row in kept.items() if FOOTER in row.text] == [5]
+    assert [number for number, row in kept.items() if FOOTER in row.text] == [5] and -1 not in kept
     assert all(row.n_chars == len(row.text) for row in kept.values())
 
 

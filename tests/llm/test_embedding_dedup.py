@@ -35,12 +35,13 @@ def test_against_all_pairs(spark, width, group_col, block_rows):
 
 
 def test_distant_blocks_and_leaves_are_skipped(spark):
-    along_a_line = spark.range(300).selectExpr("id AS block", "0L AS space", "array(id / 1) AS place")
+    in_a_row = spark.range(300).selectExpr("id AS block", "0L AS space", "array(id / 1) AS place")
     neighbours = [(low, high) for low in range(300) for high in (low, low + 1) if high < 300]
-    assert_rows(embedding_dedup.close_blocks(along_a_line, 300, 1, reach=1.5), neighbours)
+    assert_rows(embedding_dedup.close_blocks(in_a_row, 300, 1, reach=1.5), neighbours)
 
     whole = slice(0, 4096)
-    assert len(list(embedding_dedup.close_leaves(np.arange(4096.0)[:, None], whole, whole, 1))) == 31
+    leaves = embedding_dedup.close_leaves(np.arange(4096.0)[:, None], whole, whole, reach=1)
+    assert len(list(leaves)) == 31
 
 
 def test_odd_rows_and_clashing_columns(spark):

@@ -42,7 +42,8 @@ def test_spanning_links_point_at_the_smallest_reachable_node(links):
 
 
 def components_of(spark, links):
-    return dict(connected_components(runtime.small_table(spark, links, "left long, right long")).collect())
+    table = runtime.small_table(spark, links, "left long, right long")
+    return dict(connected_components(table).collect())
 
 
 def test_components_of_a_shuffled_path_a_star_and_repeated_links(spark):

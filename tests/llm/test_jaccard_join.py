@@ -21,7 +21,8 @@ def edited(text, n_edits, chance):
 def tangled_corpus():
     """Families around the threshold, a chain, exact copies, and a passage that many texts hold."""
     chance, passage, chain = random.Random(0), prose(1_000, 50), prose(1_001, 300).split()
-    texts = [edited(prose(family, 70), chance.randrange(4), chance) for family in [0, 0, *range(4)] * 40]
+    families = [0, 0, *range(4)] * 40
+    texts = [edited(prose(family, 70), chance.randrange(4), chance) for family in families]
     texts += [f"{passage} {prose(seed, chance.randrange(30))}" for seed in range(100, 200)]
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 200, 8)]
     texts += ["one two", "ONE\ttwo ", "one two three", "É", "é", "a a a a a a", "a a a a a"]

@@ -52,7 +52,7 @@ def test_held_out_documents_get_their_language(spark, model):
 
 
 def test_odd_rows_and_clashing_columns(spark, model):
-    texts = [None, "", "12 + 3 = 15!", "́", "日本語", "KATI LOMU", "KATI LOMU"]
+    texts = [None, "", "12 + 3 = 15!", "\u0301", "日本語", "KATI LOMU", "KATI LOMU"]
     docs = support.with_clashing_columns(documents(spark, texts, [0, 1, 2, 3, 4, None, None]))
     rows = language_id.identify_language(docs, model).collect()
     support.assert_clashing_columns_kept(rows)
@@ -65,6 +65,12 @@ def test_the_end_of_a_very_long_text_counts(spark, model):
     assert by_id(language_id.identify_language(docs, model))[0].lang_pred == "bb"
 
 
+def test_a_quotation_does_not_outweigh_the_text_around_it(spark, model):
+    own, quoted = prose(1, 400, SYLLABLES["aa"]), prose(2, 100, SYLLABLES["cc"])
+    row = language_id.identify_language(documents(spark, [f"{own} {quoted} {own}"]), model).first()
+    assert row.lang_pred == "aa" and row.score > 0.8
+
+
 def test_a_model_of_an_empty_table_knows_no_language(spark):
     empty = runtime.small_table(spark, [], SCHEMA)
     model = language_id.fit_language_model(empty)

@@ -44,7 +44,7 @@ def test_against_plain_counting(spark, monkeypatch, rule, filter_bytes, broadcas
     monkeypatch.setattr(frames, "BROADCAST_LIMIT_BYTES", broadcast_bytes)
     chance = random.Random(1)
     pool = [prose(number, 1 + number % 4) for number in range(300)] + ["", "é" * 9, "É" * 12] * 5
-    spellings = ("{}", " {}\r", "\t{}\x0b", " {}")
+    spellings = ("{}", " {}\r", "\t{}\x0b", "\u00a0{}")
     lines = [chance.choice(spellings).format(chance.choice(pool)) for _ in range(900)]
     lines = [line.upper() if chance.random() < 0.2 else line for line in lines]
     texts = ["\n".join([*lines[start : start + 6], NOTICE]) for start in range(0, 900, 6)]

@@ -29,8 +29,8 @@ def items(spark, lengths):
 
 @pytest.mark.parametrize("by_word", [False, True])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, by_word):
-    parts = ["it's", "We'LL", " ", "  ", "\n", " ", "é", "́", "ΟΔΟΣ", "İ", "a", "12"]
-    parts += ["<|endoftext|>", "!!", ",", ".", "≠", "'", "日本", "\x1c"]
+    parts = ["it's", "We'LL", " ", "  ", "\n", "\u00a0", "e\u0301", "\u0301", "ΟΔΟΣ", "İ"]
+    parts += ["<|endoftext|>", "!!", ",", ".", "=\u0338", "'", "日本", "\x1c", "a", "12"]
     chance = random.Random(0)
     texts = [None, "", " ", "a " * 15, "a " * 16, prose(0, 30_000)]
     texts += ["".join(chance.choices(parts, k=30)) for _ in range(300)]
@@ -68,12 +68,14 @@ def test_each_piece_takes_the_tightest_gap_however_the_ranges_are_cut(spark, mon
     in_one_range = packing.pack(items(spark, lengths), 100).collect()
     assert filled_sequences(in_one_range, 100) == 15
     monkeypatch.setattr(frames, "tasks_for", lambda count: 7)
-    assert_rows(packing.pack(items(spark, lengths).repartition(4), 100), list(map(tuple, in_one_range)))
+    in_many_ranges = packing.pack(items(spark, lengths).repartition(4), 100)
+    assert_rows(in_many_ranges, list(map(tuple, in_one_range)))
 
 
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, 5), (1, 5), (None, 10), (2, None), (3, 0), (4, 11)]
-    rows = support.with_clashing_columns(runtime.small_table(spark, rows, "doc_id long, length int"))
+    rows = runtime.small_table(spark, rows, "doc_id long, length int")
+    rows = support.with_clashing_columns(rows)
     packed = packing.pack(rows.withColumn("Offset", rows["doc_id"]), 10).collect()
     support.assert_clashing_columns_kept(packed)
     assert sorted(row.doc_id for row in packed if row.sequence_id is None) == [2, 3, 4]

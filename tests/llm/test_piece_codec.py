@@ -18,7 +18,7 @@ AWKWARD = [
     "  leading and trailing  ",
     *(f"a{' ' * count}b" for count in range(12, 50)),
     "<s> </s> <unk> <0x41>",
-    "日本語 한국어 🦜\U0010ffff \x00\x7f é ﬁ ①",
+    "日本語 한국어 🦜\U0010ffff \x00\x7f e\u0301 ﬁ ①",
     "aaaaaaaaaaaaaaaaaaaaaaa ======================= 1234567890",
 ]
 
@@ -74,7 +74,8 @@ def test_any_ids_decode_as_in_the_original(spark, model_path):
     lists = [*original.encode(AWKWARD), *(chance.choices(common, k=8) for _ in range(300))]
     rows = runtime.small_table(spark, list(enumerate(lists)), "doc_id long, ids array<int>")
     decoded = by_id(piece_codec.decode(rows, model_path))
-    assert [decoded[number].text for number in range(len(lists))] == list(map(original.decode, lists))
+    for number, ids in enumerate(lists):
+        assert decoded[number].text == original.decode(ids), ids
 
 
 def test_odd_rows_and_a_very_long_text_make_the_round_trip(spark):

@@ -23,7 +23,8 @@ ORDINARY = """
 @pytest.fixture(scope="module")
 def model(spark):
     docs = documents(spark, [None, *(prose(seed, 50) for seed in range(20))])
-    return secret_scan.fit_markov_model(secret_scan.labelled_samples(support.with_clashing_columns(docs)))
+    samples = secret_scan.labelled_samples(support.with_clashing_columns(docs))
+    return secret_scan.fit_markov_model(samples)
 
 
 def spans_in(spark, model, texts):
@@ -32,11 +33,12 @@ def spans_in(spark, model, texts):
 
 
 def test_pattern_spans_equal_those_of_plain_regular_expressions(spark, model):
-    parts = ["password", "TOKEN", "api_key", "ApiKey", "ſecret", "=", ": ", " ", '"', "'", "\n", "🦜"]
-    parts += ["AKIA", "ABCDEFGH", "12345678", HEX, "abc", "x.y", "é", "token=a"]
+    parts = ["password", "TOKEN", "api_key", "ApiKey", "ſecret", "=", ": ", " ", '"', "'"]
+    parts += ["AKIA", "ABCDEFGH", "12345678", HEX, "abc", "x.y", "é", "token=a", "\n", "🦜"]
     chance = random.Random(0)
     texts = ["".join(chance.choices(parts, k=40)) for _ in range(400)]
-    found = [[one for one in spans if one[0] != "random"] for spans in spans_in(spark, model, texts)]
+    found = spans_in(spark, model, texts)
+    found = [[span for span in spans if span[0] != "random"] for spans in found]
     assert found == list(map(pattern_spans, texts))
     assert {kind for spans in found for kind, _, _ in spans} == {"assign", "access", "hex"}
 

@@ -22,7 +22,7 @@ def hits_in(spark, texts, lexicon=toxicity.SEED_LEXICON):
         ("1D10T", "idiot"),
         ("іdiоt", "idiot"),
         ("ｉｄｉｏｔ", "idiot"),
-        ("id​iot", "idiot"),
+        ("id\u200biot", "idiot"),
         ("id!ot!!!", "idiot"),
         ("$tup1d", "stupid"),
         ("a$$hole", "asshole"),
@@ -40,7 +40,7 @@ def test_numbers_and_accented_words_stay_apart_from_lookalikes():
 
 
 def test_only_whole_words_outside_exception_phrases_count(spark):
-    texts = ["idiot idiot,IDIOT", "idiotic oxymoron", "the trash can", "trash in a Trash\ncan, trash"]
+    texts = ["idiot idiot,IDIOT", "idiotic oxymoron", "the trash can", "trash, Trash\ncan, trash"]
     assert hits_in(spark, texts) == [{"idiot": 3}, {}, {}, {"trash": 2}]
 
 
@@ -78,7 +78,8 @@ def test_a_fitted_lexicon_learns_new_insults_but_not_the_words_of_a_much_copied_
     labels = runtime.small_table(spark, [*labels, (301, None), (None, 1)], "doc_id long, toxic int")
     lexicon = toxicity.fit_lexicon(documents(spark, texts + copies), labels)
 
-    scored = by_id(toxicity.score_toxicity(documents(spark, [*texts[300:], "a heliotrope"]), lexicon))
+    unseen = documents(spark, [*texts[300:], "a heliotrope"])
+    scored = by_id(toxicity.score_toxicity(unseen, lexicon))
     assert [scored[number].score >= 0.5 for number in range(101)] == [*toxic[300:], False]
 
 
