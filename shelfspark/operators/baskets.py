@@ -94,25 +94,26 @@ class _LongHoldings:
         receipt holds it, it must be frequent on the long ones alone, and the tiles find it.
         """
         *prefix, last = members
-        is_frequent = f"n_receipts >= {self._min_receipts:d}"
+        pair, is_frequent = ["owner", "partner"], f"n_receipts >= {self._min_receipts:d}"
         headroom = self._sets.groupBy("owner").agg(*named(headroom="count(*)"))
-        ordinary = counted.selectExpr(f"{array_of(prefix)} AS owner", f"{last} AS partner", "n_receipts")
+        ordinary = counted.selectExpr(array_of(prefix), last, "n_receipts")
         hopeful = (
-            lookup(ordinary, runtime.materialize(headroom), ["owner"])
+            lookup(ordinary.toDF(*pair, "n_receipts"), runtime.materialize(headroom), ["owner"])
             .where(f"zeroifnull(headroom) + {is_frequent}")
             .drop("headroom")
         )
         owners, n_owners = self._recurring(self._sets, "owner")
         if n_owners:
-            strong = strong_pairs(owners, self._recurring(self._items, "partner")[0], self._min_receipts)
+            partners, _ = self._recurring(self._items, "partner")
+            strong = strong_pairs(owners, partners, self._min_receipts)
             found = strong.where("partner > array_max(owner)").withColumn("n_receipts", F.lit(0))
-            hopeful = hopeful.union(found).groupBy("owner", "partner").agg(*sums("n_receipts"))
+            hopeful = hopeful.union(found).groupBy(*pair).agg(*sums("n_receipts"))
         hopeful = runtime.materialize(hopeful)
 
-        held = runtime.materialize(common_receipts(hopeful.drop("n_receipts"), self._sets, self._items))
-        totals = hopeful.union(held.selectExpr("owner", "partner", "1L")).groupBy("owner", "partner")
+        held = runtime.materialize(common_receipts(hopeful.select(*pair), self._sets, self._items))
+        totals = hopeful.union(held.selectExpr(*pair, "1L")).groupBy(*pair)
         frequent = runtime.materialize(totals.agg(*sums("n_receipts")).where(is_frequent))
-        self._sets = held.join(frequent, ["owner", "partner"], "left_semi").selectExpr(
+        self._sets = held.join(frequent, pair, "left_semi").selectExpr(
             RECEIPT, "array_append(owner, partner) AS owner"
         )
         leading = (f"owner[{place}] AS {name}" for place, name in enumerate(prefix))

@@ -108,7 +108,8 @@ def _add_wide_receipts(pairs: DataFrame, wide_rows: DataFrame, count: int) -> Da
     circles = runtime.materialize(
         premium.groupBy("premium_code").agg(*named(owner=f"concat_ws(' ', {', '.join(halves)})"))
     )
-    owners = runtime.materialize(premium.join(circles, "premium_code").select("owner", RECEIPT).distinct())
+    owners = premium.join(circles, "premium_code").select("owner", RECEIPT)
+    owners = runtime.materialize(owners.distinct())
     partners = fast.withColumnRenamed("fast_code", "partner")
 
     pairs = runtime.materialize(pairs.withColumnRenamed("fast_code", "partner"))

@@ -4,10 +4,10 @@ Features are computed from a *ledger*: rows of additive measures per product, na
 are a ledger that has not been added up yet. Because ledgers can be added and subtracted, the same
 code serves a full build, a stream, and a refresh that takes replaced logs back.
 
-The lines are scanned twice, for their measures and for their receipts, and added up by product, name
-and month. Totals, names and the trading calendar all follow from that much smaller table. Every
-step has a map-side combine. Only the distinct receipts shuffle about one row per line, and their
-key includes the receipt, so a best seller makes no hot partition.
+The lines are scanned twice, for their measures and for their receipts, and added up by product,
+name and month. Totals, names and the trading calendar all follow from that much smaller table.
+Every step has a map-side combine. Only the distinct receipts shuffle about one row per line, and
+their key includes the receipt, so a best seller makes no hot partition.
 """
 
 from collections.abc import Sequence
@@ -171,7 +171,10 @@ def trading_calendar(months: DataFrame) -> DataFrame:
     """One row: the number of ``trading_days`` and the ``last_trading_day``."""
     open_days = months.groupBy("month_start").agg(*named(days="bit_or(days)"))
     return open_days.agg(
-        *named(trading_days="zeroifnull(sum(bit_count(days)))", last_trading_day=f"max({_LAST_DAY})")
+        *named(
+            trading_days="zeroifnull(sum(bit_count(days)))",
+            last_trading_day=f"max({_LAST_DAY})",
+        )
     )
 
 

@@ -163,36 +163,53 @@ def _iterate(
     spares: np.ndarray,
     settings: Settings,
 ) -> np.ndarray:
-    """The open runs of one k after their trials. An empty cluster moves to the farthest point."""
-    sums, sizes, norms = moments[..., :-2], moments[..., -2], moments[..., -1]
-    trial, n_products = runs["trial"], sizes[0].sum()
-    variance = norms[0].sum() / n_products - np.square(sums[0].sum(axis=0) / n_products).sum()
+    """The open runs of one k after a pass. A run moves to its trial, unless that overshot or has
+    just shown that the run may stay where it is."""
+    sizes = moments[..., -2]
     can_refill = (sizes == 0).any(axis=1) & (spares[:, 0] > _NEGLIGIBLE)
-    if_empty = np.where(can_refill[:, None, None], spares[:, None, 1:], trial)
-    means = np.divide(sums, sizes[..., None], out=if_empty, where=sizes[..., None] > 0)
-    scatters = np.maximum(norms - sizes * np.square(means).sum(axis=2), 0)
-    moves = np.square(means - trial).sum(axis=2)
-    inertia = (scatters + sizes * moves).sum(axis=1).round(_DIGITS)
+    moved = _at_trial(runs, moments, can_refill, spares[:, 1:], settings.tolerance)
 
-    taken = runs.copy()
-    taken["centres"], taken["means"] = trial, means.round(_DIGITS)
-    taken["inertia"] = [float(f"{value:.{_DIGITS}e}") for value in inertia]
-    taken["is_slow"] = ~can_refill & (moves.sum(axis=1) * sums.shape[2] <= settings.tolerance * variance)
-    taken["is_plain"] = taken["is_slow"] | can_refill | (runs["iterations"] == 0)
-    momentum = _MOMENTUM * ~taken["is_plain"][:, None, None] * (taken["means"] - runs["means"])
-    taken["trial"] = (taken["means"] + momentum).round(_DIGITS + 1)
-    taken["is_open"] = moves.max(axis=1) > sums.shape[2] * _NEGLIGIBLE**2
-
-    overshot = ~runs["is_plain"] & ((taken["inertia"] > runs["inertia"]) | can_refill)
-    settled = runs["is_slow"] & (reassigned <= _REASSIGNED_WHEN_SETTLED * n_products)
+    overshot = ~runs["is_plain"] & ((moved["inertia"] > runs["inertia"]) | can_refill)
+    settled = runs["is_slow"] & (reassigned <= _REASSIGNED_WHEN_SETTLED * sizes[0].sum())
+    stays = overshot | (settled & moved["is_open"])
     runs["trial"], runs["is_plain"], runs["is_open"] = runs["means"], True, ~settled
-    stays = overshot | (settled & taken["is_open"])
-    runs[~stays] = taken[~stays]
+    runs[~stays] = moved[~stays]
+
+    # Even a run that has used up its iterations goes on until no cluster is empty.
     runs["iterations"] += 1
     runs["is_open"] &= (runs["iterations"] < settings.max_iterations) | (can_refill & ~stays)
     return runs
 
 
+def _at_trial(
+    runs: np.ndarray,
+    moments: np.ndarray,
+    can_refill: np.ndarray,
+    farthest: np.ndarray,
+    tolerance: float,
+) -> np.ndarray:
+    """The runs with their trials as centres. An empty cluster goes on from the farthest point."""
+    sums, sizes, norms = moments[..., :-2], moments[..., -2], moments[..., -1]
+    centres, width = runs["trial"], sums.shape[2]
+    if_empty = np.where(can_refill[:, None, None], farthest[:, None], centres)
+    means = np.divide(sums, sizes[..., None], out=if_empty, where=sizes[..., None] > 0)
+    scatters = np.maximum(norms - sizes * np.square(means).sum(axis=2), 0)
+    moves = np.square(means - centres).sum(axis=2)
+    inertia = (scatters + sizes * moves).sum(axis=1).round(_DIGITS)
+    overall = moments[0].sum(axis=0) / sizes[0].sum()
+    mean_variance = (overall[-1] - np.square(overall[:-2]).sum()) / width
+
+    moved = runs.copy()
+    moved["centres"], moved["means"] = centres, means.round(_DIGITS)
+    moved["inertia"] = [float(f"{value:.{_DIGITS}e}") for value in inertia]
+    moved["is_open"] = moves.max(axis=1) > width * _NEGLIGIBLE**2
+    moved["is_slow"] = ~can_refill & (moves.sum(axis=1) <= tolerance * mean_variance)
+    moved["is_plain"] = moved["is_slow"] | can_refill | (runs["iterations"] == 0)
+    momentum = _MOMENTUM * ~moved["is_plain"][:, None, None] * (moved["means"] - runs["means"])
+    moved["trial"] = (moved["means"] + momentum).round(_DIGITS + 1)
+    return moved
+
+
 def _reopen_a_rise(search: State) -> bool:
     """If some k came out worse than the one before, restart its worst run from the best centres of
     that one, which it can only improve on. Says whether there was such a k."""

@@ -22,10 +22,11 @@ RECEIPT = "transaction_uid"
 
 _TILE_SIDE = 1_024
 _RECEIPTS_AT_ONCE = 512
+_CELLS = "owner_bucket INT, partner_bucket INT, owner_slot INT, partner_slot INT, n_receipts LONG"
 
 
 def common_receipts(pairs: DataFrame, owners: DataFrame, partners: DataFrame) -> DataFrame:
-    """Each of the given ``pairs`` of ``owner`` and ``partner``, once per receipt that holds both."""
+    """Each of the ``pairs`` of ``owner`` and ``partner``, once per receipt that holds both."""
     return pairs.join(owners, "owner").join(partners, [RECEIPT, "partner"], "left_semi")
 
 
@@ -54,10 +55,9 @@ def strong_pairs(
 
     tile = ["owner_bucket", "partner_bucket"]
     tiles, owner_places, partner_places = cut_into_tiles(owners, partners)
-    returns = "owner_bucket INT, partner_bucket INT, owner_slot INT, partner_slot INT, n_receipts LONG"
     return (
         tiles.groupBy(*tile)
-        .applyInArrow(count, returns)
+        .applyInArrow(count, _CELLS)
         .join(owner_places, ["owner_bucket", "owner_slot"])
         .join(partner_places, ["partner_bucket", "partner_slot"])
         .select("owner", "partner", "n_receipts")
@@ -98,7 +98,8 @@ def _place(holdings: DataFrame, side: str) -> tuple[DataFrame, int]:
 
 
 def _by_bucket(holdings: DataFrame, places: DataFrame, side: str) -> DataFrame:
-    parts = lookup(holdings, places, [side], "inner").groupBy(RECEIPT, f"{side}_bucket", f"n_{side}s")
+    placed = lookup(holdings, places, [side], "inner")
+    parts = placed.groupBy(RECEIPT, f"{side}_bucket", f"n_{side}s")
     return parts.agg(F.collect_list(f"{side}_slot").alias(f"{side}s"))
 
 

@@ -98,8 +98,8 @@ class RoutedStates:
         visits = self._arrays.join(before.flatMap(to_blocks).partitionBy(self._tasks), self._tasks)
         tallies = visits.map(lambda visit: (visit[0][0], tally(*visit[1])))
         totals = tallies.reduceByKey(merge, self._tasks)
-        self._states = self._blocks.hold(before.leftOuterJoin(totals, self._tasks).mapValues(updated))
-        self._passes += 1
+        after = before.leftOuterJoin(totals, self._tasks).mapValues(updated)
+        self._states, self._passes = self._blocks.hold(after), self._passes + 1
         if self._passes % _PASSES_PER_CHECKPOINT == 0:
             self._states.checkpoint()
         n_open = self._states.filter(lambda entry: not entry[1].done).count()

@@ -21,7 +21,10 @@ def price_history(lines: DataFrame, clustered: DataFrame) -> DataFrame:
         .agg(*sums("n_lines", "units", "revenue"))
         .repartition("product_code")
         .groupBy("product_code", "sale_date")
-        .agg(*named(shelf_price="max(struct(n_lines, unit_price)).unit_price"), *sums("units", "revenue"))
+        .agg(
+            *named(shelf_price="max(struct(n_lines, unit_price)).unit_price"),
+            *sums("units", "revenue"),
+        )
     )
     by_day, by_period = (
         f"OVER (PARTITION BY product_code ORDER BY {day})" for day in ("sale_date", "valid_from")

@@ -30,7 +30,8 @@ def _draw(restarts: int, round_no: int, block: Block, search: State) -> tuple[in
     for restart in range(restarts):
         chances = block.weights
         if round_no:
-            chances = chances * kernels.squared_distances(search.candidates[restart], block.points).min(0)
+            squares = kernels.squared_distances(search.candidates[restart], block.points)
+            chances = chances * squares.min(axis=0)
         heat = restart * (_ROUNDS + 1) + round_no
         arrivals[restart] = kernels.race(block.points, chances, block.draws, heat, count)
     return count, arrivals

@@ -74,7 +74,8 @@ def _scored_curve(state: State) -> Iterator[Batch]:
     def total(values: dict, k: int) -> float:
         return sum(value for (name, _), value in sorted(values.items()) if name == k)
 
-    scores = np.round([total(state.summed, k) / total(state.sizes, k) for k in state.clusterings], 9)
+    means = [total(state.summed, k) / total(state.sizes, k) for k in state.clusterings]
+    scores = np.round(means, 9)
     for place, row in enumerate(kmeans.report(state)):
         yield row | {"silhouette": scores[[place]], "is_best": np.array([place == scores.argmax()])}
 
@@ -85,7 +86,8 @@ def _score_exactly(scaled: DataFrame, winners: DataFrame, keys: Sequence[str]) -
     copies = with_group_summary(scaled, ks, keys).selectExpr(*keys, "explode(ks) AS k", "point")
     labelled = with_nearest_centre(copies, kmeans.centres_of(winners, clustering), clustering)
     scores = silhouette.exact_silhouettes(labelled, clustering).groupBy(*clustering)
-    scored = winners.join(scores.agg(*named(silhouette="round(max(group_silhouette), 9)")), clustering)
+    scores = scores.agg(*named(silhouette="round(max(group_silhouette), 9)"))
+    scored = winners.join(scores, clustering)
     by_silhouette = f"PARTITION BY {', '.join(keys)} ORDER BY silhouette DESC, k"
     return runtime.materialize(derive(scored, is_best=f"row_number() OVER ({by_silhouette}) = 1"))
 

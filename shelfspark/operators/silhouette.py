@@ -38,7 +38,7 @@ _DISTANCE_SUMS = """block INT, strip INT, weights ARRAY<DOUBLE>, clusters ARRAY<
 def score_by_cells(states: States) -> None:
     """Score several clusterings of each group in the same three passes.
 
-    A state's ``clusterings`` has the centres of each by name, or None to use the blocks' ``cluster``.
+    A state's ``clusterings`` has the centres of each by name, or None for the stored ``cluster``.
     It gains ``sizes`` and the ``summed`` silhouettes, both by name and cluster.
     """
     first_arrivals = merge_by_key(partial(kernels.earliest, CELLS_PER_CLUSTER))
@@ -108,7 +108,10 @@ def _summed_scores(
 def _members(block: Block, state: State) -> Iterator[tuple[tuple, np.ndarray]]:
     """For each clustering's name and cluster, the rows of the block that belong to it."""
     for name, centres in state.clusterings.items():
-        labels = block.cluster if centres is None else kernels.nearest(block.points, centres[None])[0]
+        if centres is None:
+            labels = block.cluster
+        else:
+            labels = kernels.nearest(block.points, centres[None])[0]
         for cluster in np.unique(labels).tolist():
             yield (name, cluster), np.flatnonzero(labels == cluster)
 
@@ -141,28 +144,32 @@ def _tally_cells(block: Block, state: State) -> dict:
 
 
 def _describe_cells(state: State, moments: dict) -> None:
-    """Give each cell its mean, its share of the cluster, and its ``blur``.
+    state.cells = {key: _cells(pivots, moments[key]) for key, pivots in state.pivots.items()}
+    state.sizes = {key: moments[key][:, 0].sum() for key in state.pivots}
+    del state.pivots
+
+
+def _cells(pivots: np.ndarray, moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A cluster's cells, each as its mean with its blur as one more coordinate, and their shares.
 
-    The mean distance from a point to a cell's members is close to sqrt(distance to their mean
-    squared + blur), where the blur is their variance across the line of sight. That is all of it
-    but the part of one dimension, out of as many as the cluster effectively fills.
+    The mean distance from a point to a cell's members is close to the distance to their mean, if
+    their spread across the line of sight is added at a right angle. That is all their variance but
+    the part of one dimension. A cell fills fewer dimensions than there are, and more than its whole
+    cluster does; the geometric mean of the two is taken.
     """
-    state.cells, state.sizes = {}, {}
-    for key, pivots in state.pivots.items():
-        weights = np.maximum(moments[key][:, :1], 1)
-        offsets, shares = moments[key][:, 2:] / weights, moments[key][:, 0] / moments[key][:, 0].sum()
-        variances = moments[key][:, 1] / weights[:, 0] - np.square(offsets).sum(axis=1)
-        means = pivots + offsets
-        spread = np.linalg.svd((means - shares @ means) * np.sqrt(shares)[:, None], compute_uv=False)
-        along = (spread**4).sum() / ((spread**2).sum() ** 2 or 1)
-        blur = np.maximum(variances, 0) * (1 - np.sqrt(along / means.shape[1]))
-        state.cells[key] = np.column_stack([means, np.sqrt(blur)]), shares
-        state.sizes[key] = moments[key][:, 0].sum()
-    del state.pivots
+    weights = np.maximum(moments[:, 0], 1)
+    offsets, shares = moments[:, 2:] / weights[:, None], moments[:, 0] / moments[:, 0].sum()
+    variances = np.maximum(moments[:, 1] / weights - np.square(offsets).sum(axis=1), 0)
+    means = pivots + offsets
+
+    centred = (means - shares @ means) * np.sqrt(shares)[:, None]
+    by_axis = np.square(np.linalg.svd(centred, compute_uv=False))
+    filled = by_axis.sum() ** 2 / np.square(by_axis).sum() if np.square(by_axis).any() else 1
+    blurs = np.sqrt(variances * max(0, 1 - (filled * means.shape[1]) ** -0.5))
+    return np.column_stack([means, blurs]), shares
 
 
 def _tally_silhouettes(block: Block, state: State) -> dict:
-    # A cell's blur is one more coordinate, in which every point lies at 0.
     points, tallies = np.pad(block.points, [(0, 0), (0, 1)]), {}
     for key, rows in _members(block, state):
         clusters = [other for other in state.cells if other[0] == key[0]]
@@ -170,8 +177,9 @@ def _tally_silhouettes(block: Block, state: State) -> dict:
         for column, (cells, shares) in enumerate(map(state.cells.get, clusters)):
             for down, across, piece in kernels.distance_pieces(points[rows], cells):
                 mean_distances[down, column] += piece @ shares[across]
-        own, sizes = np.full(len(rows), clusters.index(key)), [*map(state.sizes.get, clusters)]
-        tallies[key] = block.weights[rows] @ kernels.silhouettes(mean_distances, own, np.array(sizes))
+        own = np.full(len(rows), clusters.index(key))
+        sizes = np.array([state.sizes[cluster] for cluster in clusters])
+        tallies[key] = block.weights[rows] @ kernels.silhouettes(mean_distances, own, sizes)
     return tallies
 
 

@@ -50,8 +50,8 @@ def refit(model: SegmentModel, products: DataFrame) -> Refit:
         for _ in range(settings.max_iterations):
             if not fits.step(_tally, np.add, _move):
                 break
-        outcome = model.centres.join(fits.results(_report, _OUTCOME), [*BY_GROUP, "cluster"], "left")
-    outcome = runtime.materialize(outcome)
+        moved = fits.results(_report, _OUTCOME)
+    outcome = runtime.materialize(model.centres.join(moved, [*BY_GROUP, "cluster"], "left"))
 
     def with_centres(column: str) -> SegmentModel:
         centres = outcome.selectExpr(*BY_GROUP, "cluster", f"coalesce({column}, centre) AS centre")

@@ -1,6 +1,7 @@
 """Put stored segments to work on this year's sales, and store the sheets that result."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -30,20 +31,18 @@ def plan_actions(
     Each part is worked out over the whole input and none overrides another. All have one row per
     product, so joining them moves no lines. The named segments are stored beside the plan.
     """
+    months = features.monthly_ledger(features.line_entries(lines))
+    partners = bundles.bundle_candidates(lines, clustered, count=1)
     parts = (
-        lambda: profiles.name_segments(clustered),
-        lambda: features.named_totals(features.monthly_ledger(features.line_entries(lines))).select(
-            "product_code", "product_name", "revenue"
-        ),
-        lambda: demand.reorder_points(lines, clustered, quotes).select("product_code", "reorder_point"),
-        lambda: demand.promotion_response(lines, clustered).select("product_code", "uplift"),
-        lambda: bundles.bundle_candidates(lines, clustered, count=1).selectExpr(
-            "premium_code AS product_code", "fast_code"
-        ),
-        lambda: demand.delisting_shortlist(lines, clustered).selectExpr("product_code", "true AS idle"),
+        profiles.name_segments(clustered),
+        features.named_totals(months).select("product_code", "product_name", "revenue"),
+        demand.reorder_points(lines, clustered, quotes).select("product_code", "reorder_point"),
+        demand.promotion_response(lines, clustered).select("product_code", "uplift"),
+        demand.delisting_shortlist(lines, clustered).selectExpr("product_code", "true AS idle"),
+        partners.selectExpr("premium_code AS product_code", "fast_code"),
     )
     segments, sold, *findings = runtime.concurrently(
-        output.spark, *(lambda part=part: runtime.materialize(part()) for part in parts)
+        output.spark, *(partial(runtime.materialize, part) for part in parts)
     )
 
     stored = clustered.selectExpr("product_code", "product_name AS stored_name", "cluster")

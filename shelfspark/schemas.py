@@ -61,7 +61,7 @@ LINES = _schema(
 # Columns of LINES that only say where a line came from. No job after parsing requires them.
 PROVENANCE = ("source_file", "station", "transaction_id")
 
-# Money columns. Tills print whole amounts, but those that were cleaned from text can have fractions.
+# Money columns. Tills print whole amounts, but those cleaned from text can have fractions.
 AMOUNTS = ("unit_price", "line_total", "line_discount", "total_revenue")
 
 TEXT_LINES = with_types(LINES, dict.fromkeys(LINES.names, _TEXT))

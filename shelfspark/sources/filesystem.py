@@ -54,8 +54,8 @@ class Location:
     def hidden_files(self, suffix: str = "", nested: bool = False) -> list[tuple[str, int, bytes]]:
         """Path, time in milliseconds and content of the files that Spark's readers pass over.
 
-        These have a name that starts with ``_`` or ``.``, or with ``nested`` lie anywhere below such
-        a name. They can only be read here and not by tasks, so their size is limited.
+        These have a name that starts with ``_`` or ``.``, or with ``nested`` lie anywhere below
+        such a name. They can only be read here and not by tasks, so their size is limited.
 
         Raises:
             ValueError: If they are too large, with their names.

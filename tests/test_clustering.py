@@ -143,7 +143,8 @@ def test_every_k_is_settled_tight_and_scored_on_all_points(spark, sizes, setting
     curve = segmentation.k_scores(table, settings).orderBy("k").toPandas()
     assert list(curve.k) == list(range(settings.k_min, min(settings.k_max + 1, sum(sizes))))
     assert set(curve.silhouette_method) == {settings.silhouette_method}
-    assert curve.inertia.is_monotonic_decreasing and curve.is_best.argmax() == curve.silhouette.argmax()
+    assert curve.inertia.is_monotonic_decreasing
+    assert curve.is_best.argmax() == curve.silhouette.argmax()
     for run in curve.itertuples():
         distances = brute_force.squared_distances(points, np.array(json.loads(run.centres)))
         labels = distances.argmin(axis=1)

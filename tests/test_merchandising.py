@@ -45,7 +45,8 @@ def test_staples_get_deeper_safety_stock_than_new_products(spark):
         *(on_day(day, code, units) for code in "AN" for day, units in [("01-01", 2), ("01-02", 4)])
     )
     # Of these, only the longer of the two from 1 January is usable, in force and the latest.
-    quoted = [(2024, 1, 30), (2025, 1, 4), (2025, 1, 3), (2025, 2, 0), (2025, 2, None), (2025, 3, 9)]
+    quoted = [(2024, 1, 30), (2025, 1, 4), (2025, 1, 3)]
+    quoted += [(2025, 2, 0), (2025, 2, None), (2025, 3, 9)]
     rows = [("A", date(year, 1, day), days) for year, day, days in quoted]
     quotes = runtime.small_table(spark, rows, schemas.LEAD_TIMES)
     assert_rows(
@@ -115,7 +116,8 @@ def test_the_shortlist_starts_at_ninety_idle_days(spark):
 
 def test_a_returning_price_starts_a_new_period_and_ties_go_to_the_highest(spark):
     priced = [("01-01", 10), ("01-01", 5), ("01-03", 10), ("01-05", 0), ("02-01", 10)]
-    sold = lines(*(on_day(day, "A", 2, unit_price=price) for day, price in priced), on_day("03-01", "N", 0))
+    sales = (on_day(day, "A", 2, unit_price=price) for day, price in priced)
+    sold = lines(*sales, on_day("03-01", "N", 0))
     assert_rows(
         prices.price_history(sold, clustered(product("A", cluster=4))),
         [
@@ -194,21 +196,25 @@ def holdings_of(spark, held):
 
 def test_different_long_receipts_give_exact_pairs_and_bundles(spark, long_baskets):
     sold, shared = holdings_of(spark, long_baskets), long_baskets.T @ long_baskets
-    expected = [(f"{a:04d}+{b:04d}", int(shared[a, b])) for a, b in np.argwhere(shared >= 10) if a < b]
+    frequent = np.argwhere(np.triu(shared >= 10, 1))
+    expected = [(f"{a:04d}+{b:04d}", int(shared[a, b])) for a, b in frequent]
     found = baskets.frequent_sets(sold, max_size=2).select("products", "n_receipts")
     assert_rows(found, expected)
 
     kinds = clustered(product("", 1, 0, average_price=900), product("", 50, 1)).drop("product_code")
-    codes = spark.range(6_000).selectExpr("format_string('%04d', id) product_code", "INT(id % 2) cluster")
+    codes = spark.range(6_000).selectExpr(
+        "format_string('%04d', id) AS product_code", "INT(id % 2) AS cluster"
+    )
     found = bundles.bundle_candidates(sold, codes.join(kinds, "cluster"))
     best = np.argsort(-shared[::2, 1::2], axis=1, kind="stable")[:, :3]
-    expected = [(f"{2 * a:04d}", rank + 1, f"{2 * b + 1:04d}") for (a, rank), b in np.ndenumerate(best)]
+    expected = [(f"{2 * a:04d}", n + 1, f"{2 * b + 1:04d}") for (a, n), b in np.ndenumerate(best)]
     on_a_receipt = [row for row in expected if long_baskets[:, int(row[0])].any()]
     assert_rows(found.select("premium_code", "rank", "fast_code"), on_a_receipt)
 
 
 def test_no_task_holds_most_pairs_of_long_receipts(spark, long_baskets):
-    sides = (holdings_of(spark, long_baskets).toDF("transaction_uid", side) for side in ("owner", "partner"))
+    sold = holdings_of(spark, long_baskets)
+    sides = (sold.toDF("transaction_uid", side) for side in ("owner", "partner"))
     tiles, _, _ = long_receipts.cut_into_tiles(*sides)
     tasks = tiles.groupBy(F.spark_partition_id()).agg(F.sum(F.size("owners") * F.size("partners")))
     pairs = [count for _, count in tasks.collect()]

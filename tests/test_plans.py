@@ -125,10 +125,11 @@ def test_features_from_a_lone_csv_with_microseconds_and_decimal_points(spark, tm
 
 
 def test_the_plan_and_profile_commands(spark, finished, tmp_path):
-    (tmp_path / "quotes.csv").write_text("product_code,valid_from,lead_time_days\n0100,2024-01-01,3\n")
+    quotes = tmp_path / "quotes.csv"
+    quotes.write_text("product_code,valid_from,lead_time_days\n0100,2024-01-01,3\n")
     flags = ("--input", finished.path(stages.CLEAN_LINES), "--output", tmp_path)
     flags += ("--segments", finished.path(stages.CLUSTERED_PRODUCTS))
-    assert command("plan", *flags, "--lead-times", tmp_path / "quotes.csv") == 0
+    assert command("plan", *flags, "--lead-times", quotes) == 0
     assert command("profile", *flags) == 0
     output, shared = OutputFolder(spark, tmp_path), schemas.PROFILES.names[:-2]
     assert output.read("action_plan").where("reorder_point > 0").count() == 21

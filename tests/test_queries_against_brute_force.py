@@ -292,7 +292,8 @@ def test_the_action_plan_gathers_every_part_unchanged(spark, data_dir, run_sql,
     points = by_code(merchandising.reorder_points(spark, data_dir), "product_code", "reorder_point")
     uplifts = of(merchandising_sql.PROMOTION_RESPONSE, "uplift")
     firsts = run_sql(f"FROM ({merchandising_sql.BUNDLE_CANDIDATES}) WHERE rank = 1")
-    partners, idle = by_code(firsts, "premium_code", "fast_code"), of(merchandising_sql.DELISTING_SHORTLIST)
+    partners = by_code(firsts, "premium_code", "fast_code")
+    idle = of(merchandising_sql.DELISTING_SHORTLIST)
 
     expected = []
     for code, name_and_revenue in (unsold | sold).items():
