@@ -1,7 +1,6 @@
 """DataFrame helpers that the corpus operators share."""
 
 import math
-import operator
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -131,13 +130,15 @@ def sum_arrays(
     partial: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
     shape: tuple[int, ...],
 ) -> np.ndarray:
-    """Add up, in a tree, the array that ``partial`` makes of each partition."""
+    """Add up, cell by cell, the array that ``partial`` makes of each partition."""
 
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"total": [partial(batches).astype(np.float64).tobytes()]})
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = partial(batches).astype(np.float64).ravel()
+        yield pa.record_batch({"cell": np.arange(len(values)), "value": values})
 
-    totals = rows.mapInArrow(packed, "total binary").rdd.map(lambda row: np.frombuffer(row.total))
-    total = totals.treeAggregate(np.zeros(math.prod(shape)), operator.add, operator.add)
+    sums = rows.mapInArrow(cells, "cell long, value double").groupBy("cell").sum("value").toArrow()
+    total = np.zeros(math.prod(shape))
+    total[sums.column(0).to_numpy()] = sums.column(1).to_numpy()
     return total.reshape(shape)
 
 
