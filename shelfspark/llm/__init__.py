@@ -1,5 +1,6 @@
 """Operators that prepare a text corpus for training language models.
 
 The rest of the library does not depend on this package. Operators that add columns keep all other
-columns of their input, and replace those that have the name of a result.
+columns of their input, and replace those that have the name of a result. Texts are read whole, so a
+task needs memory in proportion to the longest one, and bytes that are no UTF-8 count as U+FFFD.
 """

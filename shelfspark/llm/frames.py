@@ -31,8 +31,8 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def text_of(text_col: str) -> Column:
-    """A text column in which null is the empty text."""
-    return F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    """A text column in which null is the empty text, and bytes that are no UTF-8 are U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(text_col).cast("string")), F.lit(""))
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -33,6 +33,16 @@ def test_slices_are_bounded_and_keep_a_long_row_whole():
     assert parts == [["ab", None], ["x" * 50], ["", "cd", "ef"], ["g"]]
 
 
+def test_bytes_that_are_no_text_reach_python_as_replacement_characters(spark):
+    def compute(slices):
+        yield from ([texts.to_pylist()] for (texts,) in slices)
+
+    # The middle byte is corrupted on purpose.
+    rows = spark.sql("SELECT STRING(X'61FF62') AS text")
+    seen = frames.annotate(rows, [frames.text_of("text")], compute, "text string")
+    assert seen.first().text == "a\ufffdb"
+
+
 @settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 29), st.integers(0, 29)), max_size=40))
 def test_spanning_links_point_at_the_smallest_reachable_node(links):
