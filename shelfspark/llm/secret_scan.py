@@ -5,11 +5,13 @@ character Markov chains, one of random strings and one of ordinary words and ide
 secret if the log-likelihood ratio is high. Scanning is one projection, with no shuffle.
 """
 
+import codecs
 import math
 import string
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -280,17 +282,21 @@ def find_secrets(docs: DataFrame, model: MarkovModel, text_col: str = "text") ->
 def redact(text: Column, secrets: Column, placeholder: str = "[SECRET]") -> Column:
     """``text`` with one ``placeholder`` for each group of overlapping ``secrets``."""
 
-    def rebuild(characters: Column, reach: Callable[[Column], Column]) -> Column:
+    def rebuild(wide: Column, reach: Callable[[Column], Column]) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, end - start), "")
+            part = F.substring(wide, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), part), "UTF-32")
 
         def lead_in(span: Column, place: Column) -> Column:
             kept = F.concat(between(reach(place), span["start"]), F.lit(placeholder))
             return F.when(span["start"] >= reach(place), kept)
 
-        tail = between(reach(F.size(secrets)), F.size(characters))
+        tail = between(reach(F.size(secrets)), F.length(text))
         return F.concat(F.array_join(F.transform(secrets, lead_in), ""), tail)
 
-    # An array of characters can be sliced directly, whereas a substring counts from the start.
-    redacted = _with(F.split(text, ""), lambda c: _with_reach(secrets, lambda r: rebuild(c, r)))
+    # With four bytes to a character, a part is found at once and not by counting from the start.
+    text = F.make_valid_utf8(text)
+    redacted = _with(
+        F.encode(text, "UTF-32"), lambda wide: _with_reach(secrets, partial(rebuild, wide))
+    )
     return F.when(F.size(secrets) > 0, redacted).otherwise(text)

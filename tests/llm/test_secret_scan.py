@@ -61,10 +61,10 @@ def test_the_chains_follow_their_labels(spark):
 
 
 def test_redaction_replaces_overlapping_spans_once_also_in_a_very_long_text(spark, model):
-    texts = [f'🦜 token = "{HEX}" and {HEX}', "nothing here", None, "", f"é {HEX}\n" * 20_000]
+    texts = [f'🦜 token = "{HEX}" and {HEX}', "nothing here", None, "", f"{HEX}\ufeff" * 20_000]
     found = secret_scan.find_secrets(documents(spark, texts), model)
     rows = by_id(found.select("doc_id", secret_scan.redact(F.col("text"), F.col("secrets"))))
-    expected = ['🦜 [SECRET]" and [SECRET]', "nothing here", None, "", "é [SECRET]\n" * 20_000]
+    expected = ['🦜 [SECRET]" and [SECRET]', "nothing here", None, "", "[SECRET]\ufeff" * 20_000]
     assert [rows[number][1] for number in range(5)] == expected
 
 
