@@ -78,6 +78,23 @@ def test_any_ids_decode_as_in_the_original(spark, model_path):
         assert decoded[number].text == original.decode(ids), ids
 
 
+def test_a_character_map_is_rebuilt_and_parity_tells_where_it_differs(spark, tmp_path):
+    rules = sentencepiece.SentencePieceNormalizer(
+        rule_name="nmt_nfkc",
+        add_dummy_prefix=True,
+        escape_whitespaces=True,
+        remove_extra_whitespaces=True,
+    )
+    path = tmp_path / "mapping.model"
+    path.write_bytes(unigram_model(byte_fallback=True) + rules.serialized_model_proto())
+    mapped = ["ｋｅｎ\u3000ﬁ ①", "\tto\n\nru\u00a0", "e\u0301"]
+    texts = [*mapped, *AWKWARD, "ｅ\u0301\u0323", "\u1112\u1161\u11ab"]
+    expected = sentencepiece.SentencePieceProcessor(model_file=str(path)).encode(texts)
+    rows = by_id(piece_codec.encode(documents(spark, texts), str(path), verify=True))
+    assert all(row.parity == (row.ids == expected[number]) for number, row in rows.items())
+    assert all(rows[number].parity and not rows[number].round_trip for number in range(3))
+
+
 def test_odd_rows_and_a_very_long_text_make_the_round_trip(spark):
     path = queries.tokenizer_file(queries.PIECE_MODEL)
     texts = [None, "", "twice", "twice", prose(0, 300_000)]
