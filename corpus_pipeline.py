@@ -5,10 +5,12 @@ last return the columns of ``documents``, with ``n_chars`` following the text; o
 dropped. An empty table gives an empty table, and texts of any length are processed whole.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark import runtime
+from shelfspark import create_session, runtime
 from shelfspark.llm import frames, jaccard_join, language_id, line_dedup, queries, secret_scan
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -100,3 +102,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
         docs = queries.read_corpus_table(spark, folder, name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the result of each stage")
+    args = parser.parse_args()
+    run(create_session(), args.data, args.output)
+
+
+if __name__ == "__main__":
+    main()
