@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfspark.llm import frames
-from shelfspark.operators.lookups import lookup
 
 
 def spanning_links(left: np.ndarray, right: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -45,14 +44,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _contract(edges: DataFrame) -> tuple[DataFrame, int]:
     """One round, and the number of edges that it moved."""
-    limit = frames.BROADCAST_LIMIT_BYTES
     lowest, _ = frames.store(edges.groupBy("node").agg(F.min("parent").alias("lowest")))
-    hooked = lookup(edges, lowest, ["node"], "left", limit).selectExpr(
+    hooked = frames.look_up(edges, lowest, "node").selectExpr(
         "if(parent = lowest, node, parent) AS child", "lowest AS node", "parent <> lowest AS moved"
     )
     progress = Observation()
     shortened = (
-        lookup(hooked, lowest, ["node"], "left", limit)
+        frames.look_up(hooked, lowest, "node")
         .groupBy(F.col("child").alias("node"), F.coalesce("lowest", "node").alias("parent"))
         .agg(F.expr("bool_or(moved OR lowest IS NOT NULL) AS moved"))
         .observe(progress, F.count_if("moved").alias("moved"))

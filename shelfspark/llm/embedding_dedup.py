@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from shelfspark import runtime
 from shelfspark.llm import arrays, frames
 from shelfspark.llm.components import connected_components, spanning_links
-from shelfspark.operators.lookups import lookup
 from shelfspark.operators.ranking import running_totals
 
 _FAN_OUT = 16
@@ -86,9 +85,8 @@ def near_duplicate_vectors(
             "coalesce(component_id, id) AS component_id",
         )
     )
-    limit = frames.BROADCAST_LIMIT_BYTES
     component = F.coalesce("component_id", "id")
-    return lookup(vectors.select("id", "digest"), outcome, ["digest"], "left", limit).select(
+    return frames.look_up(vectors.select("id", "digest"), outcome, "digest").select(
         F.col("id").alias(id_col),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from shelfspark import runtime
 from shelfspark.llm import arrays
+from shelfspark.operators import lookups
 
 Slices = Iterator[Sequence[pa.Array]]
 
@@ -98,6 +99,14 @@ def attach(rows: DataFrame, facts: DataFrame, id_col: str, how: str = "left") ->
     return rows.join(F.broadcast(facts) if fits else facts, id_col, how)
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join narrow ``rows``, of which many may share a ``key``, with one stored row per key.
+
+    Such rows are cheap to shuffle, with hot keys salted, so only a small table is broadcast.
+    """
+    return lookups.lookup(rows, table, [key], how, BROADCAST_LIMIT_BYTES // 8)
+
+
 def tasks_for(count: int, per_task: int = _NARROW_ROWS_PER_TASK) -> int:
     """How many tasks it takes for none to get more than ``per_task``."""
     return max(1, math.ceil(count / per_task))

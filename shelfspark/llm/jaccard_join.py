@@ -23,7 +23,6 @@ from shelfspark import runtime
 from shelfspark.llm import arrays, frames
 from shelfspark.llm.components import connected_components, spanning_links
 from shelfspark.llm.shingle_matrix import ShingleMatrix
-from shelfspark.operators.lookups import lookup
 from shelfspark.operators.ranking import running_totals
 
 _ENTRIES_PER_ROW = 256
@@ -116,7 +115,7 @@ def _reduce(
 
 
 def _per_document(matrix: ShingleMatrix, names: DataFrame, name: str, id_col: str) -> DataFrame:
-    found = lookup(matrix.documents, names, ["digest"], "left", frames.BROADCAST_LIMIT_BYTES)
+    found = frames.look_up(matrix.documents, names, "digest")
     return found.select("id", "size", F.coalesce(name, "id")).toDF(id_col, "n_shingles", name)
 
 

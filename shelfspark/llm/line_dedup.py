@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from shelfspark import runtime
 from shelfspark.llm import arrays, frames
-from shelfspark.operators.lookups import lookup
 
 _BITS_PER_LINE = 16
 _BITS_SET = 5
@@ -82,7 +81,7 @@ def drop_repeated_lines(
     )
     lost = frames.unused_name(docs, "lost")
     losses, _ = frames.store(
-        lookup(suspects, repeats, ["digest"], "inner", frames.BROADCAST_LIMIT_BYTES)
+        frames.look_up(suspects, repeats, "digest", "inner")
         .where("id <> keeper")
         .groupBy(F.col("id").alias(id_col))
         .agg(F.collect_set("digest").alias(lost))
