@@ -46,7 +46,7 @@ _DESCRIPTIVE_FEATURES = {
     "weekend_ratio": "zeroifnull(try_divide(weekend_units, units))",
     "is_excise": "excise_lines > 0",
 }
-CALENDAR_FEATURES = {
+_CALENDAR_FEATURES = {
     "sales_frequency_per_day": "transaction_count / greatest(trading_days, 1)",
     "recency_days": "CAST(datediff(last_trading_day, last_sale) AS BIGINT)",
 }
@@ -123,6 +123,12 @@ def monthly_ledger(ledger: DataFrame) -> DataFrame:
     return _add_up(by_month(ledger), *MONTH_KEY)
 
 
+def months_of(lines: DataFrame) -> DataFrame:
+    """The monthly ledger of ``lines``, from two scans that run side by side."""
+    sales = monthly_ledger(line_entries(lines))
+    return sales.union(by_month(receipt_entries(receipt_counts(lines))).select(*sales.columns))
+
+
 def monthly_totals(months: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """A monthly ledger's measures per product and ``month_start``, with the days of its sales."""
     return derive(
@@ -180,12 +186,12 @@ def trading_calendar(months: DataFrame) -> DataFrame:
 
 def with_calendar_features(totals: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add the two features that depend on the trading days of all products."""
-    return derive(with_summary(totals, calendar), **CALENDAR_FEATURES).drop(*calendar.columns)
+    return derive(with_summary(totals, calendar), **_CALENDAR_FEATURES).drop(*calendar.columns)
 
 
-def features_from_ledger(ledger: DataFrame) -> DataFrame:
-    """The product table for the sales in a ledger, which is read once."""
-    months = runtime.materialize(monthly_ledger(ledger))
+def features_from_months(months: DataFrame) -> DataFrame:
+    """The product table for the sales in a monthly ledger, which is computed once."""
+    months = runtime.materialize(months)
     totals = named_totals(months.repartition("product_code"))
     return with_calendar_features(totals, trading_calendar(months)).select(*PRODUCTS.names)
 
@@ -196,7 +202,7 @@ def product_features(lines: DataFrame) -> DataFrame:
     ``average_price`` is net revenue per unit. ``monthly_cv`` is the population standard deviation
     over the mean of the units per month, in months with a sale.
     """
-    return features_from_ledger(ledger_entries(lines))
+    return features_from_months(months_of(lines))
 
 
 def clustering_features(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -207,7 +213,7 @@ def clustering_features(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def aggregate_products(lines: DataFrame) -> DataFrame:
     """Each product's base totals, with the line and discount counts behind its features."""
-    months = runtime.materialize(monthly_ledger(ledger_entries(lines)))
+    months = runtime.materialize(months_of(lines))
     return named_totals(months.repartition("product_code")).selectExpr(
         "product_code",
         "product_name",

@@ -68,7 +68,7 @@ class SharedStates:
         schema, as_table = self._blocks.prepare(report, returns)
         tables = [as_table(key, state) for key, state in self._states.items()]
         rows = [tuple(row.values()) for table in tables for row in table.to_pylist()]
-        return runtime.small_table(self._blocks.rows.sparkSession, rows, schema)
+        return runtime.small_table(self._blocks.rows.sparkSession, rows, schema).coalesce(1)
 
 
 class RoutedStates:

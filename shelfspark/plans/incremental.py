@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from shelfspark import runtime, schemas
 from shelfspark.functions.formulas import named
 from shelfspark.operators import cleaning, features, parsing
-from shelfspark.plans.product_state import stored_products, update_products
+from shelfspark.plans.product_state import mark_ended_days, stored_products, update_products
 from shelfspark.settings import DEFAULTS, Settings
 from shelfspark.sources.live_tables import LiveFolder, LiveTable
 
@@ -89,12 +89,15 @@ class FeatureStore:
         receipts = features.receipt_entries(features.receipt_counts(lines, by_file), by_file)
         return sales.unionByName(receipts)
 
+    def _post(self, entries: DataFrame) -> None:
+        update_products(self.folder, mark_ended_days(self.folder, entries))
+
     def load(self, files: DataFrame) -> None:
         """Store the features of the folder as it is at first."""
         _require_new(self.folder)
         with self.folder.commit():
             self.folder.replace(FILE_LEDGER, self._contributions(files))
-            update_products(self.folder, self.folder.read(FILE_LEDGER))
+            self._post(self.folder.read(FILE_LEDGER))
 
     def merge(self, uploads: DataFrame) -> None:
         """Take back what each uploaded log contributed so far, and add what it holds now."""
@@ -106,7 +109,7 @@ class FeatureStore:
         with folder.commit():
             runtime.concurrently(
                 folder.spark,
-                lambda: update_products(folder, added.unionByName(features.negate(replaced))),
+                lambda: self._post(added.unionByName(features.negate(replaced))),
                 lambda: folder.upsert(FILE_LEDGER, added, files),
                 lambda: folder.upsert(APPLIED_UPLOADS, winners),
             )

@@ -1,104 +1,128 @@
 """Stored product features that can be brought up to date at the cost of the change.
 
-Three live tables hold the state, and none has a row per day or per line:
-
 - ``monthly_sales`` has a row per product, name and month. It is sorted by a hash bucket of the
   product, so an update reads only the Parquet pages of the buckets that it touches.
-- ``calendar`` has a row per month.
+- ``calendar`` has a row per trading day.
 - ``product_features`` has what depends on a product's own sales. The two features that depend on
   the calendar are worked out on reading, so a new trading day rewrites no other product.
-
-Lines are counted per day of the month, so that a day vanishes again when its lines are taken back.
+- ``daily_lines`` is kept only where lines can be taken back, to tell when a product's last line of
+  a day has gone. It is read for the touched buckets and days alone.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfspark import runtime, schemas
 from shelfspark.functions.formulas import derive, named, sums
 from shelfspark.operators import features
 from shelfspark.sources.live_tables import LiveFolder, LiveTable
 
-_N_BUCKETS = 4_096
-_LINES_BY_DAY = tuple(f"lines_on_{day}" for day in range(1, 32))
-_DAYS = " + ".join(f"if({name} > 0, {1 << bit}L, 0L)" for bit, name in enumerate(_LINES_BY_DAY))
-
-
-def _fields(kind: T.DataType, *names: str) -> list[T.StructField]:
-    return [T.StructField(name, kind) for name in names]
-
-
-CALENDAR = LiveTable(
-    "calendar",
-    T.StructType(_fields(T.DateType(), "month_start") + _fields(T.LongType(), *_LINES_BY_DAY)),
-)
+CALENDAR = LiveTable("calendar", schemas.CALENDAR)
 MONTHLY_SALES = LiveTable(
-    "monthly_sales",
-    T.StructType(
-        _fields(T.IntegerType(), "bucket")
-        + _fields(T.StringType(), "product_code", "product_name")
-        + CALENDAR.schema.fields
-        + _fields(T.LongType(), *features.MONTH_MEASURES)
-    ),
-    ("bucket", *features.MONTH_KEY),
-    is_sorted=True,
+    "monthly_sales", schemas.MONTHLY_SALES, ("bucket", *features.MONTH_KEY), is_sorted=True
 )
-PRODUCTS = LiveTable(
-    "product_features",
-    T.StructType(
-        [field for field in schemas.PRODUCTS if field.name not in features.CALENDAR_FEATURES]
-        + _fields(T.DateType(), "last_sale")
-    ),
-    ("product_code",),
+DAILY_LINES = LiveTable(
+    "daily_lines", schemas.DAILY_LINES, tuple(schemas.DAILY_LINES.names[:-1]), is_sorted=True
 )
+PRODUCTS = LiveTable("product_features", schemas.STORED_PRODUCTS, ("product_code",))
 
-
-def _monthly_change(entries: DataFrame) -> tuple[DataFrame, str]:
-    """Ledger ``entries`` as rows of ``monthly_sales``, and a condition for their buckets."""
-    by_day = {
-        name: f"sum(if(days = {1 << bit}L, n_lines, 0L))" for bit, name in enumerate(_LINES_BY_DAY)
-    }
-    months = features.by_month(entries).groupBy(*features.MONTH_KEY)
-    months = months.agg(*named(**by_day), *sums(*features.MONTH_MEASURES))
-    months, seen = derive(months, bucket=f"pmod(hash(product_code), {_N_BUCKETS})"), Observation()
-    change = runtime.materialize(months.observe(seen, F.collect_set("bucket").alias("buckets")))
-    buckets = seen.get.get("buckets") or ["NULL"]
-    is_selective = len(buckets) < _N_BUCKETS / 4
-    return change, f"bucket IN ({', '.join(map(str, buckets))})" if is_selective else "true"
-
-
-def post_to_ledger(folder: LiveFolder, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Add ledger ``entries`` to the stored sales and calendar.
-
-    Returns the codes of the products concerned, and their monthly ledger after the change.
+_N_BUCKETS = 4_096
+_IS_SPENT = " AND ".join(f"{name} = 0" for name in features.MONTH_MEASURES)
+
+
+def _bucketed(change: DataFrame, date_column: str) -> tuple[DataFrame, str, str]:
+    """Store ``change`` with its ``bucket``, and give conditions for its buckets and its dates."""
+    seen = Observation()
+    extent = named(
+        buckets="collect_set(bucket)", first=f"min({date_column})", last=f"max({date_column})"
+    )
+    change = derive(change, bucket=f"pmod(hash(product_code), {_N_BUCKETS})")
+    change = runtime.materialize(change.observe(seen, *extent))
+    buckets, first, last = map(seen.get.get, ("buckets", "first", "last"))
+    # With more buckets than this, hardly a page could be skipped.
+    is_selective = len(buckets or ()) < _N_BUCKETS / 8
+    return (
+        change,
+        f"bucket IN ({', '.join(map(str, buckets or ['NULL']))})" if is_selective else "true",
+        f"{date_column} BETWEEN DATE '{first}' AND DATE '{last}'" if first else "false",
+    )
+
+
+def mark_ended_days(folder: LiveFolder, entries: DataFrame) -> DataFrame:
+    """Prepare ledger ``entries`` that may be negative: add them up, and mark as ``has_ended`` those
+    after which their product and name have no line left on that day."""
+    change, *conditions = _bucketed(features.consolidate(entries), "sale_date")
+    touched = " AND ".join(conditions)
+    lines = change.where("sale_date IS NOT NULL").select(*DAILY_LINES.schema.names)
+    if not folder.has(DAILY_LINES):
+        folder.replace(DAILY_LINES, lines)
+        return change
+    folder.add(DAILY_LINES, lines, touched)
+    remaining = folder.read(DAILY_LINES, touched).withColumnRenamed("n_lines", "remaining")
+    marked = change.join(remaining, list(DAILY_LINES.key), "left")
+    return derive(marked, has_ended="remaining IS NULL")
+
+
+def post_to_ledger(
+    folder: LiveFolder, entries: DataFrame, follow_up: Callable[[DataFrame, DataFrame], None]
+) -> None:
+    """Add ledger ``entries``, which are read twice, to the stored sales and calendar.
+
+    ``follow_up`` gets the new monthly ledger of the products concerned, and the codes of those that
+    lost a row of it. It runs while the sales are being written.
     """
-    change, in_their_buckets = _monthly_change(entries)
 
     def post_sales() -> None:
-        if folder.has(MONTHLY_SALES):
-            folder.add(MONTHLY_SALES, change, in_their_buckets)
-        else:
-            folder.replace(MONTHLY_SALES, change)
+        months = _updated_months(folder, entries)
+        current, spent = months.where(f"NOT ({_IS_SPENT})"), months.where(_IS_SPENT)
+        runtime.concurrently(
+            folder.spark,
+            lambda: folder.upsert(MONTHLY_SALES, current.where("is_changed"), spent),
+            lambda: follow_up(current.repartition("product_code"), spent.select("product_code")),
+        )
 
     def post_days() -> None:
-        months = folder.read(CALENDAR).union(change.select(*CALENDAR.schema.names))
-        folder.replace(CALENDAR, months.dropna().groupBy("month_start").agg(*sums(*_LINES_BY_DAY)))
+        sold = entries.where("n_lines != 0").select(*CALENDAR.schema.names)
+        days = folder.read(CALENDAR).union(sold).groupBy("sale_date").agg(*sums("n_lines"))
+        folder.replace(CALENDAR, days.where("n_lines != 0"))
 
     runtime.concurrently(folder.spark, post_sales, post_days)
-    touched = change.select("product_code").distinct()
-    theirs = folder.read(MONTHLY_SALES, in_their_buckets).join(touched, "product_code", "left_semi")
-    return touched, derive(theirs, days=_DAYS).repartition("product_code")
+
+
+def _updated_months(folder: LiveFolder, entries: DataFrame) -> DataFrame:
+    """All months of the products in ``entries`` after adding these, each with ``is_changed``."""
+    ended = "if(has_ended, days, 0L)" if "has_ended" in entries.columns else "0L"
+    measures = sums(*features.MONTH_MEASURES)
+    change, touched, _ = _bucketed(
+        features.by_month(entries)
+        .groupBy(*features.MONTH_KEY)
+        .agg(*measures, *named(days="bit_or(days)", ended=f"bit_or({ended})", is_changed="true")),
+        "month_start",
+    )
+    if not folder.has(MONTHLY_SALES):
+        return change
+    earlier = folder.read(MONTHLY_SALES, touched).join(change, "product_code", "left_semi")
+    flags = named(
+        days="bit_or(days) & ~zeroifnull(bit_or(ended))", is_changed="count(is_changed) > 0"
+    )
+    months = change.unionByName(earlier, allowMissingColumns=True).groupBy(*MONTHLY_SALES.key)
+    return runtime.materialize(months.agg(*measures, *flags))
 
 
 def update_products(folder: LiveFolder, entries: DataFrame) -> None:
     """Post ledger ``entries``, and work out the products concerned again."""
-    touched, their_months = post_to_ledger(folder, entries)
-    folder.upsert(PRODUCTS, features.named_totals(their_months), touched)
+
+    def restate(months: DataFrame, diminished: DataFrame) -> None:
+        folder.upsert(PRODUCTS, features.named_totals(months), diminished)
+
+    post_to_ledger(folder, entries, restate)
 
 
 def stored_products(folder: LiveFolder) -> DataFrame:
     """The product table that ``update_products`` maintains."""
-    calendar = features.trading_calendar(derive(folder.read(CALENDAR), days=_DAYS))
+    calendar = folder.read(CALENDAR).agg(
+        *named(trading_days="count(*)", last_trading_day="max(sale_date)")
+    )
     products = features.with_calendar_features(folder.read(PRODUCTS), calendar)
     return products.select(*schemas.PRODUCTS.names)

@@ -97,6 +97,20 @@ LEDGER = _schema(
 
 FILE_LEDGER = _schema(LINES["source_file"], *LEDGER)
 
+CALENDAR = _schema(sale_date=_DATE, n_lines=_LONG)
+
+DAILY_LINES = _schema(
+    sale_date=_DATE, bucket=_INT, product_code=_TEXT, product_name=_TEXT, n_lines=_LONG
+)
+
+MONTHLY_SALES = _schema(
+    *(field for field in LEDGER if field.name != "sale_date"),
+    bucket=_INT,
+    month_start=_DATE,
+    weekend_units=_LONG,
+    days=_LONG,
+)
+
 PRODUCTS = _schema(
     product_code=_TEXT,
     product_name=_TEXT,
@@ -116,6 +130,11 @@ PRODUCTS = _schema(
     is_excise=_FLAG,
 )
 
+STORED_PRODUCTS = _schema(
+    *(field for field in PRODUCTS if field.name not in ("sales_frequency_per_day", "recency_days")),
+    last_sale=_DATE,
+)
+
 CLUSTERED_PRODUCTS = _schema(*PRODUCTS, cluster=_INT, segment_group=_TEXT)
 
 LABELS = _schema(product_code=_TEXT, cluster=_INT)

@@ -105,10 +105,14 @@ class AssignSegments(LedgerJob):
 
     def update(self, folder: LiveFolder, batch: DataFrame) -> None:
         """Post the batch and score the products that it concerns."""
-        _, their_months = product_state.post_to_ledger(folder, self.entries(batch))
-        assigned = self.model.assign(features.product_totals(their_months))
-        compared = with_stored_cluster(assigned, self.clustered, "prior_cluster")
-        folder.upsert(ASSIGNMENTS, derive(compared, has_moved="(cluster != prior_cluster) IS TRUE"))
+
+        def score(months: DataFrame, _: DataFrame) -> None:
+            assigned = self.model.assign(features.product_totals(months))
+            compared = with_stored_cluster(assigned, self.clustered, "prior_cluster")
+            flagged = derive(compared, has_moved="(cluster != prior_cluster) IS TRUE")
+            folder.upsert(ASSIGNMENTS, flagged)
+
+        product_state.post_to_ledger(folder, self.entries(batch), score)
 
     def result(self) -> DataFrame:
         """One row per product sold so far."""

@@ -118,9 +118,8 @@ def test_a_ledger_that_is_taken_back_leaves_no_trace(spark):
         )
     )
     ledger = features.ledger_entries(kept).union(wrong).union(features.negate(wrong))
-    assert_same_table(
-        features.features_from_ledger(features.consolidate(ledger)), features.product_features(kept)
-    )
+    months = features.monthly_ledger(features.consolidate(ledger))
+    assert_same_table(features.features_from_months(months), features.product_features(kept))
 
 
 def test_top_earners_break_ties_by_code(spark):

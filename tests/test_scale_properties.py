@@ -54,7 +54,7 @@ def test_cleaning_shuffles_once_and_reads_each_value_once(spark, data_dir, plan)
 
 def test_features_scan_few_columns_twice_and_need_no_window_or_python(spark, data_dir, plan):
     sold = read_table(spark, data_dir, "pos_lines")
-    reading = plan(features.monthly_ledger(features.ledger_entries(sold)))
+    reading = plan(features.months_of(sold))
     deriving = plan(features.product_features(sold))
     assert (count_steps(reading, "Scan parquet"), count_steps(deriving, "Scan parquet")) == (2, 0)
     assert not re.search("Window|Python|source_file|unit_price|InMemoryTable", reading + deriving)
