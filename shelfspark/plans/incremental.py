@@ -10,13 +10,18 @@ from pyspark.sql import DataFrame
 from shelfspark import runtime, schemas
 from shelfspark.functions.formulas import named
 from shelfspark.operators import cleaning, features, parsing
-from shelfspark.plans.product_state import mark_ended_days, stored_products, update_products
+from shelfspark.plans import product_state
 from shelfspark.settings import DEFAULTS, Settings
 from shelfspark.sources.live_tables import LiveFolder, LiveTable
 
 ITEMS = LiveTable("items", schemas.LINES, ("source_file",))
 APPLIED_UPLOADS = LiveTable("applied_uploads", schemas.FILE_VERSIONS, ("path",))
-FILE_LEDGER = LiveTable("file_ledger", schemas.FILE_LEDGER, ("source_file",))
+FILE_LEDGER = LiveTable(
+    "file_ledger", schemas.FILE_LEDGER, ("bucket", "source_file"), is_sorted=True
+)
+
+# Uploads mostly concern a few days, so the logs whose names end in the same date share a bucket.
+_LOG_DATE = "right(source_file, 12)"
 
 # Among the uploads of a path, this aggregate finds the one that counts.
 LATEST_UPLOAD = "max(struct(uploaded_at, upload_id, content))"
@@ -84,13 +89,14 @@ class FeatureStore:
 
     def _contributions(self, files: DataFrame) -> DataFrame:
         lines = cleaning.clean_lines(parsing.parse_items(files), self.settings.year)
-        by_file = FILE_LEDGER.key
+        by_file = ["source_file"]
         sales = features.consolidate(features.line_entries(lines, by_file), by_file)
         receipts = features.receipt_entries(features.receipt_counts(lines, by_file), by_file)
-        return sales.unionByName(receipts)
+        return product_state.with_bucket(sales.unionByName(receipts), _LOG_DATE)
 
     def _post(self, entries: DataFrame) -> None:
-        update_products(self.folder, mark_ended_days(self.folder, entries))
+        marked = product_state.mark_ended_days(self.folder, entries)
+        product_state.update_products(self.folder, marked)
 
     def load(self, files: DataFrame) -> None:
         """Store the features of the folder as it is at first."""
@@ -103,9 +109,12 @@ class FeatureStore:
         """Take back what each uploaded log contributed so far, and add what it holds now."""
         folder = self.folder
         winners = runtime.materialize(newer_uploads(uploads, folder.read(APPLIED_UPLOADS)))
-        files = _files_of(winners)
-        added = runtime.materialize(self._contributions(winners))
-        replaced = folder.read(FILE_LEDGER).join(files, "source_file", "left_semi")
+        (files, touched), added = runtime.concurrently(
+            folder.spark,
+            lambda: product_state.bucketed(_files_of(winners), _LOG_DATE),
+            lambda: runtime.materialize(self._contributions(winners)),
+        )
+        replaced = folder.read(FILE_LEDGER, touched).join(files, "source_file", "left_semi")
         with folder.commit():
             runtime.concurrently(
                 folder.spark,
@@ -116,4 +125,4 @@ class FeatureStore:
 
     def read(self) -> DataFrame:
         """The product table, as a rebuild from the current folder would give it."""
-        return stored_products(self.folder)
+        return product_state.stored_products(self.folder)

@@ -10,6 +10,7 @@
 """
 
 from collections.abc import Callable
+from itertools import batched
 
 from pyspark.sql import DataFrame, Observation
 
@@ -27,33 +28,38 @@ DAILY_LINES = LiveTable(
 )
 PRODUCTS = LiveTable("product_features", schemas.STORED_PRODUCTS, ("product_code",))
 
-_N_BUCKETS = 4_096
+_N_BUCKETS = 65_536
+# A longer list of buckets skips too few pages to pay for testing it.
+_MAX_LISTED_BUCKETS = 500
+# Parquet tests lists of up to this many values exactly, and longer ones only by their range.
+_EXACT_LIST = 10
+
 _IS_SPENT = " AND ".join(f"{name} = 0" for name in features.MONTH_MEASURES)
 
 
-def _bucketed(change: DataFrame, date_column: str) -> tuple[DataFrame, str, str]:
-    """Store ``change`` with its ``bucket``, and give conditions for its buckets and its dates."""
+def with_bucket(rows: DataFrame, key: str) -> DataFrame:
+    """Add the hash ``bucket`` of the formula ``key``."""
+    return derive(rows, bucket=f"pmod(hash({key}), {_N_BUCKETS})")
+
+
+def bucketed(change: DataFrame, key: str, day: str = "DATE(NULL)") -> tuple[DataFrame, str]:
+    """Store ``change`` with its bucket, and give a condition for its buckets and range of days."""
     seen = Observation()
-    extent = named(
-        buckets="collect_set(bucket)", first=f"min({date_column})", last=f"max({date_column})"
-    )
-    change = derive(change, bucket=f"pmod(hash(product_code), {_N_BUCKETS})")
-    change = runtime.materialize(change.observe(seen, *extent))
+    extent = named(buckets="collect_set(bucket)", first=f"min({day})", last=f"max({day})")
+    change = runtime.materialize(with_bucket(change, key).observe(seen, *extent))
     buckets, first, last = map(seen.get.get, ("buckets", "first", "last"))
-    # With more buckets than this, hardly a page could be skipped.
-    is_selective = len(buckets or ()) < _N_BUCKETS / 8
-    return (
-        change,
-        f"bucket IN ({', '.join(map(str, buckets or ['NULL']))})" if is_selective else "true",
-        f"{date_column} BETWEEN DATE '{first}' AND DATE '{last}'" if first else "false",
-    )
+
+    conditions = [f"{day} BETWEEN DATE '{first}' AND DATE '{last}'" if first else "true"]
+    if len(buckets or ()) <= _MAX_LISTED_BUCKETS:
+        lists = batched(map(str, sorted(buckets or ())), _EXACT_LIST)
+        conditions.append(" OR ".join(f"bucket IN ({', '.join(one)})" for one in lists) or "false")
+    return change, " AND ".join(f"({condition})" for condition in conditions)
 
 
 def mark_ended_days(folder: LiveFolder, entries: DataFrame) -> DataFrame:
     """Prepare ledger ``entries`` that may be negative: add them up, and mark as ``has_ended`` those
     after which their product and name have no line left on that day."""
-    change, *conditions = _bucketed(features.consolidate(entries), "sale_date")
-    touched = " AND ".join(conditions)
+    change, touched = bucketed(features.consolidate(entries), "product_code", "sale_date")
     lines = change.where("sale_date IS NOT NULL").select(*DAILY_LINES.schema.names)
     if not folder.has(DAILY_LINES):
         folder.replace(DAILY_LINES, lines)
@@ -94,11 +100,11 @@ def _updated_months(folder: LiveFolder, entries: DataFrame) -> DataFrame:
     """All months of the products in ``entries`` after adding these, each with ``is_changed``."""
     ended = "if(has_ended, days, 0L)" if "has_ended" in entries.columns else "0L"
     measures = sums(*features.MONTH_MEASURES)
-    change, touched, _ = _bucketed(
+    change, touched = bucketed(
         features.by_month(entries)
         .groupBy(*features.MONTH_KEY)
         .agg(*measures, *named(days="bit_or(days)", ended=f"bit_or({ended})", is_changed="true")),
-        "month_start",
+        "product_code",
     )
     if not folder.has(MONTHLY_SALES):
         return change

@@ -95,7 +95,7 @@ LEDGER = _schema(
     receipts=_LONG,
 )
 
-FILE_LEDGER = _schema(LINES["source_file"], *LEDGER)
+FILE_LEDGER = _schema(LINES["source_file"], *LEDGER, bucket=_INT)
 
 CALENDAR = _schema(sale_date=_DATE, n_lines=_LONG)
 

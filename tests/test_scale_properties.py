@@ -6,13 +6,14 @@ from types import SimpleNamespace
 
 import pytest
 
-from shelfspark import runtime
+from shelfspark import runtime, schemas
 from shelfspark.operators import cleaning, features, log_audit, parsing
 from shelfspark.plans import product_state
+from shelfspark.plans.incremental import FeatureStore
 from shelfspark.queries import merchandising, products, stored_segments
 from shelfspark.sources.live_tables import LiveFolder
 from shelfspark.sources.tables import read_table
-from tests.support.builders import files, header, item, line, lines, log_text
+from tests.support.builders import files, header, item, line, lines, log_text, table, upload
 from tests.support.compare import assert_rows, tuples
 
 
@@ -105,6 +106,19 @@ def test_one_line_on_a_new_day_reads_and_rewrites_little_of_the_state(spark, tmp
     )
 
 
+def test_one_upload_reads_little_of_what_the_other_logs_contributed(spark, tmp_path):
+    def log_of(day: int, codes: range) -> bytes:
+        return log_text(header(stamp=f"{day:02d}-01-25/10:00:00"), *(item(f"{n}") for n in codes))
+
+    logs = {f"1-202501{day:02d}.TXT": log_of(day, range(3_000)) for day in range(1, 31)}
+    store = FeatureStore(LiveFolder(spark, tmp_path))
+    store.load(files(logs | {"1-20250131.TXT": log_of(31, range(2))}))
+    corrected = table([upload(1, "1-20250131.TXT", 1, log_of(31, range(1)))], schemas.LOG_UPLOADS)
+    assert 0 < rows_read_by(spark, lambda: store.merge(corrected)) < 0.1 * 2 * 90_000
+    found = store.read().where("product_code IN ('0', '1')").select("active_days", "recency_days")
+    assert_rows(found, [(31, 0), (30, 1)])
+
+
 def test_the_preview_parses_only_as_many_logs_as_it_needs(spark, monkeypatch):
     contents = {f"{n:03d}.TXT": log_text(header(), item()) if n > 8 else b"" for n in range(300)}
     locate, parsed = parsing.located_items, []
