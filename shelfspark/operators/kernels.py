@@ -60,6 +60,14 @@ def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.maximum(squares, 0, out=squares)
 
 
+def closest(points: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each point, the index of the nearest of ``others`` and the squared distance to it."""
+    left, right = _factors(points, others)
+    parts = slices(len(points), _PIECE * _PIECE // len(others) + 1)
+    index = np.concatenate([(left[some] @ right).argmin(axis=1) for some in parts])
+    return index, np.square(points - others[index]).sum(axis=1)
+
+
 def distance_pieces(
     points: np.ndarray, others: np.ndarray
 ) -> Iterator[tuple[slice, slice, np.ndarray]]:

@@ -32,7 +32,7 @@ _SMALL_BLOCK = 1_024
 _SMALL_BLOCKS_PER_GROUP = 32
 _FULL_BLOCK = 131_072
 
-_POINTS_WORTH_A_CORE = 2_048
+_POINTS_WORTH_A_CORE = 1_024
 _POINTS_WORTH_ANOTHER_TASK = 8_192
 _TASKS_PER_CORE = 4
 

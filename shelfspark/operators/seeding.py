@@ -30,8 +30,7 @@ def _draw(restarts: int, round_no: int, block: Block, search: State) -> tuple[in
     for restart in range(restarts):
         chances = block.weights
         if round_no:
-            squares = kernels.squared_distances(search.candidates[restart], block.points)
-            chances = chances * squares.min(axis=0)
+            chances = chances * kernels.closest(block.points, search.candidates[restart])[1]
         heat = restart * (_ROUNDS + 1) + round_no
         arrivals[restart] = kernels.race(block.points, chances, block.draws, heat, count)
     return count, arrivals
@@ -49,7 +48,7 @@ def _add_candidates(search: State, draws: tuple[int, dict]) -> None:
 
 def _weigh(block: Block, search: State) -> dict:
     def weights(candidates: np.ndarray) -> np.ndarray:
-        nearest = kernels.squared_distances(block.points, candidates).argmin(axis=1)
+        nearest, _ = kernels.closest(block.points, candidates)
         return np.bincount(nearest, block.weights, len(candidates))
 
     return {restart: weights(candidates) for restart, candidates in search.candidates.items()}

@@ -25,7 +25,8 @@ from shelfspark.operators import kernels
 from shelfspark.operators.passes import State, States, group_states, merge_by_key
 from shelfspark.operators.point_blocks import Batch, Block, PointBlocks
 
-CELLS_PER_CLUSTER = 192
+_PIVOTS_PER_DRAW = 96
+CELLS_PER_CLUSTER = 2 * _PIVOTS_PER_DRAW
 
 # The sums from all of a block's tiles are brought together this many points at a time.
 _STRIP = 4_096
@@ -36,13 +37,15 @@ _DISTANCE_SUMS = """block INT, strip INT, weights ARRAY<DOUBLE>, clusters ARRAY<
 
 
 def score_by_cells(states: States) -> None:
-    """Score several clusterings of each group in the same three passes.
+    """Score several clusterings of each group in the same four passes.
 
     A state's ``clusterings`` has the centres of each by name, or None for the stored ``cluster``.
     It gains ``sizes`` and the ``summed`` silhouettes, both by name and cluster.
     """
-    first_arrivals = merge_by_key(partial(kernels.earliest, CELLS_PER_CLUSTER))
-    states.step(_draw_pivots, first_arrivals, _keep_pivots)
+    first_arrivals = merge_by_key(partial(kernels.earliest, _PIVOTS_PER_DRAW))
+    states.change(lambda state: State(**vars(state), pivots={}))
+    for _ in range(CELLS_PER_CLUSTER // _PIVOTS_PER_DRAW):
+        states.step(_draw_pivots, first_arrivals, _add_pivots)
     states.step(_tally_cells, merge_by_key(np.add), _describe_cells)
     states.step(_tally_silhouettes, merge_by_key(np.add), _keep_sums)
 
@@ -117,16 +120,20 @@ def _members(block: Block, state: State) -> Iterator[tuple[tuple, np.ndarray]]:
 
 
 def _draw_pivots(block: Block, state: State) -> dict:
-    return {
-        key: kernels.race(
-            block.points[rows], block.weights[rows], block.draws[rows], -1, CELLS_PER_CLUSTER
-        )
-        for key, rows in _members(block, state)
-    }
+    """Cells form around pivots. The first are drawn evenly, and later ones by their squared
+    distance from those, so that outliers get cells of their own."""
+    arrivals = {}
+    for key, rows in _members(block, state):
+        points, chances, heat = block.points[rows], block.weights[rows], -1
+        if state.pivots:
+            chances, heat = chances * kernels.closest(points, state.pivots[key])[1], -2
+        arrivals[key] = kernels.race(points, chances, block.draws[rows], heat, _PIVOTS_PER_DRAW)
+    return arrivals
 
 
-def _keep_pivots(state: State, arrivals: dict) -> None:
-    state.pivots = {key: rows[:, 1:] for key, rows in sorted(arrivals.items())}
+def _add_pivots(state: State, arrivals: dict) -> None:
+    drawn = {key: arrivals[key][:, 1:] for key in sorted(arrivals)}
+    state.pivots = merge_by_key(lambda a, b: np.vstack([a, b]))(state.pivots, drawn)
 
 
 def _tally_cells(block: Block, state: State) -> dict:
@@ -134,8 +141,7 @@ def _tally_cells(block: Block, state: State) -> dict:
     tallies = {}
     for key, rows in _members(block, state):
         points, pivots = block.points[rows], state.pivots[key]
-        pieces = (points[some] for some in kernels.slices(len(points), _STRIP))
-        cell = np.concatenate([kernels.squared_distances(p, pivots).argmin(axis=1) for p in pieces])
+        cell, _ = kernels.closest(points, pivots)
         offsets = points - pivots[cell]
         terms = np.column_stack([np.ones(len(rows)), np.square(offsets).sum(axis=1), offsets])
         tallies[key] = np.zeros((len(pivots), terms.shape[1]))
