@@ -18,13 +18,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from shelfspark.llm import arrays, frames, word_cache
-from shelfspark.llm.piece_model import MARKER, UNKNOWN, PieceModel
+from shelfspark.llm.piece_model import MARKER, UNKNOWN, PieceModel, without_normaliser
 
 _WORDS_PER_SEQUENCE = 32
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
-# Protobuf fields that, appended to a model, empty its character map and turn off the dummy prefix
-# and the squeezing of spaces.
-_NO_NORMALISING = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
 
 def encode(
@@ -83,7 +80,7 @@ class _WordEncoder:
         self._segmenter, self._separator = model.segmenter(), len(model.pieces)
         self._original = None
         if original:
-            self._original = SentencePieceProcessor(model_proto=original + _NO_NORMALISING).encode
+            self._original = SentencePieceProcessor(model_proto=without_normaliser(original)).encode
         self.is_disputed = False
 
     def __call__(self, words: list[str]) -> pa.Array:

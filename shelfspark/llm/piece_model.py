@@ -43,6 +43,12 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
         position += length
 
 
+def without_normaliser(content: bytes) -> bytes:
+    """A model file that takes text as it is. In protobuf, later fields override earlier ones."""
+    cleared = bytes([8 * _CHARACTER_MAP + 2, 0, 8 * _DUMMY_PREFIX, 0, 8 * _SQUEEZE_SPACES, 0])
+    return content + bytes([8 * _NORMALISER + 2, len(cleared)]) + cleared
+
+
 @dataclass(frozen=True)
 class PieceModel:
     """What a model file says about encoding. A piece's id is its place in ``pieces``."""
