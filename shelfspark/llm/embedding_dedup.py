@@ -57,11 +57,8 @@ def near_duplicate_vectors(
     vector = F.col("vector")
     is_usable = frames.is_finite_vector(vector) & F.exists(vector, lambda value: value != 0)
     digest = F.struct(*(F.xxhash64(F.lit(seed), "group", vector).alias(seed) for seed in "ab"))
-    vectors = runtime.materialize(
-        frames.one_vector_per_id(named.toDF("id", "group", "vector")).withColumn(
-            "digest", F.when(is_usable & F.col("group").isNotNull(), digest)
-        )
-    )
+    vectors = frames.one_row_per_id(named.toDF("id", "group", "vector").dropna(subset="id"))
+    vectors = vectors.withColumn("digest", F.when(is_usable & F.col("group").isNotNull(), digest))
     points, n_points = runtime.materialize_counting(
         vectors.where("digest IS NOT NULL")
         .groupBy("digest", "group", "vector")

@@ -151,11 +151,15 @@ def sum_arrays(
     return total.reshape(shape)
 
 
-def one_vector_per_id(rows: DataFrame) -> DataFrame:
-    """One row per non-null ``id``. Of different rows with the same id, the greatest stands."""
-    rest = F.struct(*(name for name in rows.columns if name != "id"))
-    chosen = rows.where("id IS NOT NULL").groupBy("id").agg(F.max(rest).alias("chosen"))
-    return chosen.select("id", "chosen.*")
+def one_row_per_id(rows: DataFrame, id_col: str = "id") -> DataFrame:
+    """Of the rows that share a non-null id, keep the greatest. No other rows are shuffled."""
+    ids = rows.select(id_col).dropna().groupBy(id_col).count()
+    repeated, n_repeated = store(ids.where("count > 1").drop("count"))
+    if not n_repeated:
+        return rows
+    several = attach(rows, repeated, id_col, "left_semi").groupBy(id_col)
+    greatest = several.agg(F.max(F.struct(*rows.columns)).alias("row")).select("row.*")
+    return greatest.unionByName(attach(rows, repeated, id_col, "left_anti"))
 
 
 def is_finite_vector(vector: Column) -> Column:

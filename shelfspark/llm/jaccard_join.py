@@ -7,8 +7,8 @@ the rows that have one. Pairs whose overlap is below the bound that their sizes
 inside the task.
 
 In both operators, ids are integers and texts of any length are read whole. A null text or one
-without words has no shingles and links with nothing. Repeated rows count once, rows with a null id
-are left out, and an id that stands for several different sets links with nothing.
+without words has no shingles and links with nothing. Rows with a null id are left out, and a
+repeated id counts once, with its greatest text.
 """
 
 from dataclasses import dataclass
@@ -110,7 +110,8 @@ def _reduce(
     docs: DataFrame, settings: JaccardSettings, id_col: str, text_col: str
 ) -> tuple[ShingleMatrix, DataFrame]:
     texts = docs.select(F.col(id_col).cast("long"), frames.text_of(text_col)).toDF("id", "text")
-    matrix = ShingleMatrix(texts.dropna(), settings.shingle_words, settings.entries_per_task)
+    texts = frames.one_row_per_id(texts.dropna())
+    matrix = ShingleMatrix(texts, settings.shingle_words, settings.entries_per_task)
     return matrix, runtime.materialize(matrix.linkable_rows(settings.ratio))
 
 

@@ -63,11 +63,10 @@ def shingle_sets(texts: pa.Array, width: int) -> Incidence:
 
 
 class ShingleMatrix:
-    """The shingles of ``texts``, which has the columns ``text`` and a non-null long ``id``.
+    """The shingles of ``texts``, which has the columns ``text`` and a unique long ``id``.
 
     Attributes:
-        documents: ``id``, ``size`` and the ``digest`` of its set, once per id. The digest is null
-            if the set is empty, or if rows with this id have different sets.
+        documents: ``id``, ``size`` and the ``digest`` of its set, which is null for an empty one.
         sets: ``digest``, ``size``, and as ``id`` the smallest document with that set.
     """
 
@@ -75,12 +74,7 @@ class ShingleMatrix:
         frames.use_small_batches(texts.sparkSession)
         self._texts, self._width = texts.select("text", "id"), width
         self._survey = runtime.materialize(self._describe_rows())
-        self.documents, _ = frames.store(
-            self._survey.groupBy("id").agg(
-                F.max("size").alias("size"),
-                F.expr("if(min(size) > 0 AND min(digest) = max(digest), min(digest), NULL) digest"),
-            )
-        )
+        self.documents = self._survey.selectExpr("id", "size", "if(size > 0, digest, NULL) digest")
         by_set = self.documents.where("digest IS NOT NULL").groupBy("digest", "size")
         self.sets, _ = frames.store(by_set.agg(F.min("id").alias("id")))
         self._n_entries = self._survey.agg(F.sum("size")).first()[0] or 0
@@ -216,9 +210,6 @@ def _shared_columns(bucket: pa.Table, hot: np.ndarray) -> np.ndarray:
     shingles = shingles[recurs]
     ids = np.repeat(arrays.unpack(bucket["ids"], np.int64), counts)[order[recurs]]
 
-    order = np.lexsort((ids, shingles))
-    order = order[arrays.runs(shingles[order], ids[order])[:-1]]
-    shingles, ids = shingles[order], ids[order]
     offsets = arrays.runs(shingles)
     frequency, is_hot = np.diff(offsets), _is_among(shingles, hot)
     names = np.repeat(np.add.reduceat(scramble(ids), offsets[:-1]), frequency)

@@ -91,9 +91,9 @@ def _prepare(
     """The usable ``id`` and ``vector`` rows, and the number of blocks that they fill."""
     vector = F.col(vector_col).cast(f"array<{kind}>").alias("vector")
     usable = rows.select(F.col(id_col).cast("long").alias("id"), vector)
-    usable = usable.where(frames.is_finite_vector(F.col("vector")))
+    usable = usable.dropna().where(frames.is_finite_vector(F.col("vector")))
     components = usable.agg(F.sum(F.size("vector"))).first()[0] or 0
-    return frames.one_vector_per_id(usable), frames.tasks_for(8 * components, block_bytes)
+    return frames.one_row_per_id(usable), frames.tasks_for(8 * components, block_bytes)
 
 
 def _top_lists(block: pa.Table, shard: pa.Table, k: int, exclude_self: bool) -> pa.Table:
