@@ -54,18 +54,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A text without words is a copy of nothing and stays, as does a row with a null id.
     """
-    docs = _documents(docs)
+    docs = frames.one_row_per_id(_documents(docs), "doc_id")
     groups = jaccard_join.near_duplicate_groups(frames.spread(docs))
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    ids = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count()
-    repeated, n_repeated = frames.store(ids.where("count > 1").select("doc_id"))
-
-    kept = frames.attach(docs, frames.store(copies)[0], "doc_id", "left_anti")
-    if not n_repeated:
-        return kept
-    several = frames.attach(kept, repeated, "doc_id", "left_semi")
-    chosen = several.groupBy("doc_id").agg(F.max(F.struct(*DOCUMENT_COLUMNS)).alias("row"))
-    return frames.attach(kept, repeated, "doc_id", "left_anti").union(chosen.select("row.*"))
+    copies, _ = frames.store(groups.where("doc_id <> component_id").select("doc_id"))
+    return frames.attach(docs, copies, "doc_id", "left_anti")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
