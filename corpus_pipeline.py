@@ -14,7 +14,9 @@ from shelfspark import create_session, runtime
 from shelfspark.llm import frames, jaccard_join, language_id, line_dedup, queries, secret_scan
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-MIN_LANGUAGE_SCORE = 0.3
+
+# A text in two languages scores about a half, and stays.
+MIN_LANGUAGE_SCORE = 0.4
 
 
 def _documents(docs: DataFrame) -> DataFrame:
@@ -26,7 +28,7 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or resemble no language of the corpus.
+    """Drop texts that are null, have no letter, or in which no language of the corpus stands out.
 
     The languages are learned from the documents that name theirs, and a null ``lang`` is filled in.
     If no document names one, only the texts without letters go. Repeated rows share their fate.
