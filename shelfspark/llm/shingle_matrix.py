@@ -73,11 +73,11 @@ class ShingleMatrix:
     def __init__(self, texts: DataFrame, width: int, entries_per_task: int) -> None:
         frames.use_small_batches(texts.sparkSession)
         self._texts, self._width = texts.select("text", "id"), width
-        self._survey = runtime.materialize(self._describe_rows())
-        self.documents = self._survey.selectExpr("id", "size", "if(size > 0, digest, NULL) digest")
+        self._census = runtime.materialize(self._describe_rows())
+        self.documents = self._census.selectExpr("id", "size", "if(size > 0, digest, NULL) digest")
         by_set = self.documents.where("digest IS NOT NULL").groupBy("digest", "size")
         self.sets, _ = frames.store(by_set.agg(F.min("id").alias("id")))
-        self._n_entries = self._survey.agg(F.sum("size")).first()[0] or 0
+        self._n_entries = self._census.agg(F.sum("size")).first()[0] or 0
         self._n_buckets = max(
             frames.tasks_for(self._n_entries, entries_per_task), runtime.parallelism(texts)
         )
@@ -107,7 +107,7 @@ class ShingleMatrix:
     def _hot_shingles(self) -> np.ndarray:
         """The shingles that would overload a bucket. Missing one costs balance, never a link."""
         hot = (
-            self._survey.select(F.inline("recurring"))
+            self._census.select(F.inline("recurring"))
             .groupBy("shingle")
             .agg(F.sum("count").alias("count"))
             .where(F.col("count") > self._n_entries / self._n_buckets / 16)

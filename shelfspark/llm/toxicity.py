@@ -194,7 +194,7 @@ def fit_lexicon(
     ``max_terms`` words. Null ids and labels are ignored, and a document with several labels is
     toxic if one says so. Without examples of both kinds, ``seed`` is returned.
     """
-    verdicts = (
+    marks = (
         labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("boolean").alias("toxic"))
         .dropna()
         .groupBy("id")
@@ -202,7 +202,7 @@ def fit_lexicon(
     )
     examples = runtime.materialize(
         docs.select(F.col(id_col).alias("id"), frames.text_of(text_col).alias("text"))
-        .join(frames.sample_ids(verdicts, "id", max_examples), "id")
+        .join(frames.sample_ids(marks, "id", max_examples), "id")
         .select("text", "toxic")
         .distinct()
     )
@@ -226,8 +226,8 @@ def _telling_words(examples: DataFrame, toxic_share: float, count: int) -> dict[
     """
 
     def occurrences(slices: frames.Slices) -> Iterator[Sequence]:
-        for texts, verdicts in slices:
-            yield [list(map(_once_per_word, fold(texts.to_pylist()), verdicts.to_pylist()))]
+        for texts, marks in slices:
+            yield [list(map(_once_per_word, fold(texts.to_pylist()), marks.to_pylist()))]
 
     schema = "found array<struct<word string, before string, after string>>"
     evidence = (
