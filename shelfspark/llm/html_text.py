@@ -21,7 +21,7 @@ _MARKUP = re.compile(
     rf"|[!?][^>]*+>?)",
     re.IGNORECASE | re.DOTALL,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)|'([^']*)|(\S*)))?""")
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""")
 
 
 class Page(NamedTuple):

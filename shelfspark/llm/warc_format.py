@@ -1,6 +1,7 @@
 """The byte layout of one WARC record (ISO 28500) and of the HTTP response inside it."""
 
 import base64
+import codecs
 import hashlib
 import re
 import zlib
@@ -14,6 +15,24 @@ _FOLD = re.compile(r"\r?\n[ \t]+")
 _CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]+)[^\n]*\n")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 
+_BYTE_ORDER_MARKS = {
+    codecs.BOM_UTF8: "utf-8",
+    codecs.BOM_UTF16_LE: "utf-16-le",
+    codecs.BOM_UTF16_BE: "utf-16-be",
+}
+# Character sets that browsers read as a larger one (WHATWG Encoding Standard).
+_SUPERSETS = {
+    "ascii": "cp1252",
+    "euc_kr": "cp949",
+    "gb2312": "gb18030",
+    "gbk": "gb18030",
+    "iso8859-1": "cp1252",
+    "iso8859-9": "cp1254",
+    "shift_jis": "cp932",
+}
+# Codecs that Python knows, but that no page may choose.
+_NO_CHARSETS = ("idna", "punycode", "raw-unicode-escape", "undefined", "unicode-escape", "utf-7")
+
 
 class Message(NamedTuple):
     """A first line, named fields in their order, and a body. WARC and HTTP share this form."""
@@ -98,21 +117,44 @@ def entity(response: Message) -> bytes:
 
 
 def decode_text(response: Message, max_inflated_bytes: int) -> str:
-    """The body as text, in the character set that the header or the page names, or else UTF-8."""
+    """The body as text, in the character set that a browser would choose, or else as UTF-8."""
     body, coding = entity(response), (response.get("Content-Encoding") or "identity").lower()
     if coding in ("gzip", "x-gzip", "deflate"):
-        try:
-            body = zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(body, max_inflated_bytes + 1)
-        except zlib.error as error:
-            raise ValueError("body cannot be inflated") from error
-        if len(body) > max_inflated_bytes:
-            raise ValueError("body inflates beyond the limit")
+        body = _inflate(body, max_inflated_bytes)
     elif coding != "identity":
         raise ValueError(f"unknown content encoding {coding}")
-
-    named = _CHARSET.search(f"{response.get('Content-Type')} {body[:1024].decode('latin-1')}")
     try:
-        text = body.decode(named[1] if named else "utf-8", errors="replace")
-    except (LookupError, UnicodeError):
+        text = body.decode(_charset(response.get("Content-Type") or "", body), errors="replace")
+    except LookupError:
         text = body.decode(errors="replace")
     return text.removeprefix("\ufeff")
+
+
+def _inflate(body: bytes, max_bytes: int) -> bytes:
+    """Undo gzip or zlib, or the bare deflate stream that some servers send instead."""
+    for window in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
+        inflater = zlib.decompressobj(window)
+        try:
+            inflated = inflater.decompress(body, max_bytes + 1)
+        except zlib.error:
+            continue
+        if len(inflated) > max_bytes:
+            raise ValueError("body inflates beyond the limit")
+        # A bare stream has no header, so only its proper end tells it from other bytes.
+        if window > 0 or (inflater.eof and not inflater.unused_data):
+            return inflated
+    raise ValueError("body cannot be inflated")
+
+
+def _charset(content_type: str, body: bytes) -> str:
+    """What a byte order mark says, else the header, else the page. May raise a ``LookupError``."""
+    for mark, name in _BYTE_ORDER_MARKS.items():
+        if body.startswith(mark):
+            return name
+    in_header = _CHARSET.search(content_type)
+    named = in_header or _CHARSET.search(body[:1024].decode("latin-1"))
+    name = codecs.lookup(named[1]).name if named else "utf-8"
+    # A declaration that could be read as ASCII is not written in UTF-16 or UTF-32.
+    if name in _NO_CHARSETS or (not in_header and name.startswith("utf-")):
+        return "utf-8"
+    return _SUPERSETS.get(name, name)
