@@ -191,8 +191,9 @@ def fit_lexicon(
     """Extend and reweigh ``seed`` from labelled documents, in whatever language they are.
 
     Learns from at most ``max_examples`` documents, chosen by a hash of their id, and adds at most
-    ``max_terms`` words. Null ids and labels are ignored, and a document with several labels is
-    toxic if one says so. Without examples of both kinds, ``seed`` is returned.
+    ``max_terms`` words. Null ids and labels are ignored. A repeated id counts once, with its
+    greatest text, and is toxic if one of its labels says so. Without examples of both kinds,
+    ``seed`` is returned.
     """
     marks = (
         labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("boolean").alias("toxic"))
@@ -203,6 +204,8 @@ def fit_lexicon(
     examples = runtime.materialize(
         docs.select(F.col(id_col).alias("id"), frames.text_of(text_col).alias("text"))
         .join(frames.sample_ids(marks, "id", max_examples), "id")
+        .groupBy("id", "toxic")
+        .agg(F.max("text").alias("text"))
         .select("text", "toxic")
         .distinct()
     )

@@ -83,6 +83,16 @@ def test_a_fitted_lexicon_learns_new_insults_but_not_the_words_of_a_much_copied_
     assert [scored[number].score >= 0.5 for number in range(101)] == [*toxic[300:], False]
 
 
+def test_an_id_with_many_texts_gives_one_example(spark):
+    texts = [f"{prose(number, 9)} zorblat {prose(-number, 9)}" for number in range(1, 200)]
+    clean = [prose(number, 20) for number in range(200, 230)]
+    marks = [(0, 1), *((number, 0) for number in range(1, 31))]
+    labels = runtime.small_table(spark, marks, "doc_id long, toxic int")
+    repeated = documents(spark, texts + clean, [0] * len(texts) + list(range(1, 31)))
+    single = documents(spark, [max(texts), *clean])
+    assert toxicity.fit_lexicon(repeated, labels) == toxicity.fit_lexicon(single, labels)
+
+
 def test_without_labels_the_seed_lexicon_stands(spark):
     labels = runtime.small_table(spark, [], "doc_id long, toxic int")
     assert toxicity.fit_lexicon(documents(spark, []), labels) == toxicity.SEED_LEXICON
