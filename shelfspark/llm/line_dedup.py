@@ -1,13 +1,14 @@
 """Remove lines that many documents share, such as menus, licences and disclaimers.
 
-Most lines occur once, and they never enter a shuffle:
+Most lines occur once, and nothing of them is shuffled but their bits in a filter:
 
 1. Each document becomes the SHA-256 digests of its distinct lines.
-2. Tasks enter these in two Bloom filters, for digests seen once and seen twice, and the filters
-   are merged shard by shard.
-3. Only digests that the twice-seen filter suspects are shuffled. Exact counts confirm them, and
-   one document is chosen to keep each repeated line.
-4. Each other document learns which of its lines go.
+2. A digest goes into a once-seen Bloom filter or, if it is there already, into a twice-seen one.
+   Both grow with the corpus, and are merged shard by shard on the executors.
+3. The twice-seen filter is mostly empty, so it is folded to the size of its content and broadcast.
+4. Only digests that it suspects are shuffled. Exact counts confirm them, and one document is
+   chosen to keep each repeated line.
+5. Each other document learns which of its lines go.
 """
 
 import hashlib
@@ -25,10 +26,10 @@ from pyspark.sql import functions as F
 from shelfspark import runtime
 from shelfspark.llm import arrays, frames
 
-_BITS_PER_LINE = 16
-_BITS_SET = 5
-_SHARD_WORDS = 1 << 15
-_FILTER_WORD = np.dtype([("place", np.uint32), ("once", np.uint64), ("twice", np.uint64)])
+# A digest sets one bit in each 16-bit quarter of one 64-bit filter word.
+_LINES_PER_WORD = 4
+_MAX_SHARD_WORDS = 1 << 21
+_FILTER_WORD = np.dtype([("place", np.int64), ("once", np.int64), ("twice", np.int64)])
 
 
 @dataclass(frozen=True)
@@ -65,12 +66,12 @@ def drop_repeated_lines(
     loses all its lines becomes empty. Rows with the same id count as one document and are each
     rewritten. A row with a null id neither counts nor changes. Texts of any length are read whole.
 
-    The twice-seen filter is broadcast. It takes two bytes a line, up to ``max_filter_bytes``. A
-    filter that is too small suspects more lines in vain, which costs time and changes no result.
+    Only the twice-seen filter is broadcast. It takes two bytes for each different line that
+    recurs, up to ``max_filter_bytes``. A filter that is too small suspects more lines in vain,
+    which costs time and changes no result.
     """
     digests, count = runtime.materialize_counting(_line_digests(docs, rule, id_col, text_col))
-    n_words = max(1, min(count * _BITS_PER_LINE // 64, max_filter_bytes // 8))
-    suspects = runtime.materialize(suspected_repeats(digests, n_words))
+    suspects = runtime.materialize(suspected_repeats(digests, count, max_filter_bytes))
 
     choose = F.min if rule.keep == "first" else F.max
     repeats, _ = frames.store(
@@ -114,15 +115,19 @@ def _line_digests(docs: DataFrame, rule: LineRule, id_col: str, text_col: str) -
 
 def _probes(digests: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The filter word of each digest and its bits there. A test then reads a single word."""
-    parts = arrays.unpack(digests, np.uint64).reshape(-1, 4)
-    bits = np.zeros(len(parts), np.uint64)
-    for shift in range(0, 6 * _BITS_SET, 6):
-        bits |= np.uint64(1) << (parts[:, 1] >> np.uint64(shift) & np.uint64(63))
-    return (parts[:, 0] % np.uint64(n_words)).astype(np.uint32), bits
+    parts = arrays.unpack(digests, np.int64).reshape(-1, 4)
+    quarters = np.ascontiguousarray(parts[:, 1]).view(np.uint16)
+    return parts[:, 0] % n_words, (np.uint16(1) << quarters % 16).view(np.int64)
+
+
+def _seen_in_both(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The bits that two filter words share, if they are enough for a digest, or else none."""
+    shared = left & right
+    return shared * shared.view(np.uint16).reshape(-1, 4).all(axis=1)
 
 
 def _merge(words: np.ndarray) -> np.ndarray:
-    """Merge the filter words of each place. A bit that two of them saw once is seen twice."""
+    """Merge the filter words of each place. A digest that two of them saw once is seen twice."""
     words = words[np.argsort(words["place"])]
     starts = arrays.runs(words["place"])[:-1]
     merged = words[starts]
@@ -134,49 +139,65 @@ def _merge(words: np.ndarray) -> np.ndarray:
         distance *= 2
     seen_before = np.roll(seen, 1)
     seen_before[starts] = 0
-    merged["twice"] = np.bitwise_or.reduceat(words["twice"] | words["once"] & seen_before, starts)
+    twice = words["twice"] | _seen_in_both(words["once"], seen_before)
+    merged["twice"] = np.bitwise_or.reduceat(twice, starts)
     return merged
 
 
-def _twice_seen(digests: DataFrame, n_words: int) -> np.ndarray:
-    """The twice-seen filter of all digests. Tasks send only the filter words that they touched."""
+def _twice_seen(digests: DataFrame, n_words: int) -> DataFrame:
+    """The ``place`` and ``bits`` of each word of the twice-seen filter that is not empty.
+
+    Tasks send only the filter words that they touched, each to the task that holds its shard.
+    """
+    shard_words = min(frames.tasks_for(n_words, runtime.parallelism(digests)), _MAX_SHARD_WORDS)
 
     def partial_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = np.zeros(len(batch), _FILTER_WORD)
             words["place"], words["once"] = _probes(batch["digest"], n_words)
             words = _merge(words)
-            yield arrays.deal(words, words["place"] // _SHARD_WORDS)
+            yield arrays.deal(words, words["place"] // shard_words)
 
     def merge_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = np.zeros(0, _FILTER_WORD)
+        shard = np.zeros(shard_words, _FILTER_WORD)
         for (packed,) in arrays.slices((batch.select(["records"]) for batch in batches), 8 << 20):
-            words = _merge(np.concatenate([words, arrays.unpack(packed, _FILTER_WORD)]))
-        shard = np.zeros(_SHARD_WORDS, np.uint64)
-        shard[words["place"] % _SHARD_WORDS] = words["twice"]
-        number = int(words["place"][0]) // _SHARD_WORDS
-        yield pa.record_batch({"number": [number], "words": [shard.tobytes()]})
-
-    shards = (
+            words = _merge(arrays.unpack(packed, _FILTER_WORD))
+            places = words["place"] % shard_words
+            earlier = shard[places]
+            words["twice"] |= earlier["twice"] | _seen_in_both(words["once"], earlier["once"])
+            words["once"] |= earlier["once"]
+            shard[places] = words
+        shard = shard[shard["twice"] != 0]
+        yield pa.record_batch({"place": shard["place"], "bits": shard["twice"]})
+
+    return (
         digests.select("digest")
         .mapInArrow(partial_filters, "bucket int, records binary")
         .groupBy("bucket")
-        .applyInArrow(merge_shard, "number long, words binary")
+        .applyInArrow(merge_shard, "place long, bits long")
     )
-    twice = np.zeros((frames.tasks_for(n_words, _SHARD_WORDS), _SHARD_WORDS), np.uint64)
-    for number, words in shards.collect():
-        twice[number] = np.frombuffer(words, np.uint64)
-    return twice.ravel()[:n_words]
 
 
-def suspected_repeats(digests: DataFrame, n_words: int) -> DataFrame:
-    """All rows whose ``digest`` occurs twice, and few others if the filter has enough words."""
-    twice = digests.sparkSession.sparkContext.broadcast(_twice_seen(digests, n_words))
+def _fold(words: DataFrame, max_bytes: int) -> np.ndarray:
+    """A sparse filter wrapped around an array that is just long enough for its content."""
+    words, count = frames.store(words)
+    folded = np.zeros(max(1, min(count // _LINES_PER_WORD, max_bytes // 8)), np.int64)
+    merged = words.groupBy(F.col("place") % len(folded)).agg(F.bit_or("bits"))
+    places, bits = merged.toArrow().columns
+    folded[places.to_numpy()] = bits.to_numpy()
+    return folded
+
+
+def suspected_repeats(digests: DataFrame, count: int, max_filter_bytes: int) -> DataFrame:
+    """Of about ``count`` rows, all whose ``digest`` occurs twice, and few others."""
+    n_words = max(1, count // _LINES_PER_WORD)
+    folded = _fold(_twice_seen(digests, n_words), max_filter_bytes)
+    twice = digests.sparkSession.sparkContext.broadcast(folded)
 
     def suspected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             place, bits = _probes(batch["digest"], n_words)
-            yield batch.filter(twice.value[place] & bits == bits)
+            yield batch.filter(twice.value[place % len(twice.value)] & bits == bits)
 
     return digests.mapInArrow(suspected, digests.schema)
 

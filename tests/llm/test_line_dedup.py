@@ -52,13 +52,34 @@ def test_against_plain_counting(spark, monkeypatch, rule, filter_bytes, broadcas
     assert_rows(found.select(*COLUMNS), list(by_counting(texts, rule)))
 
 
-def test_the_filters_pass_every_repeat_and_few_other_lines(spark):
-    numbers = spark.range(0, 200_000, 1, 5).union(spark.range(0, 1_000, 1, 2))
+def suspects_among(numbers, count, filter_bytes):
     digests = numbers.withColumn("digest", F.unhex(F.sha2(F.col("id").cast("string"), 256)))
-    suspects = [row.id for row in line_dedup.suspected_repeats(digests, 50_000).collect()]
+    return [row.id for row in line_dedup.suspected_repeats(digests, count, filter_bytes).collect()]
+
+
+@pytest.mark.parametrize("filter_bytes", [400_000, 4_000])
+def test_the_filters_pass_every_repeat_and_few_other_lines(spark, filter_bytes):
+    """The broadcast needs room for the repeats alone: a sixth of a bit per line is enough here."""
+    numbers = spark.range(0, 200_000, 1, 5).union(spark.range(0, 1_000, 1, 2))
+    suspects = suspects_among(numbers, 201_000, filter_bytes)
     assert sum(number < 1_000 for number in suspects) == 2_000 and len(suspects) < 4_000
 
 
+def test_repeats_are_found_across_the_batches_of_a_shard(spark):
+    numbers = spark.range(0, 5_000, 1, 5).union(spark.range(0, 5_000, 10, 3))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        suspects = suspects_among(numbers, 5_500, 1 << 20)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sum(number % 10 == 0 for number in suspects) == 1_000 and len(suspects) < 1_200
+
+
+def test_filters_for_a_trillion_lines_are_never_held_in_one_place(spark):
+    numbers = spark.range(0, 30, 1, 2).union(spark.range(3))
+    assert sorted(suspects_among(numbers, 10**12, 1 << 20)) == [0, 0, 1, 1, 2, 2]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     texts = [None, "", f"{NOTICE}\n{NOTICE}", NOTICE, NOTICE, NOTICE, "x" * 50, "x" * 50]
     docs = support.with_clashing_columns(documents(spark, texts, [0, 1, 2, 3, 3, None, 5, 5]))
