@@ -138,12 +138,13 @@ def labelled_samples(
     """Training samples for a corpus that has no labelled secrets.
 
     In ``max_documents`` documents, chosen by a hash of their id, plain words are ordinary and keys
-    of a known form are secret. Each label also gets ``n_generated`` strings: identifiers and
-    fillers in the usual styles, and hash digests in the usual encodings.
+    of a known form are secret. A repeated id counts once, with its greatest text. Each label also
+    gets ``n_generated`` strings: identifiers and fillers in the usual styles, and hash digests in
+    the usual encodings.
     """
     named = docs.select(F.col(id_col).alias("id"), frames.text_of(text_col).alias("text"))
     chosen = frames.sample_ids(named.select("id").dropna(), "id", max_documents)
-    texts = named.join(chosen, "id", "left_semi")
+    texts = named.join(chosen, "id", "left_semi").groupBy("id").agg(F.max("text").alias("text"))
     known = f"{ACCESS_KEY}|{HEX_STRING}"
     tokens = F.explode_outer(F.regexp_extract_all("text", F.lit(rf"{known}|\b[A-Za-z]{{3,}}\b"), 0))
     observed = texts.select(tokens.alias("sample")).distinct()

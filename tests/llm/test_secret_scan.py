@@ -60,6 +60,12 @@ def test_the_chains_follow_their_labels(spark):
     assert set(secret_scan.fit_markov_model(samples.limit(0)).log_ratios) == {0}
 
 
+def test_an_id_with_many_texts_lends_only_one_to_the_samples(spark):
+    docs = documents(spark, ["apple", "cherry", None, "banana"], ids=[7] * 4)
+    samples = secret_scan.labelled_samples(docs, max_documents=1, n_generated=0)
+    assert samples.collect() == [("cherry", False)]
+
+
 def test_redaction_replaces_overlapping_spans_once_also_in_a_very_long_text(spark, model):
     texts = [f'🦜 token = "{HEX}" and {HEX}', "nothing here", None, "", f"{HEX}\ufeff" * 20_000]
     found = secret_scan.find_secrets(documents(spark, texts), model)
