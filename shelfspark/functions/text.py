@@ -1,6 +1,7 @@
 """Unicode trimming, and the decoding of log files that tills wrote in mixed encodings."""
 
 import operator
+from collections.abc import Iterator
 from contextlib import suppress
 from functools import reduce
 
@@ -21,6 +22,9 @@ _ENCODINGS = ("utf-8", "cp1252", "latin-1")
 # The bytes to which Windows-1252 assigns no character.
 _NOT_IN_CP1252 = (0x81, 0x8D, 0x8F, 0x90, 0x9D)
 
+# Decoded files go back to Spark as soon as they add up to this size.
+_PIECE_BYTES = 1 << 20
+
 
 def trim(text: Column | str) -> Column:
     """Remove Unicode white space from both ends; Spark's default removes only blanks."""
@@ -42,7 +46,8 @@ def decode_lines(content: Column | str) -> Column:
     break opens no further line.
 
     This is an Arrow UDF with one call per file. Spark's ``decode`` lacks Windows-1252, and making
-    up for it with ``translate`` and ``regexp_replace`` takes about five times as long.
+    up for it with ``translate`` and ``regexp_replace`` takes about five times as long. Lines take
+    several times their size as Python strings, so a batch is decoded and returned in small pieces.
     """
     return F.arrow_udf(_lines_of, T.ArrayType(T.StringType()))(content)
 
@@ -54,6 +59,20 @@ def _decode(data: bytes) -> str:
     return data.decode(_ENCODINGS[-1])
 
 
-def _lines_of(files: pa.Array) -> pa.Array:
-    lines = [None if data is None else _decode(data).splitlines() for data in files.to_pylist()]
-    return pa.array(lines, pa.list_(pa.string()))
+def _pieces(files: pa.Array) -> Iterator[list[bytes | None]]:
+    piece, size = [], 0
+    for file in files:
+        piece.append(data := file.as_py())
+        size += len(data or b"")
+        if size >= _PIECE_BYTES:
+            yield piece
+            piece, size = [], 0
+    if piece:
+        yield piece
+
+
+def _lines_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for files in batches:
+        for piece in _pieces(files):
+            lines = [None if data is None else _decode(data).splitlines() for data in piece]
+            yield pa.array(lines, pa.list_(pa.string()))

@@ -1,11 +1,14 @@
 """From the bytes of a log to its items. All receipts here, garbled ones included, are made up."""
 
+import tracemalloc
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.functions import receipt_text
+from shelfspark.functions.text import _lines_of, decode_lines
 from shelfspark.operators import parsing
 from shelfspark.sources.tables import read_table
 from tests.support.builders import files, header, item, log_text, one_log, promotion
@@ -129,6 +132,28 @@ def test_every_kind_of_line_break_ends_a_line(spark):
     assert parsed(logs, "line_no") == [(3,)] * len(breaks)
 
 
+def test_decoding_holds_far_less_than_a_batch_in_memory():
+    batch = pa.array([log_text(header(), *[item()] * 500)] * 1_000)
+    tracemalloc.start()
+    try:
+        pieces = [(len(piece), piece.nbytes) for piece in _lines_of(iter([batch]))]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    counts, sizes = zip(*pieces, strict=True)
+    assert sum(counts) == len(batch)
+    assert peak + max(sizes) < batch.nbytes / 2
+
+
+def test_files_keep_their_own_lines_when_a_batch_is_decoded_in_pieces(spark):
+    lengths = [3, 300_000, 0, 90_000, 90_000, 90_000, 1]
+    expected = {n: [f"É {n}"] * length for n, length in enumerate(lengths)}
+    rows = [(n, "\n".join(lines).encode("cp1252")) for n, lines in expected.items()]
+    logs = spark.createDataFrame([*rows[:2], (9, None), *rows[2:]], "n INT, content BINARY")
+    decoded = logs.coalesce(1).select("n", decode_lines("content").alias("lines"))
+    assert dict(tuples(decoded)) == expected | {9: None}
+
+
 def test_only_logs_are_read_and_nothing_carries_across_files(spark):
     receipt = log_text(header("R"), item())
     others = dict.fromkeys(["a.txt", "a.TXT.BAK", "old/a.TXT"], receipt)
