@@ -73,8 +73,7 @@ def starting_at(*starts: np.ndarray) -> State:
 
 def settle(searches: States, settings: Settings = DEFAULTS) -> None:
     """Make passes until every run has settled or used up its iterations."""
-    while searches.step(_tally, merge_by_key(_merge_tallies), partial(_advance, settings)):
-        pass
+    searches.repeat(_tally, merge_by_key(_merge_tallies), partial(_advance, settings))
 
 
 def winners(search: State) -> State:

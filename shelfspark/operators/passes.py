@@ -8,13 +8,16 @@ would cost more than its arithmetic.
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
+from operator import itemgetter
 from types import SimpleNamespace
 from typing import Any
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, Row
 
 from shelfspark import runtime
-from shelfspark.operators.point_blocks import Block, PointBlocks, Task
+from shelfspark.operators.point_blocks import Block, PointBlocks, Task, task_count
 from shelfspark.operators.scaling import BY_GROUP
 
 # What an algorithm knows about one group. The group takes part in passes until it is ``done``.
@@ -22,6 +25,7 @@ State = SimpleNamespace
 Tally = Callable[[Block, State], Any]
 Merge = Callable[[Any, Any], Any]
 Update = Callable[[State, Any], None]
+Visit = tuple[Block, State]
 
 _TALLIES_PER_MERGE = 64
 _PASSES_PER_CHECKPOINT = 8
@@ -59,6 +63,11 @@ class SharedStates:
             update(states[key], total)
         return not all(state.done for state in states.values())
 
+    def repeat(self, tally: Tally, merge: Merge, update: Update) -> None:
+        """Make passes until every group is done."""
+        while self.step(tally, merge, update):
+            pass
+
     def change(self, convert: Callable[[State], State]) -> None:
         """Replace each state by what ``convert`` makes of it."""
         self._states = {key: convert(state) for key, state in self._states.items()}
@@ -72,17 +81,48 @@ class SharedStates:
 
 
 class RoutedStates:
-    """The states of any number of groups, such as stations. Each is shuffled to its own blocks."""
+    """The states of any number of groups, such as stations. Each is shuffled to its own blocks.
+
+    A group of one block has no tallies to merge. Its state stays with that block, and a single task
+    makes all its passes when the results are asked for. Only larger groups shuffle in every pass.
+    """
 
     def __init__(self, blocks: PointBlocks, groups: DataFrame, start: Callable[[Row], State]):
         self._blocks, self._passes, key_of = blocks, 0, blocks.key_getter()
-        self._tasks = blocks.arrays().getNumPartitions()
-        self._arrays = blocks.hold(blocks.arrays().partitionBy(self._tasks))
-        states = groups.rdd.map(lambda row: (key_of(row), start(row)))
-        self._states = blocks.hold(states.partitionBy(self._tasks))
-
-    def step(self, tally: Tally, merge: Merge, update: Update) -> bool:
-        """Make one pass, and say whether any group is not done."""
+        groups, arrays = runtime.materialize(groups), blocks.arrays()
+        whole, split = groups.where("n_blocks = 1"), groups.where("n_blocks > 1")
+
+        def started(some: DataFrame) -> RDD:
+            return some.rdd.map(lambda row: (key_of(row), start(row)))
+
+        def is_whole(entry: tuple[tuple, Block]) -> bool:
+            (key, _), _ = entry
+            return key[-1] == 1
+
+        own_blocks = arrays.filter(is_whole).map(lambda entry: (entry[0][0], entry[1]))
+        self._whole = own_blocks.join(started(whole), arrays.getNumPartitions())
+        self._states: RDD | None = None
+        if n_points := split.selectExpr("sum(n_points)").first()[0]:
+            self._tasks = task_count(n_points, runtime.parallelism(groups))
+            shared_blocks = arrays.filter(lambda entry: not is_whole(entry))
+            self._arrays = blocks.hold(shared_blocks.partitionBy(self._tasks))
+            self._states = blocks.hold(started(split).partitionBy(self._tasks))
+
+    def step(self, tally: Tally, merge: Merge, update: Update) -> None:
+        """Make one pass."""
+        self._whole = self._whole.mapValues(partial(_pass_once, tally, update))
+        self._step_split_groups(tally, merge, update)
+
+    def repeat(self, tally: Tally, merge: Merge, update: Update) -> None:
+        """Make passes until every group is done."""
+        self._whole = self._whole.mapValues(partial(_pass_until_done, tally, update))
+        while self._step_split_groups(tally, merge, update):
+            pass
+
+    def _step_split_groups(self, tally: Tally, merge: Merge, update: Update) -> bool:
+        """Make one pass over the groups of several blocks, and say whether any is not done."""
+        if self._states is None:
+            return False
 
         def to_blocks(entry: tuple[tuple, State]) -> list[tuple]:
             key, state = entry
@@ -108,15 +148,33 @@ class RoutedStates:
 
     def change(self, convert: Callable[[State], State]) -> None:
         """Replace each state by what ``convert`` makes of it."""
-        self._states = self._states.mapValues(convert)
+        self._whole = self._whole.mapValues(lambda visit: (visit[0], convert(visit[1])))
+        if self._states is not None:
+            self._states = self._states.mapValues(convert)
 
     def results(self, report: Task, returns: str) -> DataFrame:
         """The block keys with the rows that ``report`` makes of each state."""
         schema, as_table = self._blocks.prepare(report, returns)
-        rows = self._states.flatMap(lambda entry: as_table(*entry).to_pylist())
+        states = self._whole.mapValues(itemgetter(1))
+        if self._states is not None:
+            states = states.union(self._states)
+        rows = states.flatMap(lambda entry: as_table(*entry).to_pylist())
         return runtime.materialize(self._blocks.rows.sparkSession.createDataFrame(rows, schema))
 
 
+def _pass_once(tally: Tally, update: Update, visit: Visit) -> Visit:
+    block, state = visit
+    if not state.done:
+        update(state, tally(block, state))
+    return visit
+
+
+def _pass_until_done(tally: Tally, update: Update, visit: Visit) -> Visit:
+    while not visit[1].done:
+        _pass_once(tally, update, visit)
+    return visit
+
+
 States = SharedStates | RoutedStates
 
 

@@ -44,6 +44,9 @@ class PointBlocks:
     for. So neither a large group nor a much repeated point loads one task. Below the cache lies a
     checkpoint, from which a lost executor's blocks are rebuilt.
 
+    Small groups are cut too, so that they occupy all cores. With ``many_groups`` the groups
+    themselves do that, and one that fits into a full block stays whole.
+
     Use it in a ``with`` statement, which releases the cache.
 
     Attributes:
@@ -55,13 +58,20 @@ class PointBlocks:
     """
 
     def __init__(
-        self, points: DataFrame, keys: Sequence[str], seed: int = 0, labels: Sequence[str] = ()
+        self,
+        points: DataFrame,
+        keys: Sequence[str],
+        seed: int = 0,
+        labels: Sequence[str] = (),
+        many_groups: bool = False,
     ) -> None:
         self.keys, self._labels = [*keys, "n_blocks"], list(labels)
         distinct, size = runtime.materialize_counting(
             points.groupBy(*keys, *labels, "point").agg(*named(weight="DOUBLE(count(*))"))
         )
         small_blocks = f"least(ceil(count(*) / {_SMALL_BLOCK}), {_SMALL_BLOCKS_PER_GROUP})"
+        if many_groups:
+            small_blocks = f"if(count(*) <= {_FULL_BLOCK}, 1, {small_blocks})"
         self.groups = distinct.groupBy(*keys).agg(
             *named(
                 n_blocks=f"INT(greatest(ceil(count(*) / {_FULL_BLOCK}), {small_blocks}))",
@@ -76,7 +86,7 @@ class PointBlocks:
             block=f"pmod(hash({coarse}), n_blocks)",
             draw=f"xxhash64({coarse}, {seed:d}L)",
         )
-        self._tasks = _task_count(size, runtime.parallelism(points))
+        self._tasks = task_count(size, runtime.parallelism(points))
         self._arrays: RDD | None = None
         self._held: list[RDD] = []
 
@@ -141,7 +151,7 @@ class PointBlocks:
         return schema, run
 
 
-def _task_count(n_points: int, cores: int) -> int:
+def task_count(n_points: int, cores: int) -> int:
     """Hashing deals out blocks unevenly, so a core gets several tasks once there is enough work."""
     return max(
         min(cores, n_points // _POINTS_WORTH_A_CORE + 1),

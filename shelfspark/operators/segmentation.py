@@ -16,6 +16,7 @@ from shelfspark.operators.passes import State
 from shelfspark.operators.point_blocks import Batch, PointBlocks
 from shelfspark.operators.profiles import cluster_profiles
 from shelfspark.operators.scaling import (
+    BY_GROUP,
     EXCISE,
     Scaler,
     is_usable,
@@ -58,7 +59,8 @@ def sweep_k(scaled: DataFrame, keys: Sequence[str], settings: Settings = DEFAULT
     points, and the inertia never rises with k. The best k has the highest silhouette, ties to the
     smaller. ``silhouette_method`` records how that was measured.
     """
-    with PointBlocks(scaled, keys, settings.seed) as blocks:
+    many_groups = list(keys) != list(BY_GROUP)
+    with PointBlocks(scaled, keys, settings.seed, many_groups=many_groups) as blocks:
         searches = kmeans.fit(blocks, kmeans.sweep_of_k(settings), settings)
         searches.change(kmeans.winners)
         if settings.silhouette_method == "cells":

@@ -4,9 +4,10 @@ import json
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
-from shelfspark import Settings
+from shelfspark import Settings, runtime
 from shelfspark.operators import features, fixed_k, kmeans, scaling, segmentation, silhouette
 from shelfspark.operators.passes import group_states
 from shelfspark.operators.point_blocks import PointBlocks
@@ -216,6 +217,33 @@ def test_stations_do_not_affect_each_other(spark):
     assert_rows(clusters, [("N", 4, 1.0), ("S", 1, 1.0)])
 
 
+def two_stations():
+    north, south = products(*blobs([900, 600], 1, 1.0)), products(*blobs([30, 9], seed=3))
+    chain = north.withColumn("station", F.lit("N")).union(south.withColumn("station", F.lit("S")))
+    return runtime.materialize(scaling.scale(chain, ["station"]))
+
+
+def test_stations_that_fit_a_block_are_not_shuffled_in_every_pass(spark, monkeypatch):
+    shuffle, shuffles = RDD.partitionBy, []
+    monkeypatch.setattr(RDD, "partitionBy", lambda *given: shuffles.append(1) or shuffle(*given))
+    curves = segmentation.sweep_k(two_stations(), ["station"], Settings(k_max=3, restarts=2))
+    assert curves.count() == 4 and len(shuffles) == 1
+
+
+def test_a_station_too_large_for_a_block_is_split_and_gets_the_same_fit(spark, monkeypatch):
+    scaled, settings = two_stations(), Settings(k_max=2, restarts=2)
+
+    def curves():
+        found = segmentation.sweep_k(scaled, ["station"], settings)
+        return tuples(found, "station", "k", "inertia", "silhouette")
+
+    whole = curves()
+    monkeypatch.setattr("shelfspark.operators.point_blocks._FULL_BLOCK", 1_024)
+    with PointBlocks(scaled, ["station"], many_groups=True) as blocks:
+        assert_rows(blocks.groups.select("station", "n_blocks"), [("N", 2), ("S", 1)])
+    assert_rows(curves(), whole)
+
+
 def test_unlogged_features_only_isolate_the_outlier(spark):
     levels = [1, 2, 3, 2, 1000, 2000, 3000, 100_000]
     found = fixed_k.compare_log_transform(
