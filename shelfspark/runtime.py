@@ -1,5 +1,6 @@
 """Helpers that decide where intermediate data lives and how work is spread over a cluster."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Sequence
@@ -18,6 +19,8 @@ Result = TypeVar("Result")
 BROADCAST_LIMIT_BYTES = 64 << 20
 _SPLIT_BYTES = 128 << 20
 _ROW_OVERHEAD_BYTES = 48
+# What Spark reports for a source whose size it cannot tell.
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -86,6 +89,13 @@ def leaves_cores_idle(rows: DataFrame) -> bool:
     return size < parallelism(rows) * _SPLIT_BYTES
 
 
+def share_count(rows: DataFrame, share_bytes: int) -> int:
+    """How many shares of ``share_bytes`` the sources behind ``rows`` make, and at least one."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+    return max(1, math.ceil(sum(size for size in sizes if size < _UNKNOWN_BYTES) / share_bytes))
+
+
 def fits_broadcast(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
     """Measure ``table`` and say whether every executor can hold a copy."""
     row_bytes = f"octet_length(CAST(struct(*) AS STRING)) + {_ROW_OVERHEAD_BYTES}"
