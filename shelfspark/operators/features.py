@@ -52,6 +52,10 @@ _CALENDAR_FEATURES = {
 }
 _LAST_DAY = "date_add(month_start, length(bin(days)) - 1)"
 
+# In a task's hash table, the receipts of stored lines take some twenty times their size on disk.
+_STORED_BYTES_PER_TASK = 8 << 20
+_MAX_TASKS_PER_CORE = 256
+
 
 def line_entries(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each line as a ledger row. The time and the excise flag may be given as text."""
@@ -287,8 +291,14 @@ def month_end_features(lines: DataFrame) -> DataFrame:
 
     Lines are added up once per month and then accumulated, so a window holds one row per month.
     A receipt counts in the month of its first line.
+
+    Nearly every line is another pair of product and receipt, so merging them before the shuffle
+    would only fill memory. They are dealt out to as many tasks as the size of the input calls for.
     """
-    receipts = lines.groupBy("product_code", "transaction_uid").agg(
+    holding, cores = ("product_code", "transaction_uid"), runtime.parallelism(lines)
+    shares = runtime.share_count(lines, _STORED_BYTES_PER_TASK)
+    dealt = lines.repartition(min(max(shares, cores), cores * _MAX_TASKS_PER_CORE), *holding)
+    receipts = dealt.groupBy(*holding).agg(
         *named(month_start="trunc(min(transaction_datetime), 'month')", receipts="1L")
     )
     measures = ("units", "revenue", "receipts", "n_days", "n_months", "squared_units")

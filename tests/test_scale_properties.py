@@ -66,6 +66,19 @@ def test_the_inventory_decodes_each_file_once(spark, data_dir, plan):
     assert count_steps(text, "ArrowEvalPython") == 1
 
 
+def test_month_ends_deal_receipts_to_more_tasks_as_lines_grow(spark, tmp_path, plan, monkeypatch):
+    monkeypatch.setattr(runtime, "parallelism", lambda rows: 1)
+    sold, folder = lines(line(), line(receipt="r2")).coalesce(1), tmp_path / "lines"
+    for n_files in (1, 2, 3):
+        sold.write.mode("append").parquet(str(folder))
+        size = max(path.stat().st_size for path in folder.glob("*.parquet"))
+        monkeypatch.setattr(features, "_STORED_BYTES_PER_TASK", size)
+        month_ends = features.month_end_features(spark.read.parquet(str(folder)))
+        dealt = rf"hashpartitioning\(product_code#\d+, transaction_uid#\d+, {n_files}\), REPART"
+        assert n_files == 1 or re.search(dealt, plan(month_ends))
+    assert tuples(month_ends, "total_quantity_sold", "transaction_count") == [(6, 2)]
+
+
 def rows_read_by(spark, action) -> int:
     """The rows that the stages of ``action`` take from files."""
     context = spark.sparkContext
