@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,7 +17,6 @@ from shelfspark.operators import lookups
 Slices = Iterator[Sequence[pa.Array]]
 
 BROADCAST_LIMIT_BYTES = 32 << 20
-_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SMALL_INPUT_BYTES_PER_CORE = 4 << 20
 _LARGE_TASK_BYTES = 128 << 20
 _NARROW_ROWS_PER_TASK = 500_000
@@ -53,15 +52,6 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if is_small else rows
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Send rows to Python in batches of a few megabytes, unless the session has its own limit.
-
-    Texts fill Spark's default of 64 MB, which each task then holds in several copies.
-    """
-    if spark.conf.get(_BATCH_LIMIT, None) is None:
-        spark.conf.set(_BATCH_LIMIT, "2m")
-
-
 def annotate(
     rows: DataFrame,
     inputs: Sequence[Column],
@@ -75,7 +65,7 @@ def annotate(
     ``compute`` runs once per task. It gets the inputs in slices of bounded size (see
     ``arrays.slices``) and yields the new columns of each.
     """
-    use_small_batches(rows.sparkSession)
+    runtime.use_small_batches(rows.sparkSession)
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(result_type))
 

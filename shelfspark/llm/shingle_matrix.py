@@ -71,7 +71,7 @@ class ShingleMatrix:
     """
 
     def __init__(self, texts: DataFrame, width: int, entries_per_task: int) -> None:
-        frames.use_small_batches(texts.sparkSession)
+        runtime.use_small_batches(texts.sparkSession)
         self._texts, self._width = texts.select("text", "id"), width
         self._census = runtime.materialize(self._describe_rows())
         self.documents = self._census.selectExpr("id", "size", "if(size > 0, digest, NULL) digest")

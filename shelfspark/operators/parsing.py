@@ -42,7 +42,11 @@ def split_receipts(files: DataFrame, balance: bool = True) -> DataFrame:
 
     With ``balance``, input that is too small to occupy the cluster is dealt out by file and again
     by receipt, so that even one very long log is parsed on all cores.
+
+    Files reach the decoder a few megabytes at a time, so its memory depends on the largest file
+    and not on how many files a task has.
     """
+    runtime.use_small_batches(files.sparkSession)
     tasks = runtime.parallelism(files) if balance and runtime.leaves_cores_idle(files) else None
     if tasks:
         files = files.repartition(tasks, "path")
