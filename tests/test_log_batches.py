@@ -10,6 +10,7 @@ from shelfspark import runtime, schemas
 from shelfspark.functions import text
 from shelfspark.operators import parsing
 from shelfspark.plans.full_run import Run
+from shelfspark.queries import logs
 from shelfspark.sources.exports import OutputFolder
 from shelfspark.sources.tables import table_path
 from tests.support.builders import arrow_table, header, item, log_rows, log_text, one_log, upload
@@ -63,3 +64,8 @@ def test_a_resumed_run_decodes_small_batches(spark, folder):
     restarted = Run(source, OutputFolder(spark, output.root.path))
     restarted.resume()
     assert units_sold(restarted.clustered_products()) == UNITS_SOLD
+
+
+def test_the_overview_decodes_small_batches(spark, folder):
+    counts = dict(tuples(logs.dataset_overview(spark, folder), "stage", "n_lines"))
+    assert counts == dict.fromkeys(["parsed", "clean"], N_LOGS * len(CODES))
