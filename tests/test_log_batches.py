@@ -69,3 +69,9 @@ def test_a_resumed_run_decodes_small_batches(spark, folder):
 def test_the_overview_decodes_small_batches(spark, folder):
     counts = dict(tuples(logs.dataset_overview(spark, folder), "stage", "n_lines"))
     assert counts == dict.fromkeys(["parsed", "clean"], N_LOGS * len(CODES))
+
+
+def test_a_load_and_its_uploads_decode_small_batches(spark, folder):
+    rows = [upload(number, f"{number + 1}.TXT", 1, LOG) for number in range(N_LOGS)]
+    pq.write_table(arrow_table(rows, schemas.LOG_UPLOADS), table_path(folder, "log_uploads"))
+    assert logs.upsert_log_uploads(spark, folder).count() == (N_LOGS + 1) * len(CODES)
