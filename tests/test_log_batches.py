@@ -10,7 +10,7 @@ from shelfspark import runtime, schemas
 from shelfspark.functions import text
 from shelfspark.operators import parsing
 from shelfspark.plans.full_run import Run
-from shelfspark.queries import logs
+from shelfspark.queries import logs, streams
 from shelfspark.sources.exports import OutputFolder
 from shelfspark.sources.tables import table_path
 from tests.support.builders import arrow_table, header, item, log_rows, log_text, one_log, upload
@@ -75,3 +75,7 @@ def test_a_load_and_its_uploads_decode_small_batches(spark, folder):
     rows = [upload(number, f"{number + 1}.TXT", 1, LOG) for number in range(N_LOGS)]
     pq.write_table(arrow_table(rows, schemas.LOG_UPLOADS), table_path(folder, "log_uploads"))
     assert logs.upsert_log_uploads(spark, folder).count() == (N_LOGS + 1) * len(CODES)
+
+
+def test_the_standing_run_decodes_small_batches(spark, folder):
+    assert units_sold(streams.stream_logs_to_segments(spark, folder)) == UNITS_SOLD
