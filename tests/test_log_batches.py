@@ -79,3 +79,7 @@ def test_a_load_and_its_uploads_decode_small_batches(spark, folder):
 
 def test_the_standing_run_decodes_small_batches(spark, folder):
     assert units_sold(streams.stream_logs_to_segments(spark, folder)) == UNITS_SOLD
+
+
+def test_classifying_lines_decodes_small_batches(spark, folder):
+    assert logs.classify_receipt_lines(spark, folder).count() == N_LOGS * len(LOG.splitlines())
