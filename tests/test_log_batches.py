@@ -83,3 +83,8 @@ def test_the_standing_run_decodes_small_batches(spark, folder):
 
 def test_classifying_lines_decodes_small_batches(spark, folder):
     assert logs.classify_receipt_lines(spark, folder).count() == N_LOGS * len(LOG.splitlines())
+
+
+def test_the_search_for_copies_decodes_small_batches(spark, folder):
+    copies = tuples(logs.receipts_in_several_logs(spark, folder), "n_files", "extra_lines")
+    assert copies == [(N_LOGS, (N_LOGS - 1) * len(CODES))]
