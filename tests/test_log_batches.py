@@ -10,7 +10,7 @@ from shelfspark import runtime, schemas
 from shelfspark.functions import text
 from shelfspark.operators import parsing
 from shelfspark.plans.full_run import Run
-from shelfspark.queries import logs, streams
+from shelfspark.queries import clustering, logs, streams
 from shelfspark.sources.exports import OutputFolder
 from shelfspark.sources.tables import table_path
 from tests.support.builders import arrow_table, header, item, log_rows, log_text, one_log, upload
@@ -88,3 +88,7 @@ def test_classifying_lines_decodes_small_batches(spark, folder):
 def test_the_search_for_copies_decodes_small_batches(spark, folder):
     copies = tuples(logs.receipts_in_several_logs(spark, folder), "n_files", "extra_lines")
     assert copies == [(N_LOGS, (N_LOGS - 1) * len(CODES))]
+
+
+def test_the_whole_run_decodes_small_batches(spark, folder):
+    assert units_sold(clustering.logs_to_segments(spark, folder)) == UNITS_SOLD
