@@ -92,3 +92,7 @@ def test_the_search_for_copies_decodes_small_batches(spark, folder):
 
 def test_the_whole_run_decodes_small_batches(spark, folder):
     assert units_sold(clustering.logs_to_segments(spark, folder)) == UNITS_SOLD
+
+
+def test_the_parse_stage_decodes_small_batches(spark, folder):
+    assert logs.parse_receipts(spark, folder).count() == N_LOGS * len(CODES)
