@@ -96,3 +96,8 @@ def test_the_whole_run_decodes_small_batches(spark, folder):
 
 def test_the_parse_stage_decodes_small_batches(spark, folder):
     assert logs.parse_receipts(spark, folder).count() == N_LOGS * len(CODES)
+
+
+def test_the_inventory_decodes_small_batches(spark, folder):
+    found = tuples(logs.log_file_inventory(spark, folder), "n_bytes", "n_items")
+    assert found == [(len(LOG), len(CODES))] * N_LOGS
