@@ -101,3 +101,8 @@ def test_the_parse_stage_decodes_small_batches(spark, folder):
 def test_the_inventory_decodes_small_batches(spark, folder):
     found = tuples(logs.log_file_inventory(spark, folder), "n_bytes", "n_items")
     assert found == [(len(LOG), len(CODES))] * N_LOGS
+
+
+def test_reconciling_totals_decodes_small_batches(spark, folder):
+    found = tuples(logs.reconcile_receipt_totals(spark, folder), "n_items", "status")
+    assert found == [(len(CODES), "no_total")] * N_LOGS
