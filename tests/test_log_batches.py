@@ -106,3 +106,9 @@ def test_the_inventory_decodes_small_batches(spark, folder):
 def test_reconciling_totals_decodes_small_batches(spark, folder):
     found = tuples(logs.reconcile_receipt_totals(spark, folder), "n_items", "status")
     assert found == [(len(CODES), "no_total")] * N_LOGS
+
+
+def test_the_segment_summary_decodes_small_batches(spark, folder):
+    summary = clustering.logs_to_segment_summary(spark, folder)
+    sizes = dict(tuples(summary.groupBy("population").sum("n_products")))
+    assert sizes == dict.fromkeys(["all", "general"], len(CODES))
