@@ -1,5 +1,6 @@
 """Unicode trimming, and the decoding of log files that tills wrote in mixed encodings."""
 
+import io
 import operator
 from collections.abc import Iterator
 from contextlib import suppress
@@ -22,7 +23,7 @@ _ENCODINGS = ("utf-8", "cp1252", "latin-1")
 # The bytes to which Windows-1252 assigns no character.
 _NOT_IN_CP1252 = (0x81, 0x8D, 0x8F, 0x90, 0x9D)
 
-# Decoded files go back to Spark as soon as they add up to this size.
+# About this much is decoded at a time, and files go back to Spark as soon as they add up to it.
 _PIECE_BYTES = 1 << 20
 
 
@@ -47,22 +48,30 @@ def decode_lines(content: Column | str) -> Column:
 
     This is an Arrow UDF with one call per file. Spark's ``decode`` lacks Windows-1252, and making
     up for it with ``translate`` and ``regexp_replace`` takes about five times as long. Lines take
-    several times their size as Python strings, so a batch is decoded and returned in small pieces.
+    several times their size as Python strings, so a batch is decoded and returned in small pieces,
+    and the lines of a long file are moved into Arrow part by part.
     """
     return F.arrow_udf(_lines_of, T.ArrayType(T.StringType()))(content)
 
 
-def _decode(data: bytes) -> str:
+def _read_lines(data: pa.Buffer, encoding: str) -> Iterator[pa.Array]:
+    """A file's lines in consecutive parts, none of which ends within a line."""
+    with io.TextIOWrapper(pa.BufferReader(data), encoding) as text:
+        while part := text.read(_PIECE_BYTES) + text.readline():
+            yield pa.array(part.splitlines(), pa.string())
+
+
+def _decode(data: pa.Buffer) -> list[pa.Array]:
     for encoding in _ENCODINGS[:-1]:
         with suppress(UnicodeDecodeError):
-            return data.decode(encoding)
-    return data.decode(_ENCODINGS[-1])
+            return list(_read_lines(data, encoding))
+    return list(_read_lines(data, _ENCODINGS[-1]))
 
 
-def _pieces(files: pa.Array) -> Iterator[list[bytes | None]]:
+def _pieces(files: pa.Array) -> Iterator[list[pa.Buffer | None]]:
     piece, size = [], 0
     for file in files:
-        piece.append(data := file.as_py())
+        piece.append(data := file.as_buffer())
         size += len(data or b"")
         if size >= _PIECE_BYTES:
             yield piece
@@ -71,8 +80,16 @@ def _pieces(files: pa.Array) -> Iterator[list[bytes | None]]:
         yield piece
 
 
+def _decode_piece(piece: list[pa.Buffer | None]) -> pa.Array:
+    parts, offsets = [], [0]
+    for data in piece:
+        decoded = [] if data is None else _decode(data)
+        parts += decoded
+        offsets.append(offsets[-1] + sum(map(len, decoded)))
+    lines = pa.chunked_array(parts, pa.string()).combine_chunks()
+    return pa.ListArray.from_arrays(offsets, lines, mask=pa.array(data is None for data in piece))
+
+
 def _lines_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for files in batches:
-        for piece in _pieces(files):
-            lines = [None if data is None else _decode(data).splitlines() for data in piece]
-            yield pa.array(lines, pa.list_(pa.string()))
+        yield from map(_decode_piece, _pieces(files))

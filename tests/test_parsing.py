@@ -145,6 +145,29 @@ def test_decoding_holds_far_less_than_a_batch_in_memory():
     assert peak + max(sizes) < batch.nbytes / 2
 
 
+def test_decoding_never_holds_a_long_log_as_python_strings():
+    batch = pa.array([log_text(header(), *[item()] * 500_000)])
+    tracemalloc.start()
+    try:
+        (decoded,) = _lines_of(iter([batch]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert decoded.value_lengths().to_pylist() == [1_000_001]
+    assert peak < batch.nbytes / 2
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 2, 3, 7, 1000])
+def test_lines_do_not_depend_on_where_a_log_is_cut(monkeypatch, piece_bytes):
+    monkeypatch.setattr("shelfspark.functions.text._PIECE_BYTES", piece_bytes)
+    valid = "\ufeffÉ€\r\n\r\r\n\n\ra\v\f\x1c\x85\u2028b\0c".encode() * 600
+    # Only the very last byte rules out the encodings that are tried first.
+    endings = {b"": "utf-8", b"\r": "utf-8", b"\xc3": "cp1252", b"\x81": "latin-1"}
+    batch = pa.array([None, b"", *(valid + end for end in endings)])
+    expected = [(valid + end).decode(encoding).splitlines() for end, encoding in endings.items()]
+    assert pa.chunked_array(_lines_of(iter([batch]))).to_pylist() == [None, [], *expected]
+
+
 def test_files_keep_their_own_lines_when_a_batch_is_decoded_in_pieces(spark):
     lengths = [3, 300_000, 0, 90_000, 90_000, 90_000, 1]
     expected = {n: [f"É {n}"] * length for n, length in enumerate(lengths)}
